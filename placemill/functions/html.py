@@ -114,9 +114,9 @@ def _struct_type(layout: dict[str, Field]) -> pa.DataType:
 def _read_tag(conditions: dict[str, list], tag: str) -> tuple:
     """The tag's name, its effect on the depth, its attributes, and the steps that it meets."""
     head = _TAG_NAME.match(tag)
-    if not head or not tag.endswith(">"):
+    name = head and head[2].lower()
+    if name in (None, "script", "style") or not tag.endswith(">"):
         return None, 0, None, ()
-    name = head[2].lower()
     if head[1]:
         return name, -1, None, ()
     attributes = {}

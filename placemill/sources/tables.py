@@ -88,6 +88,20 @@ LLM_RESPONSES = Table(
 )
 TAXONOMY = Table("taxonomy", "entry_id bigint, list_name string, parent_term string, term string")
 
+INPUT_TABLES = (
+    SEARCHES,
+    PLACE_PAGES,
+    WORK_LIST,
+    JOB_LEDGER,
+    PAGE_CAPTURES,
+    BRANDS,
+    BRAND_REVIEWS,
+    BRAND_IMAGES,
+    FAQ_LINES,
+    CONTACT_RESPONSES,
+    LLM_RESPONSES,
+    TAXONOMY,
+)
 # Jobs add to these tables themselves, so a first run may start without them.
 WRITTEN_BY_JOBS = (JOB_LEDGER, PLACE_PAGES, PAGE_CAPTURES, CONTACT_RESPONSES, LLM_RESPONSES)
 
