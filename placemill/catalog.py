@@ -1,4 +1,4 @@
-"""The entry points by name: every public function that starts with ``(spark, data_dir)``."""
+"""Everything that can be run, by name."""
 
 import importlib
 import inspect
@@ -8,16 +8,48 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 
 from placemill import plans, streaming
+from placemill.services.contacts import look_up_contacts
+from placemill.services.generation import generate_content
+from placemill.services.pages import fetch_pages
+from placemill.services.translation import translate_names
+from placemill.streaming.brands import BRAND_UPSERT, PROFILE_INGEST
+from placemill.streaming.content import CONTENT_TRACKER
+from placemill.streaming.fetching import LATENCY_MONITOR, PROGRESS_MONITOR
+from placemill.streaming.reviews import REVIEW_DEDUPE
 
 
 def _entry_points() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
+    """Every public function that starts with the parameters ``spark`` and ``data_dir``."""
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+                takes_tables = list(inspect.signature(function).parameters)[:2] == [
+                    "spark",
+                    "data_dir",
+                ]
                 if takes_tables and function.__module__ == found.name and not name.startswith("_"):
                     yield name, function
 
 
 JOBS = dict(_entry_points())
+
+STREAM_JOBS = {
+    job.name: job
+    for job in (
+        PROFILE_INGEST,
+        BRAND_UPSERT,
+        REVIEW_DEDUPE,
+        CONTENT_TRACKER,
+        PROGRESS_MONITOR,
+        LATENCY_MONITOR,
+    )
+}
+
+# Each job that calls a service, and the method of an HTTP endpoint that sends its requests.
+SERVICE_JOBS = {
+    "pages": (fetch_pages, "get_page"),
+    "contacts": (look_up_contacts, "look_up_contacts"),
+    "translation": (translate_names, "translate"),
+    "content": (generate_content, "complete_chat"),
+}

@@ -5,11 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placemill.functions.text import column
 
-def ordered_list(value: Column | str, *order_by: Column | str, where: Column | None = None) -> Column:
+
+def ordered_list(
+    value: Column | str, *order_by: Column | str, where: Column | None = None
+) -> Column:
     """Aggregate: the values in the given order, repeats and nulls included."""
-    value = F.col(value) if isinstance(value, str) else value
-    entry = F.struct(*order_by, value.alias("_value"))
+    entry = F.struct(*order_by, column(value).alias("_value"))
     entries = F.collect_list(entry if where is None else F.when(where, entry))
     return F.sort_array(entries)["_value"]
 

@@ -20,7 +20,7 @@ _UNIT_MONTHS = {"month": 1, "year": 12}
 
 @dataclass(frozen=True)
 class AgeWords:
-    """How a language writes ages such as "a week ago", as regular expressions."""
+    """How a language writes ages such as "a week ago". Alternatives are separated by '|'."""
 
     one: str
     ago: str
@@ -28,18 +28,20 @@ class AgeWords:
 
 
 AGE_WORDS = {
-    "en": AgeWords("an?", "ago", {unit: f"{unit}s?" for unit in _UNIT_MICROS | _UNIT_MONTHS}),
+    "en": AgeWords(
+        "a|an", "ago", {unit: f"{unit}|{unit}s" for unit in _UNIT_MICROS | _UNIT_MONTHS}
+    ),
     "pt-br": AgeWords(
-        "uma?",
-        "atr[áÁ]s",
+        "um|uma",
+        "atrás",
         {
-            "second": "segundos?",
-            "minute": "minutos?",
-            "hour": "horas?",
-            "day": "dias?",
-            "week": "semanas?",
-            "month": "m[êÊe]s|meses",
-            "year": "anos?",
+            "second": "segundo|segundos",
+            "minute": "minuto|minutos",
+            "hour": "hora|horas",
+            "day": "dia|dias",
+            "week": "semana|semanas",
+            "month": "mês|mes|meses",
+            "year": "ano|anos",
         },
     ),
 }
@@ -74,17 +76,19 @@ def time_before(age: Text, time: Text, language: str = "en") -> Column:
     words = AGE_WORDS[language]
     any_unit = "|".join(words.units.values())
     form = (
-        rf"(?i)\A{SPACE}*({words.one}|[0-9]+)[ \u00a0\u202f]({any_unit})"
+        rf"\A{SPACE}*(?:{words.one}|([0-9]+))[ \u00a0\u202f]({any_unit})"
         rf"(?:{SPACE}+{words.ago})?{SPACE}*\z"
     )
-    count = F.regexp_replace(F.regexp_extract(age, form, 1), r"\D+", "1").try_cast("bigint")
-    unit = F.regexp_extract(age, form, 2)
+    digits, unit = (F.regexp_extract(F.lower(age), form, group) for group in (1, 2))
+    count = F.when(digits == "", 1).otherwise(digits.try_cast("bigint"))
 
     def amount(sizes: dict[str, int]) -> Column:
-        size = F.lit(0)
-        for name, value in sizes.items():
-            size = F.when(unit.rlike(rf"(?i)\A(?:{words.units[name]})\z"), value).otherwise(size)
-        return F.try_multiply(count, size)
+        entries = [
+            f"'{word}', {sizes.get(name, 0)}L"
+            for name, alternatives in words.units.items()
+            for word in alternatives.split("|")
+        ]
+        return F.try_multiply(count, F.expr(f"map({', '.join(entries)})")[unit])
 
     months, day = amount(_UNIT_MONTHS), utc_date(time)
     earlier_day = F.add_months(day, -F.when(months < 12 * F.year(day), months).cast("int"))

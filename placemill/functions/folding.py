@@ -7,7 +7,6 @@ don't change under it and are not sent there.
 import re
 import sys
 import unicodedata
-from collections.abc import Callable
 from functools import cache
 
 import pyarrow as pa
@@ -15,23 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placemill.functions.text import Text, delete, matches, or_empty, replace, squeeze
-
-
-def without_marks(text: Text) -> Column:
-    """Decompose to NFKD and drop the combining marks. Null reads as ''."""
-    beyond_ascii = F.when(F.octet_length(text) != F.length(text), or_empty(text))
-    return F.coalesce(_mark_remover()(beyond_ascii), or_empty(text))
+from placemill.functions.text import Text, column, delete, matches, replace, squeeze
 
 
 def unaccented(text: Text) -> Column:
-    """The text without accents and tabs, squeezed. Other scripts and emoji stay."""
-    return squeeze(replace(without_marks(text), "\t"))
+    """The text without accents and tabs, squeezed. Other scripts and emoji stay; null gives ''."""
+    return squeeze(replace(F.coalesce(_without_marks(text), text, F.lit("")), "\t"))
 
 
 def ascii_only(text: Text) -> Column:
-    """The ASCII characters of the decomposed text, so 'é' gives 'e'."""
-    return delete(without_marks(text), r"[^\x00-\x7F]+")
+    """The ASCII characters of the decomposed text, so 'é' gives 'e'; null gives ''."""
+    return F.coalesce(delete(_without_marks(text), r"[^\x00-\x7F]+"), text, F.lit(""))
 
 
 def ascii_tokens(text: Text) -> Column:
@@ -51,11 +44,12 @@ def _combining_marks() -> str:
     return f"[{re.escape(''.join(marks))}]+"
 
 
-def _mark_remover() -> Callable[[Column], Column]:
+def _without_marks(text: Text) -> Column:
+    """The text in NFKD without its combining marks; null if it is all ASCII."""
     marks = _combining_marks()
 
     @F.arrow_udf("string")
     def remove_marks(texts: pa.Array) -> pa.Array:
         return pc.replace_substring_regex(pc.utf8_normalize(texts, form="NFKD"), marks, "")
 
-    return remove_marks
+    return remove_marks(F.when(F.octet_length(text) != F.length(text), column(text)))

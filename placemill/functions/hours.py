@@ -71,7 +71,9 @@ def last_per_weekday(days: Column) -> Column:
     return F.array_compact(
         F.transform(
             F.lit(WEEKDAYS),
-            lambda name: F.try_element_at(F.filter(days, lambda day: day["day"] == name), F.lit(-1)),
+            lambda name: F.try_element_at(
+                F.filter(days, lambda day: day["day"] == name), F.lit(-1)
+            ),
         )
     )
 

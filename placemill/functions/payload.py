@@ -23,7 +23,8 @@ def parse_json(text: Text) -> Column:
     """
     items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get(items, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, value_at(items, "[0]"))
+    # Spark shares a repeated subexpression only outside of branches; in one it would parse again.
+    return F.get(F.array(value_at(items, "[0]")), F.when(is_whole, 0))
 
 
 def parse_guarded_json(text: Text) -> Column:

@@ -13,14 +13,25 @@ WHITE_SPACE = (
 SPACE = r"\p{IsWhite_Space}"
 
 
+def column(value: Text) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def trim(text: Text) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def blanks_only(text: Text) -> Column:
+    """Turn each white-space character into a blank."""
+    # Most texts are printable ASCII, which is ten times faster to confirm than to search.
+    is_printable = F.rlike(text, F.lit(r"\A[ -~]*+\z"))
+    replaced = F.regexp_replace(text, f"[{SPACE}&&[^ ]]", " ")
+    return F.when(is_printable, column(text)).otherwise(replaced)
+
+
 def squeeze(text: Text) -> Column:
     """Turn each run of white space into one blank, and trim."""
-    # A lone blank is right already; not matching it saves a replacement per word.
-    return F.trim(F.regexp_replace(text, f" {SPACE}+|[{SPACE}&&[^ ]]{SPACE}*", " "))
+    return F.trim(F.regexp_replace(blanks_only(text), "  +", " "))
 
 
 def close_gaps(text: Text) -> Column:
@@ -75,7 +86,7 @@ def word_count(text: Text) -> Column:
 
 def plain_text(text: Text) -> Column:
     """Make each white-space character a blank, delete straight quotes, and trim."""
-    return F.trim(delete(F.regexp_replace(text, f"[{SPACE}&&[^ ]]", " "), "['\"]"))
+    return F.trim(replace(replace(blanks_only(text), "'"), '"'))
 
 
 def without_icons(text: Text) -> Column:

@@ -116,7 +116,9 @@ def question_url(key: Text) -> Column:
 def reviews_url(link: Text, place_id: Text, country_code: Text) -> Column:
     """A link to a place's reviews. The provider takes 'None' for a part that isn't known."""
     name = first_match(link, "maps/place/([^/]+)")
-    place_id, name, country_code = (or_else(part, "None") for part in (place_id, name, country_code))
+    place_id, name, country_code = (
+        or_else(part, "None") for part in (place_id, name, country_code)
+    )
     return F.format_string(provider.REVIEWS_URL, place_id, name, language(link), country_code)
 
 

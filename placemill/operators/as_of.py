@@ -22,12 +22,22 @@ def join_next_event(
     event = F.struct(time, *(name for name in events.columns if name not in (key, time)))
     moments = union_all([rows.select(key, time), events.select(key, time, event.alias("event"))])
     bucket = F.expr(f"unix_micros(`{time}`) div {bucket_micros}").alias("_bucket")
-    moments = moments.dropna(subset=[key, time]).groupBy(key, bucket, time).agg(F.min("event").alias("event"))
-
-    later_buckets = Window.partitionBy(key).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    moments = (
+        moments.dropna(subset=[key, time])
+        .groupBy(key, bucket, time)
+        .agg(F.min("event").alias("event"))
+    )
+
+    later_buckets = (
+        Window.partitionBy(key)
+        .orderBy(F.desc("_bucket"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     carried = moments.groupBy(key, "_bucket").agg(F.min("event").alias("event"))
     carried = carried.select(key, "_bucket", F.min("event").over(later_buckets).alias("_later"))
 
     in_bucket = F.min("event").over(Window.partitionBy(key, "_bucket").orderBy(F.desc(time)))
     resolved = moments.withColumn("event", in_bucket).join(carried, [key, "_bucket"])
-    return lookup(rows, resolved.select(key, time, F.coalesce("event", "_later").alias("event")), [key, time])
+    return lookup(
+        rows, resolved.select(key, time, F.coalesce("event", "_later").alias("event")), [key, time]
+    )

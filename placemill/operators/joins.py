@@ -5,6 +5,15 @@ from pyspark.sql import functions as F
 
 from placemill.operators.columns import Names, name_list
 from placemill.operators.dedupe import keep_first
+from placemill.operators.sizing import input_bytes, size_setting
+
+# A key is split until each piece has at most 1/SALT_SHARES of the rows. Fewer than SALT_SHARES
+# keys can exceed that share, which bounds the list of hot keys that is broadcast.
+SALT_SHARES = 10_000
+_MIN_PIECE_ROWS = 1000
+
+# How many times larger than a batch its history must be for narrowing it to pay.
+_LONG_HISTORY = 10
 
 _KEY_HASH = "_key_hash"
 
@@ -19,9 +28,34 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> D
     the key's hash as well gives the join a partitioning of its own, so both always hold.
     """
     keys = name_list(on)
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+    return _hashed(rows, keys).join(_hashed(table, keys), [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Names, how: str = "left", salt_by: Names = "row_id"
+) -> DataFrame:
+    """Like ``lookup``, but salts the hot keys itself, by the row identity ``salt_by``.
+
+    This holds however the session is set up, at the price of a pass over the keys of ``rows`` to
+    find the hot ones. So it is for rows that are cheap to read twice. Only the table rows of hot
+    keys are copied. A table that is small enough for Spark to broadcast needs no salt.
+    """
+    if input_bytes(table) <= size_setting(rows, "spark.sql.autoBroadcastJoinThreshold"):
+        return lookup(rows, table, on, how)
+
+    keys = name_list(on)
+    counts = _hashed(rows, keys).groupBy(_KEY_HASH).count()
+    piece_rows = counts.agg(
+        F.greatest(F.sum("count") / SALT_SHARES, F.lit(_MIN_PIECE_ROWS))
+    ).scalar()
+    pieces = counts.select(_KEY_HASH, F.ceil(F.col("count") / piece_rows).alias("_pieces"))
+    hot = F.broadcast(pieces.where("_pieces > 1"))
+    left, right = (_hashed(side, keys).join(hot, _KEY_HASH, "left") for side in (rows, table))
+    n_pieces = F.coalesce("_pieces", F.lit(1))
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(*name_list(salt_by)), n_pieces))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    left, right = (side.drop(_KEY_HASH, "_pieces") for side in (left, right))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def keep_known(rows: DataFrame, known: DataFrame, on: Names) -> DataFrame:
@@ -34,19 +68,36 @@ def drop_known(rows: DataFrame, known: DataFrame, on: Names) -> DataFrame:
     return lookup(rows, known.select(name_list(on)).distinct(), on, "left_anti")
 
 
+def drop_seen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch whose key isn't in the history; both hold each key once.
+
+    A long history is first cut down to the batch's keys. Spark can broadcast those while it scans,
+    where an anti join alone would shuffle the whole history for every batch.
+    """
+    if input_bytes(history) > _LONG_HISTORY * input_bytes(batch):
+        history = history.join(batch, key, "left_semi")
+    return batch.join(history, key, "left_anti")
+
+
 def overlay_first_match(rows: DataFrame, details: DataFrame, on: Names, order_by: str) -> DataFrame:
     """Overlay each row with the first detail row of its key, and say in ``matched`` if it has one.
 
-    Where both sides have a column, the match's value wins even if it is null.
+    Both sides are ordered by ``order_by``. Where both have another column, the match's value wins
+    even if it is null.
     """
     first = keep_first(details, on, order_by).drop(order_by)
     own = set(rows.columns)
     values = [name for name in first.columns if name not in name_list(on)]
-    joined = lookup(rows, first.select(*name_list(on), F.struct(*values).alias("_match")), on)
+    matches = first.select(*name_list(on), F.struct(*values).alias("_match"))
     match = F.col("_match")
     matched = match.isNotNull()
     overlay = {
         name: F.when(matched, match[name]).otherwise(F.col(name)) if name in own else match[name]
         for name in values
     }
+    joined = salted_lookup(rows, matches, on, salt_by=order_by)
     return joined.withColumns({**overlay, "matched": matched}).drop("_match")
+
+
+def _hashed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.withColumn(_KEY_HASH, F.xxhash64(*keys))

@@ -6,20 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placemill.operators.columns import Names, name_list
+from placemill.operators.sizing import input_bytes, size_setting
 
 # Rows whose unique order values share a block are ranked together, so this bounds a task's group.
 BLOCK_SIZE = 32_768
 
-_SALTS = 256
+# A group is salted once this many of its rows could otherwise meet in one task.
+MAX_GROUP_ROWS = 1_000_000
 
 
 def top_per_group(
     rows: DataFrame, key: Names, order_by: Sequence[Column | str], limit: int, rank: str = "rank"
 ) -> DataFrame:
-    """Each group's first ``limit`` rows, numbered from 1. The order must leave no ties.
+    """Each group's first ``limit`` rows, numbered from 1. The last order value must be unique.
 
-    Spark applies small limits in every task before the shuffle. Beyond its threshold for that,
-    the groups are salted and cut once before they are brought together.
+    Spark applies a small limit in every task before the shuffle, which leaves a hot group with
+    ``limit`` rows per input split. Where that is still too many, or the limit is too large for
+    Spark to do so, the groups are salted and cut once more before they are brought together.
     """
     keys = name_list(key)
 
@@ -27,8 +30,11 @@ def top_per_group(
         window = Window.partitionBy(*keys, *salt).orderBy(*order_by)
         return table.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
 
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows, F.pmod(F.xxhash64(*rows.columns), _SALTS))
+    splits = input_bytes(rows) // size_setting(rows, "spark.sql.files.maxPartitionBytes") + 1
+    early_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if splits * limit > MAX_GROUP_ROWS or limit > early_limit:
+        n_salts = MAX_GROUP_ROWS // max(limit, 1) + 1
+        rows = cut(rows, F.pmod(F.xxhash64(order_by[-1]), n_salts))
     return cut(rows)
 
 

@@ -8,7 +8,8 @@ from placemill.functions.text import delete, non_empty
 from placemill.operators.components import connected_components
 from placemill.operators.joins import lookup
 from placemill.plans.ledger.entries import is_valid_code
-from placemill.sources.tables import BRANDS, load
+from placemill.plans.run import Run
+from placemill.sources.tables import BRANDS
 
 MIN_PHONE_DIGITS = 7
 
@@ -38,13 +39,18 @@ def cluster_brands(brands: DataFrame) -> DataFrame:
     """Each valid code with the least code and the size of its cluster."""
     brands = brands.where(is_valid_code())
     members = connected_components(linked_codes(brands)).withColumnRenamed("node", "code")
-    clusters = members.groupBy("component").agg(F.min("code").alias("least"), F.count("*").alias("n"))
+    clusters = members.groupBy("component").agg(
+        F.min("code").alias("least"), F.count("*").alias("n")
+    )
     codes = brands.select("code").distinct()
     return codes.join(lookup(members, clusters, "component"), "code", "left").selectExpr(
         "code", "coalesce(least, code) AS cluster_code", "coalesce(n, 1) AS cluster_size"
     )
 
 
-def duplicate_brand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_brand_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Group the codes of one business, linked directly or indirectly by ids or phone."""
-    return cluster_brands(load(spark, data_dir, BRANDS))
+    run = Run(spark, data_dir, out_dir)
+    return cluster_brands(run.load(BRANDS))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from placemill.functions import hours
 from placemill.operators.columns import with_pinned
+from placemill.operators.sizing import spread
 from placemill.plans.ledger.entries import SUCCESS, route_by
 from placemill.plans.run import Run
-from placemill.sources.tables import BRANDS, Table, load
+from placemill.sources.tables import BRANDS, Table
 
 OPENING_HOURS = Table(
     "opening_hours",
@@ -16,9 +17,7 @@ OPENING_HOURS = Table(
     problem string, route string""",
     route_by="route",
 )
-HOURS_COVERAGE = Table(
-    "hours_coverage", "codes_before bigint, codes_after bigint, codes_with_ranges bigint"
-)
+HOURS_REPORT = Table("opening_hours_report", "codes_before bigint, codes_after bigint")
 
 
 def with_week(brands: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def week_ranges(with_position: bool = True) -> Column:
 
 def expand_hours(brands: DataFrame) -> DataFrame:
     """One 'success' row per range; a text with an impossible time gives one 'failed' row."""
-    weeks = with_week(brands.where("hour_text IS NOT NULL"))
+    weeks = with_week(spread(brands).where("hour_text IS NOT NULL"))
     readable = F.isnotnull("week")
     problem = F.when(~readable, F.concat(F.lit("Impossible or ambiguous time in: "), "hour_text"))
     weeks = weeks.select("*", problem.alias("problem"), route_by(readable))
@@ -59,7 +58,7 @@ def expand_hours(brands: DataFrame) -> DataFrame:
 def count_coverage(brands: DataFrame) -> DataFrame:
     """One row: the distinct codes in all, with an hours text, and with at least one range."""
     codes = (
-        with_week(brands.where("code IS NOT NULL"))
+        with_week(spread(brands).where("code IS NOT NULL"))
         .groupBy("code")
         .agg(
             F.bool_or(F.isnotnull("hour_text")).alias("has_text"),
@@ -81,20 +80,28 @@ def opening_hours_job(
     if source:
         run.use_source(BRANDS, source, ["code", "orignalname", "hour_text"])
     brands = run.load(BRANDS)
+    report = brands.selectExpr(
+        "count(DISTINCT code) AS codes_before",
+        "count(DISTINCT code) FILTER (WHERE hour_text IS NOT NULL) AS codes_after",
+    )
     with run.store.batch("opening_hours") as batch:
-        batch.replace_all({OPENING_HOURS: expand_hours(brands), HOURS_COVERAGE: count_coverage(brands)})
+        batch.replace_all({OPENING_HOURS: expand_hours(brands), HOURS_REPORT: report})
     return _ranges_only(run.store.read(OPENING_HOURS))
 
 
-def uniform_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def uniform_opening_hours(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Expand hours given as one range for all days, such as check-in and check-out, by weekday."""
-    brands = load(spark, data_dir, BRANDS)
+    run = Run(spark, data_dir, out_dir)
+    brands = run.load(BRANDS)
     return _ranges_only(expand_hours(brands.where(hours.is_uniform(F.col("hour_text")))))
 
 
-def hours_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def hours_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report how many brands are lost for missing or unreadable opening hours."""
-    return count_coverage(load(spark, data_dir, BRANDS))
+    run = Run(spark, data_dir, out_dir)
+    return count_coverage(run.load(BRANDS))
 
 
 def _ranges_only(rows: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.operators.joins import lookup
+from placemill.operators.joins import salted_lookup
 from placemill.plans.run import Run
-from placemill.sources.tables import BRAND_IMAGES, Table, load
+from placemill.sources.tables import BRAND_IMAGES, Table
 
 # The types of older rows, and today's names for them.
 OLDER_TYPES = {"banner": "MAIN", "general_image": "IMAGE", "menu_image": "MENU"}
@@ -32,7 +32,9 @@ def passing_galleries(
     A code without a main image has its first general image promoted, which then no longer counts.
     """
     counts = typed_images(images).groupBy("code").agg(
-        F.expr("IF(bool_or(type = 'MAIN'), NULL, min(IF(type = 'IMAGE', row_id, NULL))) promoted_row"),
+        F.expr(
+            "IF(bool_or(type = 'MAIN'), NULL, min(IF(type = 'IMAGE', row_id, NULL))) promoted_row"
+        ),
         F.expr("count_if(type = 'IMAGE') n_general"),
         (F.expr("count_if(type = 'MENU')") >= min_menu).alias("has_menu"),
     )
@@ -49,7 +51,7 @@ def filter_images(
     """
     galleries = passing_galleries(images, min_general, min_menu)
     return (
-        lookup(typed_images(images), galleries, "code", "inner")
+        salted_lookup(typed_images(images), galleries, "code", "inner")
         .where("has_menu OR type != 'MENU'")
         .withColumn("type", F.expr("IF(row_id = promoted_row, 'MAIN', type)"))
         .select(FILTERED_IMAGES.columns)
@@ -79,9 +81,10 @@ def image_filter_job(
     return run.store.read(FILTERED_IMAGES)
 
 
-def image_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the stored types, the mean images per brand, and the brands that have every type."""
-    counts = load(spark, data_dir, BRAND_IMAGES).groupBy("code", "image_type").count()
+    run = Run(spark, data_dir, out_dir)
+    counts = run.load(BRAND_IMAGES).groupBy("code", "image_type").count()
     n_types = counts.agg(F.count_distinct("image_type")).scalar()
     counts = counts.where("code IS NOT NULL")
     codes = counts.groupBy("code").agg(

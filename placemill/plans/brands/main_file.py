@@ -7,7 +7,7 @@ from placemill.functions import names, urls
 from placemill.functions.measures import split_phone
 from placemill.operators.dedupe import keep_last
 from placemill.plans.run import Run
-from placemill.sources.tables import BRANDS, Table, load
+from placemill.sources.tables import BRANDS, Table
 
 BRAND_EXPORT = Table(
     "brand_export",
@@ -50,20 +50,28 @@ def brand_export_job(
 ) -> DataFrame:
     """Write the main file in the site's import layout, with split phones and coordinates."""
     run = Run(spark, data_dir, out_dir)
-    run.use_source(BRANDS, source, [name for name in BRAND_EXPORT.columns if name in BRANDS.columns])
+    run.use_source(
+        BRANDS, source, [name for name in BRAND_EXPORT.columns if name in BRANDS.columns]
+    )
     with run.store.batch("brand_export") as batch:
         batch.replace(BRAND_EXPORT, export_rows(run.load(BRANDS)))
     return run.store.read(BRAND_EXPORT)
 
 
-def brand_name_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_name_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Strip emoji and symbols from brand names, and flag the names that need translation."""
-    screened = screen_names(load(spark, data_dir, BRANDS))
+    run = Run(spark, data_dir, out_dir)
+    screened = screen_names(run.load(BRANDS))
     return screened.select("row_id", "clean_name", "needs_translation")
 
 
-def translated_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+def translated_name_cleanup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Clean machine-translated names of leftover script, parentheses and repeated words."""
-    translated = load(spark, data_dir, BRANDS).where("englishname IS NOT NULL")
-    latin = translated.select("row_id", names.without_non_latin_run("englishname").alias("latin_name"))
+    run = Run(spark, data_dir, out_dir)
+    translated = run.load(BRANDS).where("englishname IS NOT NULL")
+    latin = translated.select(
+        "row_id", names.without_non_latin_run("englishname").alias("latin_name")
+    )
     return latin.withColumn("clean_name", names.without_repeated_words("latin_name"))

@@ -28,7 +28,6 @@ from placemill.sources.tables import (
     LLM_RESPONSES,
     WORK_LIST,
     Table,
-    load,
 )
 
 SITE_RECORDS = Table(
@@ -83,14 +82,17 @@ def brand_site_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     return run.store.read(SITE_RECORDS)
 
 
-def publish_readiness(spark: SparkSession, data_dir: str, min_reviews: int = 10) -> DataFrame:
+def publish_readiness(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_reviews: int = 10
+) -> DataFrame:
     """Apply all quality gates to every brand, and say what it lacks before it can be published."""
-    valid = load(spark, data_dir, BRANDS).where(is_valid_code())
+    run = Run(spark, data_dir, out_dir)
+    valid = run.load(BRANDS).where(is_valid_code())
     brands = last_rows(valid.withColumn("is_sound", passes_profile_gate("hour_text")), "is_sound")
     for child in (
-        passing_galleries(load(spark, data_dir, BRAND_IMAGES)),
-        review_counts(load(spark, data_dir, BRAND_REVIEWS)),
-        finished_jobs(load(spark, data_dir, JOB_LEDGER), CONTENT_JOBS, SUCCESS),
+        passing_galleries(run.load(BRAND_IMAGES)),
+        review_counts(run.load(BRAND_REVIEWS)),
+        finished_jobs(run.load(JOB_LEDGER), CONTENT_JOBS, SUCCESS),
     ):
         brands = brands.join(child, "code", "left")
     checks = {
@@ -105,10 +107,11 @@ def publish_readiness(spark: SparkSession, data_dir: str, min_reviews: int = 10)
     return verdicts.withColumn("is_ready", F.size("missing") == 0)
 
 
-def orphan_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_code_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every collected table for broken codes and for codes that the main file doesn't know."""
+    run = Run(spark, data_dir, out_dir)
     audited = (WORK_LIST, BRAND_REVIEWS, BRAND_IMAGES, FAQ_LINES, LLM_RESPONSES)
-    tables = {table.name: load(spark, data_dir, table) for table in (BRANDS, *audited)}
+    tables = {table.name: run.load(table) for table in (BRANDS, *audited)}
     tables[FAQ_LINES.name] = good_records(tables[FAQ_LINES.name])
     keys = [rows.selectExpr("code AS key", f"'{name}' AS origin") for name, rows in tables.items()]
     codes = tally(union_all(keys), list(tables)).withColumn("is_valid", is_valid_code("key"))

@@ -59,7 +59,9 @@ def brand_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Merge captured profiles into the main table: add new brands, refresh or remove known ones."""
     run = Run(spark, data_dir, out_dir)
     with run.store.batch("brand_upsert") as batch:
-        brands = last_rows(run.load(BRANDS).where(is_valid_code()), *_SHARED, "hour_text", "scraped_at")
+        brands = last_rows(
+            run.load(BRANDS).where(is_valid_code()), *_SHARED, "hour_text", "scraped_at"
+        )
         target = brands.selectExpr(
             "code", *_SHARED, "hour_text AS hour", "scraped_at AS as_of", "'kept' AS action"
         )

@@ -9,10 +9,11 @@ from placemill.functions.measures import decimal
 from placemill.functions.text import before, one_line, or_else, replace, trim, word_count
 from placemill.operators.columns import with_pinned
 from placemill.operators.joins import lookup
+from placemill.operators.sizing import spread
 from placemill.plans.content.taxonomy import option_lists
 from placemill.plans.ledger.entries import CONTENT_JOBS, ledger_categories, route_by
 from placemill.plans.run import Run
-from placemill.sources.tables import JOB_LEDGER, LLM_RESPONSES, TAXONOMY, Table, load
+from placemill.sources.tables import JOB_LEDGER, LLM_RESPONSES, TAXONOMY, Table
 
 # The labels and separators that the prompts ask for and the answers are split at.
 OVERVIEW_LABEL = "Overview Page Content:"
@@ -123,7 +124,9 @@ def score_map() -> Column:
 def response_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Say for every answer whether it passes and, if not, why; keep the rejected texts apart."""
     run = Run(spark, data_dir, out_dir)
-    judged = judge_answers(run.load(LLM_RESPONSES), run.load(JOB_LEDGER), run.load(TAXONOMY))
+    judged = judge_answers(
+        spread(run.load(LLM_RESPONSES)), run.load(JOB_LEDGER), run.load(TAXONOMY)
+    )
     with run.store.batch("response_verdicts") as batch:
         batch.replace(RESPONSE_VERDICTS, verdict_rows(judged))
     return run.store.read(RESPONSE_VERDICTS).drop("rejected_text", "route")
@@ -138,10 +141,13 @@ def verdict_rows(judged: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def token_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_usage_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the tokens spent per job and day, and how many went to rejected answers."""
-    tables = (load(spark, data_dir, table) for table in (LLM_RESPONSES, JOB_LEDGER, TAXONOMY))
-    responses = judge_answers(*tables).select(
+    run = Run(spark, data_dir, out_dir)
+    judged = judge_answers(
+        spread(run.load(LLM_RESPONSES)), run.load(JOB_LEDGER), run.load(TAXONOMY)
+    )
+    responses = judged.select(
         "response_id",
         "job_name",
         utc_date("received_at").alias("usage_date"),
@@ -172,7 +178,10 @@ def _verdict() -> Column:
     """The first check that an answer fails."""
     too_short = F.col("n_words") < MIN_CONTENT_WORDS
     overview = (
-        F.when(F.expr("isnull(named_category) OR isnull(advantages) OR isnull(disadvantages)"), "missing_label")
+        F.when(
+            F.expr("isnull(named_category) OR isnull(advantages) OR isnull(disadvantages)"),
+            "missing_label",
+        )
         .when(too_short, "too_short")
         .when(F.isnull("subcategories"), "bad_category")
         .when(F.expr("size(advantages) != 2 OR size(disadvantages) != 2"), "bad_pros_cons")
@@ -187,5 +196,9 @@ def _verdict() -> Column:
         .when(F.isnull("subcate1") | lacks_piece, "bad_subcategory")
     )
     job_name = F.col("job_name")
-    failed = F.when(F.col("is_empty"), "empty").when(job_name == "overview", overview).when(job_name == "photo", photo)
+    failed = (
+        F.when(F.col("is_empty"), "empty")
+        .when(job_name == "overview", overview)
+        .when(job_name == "photo", photo)
+    )
     return or_else(failed, ACCEPTED)

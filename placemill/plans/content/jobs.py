@@ -88,7 +88,9 @@ def store_content(run: Run, job_name: str) -> None:
         batch.append_all(tables)
 
 
-def overview_content_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def overview_content_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Validate overview answers into page content and one category per pending brand."""
     return _run_content(spark, data_dir, out_dir, "overview", CONTENT_TABLES["overview"])
 
@@ -144,9 +146,9 @@ def content_run_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return union_all(counts)
 
 
-def criteria_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def criteria_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the scores of new photo content, checked against the criteria and the allowed range."""
-    judged = judge_due_answers(Run(spark, data_dir), "photo")
+    judged = judge_due_answers(Run(spark, data_dir, out_dir), "photo")
     content = first_accepted(
         judged.select("code", "response_id", "verdict", "category", "criteria", "sub_score")
     )
@@ -160,7 +162,11 @@ def criteria_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scores = materialize(scores.where("criterion IS NOT NULL"), "scores")
     named = scores.withColumn("name", trim("criterion"))
-    means = named.where("in_range").groupBy("category", "name").agg(F.avg("score").alias("category_mean"))
+    means = (
+        named.where("in_range")
+        .groupBy("category", "name")
+        .agg(F.avg("score").alias("category_mean"))
+    )
     return lookup(named, means, ["category", "name"]).select(*scores.columns, "category_mean")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placemill.functions.arrays import ordered_list
 from placemill.functions.text import or_empty, trim
 from placemill.plans.run import Run
-from placemill.sources.tables import TAXONOMY, Table, load
+from placemill.sources.tables import TAXONOMY, Table
 
 # The lists are typed by people and don't grow with the data. One that is longer than this is a
 # wrong file, and is refused rather than sent to every task and into every prompt.
@@ -21,7 +21,9 @@ CLEAN_LISTS = Table(
 
 def trimmed_entries(taxonomy: DataFrame) -> DataFrame:
     """The entries that have a term, trimmed, with '' for no parent."""
-    entries = taxonomy.withColumns({"parent_term": or_empty(trim("parent_term")), "term": trim("term")})
+    entries = taxonomy.withColumns(
+        {"parent_term": or_empty(trim("parent_term")), "term": trim("term")}
+    )
     return entries.where("term != ''")
 
 
@@ -45,14 +47,18 @@ def collect_terms(taxonomy: DataFrame, list_name: str) -> list[str]:
 def option_lists(taxonomy: DataFrame) -> DataFrame:
     """Each listed ``category`` with its ``subcategories`` and ``criteria`` in list order."""
     list_name = F.col("list_name")
-    entries = trimmed_entries(taxonomy.where(list_name.isin("category", "subcategory", "criterion")))
+    entries = trimmed_entries(
+        taxonomy.where(list_name.isin("category", "subcategory", "criterion"))
+    )
     is_category = list_name == "category"
 
     def options(name: str):
         return F.array_distinct(ordered_list("term", "entry_id", where=list_name == name))
 
     return (
-        entries.groupBy(F.when(is_category, F.col("term")).otherwise(F.col("parent_term")).alias("category"))
+        entries.groupBy(
+            F.when(is_category, F.col("term")).otherwise(F.col("parent_term")).alias("category")
+        )
         .agg(
             options("subcategory").alias("subcategories"),
             options("criterion").alias("criteria"),
@@ -75,6 +81,9 @@ def taxonomy_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return run.store.read(CLEAN_LISTS).drop("list")
 
 
-def category_option_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_option_lists(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Collect each category's allowed subcategories and scoring criteria as ordered lists."""
-    return option_lists(load(spark, data_dir, TAXONOMY))
+    run = Run(spark, data_dir, out_dir)
+    return option_lists(run.load(TAXONOMY))

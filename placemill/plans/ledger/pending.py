@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.arrays import or_no_items
 from placemill.operators.dedupe import keep_first, tally, union_all
-from placemill.operators.joins import lookup
+from placemill.operators.joins import salted_lookup
 from placemill.plans.ledger.entries import (
     CONTENT_JOBS,
     JOB_NAMES,
@@ -15,7 +15,8 @@ from placemill.plans.ledger.entries import (
     finished_keys,
     is_valid_code,
 )
-from placemill.sources.tables import BRAND_REVIEWS, JOB_LEDGER, SEARCHES, Table, load
+from placemill.plans.run import Run
+from placemill.sources.tables import BRAND_REVIEWS, JOB_LEDGER, SEARCHES
 
 
 def first_rows(source: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def unfinished_records(source: DataFrame, ledger: DataFrame, job_name: str) -> D
 def unfinished_searches(searches: DataFrame, ledger: DataFrame) -> DataFrame:
     """The searches whose query is not in the ledger. Repeated and null queries all stay."""
     finished = finished_keys(ledger, "search", "query_text")
-    return lookup(searches, finished, "query_text", "left_anti")
+    return salted_lookup(searches, finished, "query_text", "left_anti", "search_id")
 
 
 def without_content(codes: DataFrame, ledger: DataFrame, job_name: str) -> DataFrame:
@@ -39,50 +40,49 @@ def without_content(codes: DataFrame, ledger: DataFrame, job_name: str) -> DataF
     return codes.join(finished_keys(ledger, job_name, outcome=SUCCESS), "code", "left_anti")
 
 
-def pending_by_job(sources: dict[Table, DataFrame], ledger: DataFrame) -> DataFrame:
-    """``unfinished_records`` for all page jobs of the given sources, with one pass over each."""
+def pending_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the codes that each page job still has to process, with one pass over each table."""
+    run = Run(spark, data_dir, out_dir)
     columns = ["code", "row_id", "map_url", "place_id"]
     queues = [
-        first_rows(rows.select(columns)).withColumn("jobs", F.lit(PAGE_JOBS[table]))
-        for table, rows in sources.items()
+        first_rows(run.load(source).select(columns)).withColumn("jobs", F.lit(job_names))
+        for source, job_names in PAGE_JOBS.items()
     ]
-    finished = finished_jobs(ledger, [name for table in sources for name in PAGE_JOBS[table]])
+    page_jobs = [name for job_names in PAGE_JOBS.values() for name in job_names]
+    finished = finished_jobs(run.load(JOB_LEDGER), page_jobs)
     job_name = F.explode(F.array_except("jobs", or_no_items("finished"))).alias("job_name")
     return union_all(queues).join(finished, "code", "left").select(job_name, *columns)
 
 
-def pending_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the codes that each page job still has to process."""
-    sources = {table: load(spark, data_dir, table) for table in PAGE_JOBS}
-    return pending_by_job(sources, load(spark, data_dir, JOB_LEDGER))
-
-
-def pending_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the search queries that have neither succeeded nor failed."""
-    searches, ledger = load(spark, data_dir, SEARCHES), load(spark, data_dir, JOB_LEDGER)
+    run = Run(spark, data_dir, out_dir)
+    searches, ledger = run.load(SEARCHES), run.load(JOB_LEDGER)
     return unfinished_searches(searches, ledger).select("search_id", "query_text")
 
 
-def pending_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_content(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the reviewed codes that lack each kind of content. Here null is a code like any."""
-    reviewed = load(spark, data_dir, BRAND_REVIEWS).groupBy("code").agg(F.count("*").alias("n_rows"))
-    finished = finished_jobs(load(spark, data_dir, JOB_LEDGER), CONTENT_JOBS, SUCCESS)
+    run = Run(spark, data_dir, out_dir)
+    reviewed = run.load(BRAND_REVIEWS).groupBy("code").agg(F.count("*").alias("n_rows"))
+    finished = finished_jobs(run.load(JOB_LEDGER), CONTENT_JOBS, SUCCESS)
     lacking = F.array_except(F.lit(CONTENT_JOBS), or_no_items("finished"))
     return reviewed.join(finished, reviewed["code"].eqNullSafe(finished["code"]), "left").select(
         F.explode(lacking).alias("job_name"), reviewed["code"], "n_rows"
     )
 
 
-def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report per job how many records there are, how many keys are skipped and how many remain."""
+    run = Run(spark, data_dir, out_dir)
     sources = {SEARCHES: ["search"], **PAGE_JOBS}
-    keys = [load(spark, data_dir, JOB_LEDGER).selectExpr("record_key AS key", "job_name AS origin")]
+    keys = [run.load(JOB_LEDGER).selectExpr("record_key AS key", "job_name AS origin")]
     keys[0] = keys[0].where(F.col("origin").isin(JOB_NAMES))
     origins, summaries = [], []
     for source, job_names in sources.items():
         by_query = source is SEARCHES
         key = "query_text" if by_query else "code"
-        keys.append(load(spark, data_dir, source).selectExpr(f"{key} key", f"'{source.name}' origin"))
+        keys.append(run.load(source).selectExpr(f"{key} key", f"'{source.name}' origin"))
         origins += [source.name, *job_names]
         counts = F.lit(True) if by_query else is_valid_code("key")
         rows = F.when(counts, F.col(source.name))

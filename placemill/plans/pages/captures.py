@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from placemill.functions.html import Field, html_fields
 from placemill.operators.columns import with_pinned
 from placemill.operators.dedupe import keep_last
-from placemill.sources.tables import PAGE_CAPTURES, load
+from placemill.plans.run import Run
+from placemill.sources.tables import PAGE_CAPTURES
 
 NEWEST = ["captured_at", "capture_id"]
 
@@ -39,11 +40,12 @@ def read_pages(pages: DataFrame, layout: dict[str, Field]) -> DataFrame:
     return with_pinned(pages, "page", html_fields("html", layout)).drop("html")
 
 
-def current_page_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_page_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index the page store: which capture each job will read, and which pages have no usable one."""
+    run = Run(spark, data_dir, out_dir)
     page = ["kind", "target_key", "page_key"]
     length = F.when(is_usable(), F.length("html").cast("bigint")).alias("html_length")
-    captures = load(spark, data_dir, PAGE_CAPTURES).where("target_key IS NOT NULL")
+    captures = run.load(PAGE_CAPTURES).where("target_key IS NOT NULL")
     current = F.max(F.when(F.isnotnull("html_length"), F.struct(*NEWEST, "html_length")))
     return (
         captures.select(*page, *NEWEST, length)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.operators.dedupe import union_all
-from placemill.plans.ledger.entries import FAILED, SUCCESS
-from placemill.plans.ledger.pending import pending_by_job
+from placemill.plans.ledger.entries import FAILED, SUCCESS, is_valid_code
 from placemill.plans.pages.features import FEATURES_JOB
 from placemill.plans.pages.gallery import GALLERY_JOB
 from placemill.plans.pages.job import PageJob
@@ -33,32 +32,43 @@ def check_sources(run: Run, jobs: list[PageJob]) -> None:
 
 def account_for(run: Run, jobs: list[PageJob]) -> DataFrame:
     """Per job: the codes pending by the given ledger, what is stored, and what is pending now."""
-    sources = {job.source: run.load(job.source) for job in jobs}
-    names = [job.name for job in jobs]
-    states = [
-        run.spark.range(1).select(F.explode(F.lit(names)).alias("job_name")),
-        *(
-            pending_by_job(sources, ledger).selectExpr("job_name", "code", f"'{state}' AS state")
-            for state, ledger in (("before", run.given(JOB_LEDGER)), ("after", run.load(JOB_LEDGER)))
-        ),
-        *(
-            run.store.read(job.output).selectExpr(f"'{job.name}' job_name", "code", "route state")
-            for job in jobs
-        ),
+    ledgers = {"finished_before": run.given(JOB_LEDGER), "recorded": run.store.read(JOB_LEDGER)}
+    facts = [
+        ledger.selectExpr("job_name", "record_key AS code", f"'{fact}' AS fact")
+        for fact, ledger in ledgers.items()
     ]
-    state = F.col("state")
-    codes = union_all(states).groupBy("job_name", "code", "state").count()
-    return (
-        codes.where(F.col("job_name").isin(names))
-        .groupBy("job_name")
+    for job in jobs:
+        name = f"'{job.name}' AS job_name"
+        facts += [
+            run.load(job.source).where(is_valid_code()).selectExpr(
+                name, "code", "'listed' AS fact"
+            ),
+            run.store.read(job.output).selectExpr(name, "code", "route AS fact"),
+        ]
+    names = [job.name for job in jobs]
+    # A job without any code still gets its row.
+    facts.append(
+        run.spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("job_name"))
+    )
+    codes = (
+        union_all(facts)
+        .where(F.col("job_name").isin(names))
+        .groupBy("job_name", "code")
         .agg(
-            F.count_if(state == "before").alias("pending_before"),
-            F.count_if(state == SUCCESS).alias("succeeded"),
-            F.count_if(state == FAILED).alias("failed"),
-            F.sum(F.when(state == SUCCESS, F.col("count")).otherwise(0)).alias("success_rows"),
-            F.count_if(state == "after").alias("pending_after"),
+            *(
+                F.expr(f"count_if(fact = '{fact}') {fact}")
+                for fact in ["listed", *ledgers, SUCCESS, FAILED]
+            )
         )
     )
+    was_pending = "listed > 0 AND finished_before = 0"
+    return codes.groupBy("job_name").agg(
+        F.expr(f"count_if({was_pending}) AS pending_before"),
+        F.expr(f"count_if({SUCCESS} > 0) AS succeeded"),
+        F.expr(f"count_if({FAILED} > 0) AS failed"),
+        F.expr(f"sum({SUCCESS}) AS success_rows"),
+        F.expr(f"count_if({was_pending} AND recorded = 0) AS pending_after"),
+    )
 
 
 def collection_run_job(

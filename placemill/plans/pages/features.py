@@ -10,8 +10,9 @@ from placemill.plans.content.taxonomy import list_terms
 from placemill.plans.ledger.entries import SUCCESS
 from placemill.plans.pages.captures import current_main_pages, read_pages
 from placemill.plans.pages.job import PageJob, explode_routed
+from placemill.plans.run import Run
 from placemill.sources.scratch import materialize
-from placemill.sources.tables import BRANDS, JOB_LEDGER, PAGE_CAPTURES, TAXONOMY, Table, load
+from placemill.sources.tables import BRANDS, JOB_LEDGER, PAGE_CAPTURES, TAXONOMY, Table
 
 LAYOUT = {
     "panel": present("div.m6QErb"),
@@ -33,7 +34,9 @@ def feature_rows(pending: DataFrame, captures: DataFrame) -> DataFrame:
     pages = read_pages(pending.join(current_main_pages(captures, "about"), "code"), LAYOUT)
     sections = F.col("page.sections")
     is_sound = F.col("page.panel") & F.forall(sections, lambda each: each["heading"].isNotNull())
-    amenities = F.transform("page.amenities", lambda text: _pair(F.lit(LODGING_HEADING), trim(text)))
+    amenities = F.transform(
+        "page.amenities", lambda text: _pair(F.lit(LODGING_HEADING), trim(text))
+    )
     listed = F.flatten(F.transform(sections, _section_features))
     features = F.when(F.size(sections) > 0, listed).otherwise(amenities)
     return explode_routed(pages, features, is_sound, "feature_pos", "code").select(
@@ -69,12 +72,15 @@ def compare_with_catalog(features: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def feature_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_catalog_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find newly collected features that the list lacks, and listed ones that no brand has."""
-    pending = FEATURES_JOB.pending(load(spark, data_dir, BRANDS), load(spark, data_dir, JOB_LEDGER))
-    rows = feature_rows(pending, load(spark, data_dir, PAGE_CAPTURES))
+    run = Run(spark, data_dir, out_dir)
+    pending = FEATURES_JOB.pending(run.load(BRANDS), run.load(JOB_LEDGER))
+    rows = feature_rows(pending, run.load(PAGE_CAPTURES))
     features = materialize(rows.where(F.col("route") == SUCCESS), "features")
-    return compare_with_catalog(features, load(spark, data_dir, TAXONOMY))
+    return compare_with_catalog(features, run.load(TAXONOMY))
 
 
 def _pair(heading: Column, feature: Column) -> Column:

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.html import every, first
-from placemill.functions.text import before, first_match, non_empty, one_line, or_else, replace, trim
+from placemill.functions.text import (
+    before,
+    first_match,
+    non_empty,
+    one_line,
+    or_else,
+    replace,
+    trim,
+)
 from placemill.plans.ledger.entries import SUCCESS, route_by
 from placemill.plans.pages.captures import current_main_pages, read_pages
 from placemill.plans.pages.job import PageJob

@@ -13,7 +13,8 @@ from placemill.functions.text import before, replace, trim, without_icons
 from placemill.plans.ledger.entries import SUCCESS, route_by
 from placemill.plans.pages.captures import current_main_pages, current_pages, read_pages
 from placemill.plans.pages.job import PageJob
-from placemill.sources.tables import PAGE_CAPTURES, WORK_LIST, Table, load
+from placemill.plans.run import Run
+from placemill.sources.tables import PAGE_CAPTURES, WORK_LIST, Table
 
 # The provider's markup. A page without the loaded mark is a consent wall or was cut short.
 LOADED_MARK = ".a5H0ec"
@@ -51,7 +52,7 @@ BRAND_PROFILES = Table(
     phone_code string, rating double, num_reviews bigint, ordinatex string, ordinatey string,
     emble string, map_url string, hour string, brand_type string, about_status string,
     num_image bigint, place_id string, row_id bigint, links array<string>, link_type string,
-    route string""",
+    captured_at timestamp, route string""",
     route_by="route",
 )
 AFFILIATE_LINKS = Table(
@@ -72,7 +73,9 @@ def passes_profile_gate(hour: str = "hour", min_images: int = 6) -> Column:
 def read_profiles(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by the profile's columns and ``route``; drop pages that didn't load."""
     phone_code, phone = split_phone(trim("page.phone"))
-    stay = F.concat(_after("page.check_in", CHECK_IN), F.lit(" - "), _after("page.check_out", CHECK_OUT))
+    stay = F.concat(
+        _after("page.check_in", CHECK_IN), F.lit(" - "), _after("page.check_out", CHECK_OUT)
+    )
     shown_hours = replace(trim("page.hours"), HOURS_TOGGLE)
     orders = F.transform("page.order_links", lambda link: before(link, "?utm"))
     offers = first_filled(orders, F.col("page.booking_links"))
@@ -90,7 +93,9 @@ def read_profiles(pages: DataFrame) -> DataFrame:
         "about_status": F.when(F.col("page.about_tab"), "Yes").otherwise("No"),
         "num_image": F.zeroifnull(leading_count("page.photo_count")),
         "links": F.array_compact(F.array_prepend(offers, F.col("page.main_link"))),
-        "link_type": F.when(F.size("page.order_links") > 0, "Restaurant").otherwise("Accommodation"),
+        "link_type": F.when(F.size("page.order_links") > 0, "Restaurant").otherwise(
+            "Accommodation"
+        ),
     }
     profiles = read_pages(pages, LAYOUT).where("page.loaded").withColumns(columns).drop("page")
     return profiles.withColumn("route", route_by(passes_profile_gate()))
@@ -135,7 +140,7 @@ def brand_profile_job(
 ) -> DataFrame:
     """Read each pending place's profile page into a main-file row, routed by the quality gate."""
     run = PROFILE_JOB.launch(spark, data_dir, out_dir, source)
-    return run.store.read(BRAND_PROFILES).drop("row_id", "links", "link_type")
+    return run.store.read(BRAND_PROFILES).drop("row_id", "links", "link_type", "captured_at")
 
 
 def affiliate_links_job(
@@ -148,14 +153,16 @@ def affiliate_links_job(
 def profile_field_coverage(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     kind: str = "profile",
     selectors: dict | None = None,
     loaded_mark: str | None = LOADED_MARK,
 ) -> DataFrame:
     """Count per day on how many pages each selector finds something, to notice layout changes."""
+    run = Run(spark, data_dir, out_dir)
     selectors = selectors or FIELD_SELECTORS
     layout = {name: first(selector) for name, selector in selectors.items()}
-    pages = current_pages(load(spark, data_dir, PAGE_CAPTURES), kind)
+    pages = current_pages(run.load(PAGE_CAPTURES), kind)
     if loaded_mark:
         pages = read_pages(pages, {**layout, "_loaded": present(loaded_mark)}).where("page._loaded")
     else:

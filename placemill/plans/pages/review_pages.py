@@ -30,7 +30,7 @@ LAYOUT = {
 PAGE_REVIEWS = Table(
     "page_reviews",
     """code string, review_pos int, gg_url string, reviewer string, status string, time string,
-    star string, review string, cat string, route string""",
+    star string, review string, cat string, captured_at timestamp, route string""",
     route_by="route",
 )
 
@@ -58,11 +58,13 @@ def page_review_rows(pending: DataFrame, captures: DataFrame, min_reviews: int =
         "cat": F.array_join(F.flatten(F.transform("item.body.blocks", _aspect_pairs)), ", "),
     }
     succeeded = F.col("route") == SUCCESS
-    return explode_routed(pages, reviews, passes, "review_pos", "code", "map_url").select(
+    keep = ["code", "map_url", "captured_at"]
+    return explode_routed(pages, reviews, passes, "review_pos", *keep).select(
         "code",
         "review_pos",
         F.col("map_url").alias("gg_url"),
         *(F.when(succeeded, or_empty(value)).alias(name) for name, value in fields.items()),
+        "captured_at",
         "route",
     )
 
@@ -74,7 +76,8 @@ def review_pages_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Turn pending brands' review pages into review rows, failing brands with fewer than ten."""
-    return REVIEWS_JOB.launch(spark, data_dir, out_dir, source).store.read(PAGE_REVIEWS)
+    run = REVIEWS_JOB.launch(spark, data_dir, out_dir, source)
+    return run.store.read(PAGE_REVIEWS).drop("captured_at")
 
 
 def _aspect_pairs(block: Column) -> Column:

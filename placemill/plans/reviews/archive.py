@@ -19,5 +19,7 @@ def review_csv_append(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     run = Run(spark, data_dir, out_dir)
     month = or_else(F.date_format(utc_date("scraped_at"), "yyyy_MM"), "undated")
-    run.store.append_labelled(REVIEW_ARCHIVE, run.load(BRAND_REVIEWS), F.concat(F.lit("reviews_"), month))
+    run.store.append_labelled(
+        REVIEW_ARCHIVE, run.load(BRAND_REVIEWS), F.concat(F.lit("reviews_"), month)
+    )
     return run.store.read(REVIEW_ARCHIVE)

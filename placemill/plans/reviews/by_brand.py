@@ -9,11 +9,12 @@ from placemill.functions.measures import is_local_guide, star_rating
 from placemill.functions.text import SPACE, before, trim, word_count
 from placemill.operators.dedupe import keep_first
 from placemill.operators.ranking import top_per_group
+from placemill.operators.sizing import spread
 from placemill.plans.brands.main_file import last_rows
 from placemill.plans.ledger.entries import is_valid_code
 from placemill.plans.reviews.fields import review_identity
 from placemill.plans.run import Run
-from placemill.sources.tables import BRAND_REVIEWS, BRANDS, Table, load
+from placemill.sources.tables import BRAND_REVIEWS, BRANDS, Table
 
 REVIEWS_PER_BRAND = 100
 WORDS_PER_PROMPT = 500
@@ -39,7 +40,9 @@ def written_reviews(reviews: DataFrame) -> DataFrame:
 def first_reviews(reviews: DataFrame, limit: int = REVIEWS_PER_BRAND) -> DataFrame:
     """Each code's first ``limit`` written reviews, joined by blanks as ``content``."""
     first = top_per_group(written_reviews(reviews), "code", ["row_id"], limit)
-    return first.groupBy("code").agg(F.concat_ws(" ", ordered_list("review", "rank")).alias("content"))
+    return first.groupBy("code").agg(
+        F.concat_ws(" ", ordered_list("review", "rank")).alias("content")
+    )
 
 
 def first_words(reviews: DataFrame, limit: int = WORDS_PER_PROMPT) -> DataFrame:
@@ -47,11 +50,13 @@ def first_words(reviews: DataFrame, limit: int = WORDS_PER_PROMPT) -> DataFrame:
 
     A written review has at least one word, so no more than ``limit`` reviews can take part.
     """
-    return first_reviews(reviews, limit).withColumn("content", F.substring_index("content", " ", limit))
+    return first_reviews(reviews, limit).withColumn(
+        "content", F.substring_index("content", " ", limit)
+    )
 
 
 def with_rating_and_date(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumns(
+    return spread(reviews).withColumns(
         {"rating": star_rating("star"), "published_at": time_before("time_text", "scraped_at")}
     )
 
@@ -77,11 +82,16 @@ def grouped_reviews(
 
 
 def top_reviews(
-    spark: SparkSession, data_dir: str, limit: int = REVIEWS_PER_BRAND, orders: list | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit: int = REVIEWS_PER_BRAND,
+    orders: list | None = None,
 ) -> DataFrame:
     """Pick each brand's top reviews in each order. Unreadable dates and ratings come last."""
+    run = Run(spark, data_dir, out_dir)
     sort_values = [f"'{name}', {REVIEW_ORDERS[name]}" for name in orders or REVIEW_ORDERS]
-    reviews = with_rating_and_date(load(spark, data_dir, BRAND_REVIEWS).where("code IS NOT NULL"))
+    reviews = with_rating_and_date(run.load(BRAND_REVIEWS).where("code IS NOT NULL"))
     entries = reviews.selectExpr(
         "*", f"stack({len(sort_values)}, {', '.join(sort_values)}) AS (sort_by, exact, fractional)"
     )
@@ -91,9 +101,12 @@ def top_reviews(
     )
 
 
-def brand_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_review_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Summarise each brand's distinct reviews beside the rating that its listing shows."""
-    reviews = with_rating_and_date(load(spark, data_dir, BRAND_REVIEWS).where(is_valid_code()))
+    run = Run(spark, data_dir, out_dir)
+    reviews = with_rating_and_date(run.load(BRAND_REVIEWS).where(is_valid_code()))
     measured = reviews.select(
         "code",
         review_identity().alias("identity"),
@@ -110,15 +123,18 @@ def brand_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("published_at").alias("oldest_review"),
         F.max("published_at").alias("newest_review"),
     )
-    listed = last_rows(load(spark, data_dir, BRANDS), "rating").toDF("code", "listed_rating")
+    listed = last_rows(run.load(BRANDS), "rating").toDF("code", "listed_rating")
     return summary.join(listed, "code", "left").select(
         *summary.columns[:-2], "listed_rating", "oldest_review", "newest_review"
     )
 
 
-def review_aspect_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_aspect_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Average the ratings that reviewers give per aspect, such as "Taste: 5", for every brand."""
-    reviews = load(spark, data_dir, BRAND_REVIEWS).where("code IS NOT NULL AND cat IS NOT NULL")
+    run = Run(spark, data_dir, out_dir)
+    reviews = run.load(BRAND_REVIEWS).where("code IS NOT NULL AND cat IS NOT NULL")
     pieces = reviews.select("code", F.explode(F.split("cat", ", ")).alias("piece"))
     ratings = pieces.where(F.col("piece").rlike(rf"\A[^:]*:{SPACE}*[1-5]{SPACE}*\z")).select(
         "code",
@@ -132,9 +148,10 @@ def review_aspect_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the mean, most and fewest reviews per brand. The mean rounds halves to even."""
-    counts = load(spark, data_dir, BRAND_REVIEWS).where("code IS NOT NULL").groupBy("code")
+    run = Run(spark, data_dir, out_dir)
+    counts = run.load(BRAND_REVIEWS).where("code IS NOT NULL").groupBy("code")
     return counts.agg(F.count("review").alias("n")).selectExpr(
         "count(*) AS n_codes",
         "bigint(bround(avg(n))) AS avg_reviews",

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from placemill.functions import urls
 from placemill.functions.folding import ascii_words
 from placemill.functions.text import or_empty, word_count
-from placemill.operators.joins import lookup
+from placemill.operators.columns import with_pinned
+from placemill.operators.joins import lookup, salted_lookup
+from placemill.operators.sizing import spread
 from placemill.plans.ledger.entries import ledger_categories
 from placemill.plans.reviews.fields import dropped_words
-from placemill.sources.tables import BRAND_REVIEWS, JOB_LEDGER, TAXONOMY, load
+from placemill.plans.run import Run
+from placemill.sources.tables import BRAND_REVIEWS, JOB_LEDGER, TAXONOMY
 
 PERCENTILES = (50, 90, 99)
 
@@ -23,16 +26,20 @@ _SLICE_ERROR = 0.035
 
 def with_category(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Replace ``code`` by its ``category``, which is '' if it has none."""
-    categorised = lookup(rows, ledger_categories(ledger), "code")
+    categorised = salted_lookup(rows, ledger_categories(ledger), "code")
     return categorised.withColumn("category", or_empty("category")).drop("code")
 
 
-def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_reviewers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimate how many different people reviewed the brands of each category, and of all."""
-    reviewer = urls.contributor_url("reviewer_url")
-    reviews = load(spark, data_dir, BRAND_REVIEWS).where(reviewer.isNotNull())
-    reviews = reviews.select("code", F.xxhash64(reviewer).alias("reviewer"))
-    scoped = with_category(reviews, load(spark, data_dir, JOB_LEDGER)).selectExpr(
+    run = Run(spark, data_dir, out_dir)
+    reviews = with_pinned(run.load(BRAND_REVIEWS), "url", urls.contributor_url("reviewer_url"))
+    reviews = reviews.where("url IS NOT NULL").selectExpr(
+        "row_id", "code", "xxhash64(url) reviewer"
+    )
+    scoped = with_category(reviews, run.load(JOB_LEDGER)).selectExpr(
         "reviewer", "stack(2, 'category', category, 'all', '') AS (scope, category)"
     )
     slices = scoped.groupBy("scope", "category", F.pmod("reviewer", _SLICES).alias("slice")).agg(
@@ -46,14 +53,17 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_review_length_quantiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Report typical and extreme review lengths per category, to budget the size of prompts.
 
     Lengths take few different values, so a histogram is as small as a sketch, and exact.
     """
-    reviews = load(spark, data_dir, BRAND_REVIEWS).where("review != ''")
-    lengths = reviews.select("code", word_count("review").alias("words"))
-    lengths = with_category(lengths, load(spark, data_dir, JOB_LEDGER))
+    run = Run(spark, data_dir, out_dir)
+    reviews = run.load(BRAND_REVIEWS).where("review != ''")
+    lengths = reviews.select("row_id", "code", word_count("review").alias("words"))
+    lengths = with_category(lengths, run.load(JOB_LEDGER))
     category = Window.partitionBy("category")
     histogram = lengths.groupBy("category", "words").count().withColumns(
         {
@@ -70,12 +80,15 @@ def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def frequent_review_terms(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+def frequent_review_terms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_share: float = 0.005
+) -> DataFrame:
     """Find the words that make up at least ``min_share`` of a category's reviews, counted exactly."""
-    dropped = dropped_words(load(spark, data_dir, TAXONOMY))
-    reviews = load(spark, data_dir, BRAND_REVIEWS).where("review != ''").select("code", "review")
+    run = Run(spark, data_dir, out_dir)
+    dropped = dropped_words(run.load(TAXONOMY))
+    reviews = spread(run.load(BRAND_REVIEWS)).where("review != ''")
     counts = (
-        with_category(reviews, load(spark, data_dir, JOB_LEDGER))
+        with_category(reviews, run.load(JOB_LEDGER))
         .select("category", F.explode(ascii_words("review")).alias("term"))
         .where(~F.col("term").isin(dropped))
         .groupBy("category", "term")

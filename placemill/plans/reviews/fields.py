@@ -8,11 +8,13 @@ from placemill.functions.dates import time_before
 from placemill.functions.folding import ascii_only, ascii_tokens, unaccented
 from placemill.functions.measures import is_local_guide, reviewer_totals, star_rating
 from placemill.functions.text import or_empty, plain_text
-from placemill.operators.joins import lookup
+from placemill.operators.joins import salted_lookup
+from placemill.operators.sizing import spread
 from placemill.plans.brands.main_file import last_rows
 from placemill.plans.content.taxonomy import collect_terms
 from placemill.plans.ledger.entries import ledger_categories
-from placemill.sources.tables import BRAND_REVIEWS, BRANDS, JOB_LEDGER, TAXONOMY, load
+from placemill.plans.run import Run
+from placemill.sources.tables import BRAND_REVIEWS, BRANDS, JOB_LEDGER, TAXONOMY
 
 # Stop words that are kept, because dropping them would turn a complaint into praise.
 NEGATIONS = ("not", "no", "nor", "never", "none", "nobody", "nothing", "neither", "nowhere")
@@ -20,26 +22,35 @@ NEGATIONS = ("not", "no", "nor", "never", "none", "nobody", "nothing", "neither"
 
 def review_identity() -> Column:
     """A SHA-256 digest that is equal for repeats of a review, to shuffle in place of its text."""
-    return F.unhex(F.sha2(F.to_json(F.array("code", "reviewer", "reviewer_url", "review")), 256))
+    parts = ["code", "reviewer", "reviewer_url", "review"]
+    # The lengths keep the parts apart whatever they hold, and tell null from ''.
+    lengths = [F.expr(f"string(coalesce(octet_length({part}), -1))") for part in parts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *parts), 256))
 
 
 def dropped_words(taxonomy: DataFrame) -> list[str]:
     return [word for word in collect_terms(taxonomy, "stop_word") if word not in NEGATIONS]
 
 
-def review_brand_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_brand_lookup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Add the brand's name, address and category to every review."""
-    brands = last_rows(load(spark, data_dir, BRANDS), "orignalname", "fulladdress")
+    run = Run(spark, data_dir, out_dir)
+    brands = last_rows(run.load(BRANDS), "orignalname", "fulladdress")
     # The two small sides meet first, so that the reviews are joined only once.
-    details = brands.join(ledger_categories(load(spark, data_dir, JOB_LEDGER)), "code", "full")
-    return lookup(load(spark, data_dir, BRAND_REVIEWS), details, "code").select(
+    details = brands.join(ledger_categories(run.load(JOB_LEDGER)), "code", "full")
+    return salted_lookup(run.load(BRAND_REVIEWS), details, "code").select(
         "row_id", "code", "orignalname", "fulladdress", "category"
     )
 
 
-def review_text_folding(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_text_folding(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Standardise review texts: without accents, as ASCII, and without quotes and line breaks."""
-    return load(spark, data_dir, BRAND_REVIEWS).select(
+    run = Run(spark, data_dir, out_dir)
+    return spread(run.load(BRAND_REVIEWS)).select(
         "row_id",
         unaccented("review").alias("unaccented"),
         ascii_only("review").alias("ascii_text"),
@@ -47,10 +58,11 @@ def review_text_folding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shorten reviews for prompts by dropping stop words while keeping negations."""
-    dropped = dropped_words(load(spark, data_dir, TAXONOMY))
-    reviews = load(spark, data_dir, BRAND_REVIEWS).where("review IS NOT NULL")
+    run = Run(spark, data_dir, out_dir)
+    dropped = dropped_words(run.load(TAXONOMY))
+    reviews = spread(run.load(BRAND_REVIEWS)).where("review IS NOT NULL")
     return (
         reviews.select("row_id", ascii_tokens("review").alias("tokens"))
         .withColumn("kept", F.filter("tokens", lambda token: ~token.isin(dropped)))
@@ -63,16 +75,20 @@ def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_dates(spark: SparkSession, data_dir: str, language: str = "en") -> DataFrame:
+def review_dates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, language: str = "en"
+) -> DataFrame:
     """Turn ages such as "a month ago" into timestamps, counted back from the time of collection."""
+    run = Run(spark, data_dir, out_dir)
     published_at = time_before("time_text", "scraped_at", language).alias("published_at")
-    return load(spark, data_dir, BRAND_REVIEWS).select("row_id", published_at)
+    return spread(run.load(BRAND_REVIEWS)).select("row_id", published_at)
 
 
-def review_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read stars, reviewer totals, guide status and the reviewer's page from the display texts."""
+    run = Run(spark, data_dir, out_dir)
     user_reviews, user_photos = reviewer_totals("status_text")
-    return load(spark, data_dir, BRAND_REVIEWS).select(
+    return spread(run.load(BRAND_REVIEWS)).select(
         "row_id",
         star_rating("star").alias("rating"),
         user_reviews.alias("user_reviews"),

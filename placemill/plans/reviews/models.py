@@ -1,159 +1,153 @@
 """Models that learn categories and stars from review texts, to spare calls to the language model.
 
-Both are multinomial naive Bayes over hashed words. Training is a single pass of whole-number
-counts, so it needs no cached data and gives the same model however the rows are partitioned.
+A saved model is a table of word weights and a one-row table with its classes and test results.
 """
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.measures import star_rating
-from placemill.functions.text import matches
-from placemill.operators.joins import lookup
+from placemill.operators.columns import with_pinned
+from placemill.operators.joins import salted_lookup
+from placemill.operators.sizing import spread
+from placemill.operators.word_weights import (
+    MAX_CLASSES,
+    WEIGHT_UNIT,
+    learn_weights,
+    sum_weights,
+    with_chances,
+)
 from placemill.plans.ledger.entries import is_valid_code, ledger_categories
 from placemill.plans.run import Run
-from placemill.sources.store import Batch
 from placemill.sources.tables import BRAND_REVIEWS, JOB_LEDGER, Table
 
-# A model has one weight per class and word bucket. These two bound what every task is sent.
-WORD_BUCKETS = 1 << 14
-MAX_CATEGORIES = 256
-
-STARS = range(1, 6)
+MIN_STARS, MAX_STARS = 1, 5
 
+CATEGORY_WEIGHTS = Table("category_weights", "word string, weights array<int>")
+CATEGORY_MODEL = Table(
+    "category_model",
+    "classes array<string>, n_test bigint, accuracy double, commonest_label_accuracy double",
+)
 CATEGORY_PREDICTIONS = Table(
     "category_predictions",
     "code string, label string, data_split string, predicted string, confidence double",
 )
-CATEGORY_MODEL = Table(
-    "category_model",
-    """model_path string, classes array<string>, n_test bigint, accuracy double,
-    commonest_label_accuracy double""",
+RATING_WEIGHTS = Table("rating_weights", CATEGORY_WEIGHTS.ddl)
+RATING_MODEL = Table(
+    "rating_model",
+    "classes array<double>, priors array<int>, n_test bigint, rmse double, mean_label_rmse double",
 )
 RATING_PREDICTIONS = Table(
     "rating_predictions", "row_id bigint, label double, data_split string, predicted double"
 )
-RATING_MODEL = Table(
-    "rating_model",
-    "model_path string, classes array<double>, n_test bigint, rmse double, mean_label_rmse double",
-)
-
 
-def data_split() -> Column:
-    """Hold out three in sixteen brands, so that no brand is both learned from and tested on."""
-    return (
-        F.when(F.isnull("label"), "unlabelled")
-        .when(F.col("code").rlike("^[012]"), "test")
-        .otherwise("train")
-    )
 
+def is_held_out() -> Column:
+    """Three in sixteen brands are kept for testing, each with all of its reviews."""
+    return F.substring("code", 1, 1).isin("0", "1", "2")
 
-def with_word_counts(reviews: DataFrame, buckets: int) -> DataFrame:
-    words = reviews.withColumn("words", matches(F.lower("review"), r"[\p{L}\p{M}]+"))
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=buckets).transform(words)
 
-
-def fit_and_score(rows: DataFrame, target: Column, classes: list, path: str) -> DataFrame:
-    """Learn ``target`` from the 'train' rows, save the model, and score with the reloaded one.
-
-    Adds ``probability`` and ``rawPrediction``, the log score, each with one value per class.
-    """
-    class_index = F.array_position(F.lit(classes), target) - 1
-    training = rows.where("data_split = 'train'").withColumn("class", class_index.cast("double"))
-    NaiveBayes(labelCol="class").fit(training.where("class >= 0")).save(path)
-    return NaiveBayesModel.load(path).setPredictionCol("").transform(rows)
+def data_split(held_out: Column) -> Column:
+    return F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train")
 
 
 def brand_category_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = WORD_BUCKETS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Learn the categories that the language model assigned, and predict one for every brand."""
     run = Run(spark, data_dir, out_dir)
-    reviews = _usable(run.load(BRAND_REVIEWS)).select("code", "review")
+    reviews = _usable_reviews(run)
     labels = ledger_categories(run.load(JOB_LEDGER)).toDF("code", "label")
-    brands = reviews.select("code").distinct().join(labels, "code").where(data_split() == "train")
-    by_frequency = brands.groupBy("label").count().orderBy(F.desc("count"), "label")
-    classes = [row.label for row in by_frequency.take(MAX_CATEGORIES)]
+    taught = labels.where(F.isnotnull("label") & ~is_held_out())
+    sizes = reviews.select("code").distinct().join(taught, "code").groupBy("label").count()
+    classes = [row.label for row in sizes.orderBy(F.desc("count"), "label").take(MAX_CLASSES)]
+    class_list = F.lit(classes).cast("array<string>")
 
-    rows = lookup(reviews, labels, "code").withColumn("data_split", data_split())
     with run.store.batch("category_model") as batch:
-        path = _model_path(batch) if classes else None
-        batch.replace(CATEGORY_PREDICTIONS, _predict_categories(rows, classes, path, buckets))
-        label = F.col("label")
-        report = batch.read(CATEGORY_PREDICTIONS).where("data_split = 'test'").agg(
-            F.lit(path).cast("string").alias("model_path"),
-            F.lit(classes).cast("array<string>").alias("classes"),
+        if classes:
+            examples = salted_lookup(reviews, taught, "code", "inner")
+            batch.replace(
+                CATEGORY_WEIGHTS, learn_weights(examples, "review", F.col("label"), classes)
+            )
+            model = batch.read(CATEGORY_WEIGHTS)
+            brands = with_chances(sum_weights(reviews, "review", ["code"], model, len(classes)))
+        else:
+            brands = _without_model(reviews.select("code").distinct())
+        confidence = F.array_max("chances")
+        predicted = F.element_at(class_list, F.array_position("chances", confidence).cast("int"))
+        columns = {
+            "data_split": data_split(is_held_out()),
+            "predicted": predicted,
+            "confidence": confidence,
+        }
+        batch.replace(
+            CATEGORY_PREDICTIONS, brands.join(labels, "code", "left").withColumns(columns)
+        )
+
+        tested, label = batch.read(CATEGORY_PREDICTIONS).where("data_split = 'test'"), F.col(
+            "label"
+        )
+        report = tested.agg(
+            class_list.alias("classes"),
             F.count("*").alias("n_test"),
             F.avg((label == F.col("predicted")).cast("int")).alias("accuracy"),
-            F.avg(label.isin(classes[:1]).cast("int")).alias("commonest_label_accuracy"),
+            F.avg((label == F.get(class_list, 0)).cast("int")).alias("commonest_label_accuracy"),
         )
         batch.replace(CATEGORY_MODEL, report)
     return run.store.read(CATEGORY_PREDICTIONS)
 
 
 def review_rating_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = WORD_BUCKETS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Learn stars from review texts, and predict each review's expected number of stars."""
     run = Run(spark, data_dir, out_dir)
-    rating = star_rating("star")
-    rows = _usable(run.load(BRAND_REVIEWS)).withColumn(
-        "label", F.when(rating.between(min(STARS), max(STARS)), rating)
-    )
-    rows = rows.withColumn("data_split", data_split())
-    stars = F.round("label")
-    seen = rows.where("data_split = 'train'").agg(F.sort_array(F.collect_set(stars)), F.avg("label"))
-    classes, mean_label = seen.first()
+    rated = with_pinned(_usable_reviews(run), "rating", star_rating("star"))
+    label = F.when(F.col("rating").between(MIN_STARS, MAX_STARS), F.col("rating"))
+    reviews = rated.withColumns({"label": label, "held_out": is_held_out()})
+    examples, stars = reviews.where("label IS NOT NULL AND NOT held_out"), F.round("label")
+    sizes = examples.groupBy(stars).agg(F.count("*").alias("n"), F.sum("label").alias("total"))
+    sizes = sorted(sizes.take(MAX_STARS))
+    classes = [row[0] for row in sizes]
+    class_list = F.lit(classes).cast("array<double>")
+    priors = F.lit([round(math.log(row.n) * WEIGHT_UNIT) for row in sizes]).cast("array<int>")
+    mean_label = sum(row.total for row in sizes) / sum(row.n for row in sizes) if sizes else None
 
     with run.store.batch("rating_model") as batch:
-        path, expected = None, F.lit(None).cast("double")
         if classes:
-            path = _model_path(batch)
-            rows = fit_and_score(with_word_counts(rows, buckets), stars, classes, path)
-            rows = rows.withColumn("chances", vector_to_array("probability"))
-            expected = F.round(sum(F.get("chances", at) * value for at, value in enumerate(classes)), 6)
-        batch.replace(RATING_PREDICTIONS, rows.withColumn("predicted", expected))
-        report = batch.read(RATING_PREDICTIONS).where("data_split = 'test'").agg(
-            F.lit(path).cast("string").alias("model_path"),
-            F.lit(classes).cast("array<double>").alias("classes"),
+            batch.replace(RATING_WEIGHTS, learn_weights(examples, "review", stars, classes))
+            key = ["row_id", "label", "held_out"]
+            scored = sum_weights(reviews, "review", key, batch.read(RATING_WEIGHTS), len(classes))
+            scores = F.zip_with("scores", priors, lambda score, prior: score + prior)
+            scored = with_chances(scored.withColumn("scores", scores))
+        else:
+            scored = _without_model(reviews)
+        shares = F.zip_with("chances", class_list, lambda chance, value: chance * value)
+        expected = F.round(F.aggregate(shares, F.lit(0.0), lambda total, share: total + share), 6)
+        columns = {"data_split": data_split(F.col("held_out")), "predicted": expected}
+        batch.replace(RATING_PREDICTIONS, scored.withColumns(columns))
+
+        tested = batch.read(RATING_PREDICTIONS).where("data_split = 'test'")
+        report = tested.agg(
+            class_list.alias("classes"),
+            priors.alias("priors"),
             F.count("*").alias("n_test"),
             _rmse(F.col("predicted")).alias("rmse"),
-            _rmse(F.lit(mean_label).cast("double")).alias("mean_label_rmse"),
+            _rmse(F.lit(mean_label)).alias("mean_label_rmse"),
         )
         batch.replace(RATING_MODEL, report)
     return run.store.read(RATING_PREDICTIONS)
 
 
-def _predict_categories(rows: DataFrame, classes: list[str], path: str | None, buckets: int) -> DataFrame:
-    """Score each review alone and add up the log scores, so no brand's texts are gathered."""
-    brand = ["code", "label", "data_split"]
-    if not classes:
-        unknown = ["string(NULL) AS predicted", "double(NULL) AS confidence"]
-        return rows.select(brand).distinct().selectExpr("*", *unknown)
-    scored = fit_and_score(with_word_counts(rows, buckets), F.col("label"), classes, path)
-    # Sums of whole millionths don't depend on the order in which tasks finish.
-    sums = ", ".join(f"sum(bigint(scores[{at}] * 1e6))" for at in range(len(classes)))
-    totals = (
-        scored.withColumn("scores", vector_to_array("rawPrediction"))
-        .groupBy(brand)
-        .agg(F.expr(f"array({sums}) AS scores"))
-        .withColumn("best", F.array_max("scores"))
-    )
-    best = F.col("best")
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp((score - best) / 1e6))
-    predicted = F.element_at(F.lit(classes), F.array_position("scores", best).cast("int"))
-    return totals.withColumns({"predicted": predicted, "confidence": 1 / odds})
-
-
-def _usable(reviews: DataFrame) -> DataFrame:
-    return reviews.where(is_valid_code() & (F.col("review") != ""))
-
-
-def _model_path(batch: Batch) -> str:
-    return batch.store.folder / f"models/{batch.id}"
+def _usable_reviews(run: Run) -> DataFrame:
+    return spread(run.load(BRAND_REVIEWS)).where(is_valid_code() & (F.col("review") != ""))
+
+
+def _without_model(rows: DataFrame) -> DataFrame:
+    """With nothing to learn from, every prediction is null."""
+    return rows.withColumn("chances", F.lit(None).cast("array<double>"))
 
 
 def _rmse(predicted: Column) -> Column:

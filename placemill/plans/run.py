@@ -9,14 +9,14 @@ from placemill.plans.ledger.entries import JOB_NAMES
 from placemill.sources.files import Folder
 from placemill.sources.intake import read_source
 from placemill.sources.store import Store
-from placemill.sources.tables import JOB_LEDGER, WRITTEN_BY_JOBS, Table, load, table_path
+from placemill.sources.tables import JOB_LEDGER, WRITTEN_BY_JOBS, Table
 
 # New ids are dealt out in this many independent sequences per job, so no task numbers all rows.
-_ID_LANES = 1024
+_ID_LANES = 4096
 
 
 class Run:
-    """The input tables in ``data_dir`` and the output store in ``out_dir``.
+    """The input tables ``<data_dir>/<name>.parquet``, and the output store in ``out_dir``.
 
     Inputs are never changed. Rows that jobs add to an input table, such as ledger entries or
     fetched pages, go to the store, and ``load`` returns both parts as one table.
@@ -24,7 +24,9 @@ class Run:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
-        self.data_dir = data_dir
+        self.inputs = Folder(spark, data_dir)
+        if not self.inputs.exists():
+            raise FileNotFoundError(f"There is no input folder {data_dir}")
         self.store = Store(spark, out_dir)
         self._given: dict[Table, DataFrame] = {}
 
@@ -34,15 +36,15 @@ class Run:
 
     def use_source(self, table: Table, path: str | None, needed: Iterable[str]) -> None:
         """Read ``table`` from ``path`` or its usual place; refuse it if it lacks needed columns."""
-        if path or not self._is_yet_to_come(table):
-            path = path or table_path(self.data_dir, table)
+        if path := path or self._usual_path(table):
             self.use(table, read_source(self.spark, path, table, needed))
 
     def given(self, table: Table) -> DataFrame:
-        """The input table without what jobs have added."""
+        """The input table with its declared schema, without what jobs have added."""
         if table not in self._given:
-            absent = self._is_yet_to_come(table)
-            self.use(table, table.empty(self.spark) if absent else load(self.spark, self.data_dir, table))
+            path = self._usual_path(table)
+            reader = self.spark.read.schema(table.ddl)
+            self.use(table, reader.parquet(path) if path else table.empty(self.spark))
         return self._given[table]
 
     def load(self, table: Table) -> DataFrame:
@@ -53,27 +55,27 @@ class Run:
     def continuing(self, table: Table, rows: DataFrame, key: list[str], job: int = 0) -> DataFrame:
         """Give new rows, unique in ``key``, unique ids after the last one of ``table``.
 
-        Rows that share the first key column are numbered in the order of the others. The ids
-        depend only on the rows, so a retried task repeats them, and jobs with different ``job``
-        numbers get different ids even if they run at the same time.
+        The few rows that share the first key column are numbered in the order of the others. The
+        ids depend only on the rows, so a retried task repeats them, and jobs with different
+        ``job`` numbers get different ids even if they run at the same time.
         """
         id_column = table.columns[0]
         lanes = _ID_LANES * len(JOB_NAMES)
-        last_round = F.expr(f"greatest(max({id_column}), 0) div {lanes}")
+        last_turn = self.load(table).selectExpr(f"greatest(max({id_column}), 0) div {lanes}")
         lane = F.pmod(F.xxhash64(key[0]), _ID_LANES) + job * _ID_LANES
         turn = F.row_number().over(Window.partitionBy(lane).orderBy(key))
-        start = self.load(table).agg(last_round).scalar()
-        return rows.withColumn(id_column, (start + turn) * lanes + lane)
+        return rows.withColumn(id_column, (last_turn.scalar() + turn) * lanes + lane)
 
     def ledger_entries(self, job_name: str, outcomes: DataFrame) -> DataFrame:
         """New ledger rows for ``record_key``, ``outcome`` and, optionally, ``category``."""
-        entries = outcomes.distinct().withColumns(
-            {"job_name": F.lit(job_name), "logged_at": F.current_timestamp()}
-        )
+        constants = {"job_name": F.lit(job_name), "logged_at": F.current_timestamp()}
         if "category" not in outcomes.columns:
-            entries = entries.withColumn("category", F.lit(None).cast("string"))
+            constants["category"] = F.lit(None).cast("string")
+        entries = outcomes.distinct().withColumns(constants)
         return self.continuing(JOB_LEDGER, entries, outcomes.columns, JOB_NAMES.index(job_name))
 
-    def _is_yet_to_come(self, table: Table) -> bool:
-        path = table_path(self.data_dir, table)
-        return table in WRITTEN_BY_JOBS and not Folder(self.spark, path).exists()
+    def _usual_path(self, table: Table) -> str | None:
+        """None for a table that jobs fill and that doesn't exist yet."""
+        name = f"{table.name}.parquet"
+        is_yet_to_come = table in WRITTEN_BY_JOBS and not self.inputs.exists(name)
+        return None if is_yet_to_come else self.inputs / name

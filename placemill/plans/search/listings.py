@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.text import one_line, or_else
-from placemill.operators.joins import drop_known, lookup
+from placemill.operators.joins import drop_known
 from placemill.plans.ledger.entries import FAILED, SUCCESS
 from placemill.plans.ledger.pending import unfinished_searches
 from placemill.plans.run import Run
-from placemill.plans.search.links import shown_links, with_candidate
+from placemill.plans.search.links import shown_links, with_candidate, with_places
 from placemill.plans.search.places import (
     explode_featured,
     featured_list,
@@ -49,7 +49,9 @@ def visit_links(searches: DataFrame, pages: DataFrame) -> DataFrame:
     places = read_places(pages, place_fields() | featured_list()).withColumns(
         {"listed": listed, "featured": F.when(listed, F.col("featured"))}
     )
-    return lookup(links, places, "link").withColumn("link_pos", F.col("index") + 1).drop("website")
+    return with_places(
+        links.withColumn("link_pos", F.col("index") + 1), places.drop("website"), "left"
+    )
 
 
 def listing_rows(visits: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def search_outcomes(visits: DataFrame) -> DataFrame:
 def pending_visits(run: Run) -> DataFrame:
     searches = unfinished_searches(run.load(SEARCHES), run.load(JOB_LEDGER))
     # The ledger cannot name a search without query text, but the job's own tables can.
-    for table in (LISTINGS, FAILED_SEARCHES):
+    for table in filter(run.store.live_folders, (LISTINGS, FAILED_SEARCHES)):
         unnamed = run.store.read(table).where("query IS NULL")
         searches = drop_known(searches, unnamed, "search_id")
     return visit_links(searches, run.load(PLACE_PAGES))

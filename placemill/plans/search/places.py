@@ -20,9 +20,10 @@ from placemill.functions.payload import (
 from placemill.functions.text import non_empty, or_else
 from placemill.operators.columns import with_pinned
 from placemill.operators.dedupe import keep_last
+from placemill.operators.sizing import spread
 from placemill.plans.ledger.entries import SUCCESS, route_by
 from placemill.plans.run import Run
-from placemill.sources.tables import PLACE_PAGES, Table, load
+from placemill.sources.tables import PLACE_PAGES, Table
 
 # Where the provider puts each value in a page's record.
 RECORD_IN_STATE = "[3][6]"
@@ -90,7 +91,8 @@ _NEWEST = ["fetched_at", "page_id"]
 def unwrap_pages(pages: DataFrame) -> DataFrame:
     """Give each page its parsed ``record``, or the ``problem`` that makes it unreadable."""
     staged = (
-        pages.withColumn("state", page_state("html"))
+        spread(pages)
+        .withColumn("state", page_state("html"))
         .withColumn("record_text", text_at("state", RECORD_IN_STATE))
         .withColumn("record", parse_guarded_json("record_text"))
     )
@@ -198,38 +200,44 @@ def place_records(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return run.store.read(PLACE_RECORDS, SUCCESS).drop("problem", "route")
 
 
-def place_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read each place's postal address in its parts."""
+    run = Run(spark, data_dir, out_dir)
     paths = {"place_id": PLACE_PATHS["place_id"], **ADDRESS_PATHS}
     fields = {name: text_at("record", path) for name, path in paths.items()}
-    return read_places(load(spark, data_dir, PLACE_PAGES), fields).drop("page_id")
+    return read_places(run.load(PLACE_PAGES), fields).drop("page_id")
 
 
-def place_review_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_review_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every place a link to its reviews, building one where its record has none."""
+    run = Run(spark, data_dir, out_dir)
     fields = {
         "given": text_at("record", PLACE_PATHS["reviews_link"]),
         "place_id": text_at("record", PLACE_PATHS["place_id"]),
         "country_code": text_at("record", ADDRESS_PATHS["country_code"]),
     }
     built = urls.reviews_url("link", "place_id", "country_code")
-    return read_places(load(spark, data_dir, PLACE_PAGES), fields).select(
+    return read_places(run.load(PLACE_PAGES), fields).select(
         "link",
         F.coalesce(urls.without_redirect("given"), built).alias("reviews_link"),
         F.isnull("given").alias("is_built"),
     )
 
 
-def place_featured_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_featured_reviews(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Read every featured review, with the owner's reply, dates and the reviewer's totals."""
-    places = read_places(load(spark, data_dir, PLACE_PAGES), featured_list())
+    run = Run(spark, data_dir, out_dir)
+    places = read_places(run.load(PLACE_PAGES), featured_list())
     reviews = explode_featured(places, "link")
     return reviews.withColumns(featured_review_fields("review")).drop("review")
 
 
-def review_photo_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_photo_urls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the photos of featured reviews with their high-resolution URLs."""
-    places = read_places(load(spark, data_dir, PLACE_PAGES), featured_list())
+    run = Run(spark, data_dir, out_dir)
+    places = read_places(run.load(PLACE_PAGES), featured_list())
     photos = explode_featured(places, "link").select(
         "link",
         "review_pos",
@@ -245,13 +253,16 @@ def review_photo_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def place_filter(spark: SparkSession, data_dir: str, filters: dict | None = None) -> DataFrame:
+def place_filter(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, filters: dict | None = None
+) -> DataFrame:
     """Select places by website and review count, once for each named setting, in one pass."""
+    run = Run(spark, data_dir, out_dir)
     passed = [
         F.when(place_condition(**setting), name)
         for name, setting in (filters or PLACE_FILTERS).items()
     ]
-    return read_places(load(spark, data_dir, PLACE_PAGES)).select(
+    return read_places(run.load(PLACE_PAGES)).select(
         F.explode(F.array_compact(F.array(*passed))).alias("filter_name"),
         *["link", "place_id", "name", "website", "reviews"],
     )

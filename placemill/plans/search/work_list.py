@@ -13,7 +13,7 @@ from placemill.plans.ledger.entries import is_valid_code
 from placemill.plans.run import Run
 from placemill.plans.search.listings import LISTINGS, listing_rows, pending_visits
 from placemill.sources.scratch import materialize
-from placemill.sources.tables import BRANDS, WORK_LIST, Table, load
+from placemill.sources.tables import BRANDS, WORK_LIST, Table
 
 MERGED_WORK_LIST = Table(
     "merged_work_list",
@@ -49,7 +49,9 @@ def merge_listings(work_list: DataFrame, merged: DataFrame, listings: DataFrame)
             "place_id", "map_url", "'new' origin", "2 source", "search_id row_id", "link_pos"
         ),
     ]
-    first = F.min_by(F.struct("code", "map_url", "origin"), F.struct("source", "row_id", "link_pos"))
+    first = F.min_by(
+        F.struct("code", "map_url", "origin"), F.struct("source", "row_id", "link_pos")
+    )
     places = (
         union_all(candidates)
         .where("place_id != ''")
@@ -72,34 +74,44 @@ def unusable_rows(work_list: DataFrame, listings: DataFrame) -> DataFrame:
     return rows.withColumn("problem", problem).where("problem IS NOT NULL")
 
 
-def work_list_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the listings, stored or still to be stored, into the work list, coding new places."""
-    run = Run(spark, data_dir, out_dir)
+def store_work_list(run: Run, listings: DataFrame) -> None:
+    """Replace the merged work list, and the list of rows that could not be merged."""
     work_list = run.load(WORK_LIST)
     with run.store.batch("work_list") as batch:
-        listings = run.store.read(LISTINGS).unionByName(listing_rows(pending_visits(run)))
-        found = materialize(listings.select("search_id", "link_pos", "place_id", "map_url"), "found")
-        merged = merge_listings(work_list, run.store.read(MERGED_WORK_LIST), found)
-        batch.replace_all(
-            {MERGED_WORK_LIST: merged, UNUSABLE_WORK_ROWS: unusable_rows(work_list, found)}
-        )
+        merged = merge_listings(work_list, run.store.read(MERGED_WORK_LIST), listings)
+        unusable = unusable_rows(work_list, listings)
+        batch.replace_all({MERGED_WORK_LIST: merged, UNUSABLE_WORK_ROWS: unusable})
+
+
+def work_list_upsert_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the listings, stored or still to be stored, into the work list, coding new places."""
+    run = Run(spark, data_dir, out_dir)
+    listings = run.store.read(LISTINGS).unionByName(listing_rows(pending_visits(run)))
+    found = listings.select("search_id", "link_pos", "place_id", "map_url")
+    store_work_list(run, materialize(found, "found"))
     return run.store.read(MERGED_WORK_LIST)
 
 
-def work_list_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_list_first_match(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Overlay each queued row with the first brand of its place, to find places collected before."""
-    queued = load(spark, data_dir, WORK_LIST).withColumn("queued_code", F.col("code"))
+    run = Run(spark, data_dir, out_dir)
+    queued = run.load(WORK_LIST).withColumn("queued_code", F.col("code"))
     details = ["code", "map_url", "orignalname", "rating"]
-    brands = load(spark, data_dir, BRANDS).select("row_id", "place_id", *details)
+    brands = run.load(BRANDS).select("row_id", "place_id", *details)
     return overlay_first_match(queued, brands, "place_id", "row_id").select(
         "row_id", "place_id", "queued_code", *details, "matched"
     )
 
 
-def map_url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_url_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive coordinates, ids, place name, language and question URL from every queued map URL."""
+    run = Run(spark, data_dir, out_dir)
     latitude, longitude = urls.coordinates("map_url")
-    return load(spark, data_dir, WORK_LIST).select(
+    return run.load(WORK_LIST).select(
         "row_id",
         latitude.alias("latitude"),
         longitude.alias("longitude"),

@@ -58,11 +58,15 @@ def generate_content(run: Run, service: Service, max_tries: int = 3) -> DataFram
 
     side_by_side(run.spark, [lambda: generate("overview", "photo"), lambda: generate("menu")])
     judged = judge_answers(run.store.read(LLM_RESPONSES), run.load(JOB_LEDGER), run.load(TAXONOMY))
-    return judged.select("response_id", "code", "job_name", "verdict", "answer_text", "token_usage.*")
+    return judged.select(
+        "response_id", "code", "job_name", "verdict", "answer_text", "token_usage.*"
+    )
 
 
 def _answers(replies: DataFrame) -> DataFrame:
-    completions = replies.where("http_status = 200").withColumn("reply", F.from_json("body", _COMPLETION))
+    completions = replies.where("http_status = 200").withColumn(
+        "reply", F.from_json("body", _COMPLETION)
+    )
     return completions.selectExpr(
         "code",
         "job_name",

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from placemill import provider
 from placemill.functions import urls
-from placemill.operators.joins import drop_known
+from placemill.operators.joins import drop_known, keep_known
 from placemill.plans.ledger.pending import unfinished_searches
 from placemill.plans.pages.captures import is_usable
-from placemill.plans.pages.feed import parse_feed_pages, read_feeds, token_to_follow
+from placemill.plans.pages.feed import parse_feed_pages, token_to_follow
 from placemill.plans.pages.questions import QUESTIONS_JOB, listed_questions
 from placemill.plans.pages.review_pages import REVIEWS_JOB
 from placemill.plans.run import Run
@@ -18,6 +18,7 @@ from placemill.plans.search.links import shown_links, with_candidate
 from placemill.plans.search.places import unwrap_pages
 from placemill.services.calls import Service
 from placemill.session import side_by_side
+from placemill.sources.scratch import materialize
 from placemill.sources.tables import BRANDS, JOB_LEDGER, PAGE_CAPTURES, PLACE_PAGES, SEARCHES
 
 _PAGE = ["target_key", "page_key"]
@@ -32,13 +33,17 @@ def fetch_place_pages(run: Run, service: Service) -> None:
         readable = unwrap_pages(run.load(PLACE_PAGES)).where("problem IS NULL")
         requests = drop_known(links, readable, "link").withColumn("url", F.col("link"))
         pages = run.continuing(PLACE_PAGES, service.call(requests, ["link"]), ["link", "attempt"])
-        batch.append(PLACE_PAGES, pages.withColumnsRenamed({"body": "html", "received_at": "fetched_at"}))
+        batch.append(
+            PLACE_PAGES, pages.withColumnsRenamed({"body": "html", "received_at": "fetched_at"})
+        )
 
 
 def fetch_questions(run: Run, service: Service) -> None:
     """Fetch the question lists of pending brands, and then the threads that those name."""
     pending = QUESTIONS_JOB.pending(run.load(BRANDS), run.load(JOB_LEDGER))
-    lists = pending.select(urls.question_key("map_url").alias("target_key"), F.lit("").alias("page_key"))
+    lists = pending.select(
+        urls.question_key("map_url").alias("target_key"), F.lit("").alias("page_key")
+    )
     url = urls.question_url(F.concat_ws("/", "target_key", F.nullif("page_key", F.lit(""))))
     capture(run, service, "faq", lists.withColumn("url", url))
     threads = listed_questions(run.load(PAGE_CAPTURES), lists)
@@ -46,22 +51,32 @@ def fetch_questions(run: Run, service: Service) -> None:
 
 
 def fetch_review_feeds(
-    run: Run, service: Service, max_pages: int = 10, sort_by: str = "most_relevant", lang: str = "en"
+    run: Run,
+    service: Service,
+    max_pages: int = 10,
+    sort_by: str = "most_relevant",
+    lang: str = "en",
 ) -> None:
     """Extend the feeds of pending brands, all by one page at a time, from where each one ends."""
     pending = REVIEWS_JOB.pending(run.load(BRANDS), run.load(JOB_LEDGER))
-    features = pending.select(urls.feature_id("map_url").alias("feature_id"))
-    stored = read_feeds(run.load(PAGE_CAPTURES), features, max_pages, with_reviews=False)
-    order = F.lit(provider.FEED_ORDERS[sort_by])
-    url = F.format_string(provider.REVIEW_FEED_URL, "target_key", order, F.lit(lang), urls.encode("page_key"))
-    wanted = features.select("feature_id", F.lit(""))
-    for page_no in range(1, max_pages + 1):
-        fetched = capture(run, service, "review_feed", wanted.toDF(*_PAGE).withColumn("url", url))
-        if fetched.isEmpty() and stored.where(F.col("page_no") >= page_no).isEmpty():
+    features = pending.select(urls.feature_id("map_url").alias("target_key"))
+    order, token = F.lit(provider.FEED_ORDERS[sort_by]), urls.encode("page_key")
+    url = F.format_string(provider.REVIEW_FEED_URL, "target_key", order, F.lit(lang), token)
+
+    def links_of(captures: DataFrame) -> DataFrame:
+        pages = parse_feed_pages(captures, with_reviews=False)
+        return pages.select("feature_id", "page_key", token_to_follow()).toDF(*_PAGE, "next")
+
+    stored = materialize(
+        links_of(keep_known(run.load(PAGE_CAPTURES), features, "target_key")), "links"
+    )
+    wanted = features.withColumn("page_key", F.lit(""))
+    for _ in range(max_pages):
+        fetched = capture(run, service, "review_feed", wanted.withColumn("url", url))
+        links = links_of(fetched).unionByName(keep_known(stored, wanted, _PAGE))
+        wanted = materialize(links.selectExpr("target_key", "next AS page_key").dropna(), "tokens")
+        if wanted.isEmpty():
             break
-        pages = parse_feed_pages(fetched, with_reviews=False)
-        pages = pages.unionByName(stored.where(F.col("page_no") == page_no).select(pages.columns))
-        wanted = pages.select("feature_id", token_to_follow())
 
 
 def capture(run: Run, service: Service, kind: str, pages: DataFrame) -> DataFrame:
@@ -71,7 +86,9 @@ def capture(run: Run, service: Service, kind: str, pages: DataFrame) -> DataFram
         wanted = pages.select(*_PAGE, "url").dropna().distinct().withColumn("kind", F.lit(kind))
         replies = service.call(drop_known(wanted, usable, _PAGE), ["kind", *_PAGE])
         tries = run.continuing(PAGE_CAPTURES, replies, [*_PAGE, "attempt"], _KINDS.index(kind))
-        batch.append(PAGE_CAPTURES, tries.withColumnsRenamed({"body": "html", "received_at": "captured_at"}))
+        batch.append(
+            PAGE_CAPTURES, tries.withColumnsRenamed({"body": "html", "received_at": "captured_at"})
+        )
     return batch.read(PAGE_CAPTURES)
 
 

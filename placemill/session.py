@@ -15,6 +15,8 @@ SETTINGS = {
     # Lookups on hot keys are shaped for adaptive execution to split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark otherwise keeps only average sizes, which hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

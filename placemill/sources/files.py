@@ -14,8 +14,8 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def exists(self) -> bool:
-        return self._files.exists(self._path(""))
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._path(name))
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, none if it is missing."""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.operators.columns import require_columns
+from placemill.operators.dedupe import union_all
 from placemill.sources.csv_files import read_lenient_csv
-from placemill.sources.tables import BRAND_IMAGES, BRAND_REVIEWS, BRANDS, SEARCHES, Table
+from placemill.sources.tables import BRAND_IMAGES, BRAND_REVIEWS, BRANDS, SEARCHES, TAXONOMY, Table
 
 # Column names of older files and today's names for them. The first that a file has is used.
 OLDER_NAMES = {
@@ -41,6 +42,18 @@ def read_source(spark: SparkSession, path: str, table: Table, needed: Iterable[s
     return conform(rows, table, needed)
 
 
+def read_list_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Taxonomy rows from one CSV file per list, holding a term or a parent and a term per line."""
+    lists = []
+    for number, (list_name, path) in enumerate(paths.items()):
+        rows = read_lenient_csv(spark, path)
+        order, *parents, term = (rows[at] for at in range(len(rows.columns)))
+        parent = parents[0] if parents else F.lit(None).cast("string")
+        entries = rows.select(order * len(paths) + number, F.lit(list_name), parent, term)
+        lists.append(entries.toDF(*TAXONOMY.columns))
+    return union_all(lists)
+
+
 def conform(rows: DataFrame, table: Table, needed: Iterable[str]) -> DataFrame:
     """Rename and cast to the layout of ``table``; refuse rows that lack a needed column.
 

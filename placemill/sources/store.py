@@ -162,7 +162,9 @@ class Batch:
 
     def _write(self, table: Table, rows: DataFrame, name: str) -> None:
         self._folders[table] = f"{table.name}/batch={name}"
-        _writer(table, rows).save(self.store.folder / self._folders[table], partitionBy=table.route_by)
+        _writer(table, rows).save(
+            self.store.folder / self._folders[table], partitionBy=table.route_by
+        )
 
 
 def _writer(table: Table, rows: DataFrame, *extra_columns: str) -> DataFrameWriter:

@@ -104,12 +104,3 @@ INPUT_TABLES = (
 )
 # Jobs add to these tables themselves, so a first run may start without them.
 WRITTEN_BY_JOBS = (JOB_LEDGER, PLACE_PAGES, PAGE_CAPTURES, CONTACT_RESPONSES, LLM_RESPONSES)
-
-
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
-
-
-def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with the declared schema."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))

@@ -35,7 +35,9 @@ def ingest_profiles(run: Run, batch: Batch, queued: DataFrame) -> None:
 def upsert_brands(run: Run, batch: Batch, rows: DataFrame) -> None:
     """Fold the batch into the stored rows of its codes. The order of batches doesn't matter."""
     valid = rows.where(is_valid_code())
-    versions = valid.selectExpr("code", *_LAST_VALUES, "1L n_versions", "scraped_at first_scraped_at")
+    versions = valid.selectExpr(
+        "code", *_LAST_VALUES, "1L n_versions", "scraped_at first_scraped_at"
+    )
     merged = (
         versions.unionByName(run.store.read_keys(BRAND_LOOKUP, valid))
         .groupBy("code")
@@ -48,7 +50,10 @@ def upsert_brands(run: Run, batch: Batch, rows: DataFrame) -> None:
     invalid = rows.where(~or_else(is_valid_code(), False))
     side_by_side(
         run.spark,
-        [lambda: batch.upsert(BRAND_LOOKUP, merged), lambda: batch.append(INVALID_BRAND_ROWS, invalid)],
+        [
+            lambda: batch.upsert(BRAND_LOOKUP, merged),
+            lambda: batch.append(INVALID_BRAND_ROWS, invalid),
+        ],
     )
 
 
@@ -63,7 +68,9 @@ def stream_profile_ingest(
 ) -> DataFrame:
     """Process work-list rows as they arrive: skip finished codes, read and gate their profiles."""
     profiles = PROFILE_INGEST.backfill(spark, data_dir, out_dir, deliveries).read(BRAND_PROFILES)
-    return profiles.select("code", "row_id", "map_url", "orignalname", "rating", "num_image", "route")
+    return profiles.select(
+        "code", "row_id", "map_url", "orignalname", "rating", "num_image", "route"
+    )
 
 
 def stream_brand_upsert(

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.operators.joins import keep_known, lookup
+from placemill.operators.joins import drop_seen, keep_known, lookup
 from placemill.plans.content.answers import ACCEPTED, RESPONSE_VERDICTS, judge_answers, verdict_rows
 from placemill.plans.run import Run
 from placemill.sources.store import Batch
@@ -41,7 +41,7 @@ def update_status(run: Run, batch: Batch, responses: DataFrame) -> None:
     """Judge the new responses, and recount their codes: a late one may be the first accepted."""
     earlier = run.store.read(ARRIVED_VERDICTS)
     judged = judge_answers(responses, run.load(JOB_LEDGER), run.load(TAXONOMY))
-    batch.append(ARRIVED_VERDICTS, verdict_rows(judged).join(earlier, "response_id", "left_anti"))
+    batch.append(ARRIVED_VERDICTS, drop_seen(verdict_rows(judged), earlier, "response_id"))
     new = batch.read(ARRIVED_VERDICTS)
     history = new.unionByName(keep_known(earlier, new, CONTENT_STATUS.key))
     batch.upsert(CONTENT_STATUS, count_tries(history))

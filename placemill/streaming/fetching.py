@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.dates import DAY, HOUR, SECOND, floor_micros
 from placemill.operators.as_of import join_next_event
-from placemill.operators.joins import keep_known
+from placemill.operators.joins import drop_seen, keep_known
 from placemill.plans.ledger.entries import is_valid_code
 from placemill.plans.pages.captures import is_usable, usable_captures
 from placemill.plans.run import Run
@@ -26,7 +26,9 @@ FETCH_PROGRESS = Table(
     n_throttled bigint, n_other bigint""",
     key=("kind", "window_start"),
 )
-PROFILE_CAPTURE_TIMES = Table("profile_capture_times", "code string, time timestamp, capture_id bigint")
+PROFILE_CAPTURE_TIMES = Table(
+    "profile_capture_times", "code string, time timestamp, capture_id bigint"
+)
 QUEUE_LATENCY = Table(
     "queue_latency",
     "row_id bigint, code string, capture_id bigint, wait_seconds bigint, queued_at timestamp",
@@ -35,7 +37,9 @@ QUEUE_LATENCY = Table(
 
 
 def capture_results(captures: DataFrame) -> DataFrame:
-    result = F.when(is_usable(), "usable").when(F.col("http_status") == THROTTLED_STATUS, "throttled")
+    result = F.when(is_usable(), "usable").when(
+        F.col("http_status") == THROTTLED_STATUS, "throttled"
+    )
     hour = F.timestamp_micros(floor_micros("captured_at", HOUR))
     return captures.select(
         "capture_id", "kind", hour.alias("window_start"), result.otherwise("other").alias("result")
@@ -44,7 +48,7 @@ def capture_results(captures: DataFrame) -> DataFrame:
 
 def add_to_hours(run: Run, batch: Batch, captures: DataFrame) -> None:
     """Add the captures that were not counted before to their own hours, however old those are."""
-    new = captures.distinct().join(run.store.read(COUNTED_CAPTURES), "capture_id", "left_anti")
+    new = drop_seen(captures.distinct(), run.store.read(COUNTED_CAPTURES), "capture_id")
     key = list(FETCH_PROGRESS.key)
     flags = (f"bigint(result = '{name}') AS n_{name}" for name in ("usable", "throttled", "other"))
     hours = (

@@ -42,7 +42,9 @@ class Inbox:
         """
         order = F.col(table.columns[0])
         names = self.folder.names(table.name)
-        delivered = [int(name.removeprefix(_DELIVERED)) for name in names if name.startswith(_DELIVERED)]
+        delivered = [
+            int(name.removeprefix(_DELIVERED)) for name in names if name.startswith(_DELIVERED)
+        ]
         if delivered:
             rows = rows.where(order > max(delivered))
         first, last = rows.agg(F.min(order), F.max(order)).first()
@@ -51,7 +53,9 @@ class Inbox:
         cuts = sorted({first - 1 + (last - first + 1) * at // n_parts for at in range(n_parts + 1)})
 
         def write(low: int, high: int) -> StagedPart:
-            part = StagedPart(f"{table.name}/_{uuid.uuid4().hex}", f"{table.name}/{_DELIVERED}{high}")
+            part = StagedPart(
+                f"{table.name}/_{uuid.uuid4().hex}", f"{table.name}/{_DELIVERED}{high}"
+            )
             rows.where(order.between(low + 1, high)).write.parquet(self.folder / part.hidden_name)
             return part
 

@@ -44,9 +44,14 @@ class StreamJob:
         The stream's checkpoint lies in the output folder, as neither is of use without the other.
         """
         streams = [narrow(inbox.stream(table)) for table, narrow in self.sources.items()]
+
+        def on_batch(rows: DataFrame, number: int) -> None:
+            # A fresh run lists the input folders again, and so sees files added in the meantime.
+            self.apply(Run(run.spark, run.inputs.path, run.store.folder.path), rows, number)
+
         return (
             union_all(streams)
-            .writeStream.foreachBatch(partial(self.apply, run))
+            .writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", run.store.folder / f"_checkpoints/{self.name}")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
@@ -61,7 +66,9 @@ class StreamJob:
         """
         run = Run(spark, data_dir, out_dir)
         inbox = Inbox(spark, run.store.folder / f"inbox/{self.name}")
-        staging = [partial(inbox.stage, table, run.load(table), deliveries) for table in self.sources]
+        staging = [
+            partial(inbox.stage, table, run.load(table), deliveries) for table in self.sources
+        ]
         staged = side_by_side(spark, staging)
         for parts in list(zip_longest(*staged)) or [()]:
             for part in filter(None, parts):

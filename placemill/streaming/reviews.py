@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placemill.operators.dedupe import keep_first
+from placemill.operators.joins import drop_seen
 from placemill.plans.ledger.entries import is_valid_code
 from placemill.plans.reviews.fields import review_identity
 from placemill.plans.run import Run
@@ -24,9 +25,8 @@ def identified(reviews: DataFrame) -> DataFrame:
 
 def append_first_seen(run: Run, batch: Batch, reviews: DataFrame) -> None:
     """Of the stored reviews only the identity column is read, never their texts."""
-    seen = run.store.read(DISTINCT_REVIEWS).select("identity")
     first = keep_first(reviews, "identity", "row_id")
-    batch.append(DISTINCT_REVIEWS, first.join(seen, "identity", "left_anti"))
+    batch.append(DISTINCT_REVIEWS, drop_seen(first, run.store.read(DISTINCT_REVIEWS), "identity"))
 
 
 def drop_recent_repeats(reviews: DataFrame, delay: str) -> DataFrame:

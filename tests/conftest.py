@@ -5,6 +5,7 @@ import pytest
 
 from placemill.session import build_session
 from tests.support.odd_tables import odd_tables
+from tests.support.plans import NO_BROADCAST
 from tests.support.rows import write_tables
 
 
@@ -40,12 +41,14 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request, configured):
+    """Both sets of tables. The odd ones get the shuffled and salted plans of large tables."""
+    with configured(NO_BROADCAST if request.param == "odd_dir" else {}):
+        yield request.getfixturevalue(request.param)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def make_data(spark, tmp_path_factory):
     """Write the given rows as input tables, leaving all other tables empty."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), **tables)
@@ -56,7 +59,7 @@ def out_dir(tmp_path):
     return str(tmp_path / "out")
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def configured(spark):
     """A context in which some session settings are changed."""
 

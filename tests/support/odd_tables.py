@@ -92,7 +92,12 @@ def place_pages() -> list[dict]:
         (2, place_page(2, {"7.0": site(2), "13": ["A", "B", "A", "D"], "4.7": 3.8, "4.8": 11})),
         (3, place_page(3, {"7.0": site(3), "39": "", "37.0.0.17.0": "Second", "11": None})),
         (4, place_page(4, {"7.0": site(4), "4.8": 10, "4.3.0": "/url?q=https://r.example&opi=2"})),
-        (5, place_page(5, {"7.0": site(5), "11": "", "183.1": ["W", " S ", 1, "C", "007", 5, "XA"]})),
+        (
+            5,
+            place_page(
+                5, {"7.0": site(5), "11": "", "183.1": ["W", " S ", 1, "C", "007", 5, "XA"]}
+            ),
+        ),
         (6, place_page(6, {"78": 6, "11": ["x"], "4.7": "4.5", "4.8": 12.5, "13": "A", "7.0": ""})),
         (7, place_page(1, {"7.0": site(1), "13": [3, "B"]}, guard="", tail="")),
         (8, place_page(8, tail=";</script>")),
@@ -231,7 +236,9 @@ def _review_pages() -> list[dict]:
     blocks += '<div class="PBK6be"></div>'
     cards = [review_card(number) for number in range(9)]
     pages = [
-        review_card(20, stars="none") + review_card(21, None) + review_card(22, blocks) + "".join(cards),
+        review_card(20, stars="none") + review_card(21, None) + review_card(22, blocks) + "".join(
+            cards
+        ),
         "".join(review_card(number, stars="BHOKXe", age="qmhsmd") for number in range(10)),
         "".join(cards),
         "".join(review_card(number, None) for number in range(10)),
@@ -265,7 +272,10 @@ def _geocodes() -> list[dict]:
         point = "" if location is None else f'<p class="result-location">{location}</p>'
         return f'<div id="result-{number}">{point}<table>{table}</table></div>'
 
-    point, country = "<b>Location:</b>\n  1.5,-2.5\n    (type: ROOF, x)", ("country", "Land\n    XA")
+    point, country = "<b>Location:</b>\n  1.5,-2.5\n    (type: ROOF, x)", (
+        "country",
+        "Land\n    XA",
+    )
     levels = [
         ("country", " "),
         ("country",),
@@ -349,9 +359,19 @@ def brands() -> list[dict]:
         num_image=[6, 6, 9, 5, 30, None],
         scraped_at=[NOON - timedelta(1), None, NOON - timedelta(9), NOON, NOON + timedelta(1)],
     )
-    phones = [f"{ICON}\n+999 28-3829 1234", "(999) 2838291234", "+123-456", "123456", "", ICON, " 1"]
+    phones = [
+        f"{ICON}\n+999 28-3829 1234",
+        "(999) 2838291234",
+        "+123-456",
+        "123456",
+        "",
+        ICON,
+        " 1",
+    ]
     for number, row in enumerate(rows, 1):
-        row["map_url"] = {15: None, 16: "https://maps.example/", 17: map_url(1)}.get(number, map_url(number))
+        row["map_url"] = {15: None, 16: "https://maps.example/", 17: map_url(1)}.get(
+            number, map_url(number)
+        )
         row["phone"] = phones[number - 1] if number <= len(phones) else None
         row["place_id"] = {2: "P1", 3: "P1", 8: "", 9: "", 11: "p1", 22: "P2"}.get(number)
     rows[17]["map_url"] = map_url(19).upper()
@@ -368,9 +388,29 @@ def brand_reviews() -> list[dict]:
         f"{BOM}#null,\x00\x1f",
         prose(260),
     ]
-    ages = ["a month ago", "An Hour Ago", f" 2{NBSP}weeks\t ago ", "3 days", "Edited 2 days ago", ""]
-    ages += ["2022 years ago", "2024 years ago", "9" * 30 + " seconds ago", "2  days", None, "1 year"]
-    statuses = ["Local Guide · 1,204 reviews · 9 photos", "LOCAL", None, "0 reviews 2", "9" * 20 + " 1"]
+    ages = [
+        "a month ago",
+        "An Hour Ago",
+        f" 2{NBSP}weeks\t ago ",
+        "3 days",
+        "Edited 2 days ago",
+        "",
+    ]
+    ages += [
+        "2022 years ago",
+        "2024 years ago",
+        "9" * 30 + " seconds ago",
+        "2  days",
+        None,
+        "1 year",
+    ]
+    statuses = [
+        "Local Guide · 1,204 reviews · 9 photos",
+        "LOCAL",
+        None,
+        "0 reviews 2",
+        "9" * 20 + " 1",
+    ]
     contributor = "https://maps.example/maps/contrib/"
     rows = mixed(
         330,
@@ -381,7 +421,12 @@ def brand_reviews() -> list[dict]:
         time_text=[*ages, "2 meses atrás"],
         star=["4 stars", "4/5", "4,5 of 5", "Rated 2.0 out of 5,", None, "", "9.", "1 star"],
         review=texts,
-        cat=["Taste: 5, Kind: Takeaway, Taste:4", None, ": 3, a:b: 1, Beds : 6", f"taste:{NBSP}2 , 3"],
+        cat=[
+            "Taste: 5, Kind: Takeaway, Taste:4",
+            None,
+            ": 3, a:b: 1, Beds : 6",
+            f"taste:{NBSP}2 , 3",
+        ],
         scraped_at=[datetime(2024, 3, 31, 23, 59, 59, 999999, UTC), NOON, None, NOON, NOON],
     )
     return rows + [{"code": code(11), "review": None}]
@@ -428,7 +473,9 @@ def contact_responses() -> list[dict]:
     def error(message: str) -> str:
         return json.dumps({"message": message})
 
-    good = json.dumps({"emails": ["a@site.example"], "phones": [], "github": None, "pinterest": "p"})
+    good = json.dumps(
+        {"emails": ["a@site.example"], "phones": [], "github": None, "pinterest": "p"}
+    )
     tries = [
         (1, 429, error("Too many requests")),
         (1, 200, good),
@@ -455,7 +502,9 @@ def contact_responses() -> list[dict]:
 
 
 def llm_responses() -> list[dict]:
-    reordered = f"{prose()}\nBrand Category:\n Lodgings \nBrand Disadvantage: c####d\nBrand Advantage:"
+    reordered = (
+        f"{prose()}\nBrand Category:\n Lodgings \nBrand Disadvantage: c####d\nBrand Advantage:"
+    )
     answers = [
         ("overview", 1, overview_answer(words=100)),
         ("overview", 1, overview_answer(pros=f" *Go\nod* ####{NBSP}####Cheap####")),
@@ -478,20 +527,34 @@ def llm_responses() -> list[dict]:
         ("photo", 5, photo_answer(words=100)),
         ("photo", 5, photo_answer(" Grill ### Pizza", "Taste###5###Taste### 9.5###Taste###bad")),
         ("photo", 6, prose()),
-        ("photo", 6, photo_answer("Soup###x###Grill", "A###10### Taste ###6.0###B###1e1###C###NaN")),
+        (
+            "photo",
+            6,
+            photo_answer("Soup###x###Grill", "A###10### Taste ###6.0###B###1e1###C###NaN"),
+        ),
         *[("photo", number, photo_answer()) for number in (7, 8, 9, 10, 40)],
         ("menu", 1, None),
         ("menu", 1, " Soup\r\nand bread\n"),
         *[("menu", number, "") for number in (2, 4, 5)],
         ("other", 1, "text"),
     ]
-    rows = [{"job_name": job, "code": code(number), "answer_text": text} for job, number, text in answers]
-    rows += [{"job_name": "overview", "code": bad, "answer_text": overview_answer()} for bad in BAD_CODES]
+    rows = [
+        {"job_name": job, "code": code(number), "answer_text": text}
+        for job, number, text in answers
+    ]
+    rows += [
+        {"job_name": "overview", "code": bad, "answer_text": overview_answer()} for bad in BAD_CODES
+    ]
     rows.append({"job_name": "photo", "code": "torn", "answer_text": photo_answer(scores="A###x")})
     extras = mixed(
         len(rows),
         token_usage=[{"prompt_tokens": 10, "completion_tokens": 3}, None, {"prompt_tokens": 7}],
-        received_at=[NOON, NOON + timedelta(hours=11, minutes=59), NOON + timedelta(hours=12), NOON],
+        received_at=[
+            NOON,
+            NOON + timedelta(hours=11, minutes=59),
+            NOON + timedelta(hours=12),
+            NOON,
+        ],
     )
     return with_copies([row | extra for row, extra in zip(rows, extras)], "response_id")
 

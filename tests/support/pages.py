@@ -98,7 +98,9 @@ def prose(words: int = 101) -> str:
     return " ".join(["word"] * words)
 
 
-def overview_answer(category="Eateries", words=101, pros="Good####Cheap", cons="Loud####Far") -> str:
+def overview_answer(
+    category="Eateries", words=101, pros="Good####Cheap", cons="Loud####Far"
+) -> str:
     return (
         f"Overview Page Content: {prose(words)}\nBrand Category: {category}\n"
         f"Brand Advantage: {pros}\nBrand Disadvantage: {cons}"

@@ -47,7 +47,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         Counter(map(_comparable, rows_of(rows) if isinstance(rows, DataFrame) else rows))
         for rows in (actual, expected)
     )
-    surplus, missing = (sorted(rows, key=repr)[:2] for rows in (actual - expected, expected - actual))
+    surplus, missing = (
+        sorted(rows, key=repr)[:2] for rows in (actual - expected, expected - actual)
+    )
     assert actual == expected, f"\nUnexpected: {surplus}\nMissing:    {missing}"
 
 

@@ -9,7 +9,11 @@ from placemill.catalog import JOBS
 from placemill.plans.brands.upsert import brand_upsert_job, deleted_codes
 from placemill.plans.pages.collection import collection_run_job
 from placemill.plans.pages.features import feature_catalog_coverage
-from placemill.plans.pages.profile import NAMES_TO_TRANSLATE, affiliate_links_job, profile_field_coverage
+from placemill.plans.pages.profile import (
+    NAMES_TO_TRANSLATE,
+    affiliate_links_job,
+    profile_field_coverage,
+)
 from placemill.sources.store import Store
 from placemill.streaming.brands import stream_profile_ingest
 from tests.support.by_hand import (
@@ -56,13 +60,22 @@ def profile_fields(page):
 def profile(page, queued):
     fields = profile_fields(page)
     word = {name: group(r"(\S+)", value, "") for name, value in fields.items()}
-    address, phone = (fields[name] and ICONS_AND_LINE_FEEDS.sub("", fields[name]) for name in ("address", "phone"))
+    address, phone = (
+        fields[name] and ICONS_AND_LINE_FEEDS.sub("", fields[name]) for name in ("address", "phone")
+    )
     phone_code = None
     if phone:
         phone_code, *rest = phone.split(" ")
         phone_code, phone = phone_code.replace("+", ""), trim("".join(rest).replace("-", ""))
     stay = [
-        next((trim(span.text.partition(label)[2]) for span in page.all("span") if label in span.text), None)
+        next(
+            (
+                trim(span.text.partition(label)[2])
+                for span in page.all("span")
+                if label in span.text
+            ),
+            None,
+        )
         for label in ("Check-in time: ", "Check-out time: ")
     ]
     hour = None if None in stay else " - ".join(stay)
@@ -70,7 +83,9 @@ def profile(page, queued):
         hour = fields["hours"].replace(". Hide open hours for the week", "")
     if page.all(".aSftqf"):
         hour = "Closed"
-    tabs = [tab for tab in page.all("button", labelled("About")) if tab.attributes.get("role") == "tab"]
+    tabs = [
+        tab for tab in page.all("button", labelled("About")) if tab.attributes.get("role") == "tab"
+    ]
     row = {
         "code": queued["code"],
         "orignalname": fields["name"],
@@ -89,7 +104,9 @@ def profile(page, queued):
         "num_image": number(word["photo_count"].replace(",", "")) or 0,
         "place_id": queued.get("place_id"),
     }
-    needed = [row[name] for name in ("emble", "orignalname", "fulladdress", "rating", "num_reviews")]
+    needed = [
+        row[name] for name in ("emble", "orignalname", "fulladdress", "rating", "num_reviews")
+    ]
     passes = None not in needed and row["num_image"] > 5 and hour != "Closed"
     return row | {"route": "success" if passes else "failed"}
 
@@ -103,8 +120,12 @@ def profiles(data_dir):
 
 def tab_images(page):
     for tile in page.all("a.OKAoZd") if page else []:
-        image = re.sub("=.*", "=s0", group(r'url\("(.*?)"\)', tile.value("div.U39Pmb", "style"), ""))
-        if "usercontent.example/p/" in image and "video" not in (tile.value("div.a3lFge") or "").lower():
+        image = re.sub(
+            "=.*", "=s0", group(r'url\("(.*?)"\)', tile.value("div.U39Pmb", "style"), "")
+        )
+        if "usercontent.example/p/" in image and "video" not in (
+            tile.value("div.a3lFge") or ""
+        ).lower():
             yield image
 
 
@@ -143,7 +164,9 @@ def features(data_dir):
             for entry in section.all("div.iNvpkb")
         ]
         if not sections:
-            pairs = [("Amenities", trim(span.text)) for span in page.inside("div.CK16pd", "span.gSamH")]
+            pairs = [
+                ("Amenities", trim(span.text)) for span in page.inside("div.CK16pd", "span.gSamH")
+            ]
         for position, pair in enumerate(pairs, 1):
             yield record(columns, row["code"], position, *pair, "success")
 
@@ -158,18 +181,32 @@ def page_reviews(data_dir):
         elif page:
             order = {id(element): at for at, element in enumerate(page.descendants())}
             marks = page.all("span.BHOKXe") + page.all("span.kvMYJc")
-            lists = page.all("div.MyEned"), page.all(".WNxzHc"), page.all(".rsqaWe") or page.all(".qmhsmd")
+            lists = page.all("div.MyEned"), page.all(".WNxzHc"), page.all(".rsqaWe") or page.all(
+                ".qmhsmd"
+            )
             for position, (body, author, age) in enumerate(zip(*lists), 1):
                 earlier = [mark for mark in marks if order[id(mark)] < order[id(body)]]
                 star = earlier[-1].attributes["aria-label"] if earlier else ""
                 pairs = []
                 for block in body.all("div.PBK6be"):
                     cells = [trim(cell.text).replace("\n", "") for cell in block.all("span.RfDO5c")]
-                    pairs += [f"{name}: {value}" for name, value in zip(cells[::2], cells[1::2] + [""])]
+                    pairs += [
+                        f"{name}: {value}" for name, value in zip(cells[::2], cells[1::2] + [""])
+                    ]
                 name, status = (author.value(kind) or "" for kind in ("div.d4r55", "div.RfnDt"))
                 text = unaccented((body.value("span.wiI7pd") or "").replace("\n", "."))
                 yield record(
-                    columns, key, position, url, name, status, age.text, star, text, ", ".join(pairs), "success"
+                    columns,
+                    key,
+                    position,
+                    url,
+                    name,
+                    status,
+                    age.text,
+                    star,
+                    text,
+                    ", ".join(pairs),
+                    "success",
                 )
 
 
@@ -183,16 +220,24 @@ def answers(data_dir):
         for question_pos, item in enumerate(listing.all("div.EkyQO") if listing else [], 1):
             thread = page_of(data_dir, "faq", target, item.attributes["data-question-id"])
             texts = [element.text for element in thread.all("div.u1aFWb")] if thread else []
-            texts = [group(r"\(Translated by Maps\) (.*?)\(Original\)", text, text) for text in texts]
+            texts = [
+                group(r"\(Translated by Maps\) (.*?)\(Original\)", text, text) for text in texts
+            ]
             texts = [re.sub("[\"',]", "", text) for text in texts]
             for answer_pos, answer in enumerate(texts[1:], 1):
-                yield record(columns, key, question_pos, answer_pos, url, texts[0], answer, "success")
+                yield record(
+                    columns, key, question_pos, answer_pos, url, texts[0], answer, "success"
+                )
 
 
 def locations(data_dir):
     columns = "code map_url address latitude longitude"
     columns += " lv0_or lv1_or lv2_or lv3_or lv4_or sublocality lv1_short route"
-    keys = ["country", *(f"administrative_area_level_{n}" for n in range(1, 5)), "sublocality_level_1"]
+    keys = [
+        "country",
+        *(f"administrative_area_level_{n}" for n in range(1, 5)),
+        "sublocality_level_1",
+    ]
     addresses = {row["row_id"]: row["fulladdress"] for row in read_table(data_dir, "brands")}
     for row in pending(data_dir, "location"):
         page = page_of(data_dir, "geocode", row["code"])
@@ -203,7 +248,9 @@ def locations(data_dir):
             rows = [[trim(cell.text) for cell in line.all("td.vtop")] for line in result.all("tr")]
             found = dict(reversed([cells for cells in rows if len(cells) == 2 and cells[1]]))
             raw = [found.get(key, "") for key in keys]
-            levels = [trim(text.replace("\n", " ").replace("\t", "-").split("   ")[0]) for text in raw]
+            levels = [
+                trim(text.replace("\n", " ").replace("\t", "-").split("   ")[0]) for text in raw
+            ]
             levels.append(trim((raw[1] + "\n").split("\n")[1]).replace("\t", "-"))
             point = (result.value("p.result-location") or "").partition(":")[2].split(",")
             if len(point) > 1 and any(levels):
@@ -246,7 +293,9 @@ def test_affiliate_links(spark, data_dir):
     for row in profiles(data_dir):
         page = page_of(data_dir, "profile", row["code"])
         main = page.value("a", "href", has("data-tooltip", "Place an order"))
-        orders = [a.attributes["href"].split("?utm")[0] for a in page.inside("div.rXaZJb", "a.CsEnBe")]
+        orders = [
+            a.attributes["href"].split("?utm")[0] for a in page.inside("div.rXaZJb", "a.CsEnBe")
+        ]
         bookings = [a.attributes["href"] for a in page.inside("div.M4DWu", "a")]
         links = [main] * (main is not None) + (orders or bookings)
         for position, link in enumerate(links if row["route"] == "success" else [], 1):
@@ -272,7 +321,9 @@ def test_streamed_profiles_equal_the_batch_job(spark, data_dir):
 
 
 def test_brand_upsert(spark, data_dir, out_dir):
-    columns = "code orignalname fulladdress rating num_reviews hour brand_type num_image as_of action"
+    columns = (
+        "code orignalname fulladdress rating num_reviews hour brand_type num_image as_of action"
+    )
     table = {
         row["code"]: row | {"hour": row["hour_text"], "as_of": row["scraped_at"], "action": "kept"}
         for row in read_table(data_dir, "brands")
@@ -307,7 +358,9 @@ def test_profile_field_coverage(spark, data_dir):
 
 
 def test_field_coverage_takes_other_pages_and_selectors(spark, odd_dir):
-    coverage = profile_field_coverage(spark, odd_dir, "about", {"heading": "div.m6QErb h2"}, None)
+    coverage = profile_field_coverage(
+        spark, odd_dir, kind="about", selectors={"heading": "div.m6QErb h2"}, loaded_mark=None
+    )
     assert [row[1:] for row in coverage.collect()] == [("heading", 5, 2)]
 
 
