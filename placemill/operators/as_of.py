@@ -38,6 +38,5 @@ def join_next_event(
 
     in_bucket = F.min("event").over(Window.partitionBy(key, "_bucket").orderBy(F.desc(time)))
     resolved = moments.withColumn("event", in_bucket).join(carried, [key, "_bucket"])
-    return lookup(
-        rows, resolved.select(key, time, F.coalesce("event", "_later").alias("event")), [key, time]
-    )
+    resolved = resolved.select(key, time, F.coalesce("event", "_later").alias("event"))
+    return lookup(rows, resolved, [key, time], salt_by=rows.columns)

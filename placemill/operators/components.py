@@ -3,6 +3,8 @@
 from collections.abc import Iterator
 from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,28 +23,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     whatever its shape. No component or neighbourhood is ever gathered in one task.
     """
     merges = []
-    while not merges or not edges.isEmpty():
+    while True:
         stars = materialize(_local_stars(edges, seed=len(merges)), "stars")
+        # Once no node is in two stars, the stars are the components.
+        if stars.groupBy("node").count().where("count > 1").isEmpty():
+            break
         leaders = stars.groupBy("node").agg(F.min(F.struct("rank", "hub"))["hub"].alias("leader"))
         merges.append(leaders)
-        spokes = lookup(stars.where("node != hub"), leaders.toDF("node", "a"), "node")
-        spokes = lookup(spokes, leaders.toDF("hub", "b"), "hub")
+        spokes = lookup(stars.where("node != hub"), leaders.toDF("hub", "a"), "hub", salt_by="node")
+        spokes = spokes.join(leaders.toDF("node", "b"), "node")
         edges = spokes.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
 
-    labels = merges.pop().toDF("node", "component")
+    labels = stars.selectExpr("node", "hub AS component")
     for leaders in reversed(merges):
-        merged = lookup(leaders, labels.toDF("leader", "component"), "leader")
-        labels = merged.select("node", F.coalesce("component", "leader").alias("component"))
+        merged = lookup(leaders, labels.toDF("leader", "component"), "leader", salt_by="node")
+        component = F.coalesce("component", "leader").alias("component")
+        labels = materialize(merged.select("node", component), "components")
     return labels
 
 
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Replace what each task can see of a component by a star around its least node."""
 
-    def stars(batches: Iterator) -> Iterator:
-        import numpy as np
-        import pandas as pd
-
+    def stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while chunk := list(islice(batches, _BATCHES_PER_MERGE)):
             ends, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
             ranks = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view(np.int64)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placemill.operators.columns import Names, name_list
 from placemill.operators.dedupe import keep_first
 from placemill.operators.sizing import input_bytes, size_setting
+from placemill.sources.scratch import materialize
 
 # A key is split until each piece has at most 1/SALT_SHARES of the rows. Fewer than SALT_SHARES
 # keys can exceed that share, which bounds the list of hot keys that is broadcast.
@@ -18,44 +19,30 @@ _LONG_HISTORY = 10
 _KEY_HASH = "_key_hash"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` in a shape that lets Spark split the hot keys of ``rows``.
-
-    Spark broadcasts the table if it finds it small enough. Otherwise adaptive execution cuts an
-    oversized partition into pieces, but only when both sides come straight from a shuffle and no
-    later step relies on the join's partitioning. A table that was just grouped by the join key
-    breaks the first condition, and grouping the result by that key breaks the second. Joining on
-    the key's hash as well gives the join a partitioning of its own, so both always hold.
-    """
-    keys = name_list(on)
-    return _hashed(rows, keys).join(_hashed(table, keys), [*keys, _KEY_HASH], how).drop(_KEY_HASH)
-
-
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Names, how: str = "left", salt_by: Names = "row_id"
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Names,
+    how: str = "left",
+    salt_by: Names | None = None,
+    store_first: bool = False,
 ) -> DataFrame:
-    """Like ``lookup``, but salts the hot keys itself, by the row identity ``salt_by``.
+    """Join ``rows`` to ``table`` without sending all rows of a hot key to one task.
 
-    This holds however the session is set up, at the price of a pass over the keys of ``rows`` to
-    find the hot ones. So it is for rows that are cheap to read twice. Only the table rows of hot
-    keys are copied. A table that is small enough for Spark to broadcast needs no salt.
-    """
-    if input_bytes(table) <= size_setting(rows, "spark.sql.autoBroadcastJoinThreshold"):
-        return lookup(rows, table, on, how)
+    A small table is left for Spark to broadcast. For a larger one the hot keys are salted by the
+    row identity ``salt_by``. Finding them takes a pass over the keys, so rows that are costly to
+    compute should be stored first.
 
+    Without ``salt_by``, adaptive execution splits oversized partitions. It does so only when both
+    sides come straight from a shuffle and no later step relies on the join's partitioning, which
+    fails for a table that was just grouped by the join key. Joining on the key's hash as well
+    gives the join a partitioning of its own, so that both conditions always hold.
+    """
     keys = name_list(on)
-    counts = _hashed(rows, keys).groupBy(_KEY_HASH).count()
-    piece_rows = counts.agg(
-        F.greatest(F.sum("count") / SALT_SHARES, F.lit(_MIN_PIECE_ROWS))
-    ).scalar()
-    pieces = counts.select(_KEY_HASH, F.ceil(F.col("count") / piece_rows).alias("_pieces"))
-    hot = F.broadcast(pieces.where("_pieces > 1"))
-    left, right = (_hashed(side, keys).join(hot, _KEY_HASH, "left") for side in (rows, table))
-    n_pieces = F.coalesce("_pieces", F.lit(1))
-    left = left.withColumn("_salt", F.pmod(F.xxhash64(*name_list(salt_by)), n_pieces))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-    left, right = (side.drop(_KEY_HASH, "_pieces") for side in (left, right))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    if salt_by and input_bytes(table) > size_setting(rows, "spark.sql.autoBroadcastJoinThreshold"):
+        rows = materialize(rows, "lookup") if store_first else rows
+        return _salted_join(rows, table, keys, how, name_list(salt_by))
+    return _hashed(rows, keys).join(_hashed(table, keys), [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
 def keep_known(rows: DataFrame, known: DataFrame, on: Names) -> DataFrame:
@@ -95,9 +82,25 @@ def overlay_first_match(rows: DataFrame, details: DataFrame, on: Names, order_by
         name: F.when(matched, match[name]).otherwise(F.col(name)) if name in own else match[name]
         for name in values
     }
-    joined = salted_lookup(rows, matches, on, salt_by=order_by)
+    joined = lookup(rows, matches, on, salt_by=order_by)
     return joined.withColumns({**overlay, "matched": matched}).drop("_match")
 
 
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, salt_by: list[str]
+) -> DataFrame:
+    """Cut each hot key into pieces by its size, and copy only its table rows to those pieces."""
+    counts = _hashed(rows, keys).groupBy(_KEY_HASH).count()
+    piece_rows = counts.agg(F.greatest(F.sum("count") / SALT_SHARES, F.lit(_MIN_PIECE_ROWS)))
+    pieces = counts.select(_KEY_HASH, F.ceil(F.col("count") / piece_rows.scalar()).alias("_pieces"))
+    hot = F.broadcast(pieces.where("_pieces > 1"))
+    left, right = (_hashed(side, keys).join(hot, _KEY_HASH, "left") for side in (rows, table))
+    n_pieces = F.coalesce("_pieces", F.lit(1))
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), n_pieces))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    left, right = (side.drop(_KEY_HASH, "_pieces") for side in (left, right))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
 def _hashed(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn(_KEY_HASH, F.xxhash64(*keys))

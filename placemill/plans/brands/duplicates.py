@@ -26,13 +26,16 @@ def linked_codes(brands: DataFrame) -> DataFrame:
         "phone:": F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone),
     }
     values = F.array(*(F.concat(F.lit(kind), value) for kind, value in identifiers.items()))
-    claims = brands.select(F.col("code").alias("a"), F.explode(values).alias("identifier"))
+    claims = brands.select(
+        "row_id", F.col("code").alias("a"), F.explode(values).alias("identifier")
+    )
     shared = (
         claims.groupBy("identifier")
         .agg(F.min("a").alias("b"), F.max("a").alias("greatest"))
         .where("b != greatest")
     )
-    return lookup(claims, shared, "identifier", "inner").where("a != b").select("a", "b").distinct()
+    links = lookup(claims, shared, "identifier", "inner", salt_by="row_id")
+    return links.where("a != b").select("a", "b").distinct()
 
 
 def cluster_brands(brands: DataFrame) -> DataFrame:
@@ -42,8 +45,9 @@ def cluster_brands(brands: DataFrame) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min("code").alias("least"), F.count("*").alias("n")
     )
+    clustered = lookup(members, clusters, "component", salt_by="code")
     codes = brands.select("code").distinct()
-    return codes.join(lookup(members, clusters, "component"), "code", "left").selectExpr(
+    return codes.join(clustered, "code", "left").selectExpr(
         "code", "coalesce(least, code) AS cluster_code", "coalesce(n, 1) AS cluster_size"
     )
 

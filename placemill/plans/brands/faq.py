@@ -69,7 +69,7 @@ def tag_records(records: DataFrame) -> DataFrame:
 
 
 def faq_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the question file leniently, setting bad records aside with their line and the reason."""
+    """Load the question file leniently, setting bad records aside with the reason."""
     run = Run(spark, data_dir, out_dir)
     is_good = F.isnull("problem")
     records = parse_records(run.load(FAQ_LINES)).select(

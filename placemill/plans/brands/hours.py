@@ -21,7 +21,7 @@ HOURS_REPORT = Table("opening_hours_report", "codes_before bigint, codes_after b
 
 
 def with_week(brands: DataFrame) -> DataFrame:
-    """Add ``week``: the weekdays of ``hour_text`` with their ranges, null if a time is impossible."""
+    """Add ``week``: the weekdays of ``hour_text`` with their ranges; null for impossible times."""
     text, entries = F.col("hour_text"), F.col("entries")
     uniform = hours.is_uniform(text)
     week = F.when(uniform, hours.uniform_days(text)).when(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.operators.joins import salted_lookup
+from placemill.operators.joins import lookup
 from placemill.plans.run import Run
 from placemill.sources.tables import BRAND_IMAGES, Table
 
@@ -51,7 +51,7 @@ def filter_images(
     """
     galleries = passing_galleries(images, min_general, min_menu)
     return (
-        salted_lookup(typed_images(images), galleries, "code", "inner")
+        lookup(typed_images(images), galleries, "code", "inner", salt_by="row_id")
         .where("has_menu OR type != 'MENU'")
         .withColumn("type", F.expr("IF(row_id = promoted_row, 'MAIN', type)"))
         .select(FILTERED_IMAGES.columns)

@@ -108,7 +108,7 @@ def publish_readiness(
 
 
 def orphan_code_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every collected table for broken codes and for codes that the main file doesn't know."""
+    """Check every collected table for broken codes and for codes that the main file lacks."""
     run = Run(spark, data_dir, out_dir)
     audited = (WORK_LIST, BRAND_REVIEWS, BRAND_IMAGES, FAQ_LINES, LLM_RESPONSES)
     tables = {table.name: run.load(table) for table in (BRANDS, *audited)}

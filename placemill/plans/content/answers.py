@@ -10,7 +10,7 @@ from placemill.functions.text import before, one_line, or_else, replace, trim, w
 from placemill.operators.columns import with_pinned
 from placemill.operators.joins import lookup
 from placemill.operators.sizing import spread
-from placemill.plans.content.taxonomy import option_lists
+from placemill.plans.content.taxonomy import with_options
 from placemill.plans.ledger.entries import CONTENT_JOBS, ledger_categories, route_by
 from placemill.plans.run import Run
 from placemill.sources.tables import JOB_LEDGER, LLM_RESPONSES, TAXONOMY, Table
@@ -82,26 +82,18 @@ def has_options() -> Column:
     return F.expr("coalesce(size(subcategories) > 0 AND size(criteria) > 0, false)")
 
 
-def judge_answers(
-    responses: DataFrame, ledger: DataFrame, taxonomy: DataFrame, job_name: str | None = None
-) -> DataFrame:
-    """Parse the answers of one content job, or of all three, and add their ``verdict``.
+def judge_answers(run: Run, responses: DataFrame) -> DataFrame:
+    """Parse the content jobs' answers and add their ``verdict``."""
+    answers = spread(responses).where(F.col("job_name").isin(CONTENT_JOBS))
+    categories = ledger_categories(run.load(JOB_LEDGER))
+    categorised = lookup(answers, categories, "code", salt_by="response_id")
+    return judge_categorised(categorised, run.load(TAXONOMY))
 
-    An overview names its ``category``; a photo answer is judged by the one in the ledger.
-    """
-    answers = responses.where(F.col("job_name").isin([job_name] if job_name else CONTENT_JOBS))
-    if job_name:
-        # As a constant, it lets the optimizer drop the other jobs' parsing and joins.
-        answers = answers.withColumn("job_name", F.lit(job_name))
-    parsed = parse_answers(answers).withColumns(
-        {
-            "n_words": word_count("content"),
-            "is_empty": F.expr("answer_text IS NULL OR answer_text = '' AND job_name != 'menu'"),
-        }
-    )
-    category = F.expr("CASE job_name WHEN 'photo' THEN category ELSE named_category END")
-    parsed = lookup(parsed, ledger_categories(ledger), "code").withColumn("category", category)
-    parsed = lookup(parsed, option_lists(taxonomy), "category")
+
+def judge_categorised(answers: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """A photo answer is judged by its code's ``category``; an overview names one of its own."""
+    category = F.expr("IF(job_name = 'photo', category, named_category)")
+    parsed = with_options(parse_answers(answers).withColumn("category", category), taxonomy)
     return with_pinned(parsed.withColumns(_subcategories()), "verdict", _verdict())
 
 
@@ -124,9 +116,7 @@ def score_map() -> Column:
 def response_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Say for every answer whether it passes and, if not, why; keep the rejected texts apart."""
     run = Run(spark, data_dir, out_dir)
-    judged = judge_answers(
-        spread(run.load(LLM_RESPONSES)), run.load(JOB_LEDGER), run.load(TAXONOMY)
-    )
+    judged = judge_answers(run, run.load(LLM_RESPONSES))
     with run.store.batch("response_verdicts") as batch:
         batch.replace(RESPONSE_VERDICTS, verdict_rows(judged))
     return run.store.read(RESPONSE_VERDICTS).drop("rejected_text", "route")
@@ -144,9 +134,7 @@ def verdict_rows(judged: DataFrame) -> DataFrame:
 def token_usage_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the tokens spent per job and day, and how many went to rejected answers."""
     run = Run(spark, data_dir, out_dir)
-    judged = judge_answers(
-        spread(run.load(LLM_RESPONSES)), run.load(JOB_LEDGER), run.load(TAXONOMY)
-    )
+    judged = judge_answers(run, run.load(LLM_RESPONSES))
     responses = judged.select(
         "response_id",
         "job_name",
@@ -155,7 +143,8 @@ def token_usage_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.zeroifnull("token_usage.prompt_tokens").alias("input"),
         F.zeroifnull("token_usage.completion_tokens").alias("output"),
     )
-    return responses.distinct().groupBy("job_name", "usage_date").agg(
+    days = responses.distinct().groupBy("job_name", "usage_date")
+    return days.agg(
         F.count("*").alias("n_responses"),
         F.count_if("accepted").alias("n_accepted"),
         F.sum("input").alias("input_tokens"),
@@ -176,12 +165,10 @@ def _subcategories() -> dict[str, Column]:
 
 def _verdict() -> Column:
     """The first check that an answer fails."""
-    too_short = F.col("n_words") < MIN_CONTENT_WORDS
+    too_short = word_count("content") < MIN_CONTENT_WORDS
+    lacks_label = F.isnull("named_category") | F.isnull("advantages") | F.isnull("disadvantages")
     overview = (
-        F.when(
-            F.expr("isnull(named_category) OR isnull(advantages) OR isnull(disadvantages)"),
-            "missing_label",
-        )
+        F.when(lacks_label, "missing_label")
         .when(too_short, "too_short")
         .when(F.isnull("subcategories"), "bad_category")
         .when(F.expr("size(advantages) != 2 OR size(disadvantages) != 2"), "bad_pros_cons")
@@ -197,7 +184,7 @@ def _verdict() -> Column:
     )
     job_name = F.col("job_name")
     failed = (
-        F.when(F.col("is_empty"), "empty")
+        F.when(F.expr("answer_text IS NULL OR answer_text = '' AND job_name != 'menu'"), "empty")
         .when(job_name == "overview", overview)
         .when(job_name == "photo", photo)
     )

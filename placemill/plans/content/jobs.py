@@ -6,9 +6,17 @@ from pyspark.sql import functions as F
 from placemill.functions.text import trim
 from placemill.operators.dedupe import keep_first, union_all
 from placemill.operators.joins import drop_known, lookup
-from placemill.plans.content.answers import ACCEPTED, MAX_SCORE, MIN_SCORE, judge_answers, score_map
+from placemill.plans.content.answers import (
+    ACCEPTED,
+    MAX_SCORE,
+    MIN_SCORE,
+    judge_categorised,
+    score_map,
+)
 from placemill.plans.content.prompts import PROMPT_TABLES, due_codes, prompt_rows
-from placemill.plans.ledger.entries import CONTENT_JOBS, SUCCESS
+from placemill.plans.content.taxonomy import with_options
+from placemill.plans.ledger.entries import CONTENT_JOBS, SUCCESS, ledger_categories
+from placemill.plans.reviews.by_brand import store_grouped
 from placemill.plans.run import Run
 from placemill.session import side_by_side
 from placemill.sources.scratch import materialize
@@ -37,8 +45,12 @@ REJECTED_ANSWERS = Table(
 
 def judge_due_answers(run: Run, job_name: str) -> DataFrame:
     """The judged answers for the codes that a job would prompt, with its content columns."""
-    responses = lookup(run.load(LLM_RESPONSES), due_codes(run, job_name), "code", "left_semi")
-    judged = judge_answers(responses, run.load(JOB_LEDGER), run.load(TAXONOMY), job_name)
+    category = "category" if job_name == "photo" else "string(NULL) AS category"
+    due = due_codes(run, job_name).selectExpr("code", category)
+    answers = run.load(LLM_RESPONSES).where(F.col("job_name") == job_name)
+    answers = lookup(answers, due, "code", "inner", salt_by="response_id")
+    # As a constant, the job's name lets the optimizer drop the parsing for the other jobs.
+    judged = judge_categorised(answers.withColumn("job_name", F.lit(job_name)), run.load(TAXONOMY))
     columns = {
         "type": F.lit(CONTENT_SLOTS[job_name]),
         "input_token": F.col("token_usage.prompt_tokens"),
@@ -125,49 +137,45 @@ def content_run_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
         store_content(run, job_name)
         leave_prompts(job_name)
 
-    store_content(run, "overview")
+    side_by_side(spark, [lambda: store_content(run, "overview"), lambda: store_grouped(run)])
     side_by_side(
         spark, [lambda: leave_prompts("overview"), lambda: finish("photo"), lambda: finish("menu")]
     )
-    counts = [
-        union_all(
-            [
-                run.store.read(CONTENT_TABLES[job_name]).selectExpr("true AS accepted"),
-                run.store.read(PROMPT_TABLES[job_name]).selectExpr("false AS accepted"),
-            ]
-        ).selectExpr(
-            f"'{job_name}' AS job_name",
-            "count(*) AS n_prompts",
-            "count_if(accepted) AS n_accepted",
-            "count_if(NOT accepted) AS n_left",
+    counts = []
+    for job_name in CONTENT_JOBS:
+        accepted = run.store.read(CONTENT_TABLES[job_name]).selectExpr("true AS accepted")
+        left = run.store.read(PROMPT_TABLES[job_name]).selectExpr("false AS accepted")
+        counts.append(
+            accepted.union(left).selectExpr(
+                f"'{job_name}' AS job_name",
+                "count(*) AS n_prompts",
+                "count_if(accepted) AS n_accepted",
+                "count_if(NOT accepted) AS n_left",
+            )
         )
-        for job_name in CONTENT_JOBS
-    ]
     return union_all(counts)
 
 
 def criteria_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the scores of new photo content, checked against the criteria and the allowed range."""
-    judged = judge_due_answers(Run(spark, data_dir, out_dir), "photo")
-    content = first_accepted(
-        judged.select("code", "response_id", "verdict", "category", "criteria", "sub_score")
+    """List the photo content's scores, stored or still to be stored, with their checks."""
+    run = Run(spark, data_dir, out_dir)
+    new = first_accepted(
+        judge_due_answers(run, "photo").select("code", "response_id", "verdict", "sub_score")
     )
-    scores = content.select("*", F.explode_outer("sub_score").alias("criterion", "score")).select(
-        "code",
-        "criterion",
-        "category",
-        "score",
-        F.array_contains("criteria", trim("criterion")).alias("is_listed"),
-        F.col("score").between(MIN_SCORE, MAX_SCORE).alias("in_range"),
+    content = union_all([run.store.read(CONTENT_TABLES["photo"]), materialize(new, "scores")])
+    content = content.join(ledger_categories(run.load(JOB_LEDGER)), "code")
+    scores = (
+        with_options(content, run.load(TAXONOMY))
+        .select("*", F.explode("sub_score").alias("criterion", "score"))
+        .withColumn("name", trim("criterion"))
+        .withColumn("is_listed", F.array_contains("criteria", F.col("name")))
+        .withColumn("in_range", F.col("score").between(MIN_SCORE, MAX_SCORE))
     )
-    scores = materialize(scores.where("criterion IS NOT NULL"), "scores")
-    named = scores.withColumn("name", trim("criterion"))
-    means = (
-        named.where("in_range")
-        .groupBy("category", "name")
-        .agg(F.avg("score").alias("category_mean"))
+    peers = ["category", "name"]
+    means = scores.where("in_range").groupBy(peers).agg(F.avg("score").alias("category_mean"))
+    return lookup(scores, means, peers, salt_by="code").select(
+        "code", "criterion", "category", "score", "is_listed", "in_range", "category_mean"
     )
-    return lookup(named, means, ["category", "name"]).select(*scores.columns, "category_mean")
 
 
 def _run_content(

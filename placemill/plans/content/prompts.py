@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.text import or_else
-from placemill.operators.joins import lookup
 from placemill.plans.brands.main_file import last_rows
 from placemill.plans.content import answers
-from placemill.plans.content.taxonomy import collect_terms, option_lists
+from placemill.plans.content.taxonomy import collect_terms, with_options
 from placemill.plans.ledger.entries import ledger_categories
 from placemill.plans.ledger.pending import without_content
-from placemill.plans.reviews.by_brand import first_reviews, first_words, written_reviews
+from placemill.plans.reviews.by_brand import first_reviews, grouped_texts, written_reviews
 from placemill.plans.run import Run
 from placemill.sources.tables import (
     BRAND_IMAGES,
@@ -81,10 +80,8 @@ def photo_candidates(run: Run, codes: DataFrame) -> DataFrame:
     """Those codes that are brands without photo content, with their category and its options."""
     ledger = run.load(JOB_LEDGER)
     known = codes.join(run.load(BRANDS).select("code").distinct(), "code", "left_semi")
-    lacking = without_content(known, ledger, "photo").join(
-        ledger_categories(ledger), "code", "left"
-    )
-    return lookup(lacking, option_lists(run.load(TAXONOMY)), "category")
+    lacking = without_content(known, ledger, "photo")
+    return with_options(lacking.join(ledger_categories(ledger), "code", "left"), run.load(TAXONOMY))
 
 
 def due_codes(run: Run, job_name: str, codes: DataFrame | None = None) -> DataFrame:
@@ -104,12 +101,10 @@ def reviewed_codes(run: Run) -> DataFrame:
 
 def prompt_rows(run: Run, job_name: str) -> DataFrame:
     """A job's requests. An overview sees whole reviews; the others get a fixed number of words."""
-    gather = first_reviews if job_name == "overview" else first_words
-    texts = gather(run.load(BRAND_REVIEWS)).toDF("code", "reviews")
-    brands = last_rows(run.load(BRANDS), "orignalname", "fulladdress").toDF(
-        "code", "name", "address"
-    )
-    rows = due_codes(run, job_name, texts.join(brands, "code", "left"))
+    texts = first_reviews(run.load(BRAND_REVIEWS)) if job_name == "overview" else grouped_texts(run)
+    brands = last_rows(run.load(BRANDS), "orignalname", "fulladdress")
+    described = texts.join(brands, "code", "left").toDF("code", "reviews", "name", "address")
+    rows = due_codes(run, job_name, described)
     if job_name == "overview":
         categories = collect_terms(run.load(TAXONOMY), "category")
         rows = rows.withColumn("categories", F.lit(categories).cast("array<string>"))

@@ -1,10 +1,12 @@
 """The hand-kept lists: categories, their subcategories and criteria, features and stop words."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placemill.functions.arrays import ordered_list
 from placemill.functions.text import or_empty, trim
+from placemill.operators.joins import lookup
+from placemill.operators.sizing import input_bytes
 from placemill.plans.run import Run
 from placemill.sources.tables import TAXONOMY, Table
 
@@ -12,9 +14,13 @@ from placemill.sources.tables import TAXONOMY, Table
 # wrong file, and is refused rather than sent to every task and into every prompt.
 MAX_LIST_TERMS = 50_000
 
+# Lists in files of up to this size are broadcast for joins.
+MAX_BROADCAST_BYTES = 4 * 1024 * 1024
+
 CLEAN_LISTS = Table(
     "clean_lists",
-    "list_name string, parent_term string, term string, term_pos int, n_entries bigint, list string",
+    """list_name string, parent_term string, term string, term_pos int, n_entries bigint,
+    list string""",
     route_by="list",
 )
 
@@ -47,18 +53,17 @@ def collect_terms(taxonomy: DataFrame, list_name: str) -> list[str]:
 def option_lists(taxonomy: DataFrame) -> DataFrame:
     """Each listed ``category`` with its ``subcategories`` and ``criteria`` in list order."""
     list_name = F.col("list_name")
-    entries = trimmed_entries(
-        taxonomy.where(list_name.isin("category", "subcategory", "criterion"))
+    entries = trimmed_entries(taxonomy).where(
+        list_name.isin("category", "subcategory", "criterion")
     )
     is_category = list_name == "category"
+    category = F.when(is_category, F.col("term")).otherwise(F.col("parent_term"))
 
-    def options(name: str):
+    def options(name: str) -> Column:
         return F.array_distinct(ordered_list("term", "entry_id", where=list_name == name))
 
     return (
-        entries.groupBy(
-            F.when(is_category, F.col("term")).otherwise(F.col("parent_term")).alias("category")
-        )
+        entries.groupBy(category.alias("category"))
         .agg(
             options("subcategory").alias("subcategories"),
             options("criterion").alias("criteria"),
@@ -69,8 +74,15 @@ def option_lists(taxonomy: DataFrame) -> DataFrame:
     )
 
 
+def with_options(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Add the option lists of each row's ``category``; they are null if it isn't listed."""
+    if input_bytes(taxonomy) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(option_lists(taxonomy)), "category", "left")
+    return lookup(rows, option_lists(taxonomy), "category")
+
+
 def taxonomy_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one clean table per list: terms trimmed, without repeats, numbered under their parent."""
+    """Store one clean table per list: trimmed, distinct terms, numbered under their parent."""
     run = Run(spark, data_dir, out_dir)
     siblings = Window.partitionBy("list_name", "parent_term").orderBy("first_entry")
     terms = distinct_terms(run.load(TAXONOMY)).withColumns(

@@ -1,12 +1,13 @@
 """Work that is still to do, so that a stopped run can resume where it was."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.arrays import or_no_items
 from placemill.operators.dedupe import keep_first, tally, union_all
-from placemill.operators.joins import salted_lookup
+from placemill.operators.joins import lookup
 from placemill.plans.ledger.entries import (
+    CODE_LENGTH,
     CONTENT_JOBS,
     JOB_NAMES,
     PAGE_JOBS,
@@ -16,7 +17,7 @@ from placemill.plans.ledger.entries import (
     is_valid_code,
 )
 from placemill.plans.run import Run
-from placemill.sources.tables import BRAND_REVIEWS, JOB_LEDGER, SEARCHES
+from placemill.sources.tables import BRAND_REVIEWS, JOB_LEDGER, SEARCHES, Table
 
 
 def first_rows(source: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def unfinished_records(source: DataFrame, ledger: DataFrame, job_name: str) -> D
 def unfinished_searches(searches: DataFrame, ledger: DataFrame) -> DataFrame:
     """The searches whose query is not in the ledger. Repeated and null queries all stay."""
     finished = finished_keys(ledger, "search", "query_text")
-    return salted_lookup(searches, finished, "query_text", "left_anti", "search_id")
+    return lookup(searches, finished, "query_text", "left_anti", salt_by="search_id")
 
 
 def without_content(codes: DataFrame, ledger: DataFrame, job_name: str) -> DataFrame:
@@ -76,27 +77,28 @@ def batch_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Report per job how many records there are, how many keys are skipped and how many remain."""
     run = Run(spark, data_dir, out_dir)
     sources = {SEARCHES: ["search"], **PAGE_JOBS}
-    keys = [run.load(JOB_LEDGER).selectExpr("record_key AS key", "job_name AS origin")]
-    keys[0] = keys[0].where(F.col("origin").isin(JOB_NAMES))
+    ledger = run.load(JOB_LEDGER).where(F.col("job_name").isin(JOB_NAMES))
+    keys = [ledger.selectExpr("record_key AS key", "job_name AS origin").dropna()]
     origins, summaries = [], []
     for source, job_names in sources.items():
-        by_query = source is SEARCHES
-        key = "query_text" if by_query else "code"
-        keys.append(run.load(source).selectExpr(f"{key} key", f"'{source.name}' origin"))
+        key = "query_text" if source is SEARCHES else "code"
+        keys.append(run.load(source).selectExpr(f"{key} AS key", f"'{source.name}' AS origin"))
         origins += [source.name, *job_names]
-        counts = F.lit(True) if by_query else is_valid_code("key")
-        rows = F.when(counts, F.col(source.name))
-        # Every row of a repeated query is run, but only the first row of a repeated code.
-        to_do = rows if by_query else (rows > 0).cast("int")
-        for job_name in job_names:
-            finished = (F.col(job_name) > 0) & F.isnotnull("key")
-            summaries.append(
-                F.struct(
-                    F.lit(job_name).alias("job_name"),
-                    F.zeroifnull(F.sum(rows)).alias("source_rows"),
-                    F.count_if(counts & finished).alias("skipped_keys"),
-                    F.zeroifnull(F.sum(F.when(~finished, to_do))).alias("pending_rows"),
-                )
-            )
+        summaries += [_summary(job_name, source) for job_name in job_names]
     totals = tally(union_all(keys), origins).agg(F.array(*summaries).alias("jobs"))
     return totals.select(F.inline_outer("jobs"))
+
+
+def _summary(job_name: str, source: Table) -> Column:
+    """One job's totals, from each key's number of source rows and of ledger entries."""
+    # Every row of a repeated query is run, but only the first row of a repeated, valid code.
+    is_search = source is SEARCHES
+    counts, to_do = ("true", source.name) if is_search else (f"length(key) = {CODE_LENGTH}", "1")
+    return F.expr(
+        f"""struct(
+            '{job_name}' AS job_name,
+            zeroifnull(sum({source.name}) FILTER (WHERE {counts})) AS source_rows,
+            count_if({counts} AND {job_name} > 0) AS skipped_keys,
+            zeroifnull(sum({to_do}) FILTER (
+                WHERE {counts} AND {source.name} > 0 AND {job_name} = 0)) AS pending_rows)"""
+    )

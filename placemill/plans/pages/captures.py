@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from placemill.functions.html import Field, html_fields
 from placemill.operators.columns import with_pinned
 from placemill.operators.dedupe import keep_last
+from placemill.operators.sizing import spread
 from placemill.plans.run import Run
 from placemill.sources.tables import PAGE_CAPTURES
 
+PAGE = ["target_key", "page_key"]
 NEWEST = ["captured_at", "capture_id"]
 
 
@@ -22,8 +24,8 @@ def usable_captures(captures: DataFrame, kind: str) -> DataFrame:
 
 def current_pages(captures: DataFrame, kind: str) -> DataFrame:
     """The newest usable capture of each ``target_key`` and ``page_key``."""
-    usable = usable_captures(captures, kind).select("target_key", "page_key", *NEWEST, "html")
-    return keep_last(usable, ["target_key", "page_key"], NEWEST)
+    usable = usable_captures(captures, kind).select(*PAGE, *NEWEST, "html")
+    return keep_last(usable, PAGE, NEWEST)
 
 
 def current_main_pages(captures: DataFrame, kind: str, key: str = "code") -> DataFrame:
@@ -40,10 +42,20 @@ def read_pages(pages: DataFrame, layout: dict[str, Field]) -> DataFrame:
     return with_pinned(pages, "page", html_fields("html", layout)).drop("html")
 
 
+def read_current_pages(captures: DataFrame, kind: str, layout: dict[str, Field]) -> DataFrame:
+    """Read all current pages of a kind.
+
+    Where nearly every capture is needed, parsing before picking the newest shuffles no HTML at
+    all. Jobs that need only some pages join first instead, as parsing costs more than a shuffle.
+    """
+    usable = usable_captures(spread(captures), kind).select(*PAGE, *NEWEST, "html")
+    return keep_last(read_pages(usable, layout), PAGE, NEWEST)
+
+
 def current_page_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Index the page store: which capture each job will read, and which pages have no usable one."""
+    """Index the page store: which capture each job will read, and which pages have none."""
     run = Run(spark, data_dir, out_dir)
-    page = ["kind", "target_key", "page_key"]
+    page = ["kind", *PAGE]
     length = F.when(is_usable(), F.length("html").cast("bigint")).alias("html_length")
     captures = run.load(PAGE_CAPTURES).where("target_key IS NOT NULL")
     current = F.max(F.when(F.isnotnull("html_length"), F.struct(*NEWEST, "html_length")))

@@ -75,11 +75,12 @@ def compare_with_catalog(features: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def feature_catalog_coverage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Find newly collected features that the list lacks, and listed ones that no brand has."""
+    """Find features, stored or still to be stored, that the list lacks, and unused list entries."""
     run = Run(spark, data_dir, out_dir)
     pending = FEATURES_JOB.pending(run.load(BRANDS), run.load(JOB_LEDGER))
     rows = feature_rows(pending, run.load(PAGE_CAPTURES))
-    features = materialize(rows.where(F.col("route") == SUCCESS), "features")
+    new = materialize(rows.where(F.col("route") == SUCCESS), "features")
+    features = new.unionByName(run.store.read(BRAND_FEATURES, SUCCESS))
     return compare_with_catalog(features, run.load(TAXONOMY))
 
 

@@ -11,7 +11,7 @@ from placemill.functions.measures import decimal, first_word, leading_count, spl
 from placemill.functions.names import has_non_latin, without_decorations
 from placemill.functions.text import before, replace, trim, without_icons
 from placemill.plans.ledger.entries import SUCCESS, route_by
-from placemill.plans.pages.captures import current_main_pages, current_pages, read_pages
+from placemill.plans.pages.captures import current_main_pages, read_current_pages, read_pages
 from placemill.plans.pages.job import PageJob
 from placemill.plans.run import Run
 from placemill.sources.tables import PAGE_CAPTURES, WORK_LIST, Table
@@ -162,11 +162,11 @@ def profile_field_coverage(
     run = Run(spark, data_dir, out_dir)
     selectors = selectors or FIELD_SELECTORS
     layout = {name: first(selector) for name, selector in selectors.items()}
-    pages = current_pages(run.load(PAGE_CAPTURES), kind)
     if loaded_mark:
-        pages = read_pages(pages, {**layout, "_loaded": present(loaded_mark)}).where("page._loaded")
-    else:
-        pages = read_pages(pages, layout)
+        layout["_loaded"] = present(loaded_mark)
+    pages = read_current_pages(run.load(PAGE_CAPTURES), kind, layout)
+    if loaded_mark:
+        pages = pages.where("page._loaded")
     page = F.col("page")
     counts = [F.count_if(trim(page[name]) != "").alias(name) for name in selectors]
     days = pages.groupBy(utc_date("captured_at").alias("capture_date"))

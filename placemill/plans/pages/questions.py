@@ -53,7 +53,7 @@ def answer_rows(pending: DataFrame, captures: DataFrame) -> DataFrame:
     keep = ["target_key", "question_pos", "question"]
     rows = explode_routed(asked, answers, F.col("question_pos") > 0, "answer_pos", *keep)
     rows = rows.withColumn("answer", _clean(F.col("item")))
-    return lookup(codes, rows, "target_key", "inner").select(BRAND_ANSWERS.columns)
+    return lookup(codes, rows, "target_key", "inner", salt_by="code").select(BRAND_ANSWERS.columns)
 
 
 QUESTIONS_JOB = PageJob("faq", BRANDS, ("code", "map_url"), BRAND_ANSWERS, answer_rows)

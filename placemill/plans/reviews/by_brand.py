@@ -55,6 +55,22 @@ def first_words(reviews: DataFrame, limit: int = WORDS_PER_PROMPT) -> DataFrame:
     )
 
 
+def store_grouped(run: Run, max_words: int = WORDS_PER_PROMPT) -> None:
+    reviews = written_reviews(run.load(BRAND_REVIEWS))
+    totals = reviews.groupBy("code").agg(
+        F.count("*").alias("n_reviews"), F.sum(word_count("review")).alias("n_words")
+    )
+    with run.store.batch("grouped_reviews") as batch:
+        batch.replace(GROUPED_REVIEWS, first_words(reviews, max_words).join(totals, "code"))
+
+
+def grouped_texts(run: Run) -> DataFrame:
+    """Each code's ``content`` from the stored table of grouped reviews, or afresh without one."""
+    if run.store.live_folders(GROUPED_REVIEWS):
+        return run.store.read(GROUPED_REVIEWS).select("code", "content")
+    return first_words(run.load(BRAND_REVIEWS))
+
+
 def with_rating_and_date(reviews: DataFrame) -> DataFrame:
     return spread(reviews).withColumns(
         {"rating": star_rating("star"), "published_at": time_before("time_text", "scraped_at")}
@@ -68,16 +84,14 @@ def grouped_reviews(
     source: str | None = None,
     max_words: int = WORDS_PER_PROMPT,
 ) -> DataFrame:
-    """Store each brand's reviews as one text, cut to the words that a prompt may carry."""
+    """Store each brand's reviews as one text, cut to the words that a prompt may carry.
+
+    Photo and menu prompts in the same output folder read this table, so renew it after collecting.
+    """
     run = Run(spark, data_dir, out_dir)
     if source:
         run.use_source(BRAND_REVIEWS, source, ["code", "review"])
-    reviews = run.load(BRAND_REVIEWS)
-    totals = written_reviews(reviews).groupBy("code").agg(
-        F.count("*").alias("n_reviews"), F.sum(word_count("review")).alias("n_words")
-    )
-    with run.store.batch("grouped_reviews") as batch:
-        batch.replace(GROUPED_REVIEWS, first_words(reviews, max_words).join(totals, "code"))
+    store_grouped(run, max_words)
     return run.store.read(GROUPED_REVIEWS)
 
 

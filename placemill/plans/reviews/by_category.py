@@ -9,7 +9,7 @@ from placemill.functions import urls
 from placemill.functions.folding import ascii_words
 from placemill.functions.text import or_empty, word_count
 from placemill.operators.columns import with_pinned
-from placemill.operators.joins import lookup, salted_lookup
+from placemill.operators.joins import lookup
 from placemill.operators.sizing import spread
 from placemill.plans.ledger.entries import ledger_categories
 from placemill.plans.reviews.fields import dropped_words
@@ -26,7 +26,7 @@ _SLICE_ERROR = 0.035
 
 def with_category(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Replace ``code`` by its ``category``, which is '' if it has none."""
-    categorised = salted_lookup(rows, ledger_categories(ledger), "code")
+    categorised = lookup(rows, ledger_categories(ledger), "code", salt_by="row_id")
     return categorised.withColumn("category", or_empty("category")).drop("code")
 
 
@@ -83,7 +83,7 @@ def approx_review_length_quantiles(
 def frequent_review_terms(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_share: float = 0.005
 ) -> DataFrame:
-    """Find the words that make up at least ``min_share`` of a category's reviews, counted exactly."""
+    """Count exactly the words that make up at least ``min_share`` of a category's reviews."""
     run = Run(spark, data_dir, out_dir)
     dropped = dropped_words(run.load(TAXONOMY))
     reviews = spread(run.load(BRAND_REVIEWS)).where("review != ''")
@@ -97,4 +97,4 @@ def frequent_review_terms(
     totals = counts.groupBy("category").agg(F.sum("term_count").alias("total_terms"))
     share = Fraction(str(min_share))
     frequent = F.col("term_count") * share.denominator >= F.col("total_terms") * share.numerator
-    return lookup(counts, totals, "category").where(frequent)
+    return lookup(counts, totals, "category", salt_by="term").where(frequent)

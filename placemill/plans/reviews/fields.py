@@ -8,7 +8,7 @@ from placemill.functions.dates import time_before
 from placemill.functions.folding import ascii_only, ascii_tokens, unaccented
 from placemill.functions.measures import is_local_guide, reviewer_totals, star_rating
 from placemill.functions.text import or_empty, plain_text
-from placemill.operators.joins import salted_lookup
+from placemill.operators.joins import lookup
 from placemill.operators.sizing import spread
 from placemill.plans.brands.main_file import last_rows
 from placemill.plans.content.taxonomy import collect_terms
@@ -40,7 +40,7 @@ def review_brand_lookup(
     brands = last_rows(run.load(BRANDS), "orignalname", "fulladdress")
     # The two small sides meet first, so that the reviews are joined only once.
     details = brands.join(ledger_categories(run.load(JOB_LEDGER)), "code", "full")
-    return salted_lookup(run.load(BRAND_REVIEWS), details, "code").select(
+    return lookup(run.load(BRAND_REVIEWS), details, "code", salt_by="row_id").select(
         "row_id", "code", "orignalname", "fulladdress", "category"
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.measures import star_rating
 from placemill.operators.columns import with_pinned
-from placemill.operators.joins import salted_lookup
+from placemill.operators.joins import lookup
 from placemill.operators.sizing import spread
 from placemill.operators.word_weights import (
     MAX_CLASSES,
@@ -67,7 +67,7 @@ def brand_category_model(
 
     with run.store.batch("category_model") as batch:
         if classes:
-            examples = salted_lookup(reviews, taught, "code", "inner")
+            examples = lookup(reviews, taught, "code", "inner", salt_by="row_id")
             batch.replace(
                 CATEGORY_WEIGHTS, learn_weights(examples, "review", F.col("label"), classes)
             )

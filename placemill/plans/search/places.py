@@ -189,7 +189,7 @@ def place_condition(has_website: bool | None = None, min_reviews: int | None = N
 
 
 def place_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read stored place pages into typed records, setting unreadable pages aside with the reason."""
+    """Read place pages into typed records, setting unreadable pages aside with the reason."""
     run = Run(spark, data_dir, out_dir)
     pages = unwrap_pages(run.load(PLACE_PAGES)).withColumns(place_fields()).drop("record")
     # A link's readable pages compete for one row, while each unreadable page keeps its own.

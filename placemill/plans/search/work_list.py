@@ -97,7 +97,7 @@ def work_list_upsert_job(
 def work_list_first_match(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Overlay each queued row with the first brand of its place, to find places collected before."""
+    """Overlay each queued row with the first brand of its place, to spot repeated work."""
     run = Run(spark, data_dir, out_dir)
     queued = run.load(WORK_LIST).withColumn("queued_code", F.col("code"))
     details = ["code", "map_url", "orignalname", "rating"]

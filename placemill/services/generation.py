@@ -8,11 +8,12 @@ from placemill.plans.content.answers import ACCEPTED, judge_answers
 from placemill.plans.content.jobs import store_content
 from placemill.plans.content.prompts import PROMPT_TABLES, prompt_rows
 from placemill.plans.ledger.entries import JOB_NAMES
+from placemill.plans.reviews.by_brand import store_grouped
 from placemill.plans.run import Run
 from placemill.services.calls import Service
 from placemill.session import side_by_side
 from placemill.sources.scratch import materialize
-from placemill.sources.tables import JOB_LEDGER, LLM_RESPONSES, TAXONOMY
+from placemill.sources.tables import LLM_RESPONSES
 
 _COMPLETION = """choices array<struct<message: struct<content: string>, finish_reason: string>>,
     usage struct<prompt_tokens: bigint, completion_tokens: bigint>"""
@@ -25,7 +26,7 @@ def ask_until_accepted(run: Run, service: Service, job_name: str, max_tries: int
     """
 
     def unanswered(prompts: DataFrame, responses: DataFrame) -> DataFrame:
-        judged = judge_answers(responses, run.load(JOB_LEDGER), run.load(TAXONOMY), job_name)
+        judged = judge_answers(run, responses.where(F.col("job_name") == job_name))
         accepted = judged.where(F.col("verdict") == ACCEPTED)
         return materialize(drop_known(prompts, accepted, "code"), "prompts")
 
@@ -50,6 +51,7 @@ def generate_content(run: Run, service: Service, max_tries: int = 3) -> DataFram
     run alongside, and each of the two lines of work gets half of the service's rate.
     """
     shared = service.shared_by(2)
+    store_grouped(run)
 
     def generate(*job_names: str) -> None:
         for job_name in job_names:
@@ -57,7 +59,7 @@ def generate_content(run: Run, service: Service, max_tries: int = 3) -> DataFram
             store_content(run, job_name)
 
     side_by_side(run.spark, [lambda: generate("overview", "photo"), lambda: generate("menu")])
-    judged = judge_answers(run.store.read(LLM_RESPONSES), run.load(JOB_LEDGER), run.load(TAXONOMY))
+    judged = judge_answers(run, run.store.read(LLM_RESPONSES))
     return judged.select(
         "response_id", "code", "job_name", "verdict", "answer_text", "token_usage.*"
     )

@@ -9,7 +9,7 @@ from placemill import provider
 from placemill.functions import urls
 from placemill.operators.joins import drop_known, keep_known
 from placemill.plans.ledger.pending import unfinished_searches
-from placemill.plans.pages.captures import is_usable
+from placemill.plans.pages.captures import PAGE, is_usable
 from placemill.plans.pages.feed import parse_feed_pages, token_to_follow
 from placemill.plans.pages.questions import QUESTIONS_JOB, listed_questions
 from placemill.plans.pages.review_pages import REVIEWS_JOB
@@ -21,7 +21,6 @@ from placemill.session import side_by_side
 from placemill.sources.scratch import materialize
 from placemill.sources.tables import BRANDS, JOB_LEDGER, PAGE_CAPTURES, PLACE_PAGES, SEARCHES
 
-_PAGE = ["target_key", "page_key"]
 _KINDS = ["faq", "review_feed"]
 
 
@@ -65,7 +64,7 @@ def fetch_review_feeds(
 
     def links_of(captures: DataFrame) -> DataFrame:
         pages = parse_feed_pages(captures, with_reviews=False)
-        return pages.select("feature_id", "page_key", token_to_follow()).toDF(*_PAGE, "next")
+        return pages.select("feature_id", "page_key", token_to_follow()).toDF(*PAGE, "next")
 
     stored = materialize(
         links_of(keep_known(run.load(PAGE_CAPTURES), features, "target_key")), "links"
@@ -73,7 +72,7 @@ def fetch_review_feeds(
     wanted = features.withColumn("page_key", F.lit(""))
     for _ in range(max_pages):
         fetched = capture(run, service, "review_feed", wanted.withColumn("url", url))
-        links = links_of(fetched).unionByName(keep_known(stored, wanted, _PAGE))
+        links = links_of(fetched).unionByName(keep_known(stored, wanted, PAGE))
         wanted = materialize(links.selectExpr("target_key", "next AS page_key").dropna(), "tokens")
         if wanted.isEmpty():
             break
@@ -83,9 +82,9 @@ def capture(run: Run, service: Service, kind: str, pages: DataFrame) -> DataFram
     """Fetch those pages that have no usable capture, commit every try, and return the new rows."""
     with run.store.batch(f"fetch_{kind}") as batch:
         usable = run.load(PAGE_CAPTURES).where((F.col("kind") == kind) & is_usable())
-        wanted = pages.select(*_PAGE, "url").dropna().distinct().withColumn("kind", F.lit(kind))
-        replies = service.call(drop_known(wanted, usable, _PAGE), ["kind", *_PAGE])
-        tries = run.continuing(PAGE_CAPTURES, replies, [*_PAGE, "attempt"], _KINDS.index(kind))
+        wanted = pages.select(*PAGE, "url").dropna().distinct().withColumn("kind", F.lit(kind))
+        replies = service.call(drop_known(wanted, usable, PAGE), ["kind", *PAGE])
+        tries = run.continuing(PAGE_CAPTURES, replies, [*PAGE, "attempt"], _KINDS.index(kind))
         batch.append(
             PAGE_CAPTURES, tries.withColumnsRenamed({"body": "html", "received_at": "captured_at"})
         )
@@ -100,7 +99,7 @@ def fetch_pages(run: Run, service: Service) -> DataFrame:
     places = unwrap_pages(run.store.read(PLACE_PAGES)).selectExpr(
         "'place' AS kind", "link AS target_key", "'' AS page_key", "problem IS NULL AS is_usable"
     )
-    tries = places.union(run.store.read(PAGE_CAPTURES).select("kind", *_PAGE, is_usable()))
-    return tries.groupBy("kind", *_PAGE).agg(
+    tries = places.union(run.store.read(PAGE_CAPTURES).select("kind", *PAGE, is_usable()))
+    return tries.groupBy("kind", *PAGE).agg(
         F.count("*").alias("n_tries"), (F.count_if("is_usable") > 0).alias("is_usable")
     )

@@ -32,7 +32,9 @@ def translate_names(run: Run, service: Service) -> DataFrame:
     with run.store.batch("translated_brands") as batch:
         raw = F.coalesce("translation", "englishname")
         english = non_empty(without_repeated_words(without_non_latin_run(raw)))
-        translated = lookup(brands, run.store.read(NAME_TRANSLATIONS), "clean_name")
+        translated = lookup(
+            brands, run.store.read(NAME_TRANSLATIONS), "clean_name", salt_by="row_id"
+        )
         batch.replace(TRANSLATED_BRANDS, translated.withColumn("englishname", english))
     stored = run.store.read(TRANSLATED_BRANDS).where("needs_translation")
     return stored.select("row_id", "code", "orignalname", "englishname")

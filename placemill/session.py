@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark otherwise keeps only average sizes, which hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A run of several jobs, or one micro-batch, has more generated classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,7 +9,7 @@ from placemill.operators.joins import drop_seen, keep_known, lookup
 from placemill.plans.content.answers import ACCEPTED, RESPONSE_VERDICTS, judge_answers, verdict_rows
 from placemill.plans.run import Run
 from placemill.sources.store import Batch
-from placemill.sources.tables import JOB_LEDGER, LLM_RESPONSES, TAXONOMY, Table
+from placemill.sources.tables import LLM_RESPONSES, Table
 from placemill.streaming.job import DELIVERIES, StreamJob
 
 # Its 'failed' route is the error table.
@@ -26,8 +26,9 @@ def count_tries(verdicts: DataFrame) -> DataFrame:
     """Per job and code: the first accepted response, and how many it took to get there."""
     key = list(CONTENT_STATUS.key)
     accepted = verdicts.where(F.col("verdict") == ACCEPTED).groupBy(key)
+    first = accepted.agg(F.min("response_id").alias("accepted_id"))
     return (
-        lookup(verdicts, accepted.agg(F.min("response_id").alias("accepted_id")), key)
+        lookup(verdicts, first, key, salt_by="response_id")
         .groupBy(*key, "accepted_id")
         .agg(
             F.count("*").alias("n_responses"),
@@ -40,7 +41,7 @@ def count_tries(verdicts: DataFrame) -> DataFrame:
 def update_status(run: Run, batch: Batch, responses: DataFrame) -> None:
     """Judge the new responses, and recount their codes: a late one may be the first accepted."""
     earlier = run.store.read(ARRIVED_VERDICTS)
-    judged = judge_answers(responses, run.load(JOB_LEDGER), run.load(TAXONOMY))
+    judged = judge_answers(run, responses)
     batch.append(ARRIVED_VERDICTS, drop_seen(verdict_rows(judged), earlier, "response_id"))
     new = batch.read(ARRIVED_VERDICTS)
     history = new.unionByName(keep_known(earlier, new, CONTENT_STATUS.key))

@@ -119,7 +119,7 @@ def work_list() -> list[dict]:
         map_url(1),
         None,
         "https://maps.example/",
-        "https://maps.example/maps/place/B%E1%BA%BF+%zz%E1%BA+100%+%ED%A0%80%2B/@-1.50,2.25,17z?hl=",
+        "https://maps.example/place/B%E1%BA%BF+%zz%E1%BA+100%+%ED%A0%80%2B/@-1.50,2.25,17z?hl=",
         "https://maps.example/maps/place//data=!1s!3d1!4d2.0?hl=&x=1&hl=pt-BR",
         "place/last!1s0XAB:0xCd",
     ]
@@ -297,8 +297,10 @@ def _geocodes() -> list[dict]:
 def _feeds() -> list[dict]:
     full = (
         '<div class="TSUbDb"> Ann </div><a class="Msppse"><b class="QV3IV">Guide</b> 1,204 · 0</a>'
-        '<span class="z3HNkc" aria-label="Rated 4,5 out of 5"></span><i class="dehysf">a month ago</i>'
-        f'<p class="review-full-text"> It\'s\t"ok"<br>{NBSP}so </p><p class="review-full-text">Gut</p>'
+        '<span class="z3HNkc" aria-label="Rated 4,5 out of 5"></span>'
+        '<i class="dehysf">a month ago</i>'
+        f'<p class="review-full-text"> It\'s\t"ok"<br>{NBSP}so </p>'
+        '<p class="review-full-text">Gut</p>'
         '<div class="k8MTF"> Taste: 4 \n | <b>Beds: 5</b></div><u jsname="CMh1ye">7</u>'
         '<a class="RvU3D" href="/r?postId=Rv1&amp;t=1"></a>'
         '<p class="d6SCIc">Thanks</p><p class="d6SCIc"> </p><i class="pi8uOe">2 weeks ago</i>'

@@ -98,7 +98,7 @@ def test_ages(apply, language, ages):
 
 
 def test_map_url_fields(spark, data_dir):
-    expected = []
+    expected, questions = [], "https://maps.example/local/place/qa/question/"
     for row in read_table(data_dir, "work_list"):
         url = row["map_url"] or ""
         name, key = group("place/(.*?)/", url), group("!1s(.*?)!", url)
@@ -107,7 +107,7 @@ def test_map_url_fields(spark, data_dir):
             | {
                 "feature_id": feature_id(url),
                 "place_name": name and unquote_plus(name),
-                "faq_url": None if key is None else f"https://maps.example/local/place/qa/question/{key}",
+                "faq_url": None if key is None else questions + key,
                 "lang": group("[?&]hl=([^&]+)", url, "en"),
                 "is_usable": "data=!" in url,
             }

@@ -12,7 +12,7 @@ from placemill.operators.as_of import join_next_event
 from placemill.operators.chains import follow_chains
 from placemill.operators.columns import MissingColumnsError, project_strict, with_pinned
 from placemill.operators.dedupe import keep_first, keep_last
-from placemill.operators.joins import drop_seen, lookup, salted_lookup
+from placemill.operators.joins import drop_seen, lookup
 from placemill.operators.sizing import spread
 from placemill.sources.scratch import materialize
 from tests.support.pages import NOON
@@ -51,10 +51,12 @@ def test_first_and_last_rows_keep_their_nulls(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("join", [lookup, salted_lookup])
-def test_lookups_equal_a_plain_join(configured, skewed, details, join, how):
+@pytest.mark.parametrize("salt_by", [None, "row_id"])
+def test_lookups_equal_a_plain_join(configured, skewed, details, salt_by, how):
     with configured(NO_BROADCAST):
-        assert_same_rows(join(skewed, details, "key", how), skewed.join(details, "key", how))
+        assert_same_rows(
+            lookup(skewed, details, "key", how, salt_by), skewed.join(details, "key", how)
+        )
 
 
 def test_spark_splits_a_lookup_where_it_cannot_split_a_plain_join(configured, skewed, details):
@@ -69,7 +71,7 @@ def test_spark_splits_a_lookup_where_it_cannot_split_a_plain_join(configured, sk
 def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(configured, skewed, details):
     with configured(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
         assert largest_share(skewed.join(details, "key", "left")) > 0.33
-        assert largest_share(salted_lookup(skewed, details, "key")) < 0.25
+        assert largest_share(lookup(skewed, details, "key", salt_by="row_id")) < 0.25
 
 
 @pytest.mark.parametrize("history_rows", [10, 60_000])
