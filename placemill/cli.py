@@ -60,12 +60,13 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows = read_source(spark, args.file, _TABLES[args.table], args.require)
-    rows.write.parquet(f"{args.data}/{args.table}.parquet")
+    table = _TABLES[args.table]
+    rows = read_source(spark, args.file, table, args.require)
+    rows.write.parquet(f"{args.data}/{table.file_name}")
 
 
 def _import_lists(spark: SparkSession, args: argparse.Namespace) -> None:
-    read_list_files(spark, dict(args.files)).write.parquet(f"{args.data}/{TAXONOMY.name}.parquet")
+    read_list_files(spark, dict(args.files)).write.parquet(f"{args.data}/{TAXONOMY.file_name}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -98,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
 
     follow = command("follow", _follow, "run a streaming job on the files that arrive in an inbox")
     follow.add_argument("job", choices=STREAM_JOBS)
-    follow.add_argument("--inbox", required=True, help="folder with one subfolder per table")
+    follow.add_argument("--inbox", required=True, help="folder with subfolders <table>.parquet")
     follow.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
     follow.add_argument("--max-bytes-per-batch", type=int)
 

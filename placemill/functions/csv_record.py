@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placemill.functions.text import matches, non_empty, replace
 
 # A quoted or a bare field and its comma, starting where the last one ended.
-_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+_FIELD = r'\G("(?:[^"]+|"")*+"|(?!")[^,]*),'
 
 
 def raw_fields(record: Column) -> Column:

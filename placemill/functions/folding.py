@@ -34,7 +34,7 @@ def ascii_tokens(text: Text) -> Column:
 
 def ascii_words(text: Text) -> Column:
     """Those of the ``ascii_tokens`` that consist of two or more letters."""
-    return matches(F.lower(ascii_only(text)), r"\b[a-z]{2,}+\b")
+    return matches(F.lower(ascii_only(text)), r"\b[a-z]{2,}\b")
 
 
 @cache

@@ -24,7 +24,7 @@ def trim(text: Text) -> Column:
 def blanks_only(text: Text) -> Column:
     """Turn each white-space character into a blank."""
     # Most texts are printable ASCII, which is ten times faster to confirm than to search.
-    is_printable = F.rlike(text, F.lit(r"\A[ -~]*+\z"))
+    is_printable = F.rlike(text, F.lit(r"\A[ -~]*\z"))
     replaced = F.regexp_replace(text, f"[{SPACE}&&[^ ]]", " ")
     return F.when(is_printable, column(text)).otherwise(replaced)
 

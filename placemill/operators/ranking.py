@@ -47,7 +47,7 @@ def number_subgroups(
     ``subgroup_rank`` is the row's rank among those. Neither key may be null.
 
     Rows are ranked within blocks of the order. Only the blocks' sizes meet in one place, where
-    their running sums turn the local ranks into true ones.
+    their running sums turn the local ranks into true ones. ``rows`` is read three times.
     """
     block, part = [key, "_block"], [key, "_block", subkey]
     local = rows.withColumn("_block", F.expr(f"`{order_by}` div {block_size}")).withColumns(

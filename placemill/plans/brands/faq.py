@@ -11,6 +11,7 @@ from placemill.plans.ledger.entries import SUCCESS, is_valid_code, route_by
 from placemill.plans.run import Run
 from placemill.provider import ORIGINAL, TRANSLATED
 from placemill.sources.intake import read_source
+from placemill.sources.scratch import materialize
 from placemill.sources.tables import FAQ_LINES, Table
 
 FIELDS = ["code", "map_url", "question", "answer"]
@@ -58,7 +59,8 @@ def tag_records(records: DataFrame) -> DataFrame:
     A question is tagged with the number of its last record within its code, so the questions
     a, a, b, a give Q4, Q4, Q3, Q4. Their answers are Q4.A1, Q4.A2, Q3.A1 and Q4.A3.
     """
-    numbered = number_subgroups(clean_records(records), "code", "question", "line_id")
+    cleaned = materialize(clean_records(records), "questions")
+    numbered = number_subgroups(cleaned, "code", "question", "line_id")
     return numbered.selectExpr(
         "line_id",
         "code",

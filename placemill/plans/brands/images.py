@@ -81,9 +81,13 @@ def image_filter_job(
     return run.store.read(FILTERED_IMAGES)
 
 
-def image_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def image_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
+) -> DataFrame:
     """Report the stored types, the mean images per brand, and the brands that have every type."""
     run = Run(spark, data_dir, out_dir)
+    if source:
+        run.use_source(BRAND_IMAGES, source, ["code", "image_type"])
     counts = run.load(BRAND_IMAGES).groupBy("code", "image_type").count()
     n_types = counts.agg(F.count_distinct("image_type")).scalar()
     counts = counts.where("code IS NOT NULL")

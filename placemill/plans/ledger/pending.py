@@ -41,20 +41,26 @@ def without_content(codes: DataFrame, ledger: DataFrame, job_name: str) -> DataF
     return codes.join(finished_keys(ledger, job_name, outcome=SUCCESS), "code", "left_anti")
 
 
-def pending_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the codes that each page job still has to process, with one pass over each table."""
-    run = Run(spark, data_dir, out_dir)
-    columns = ["code", "row_id", "map_url", "place_id"]
-    queues = [
-        first_rows(run.load(source).select(columns)).withColumn("jobs", F.lit(job_names))
-        for source, job_names in PAGE_JOBS.items()
-    ]
+def pending_by_job(run: Run, *columns: str) -> DataFrame:
+    """``unfinished_records`` for all page jobs, with one pass over each table.
+
+    Columns that a job's source lacks are null.
+    """
+    columns, queues = ("code", "row_id", *columns), []
+    for source, job_names in PAGE_JOBS.items():
+        rows = run.load(source).select([name for name in columns if name in source.columns])
+        queues.append(first_rows(rows).withColumn("jobs", F.lit(job_names)))
     page_jobs = [name for job_names in PAGE_JOBS.values() for name in job_names]
     finished = finished_jobs(run.load(JOB_LEDGER), page_jobs)
     job_name = F.explode(F.array_except("jobs", or_no_items("finished"))).alias("job_name")
     return union_all(queues).join(finished, "code", "left").select(job_name, *columns)
 
 
+def pending_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the codes that each page job still has to process."""
+    return pending_by_job(Run(spark, data_dir, out_dir), "map_url", "place_id")
+
+
 def pending_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the search queries that have neither succeeded nor failed."""
     run = Run(spark, data_dir, out_dir)

@@ -20,11 +20,12 @@ REVIEWS_PER_BRAND = 100
 WORDS_PER_PROMPT = 500
 
 # Each order as ascending sort values: one that needs 64 exact bits, and one with a fraction.
+_BY_RELEVANCE = "(0L AS exact, 0D AS fractional)"
 REVIEW_ORDERS = {
-    "most_relevant": "0L, 0D",
-    "newest": "-unix_micros(published_at), 0D",
-    "highest_rating": "0L, -rating",
-    "lowest_rating": "0L, rating",
+    "most_relevant": _BY_RELEVANCE,
+    "newest": "(-unix_micros(published_at) AS exact, 0D AS fractional)",
+    "highest_rating": "(0L AS exact, -rating AS fractional)",
+    "lowest_rating": "(0L AS exact, rating AS fractional)",
 }
 
 GROUPED_REVIEWS = Table(
@@ -102,13 +103,19 @@ def top_reviews(
     limit: int = REVIEWS_PER_BRAND,
     orders: list | None = None,
 ) -> DataFrame:
-    """Pick each brand's top reviews in each order. Unreadable dates and ratings come last."""
+    """Pick each brand's top reviews in each order. Unreadable dates and ratings come last.
+
+    An order with an unknown name ranks by relevance, as the provider's feed does.
+    """
     run = Run(spark, data_dir, out_dir)
-    sort_values = [f"'{name}', {REVIEW_ORDERS[name]}" for name in orders or REVIEW_ORDERS]
+    sort_keys = [
+        F.struct(
+            F.lit(name).alias("sort_by"), F.expr(REVIEW_ORDERS.get(name, _BY_RELEVANCE)).alias("by")
+        )
+        for name in dict.fromkeys(orders or REVIEW_ORDERS)
+    ]
     reviews = with_rating_and_date(run.load(BRAND_REVIEWS).where("code IS NOT NULL"))
-    entries = reviews.selectExpr(
-        "*", f"stack({len(sort_values)}, {', '.join(sort_values)}) AS (sort_by, exact, fractional)"
-    )
+    entries = reviews.select("*", F.inline(F.array(*sort_keys))).select("*", "by.*")
     order = [F.asc_nulls_last("exact"), F.asc_nulls_last("fractional"), "row_id"]
     return top_per_group(entries, ["code", "sort_by"], order, limit, "review_rank").select(
         "sort_by", "code", "review_rank", "row_id", "rating", "published_at"
@@ -162,9 +169,13 @@ def review_aspect_ratings(
     )
 
 
-def review_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def review_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
+) -> DataFrame:
     """Report the mean, most and fewest reviews per brand. The mean rounds halves to even."""
     run = Run(spark, data_dir, out_dir)
+    if source:
+        run.use_source(BRAND_REVIEWS, source, ["code", "review"])
     counts = run.load(BRAND_REVIEWS).where("code IS NOT NULL").groupBy("code")
     return counts.agg(F.count("review").alias("n")).selectExpr(
         "count(*) AS n_codes",

@@ -76,6 +76,5 @@ class Run:
 
     def _usual_path(self, table: Table) -> str | None:
         """None for a table that jobs fill and that doesn't exist yet."""
-        name = f"{table.name}.parquet"
-        is_yet_to_come = table in WRITTEN_BY_JOBS and not self.inputs.exists(name)
-        return None if is_yet_to_come else self.inputs / name
+        is_yet_to_come = table in WRITTEN_BY_JOBS and not self.inputs.exists(table.file_name)
+        return None if is_yet_to_come else self.inputs / table.file_name

@@ -1,6 +1,6 @@
 """Sending prompts to a language model until each has an answer that passes validation."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placemill.operators.joins import drop_known
@@ -60,8 +60,9 @@ def generate_content(run: Run, service: Service, max_tries: int = 3) -> DataFram
 
     side_by_side(run.spark, [lambda: generate("overview", "photo"), lambda: generate("menu")])
     judged = judge_answers(run, run.store.read(LLM_RESPONSES))
+    try_no = F.row_number().over(Window.partitionBy("code", "job_name").orderBy("response_id"))
     return judged.select(
-        "response_id", "code", "job_name", "verdict", "answer_text", "token_usage.*"
+        "code", "job_name", try_no.alias("try_no"), "verdict", "answer_text", "token_usage.*"
     )
 
 

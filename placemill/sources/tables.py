@@ -33,6 +33,11 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def file_name(self) -> str:
+        """The name of its file or folder among the input tables."""
+        return f"{self.name}.parquet"
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that the optimizer removes from unions and joins."""
         return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.ddl}>>)) LIMIT 0")

@@ -1,4 +1,7 @@
-"""The folder in which workers leave Parquet files, one subfolder per table."""
+"""The folder in which workers leave Parquet files, in one subfolder ``<table>.parquet`` each.
+
+That is the layout of the input tables, so a table of many files can be streamed where it lies.
+"""
 
 import uuid
 from functools import partial
@@ -31,9 +34,9 @@ class Inbox:
             self._options["maxBytesPerTrigger"] = max_bytes_per_batch
 
     def stream(self, table: Table) -> DataFrame:
-        self.folder.create(table.name)
+        self.folder.create(table.file_name)
         reader = self.spark.readStream.schema(table.ddl).options(**self._options)
-        return reader.parquet(self.folder / table.name)
+        return reader.parquet(self.folder / table.file_name)
 
     def stage(self, table: Table, rows: DataFrame, n_parts: int) -> list[StagedPart]:
         """Cut the rows that were not delivered yet into ranges of their arrival order.
@@ -41,7 +44,7 @@ class Inbox:
         The parts are written under names that streams ignore, until they are delivered.
         """
         order = F.col(table.columns[0])
-        names = self.folder.names(table.name)
+        names = self.folder.names(table.file_name)
         delivered = [
             int(name.removeprefix(_DELIVERED)) for name in names if name.startswith(_DELIVERED)
         ]
@@ -54,7 +57,7 @@ class Inbox:
 
         def write(low: int, high: int) -> StagedPart:
             part = StagedPart(
-                f"{table.name}/_{uuid.uuid4().hex}", f"{table.name}/{_DELIVERED}{high}"
+                f"{table.file_name}/_{uuid.uuid4().hex}", f"{table.file_name}/{_DELIVERED}{high}"
             )
             rows.where(order.between(low + 1, high)).write.parquet(self.folder / part.hidden_name)
             return part

@@ -45,8 +45,8 @@ def test_import_lists(placemill, tmp_path):
 
 
 def test_follow(placemill, odd_dir, tmp_path):
-    (tmp_path / "brands").mkdir()
-    shutil.copy(f"{odd_dir}/brands.parquet", tmp_path / "brands")
+    (tmp_path / "brands.parquet").mkdir()
+    shutil.copy(f"{odd_dir}/brands.parquet", tmp_path / "brands.parquet")
     placemill(
         "follow", "brand_lookup", "--data", odd_dir, "--inbox", tmp_path, "--out", tmp_path / "out"
     )

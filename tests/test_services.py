@@ -120,7 +120,7 @@ def test_generation_repeats_only_rejected_prompts(spark, make_data, out_dir):
 
     run = Run(spark, data_dir, out_dir)
     answers = generate_content(run, fast(send), max_tries=2).orderBy(
-        "job_name", "code", "response_id"
+        "job_name", "code", "try_no"
     )
     assert [(row.job_name, row.code, row.verdict) for row in answers.collect()] == [
         ("menu", code(2), "accepted"),

@@ -47,9 +47,9 @@ def test_the_order_of_arrival_does_not_matter(spark, odd_dir, tmp_path, out_dir,
         for table in reversed(job.sources):
             rows = pq.read_table(f"{odd_dir}/{table.name}.parquet")
             shuffled = random.Random(5).sample(range(len(rows)), len(rows))
-            inbox.folder.create(table.name)
+            inbox.folder.create(table.file_name)
             pq.write_table(
-                rows.take(shuffled[part::3]), inbox.folder / f"{table.name}/{part}.parquet"
+                rows.take(shuffled[part::3]), inbox.folder / f"{table.file_name}/{part}.parquet"
             )
     job.start(run, inbox).awaitTermination()
 
