@@ -1,38 +1,39 @@
-"""Everything that can be run, by name."""
+"""The jobs and tables by name. A new entry point or table appears here without being listed."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
-
-from placemill import plans, streaming
+from placemill import plans, services, streaming
 from placemill.services.contacts import look_up_contacts
 from placemill.services.generation import generate_content
 from placemill.services.pages import fetch_pages
 from placemill.services.translation import translate_names
+from placemill.sources.tables import Table
 from placemill.streaming.brands import BRAND_UPSERT, PROFILE_INGEST
 from placemill.streaming.content import CONTENT_TRACKER
 from placemill.streaming.fetching import LATENCY_MONITOR, PROGRESS_MONITOR
 from placemill.streaming.reviews import REVIEW_DEDUPE
 
 
-def _entry_points() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
-    """Every public function that starts with the parameters ``spark`` and ``data_dir``."""
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_tables = list(inspect.signature(function).parameters)[:2] == [
-                    "spark",
-                    "data_dir",
-                ]
-                if takes_tables and function.__module__ == found.name and not name.startswith("_"):
-                    yield name, function
+def _public_members() -> Iterator[object]:
+    """What the job modules define or import, including the values of their dictionaries."""
+    for package in (plans, services, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(module.name)).items():
+                if not name.startswith("_"):
+                    yield from member.values() if isinstance(member, dict) else [member]
+
+
+def _is_entry_point(member: object) -> bool:
+    parameters = inspect.signature(member).parameters if inspect.isfunction(member) else {}
+    return list(parameters)[:3] == ["spark", "data_dir", "out_dir"]
 
 
-JOBS = dict(_entry_points())
+_MEMBERS = list(_public_members())
+JOBS = {member.__name__: member for member in _MEMBERS if _is_entry_point(member)}
+TABLES = {member.name: member for member in _MEMBERS if isinstance(member, Table)}
 
 STREAM_JOBS = {
     job.name: job

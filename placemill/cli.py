@@ -5,38 +5,50 @@ import inspect
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from placemill.catalog import JOBS, SERVICE_JOBS, STREAM_JOBS
+from placemill.catalog import JOBS, SERVICE_JOBS, STREAM_JOBS, TABLES
 from placemill.plans.run import Run
 from placemill.services.calls import Service
 from placemill.services.http import Endpoint
 from placemill.session import build_session
+from placemill.sources.csv_files import LOSSLESS_CSV
 from placemill.sources.intake import read_list_files, read_source
+from placemill.sources.store import Store
 from placemill.sources.tables import INPUT_TABLES, TAXONOMY
 from placemill.streaming.inbox import Inbox
 
-_TABLES = {table.name: table for table in INPUT_TABLES}
+_INPUTS = {table.name: table for table in INPUT_TABLES}
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in sorted(JOBS.items()):
-            options = ", ".join(list(inspect.signature(job).parameters)[3:])
-            print(f"{name}({options})\n    {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(map(_description, sorted(JOBS))))
         return
     if args.command == "run":
-        known = list(inspect.signature(JOBS[args.job]).parameters)[3:]
+        known = _options(args.job)
         if unknown := sorted(dict(args.set).keys() - known):
             parser.error(f"{args.job} has no option {unknown[0]}; it takes {known or 'none'}")
     result = args.handler(build_session(dict(args.conf)), args)
     if result is None:
         return
-    if args.save:
-        result.write.parquet(args.save)
-    else:
+    if not args.save:
         result.show(args.rows, truncate=40)
+    elif args.save.endswith(".csv"):
+        _flattened(result).write.options(**LOSSLESS_CSV).csv(args.save)
+    else:
+        result.write.parquet(args.save)
+
+
+def _options(job_name: str) -> list[str]:
+    return list(inspect.signature(JOBS[job_name]).parameters)[3:]
+
+
+def _description(job_name: str) -> str:
+    purpose = inspect.getdoc(JOBS[job_name]).splitlines()[0]
+    return f"{job_name}({', '.join(_options(job_name))})\n    {purpose}"
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -44,6 +56,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return JOBS[args.job](spark, args.data, args.out, **options)
 
 
+def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return Store(spark, args.out).read(TABLES[args.table], args.route)
+
+
 def _call(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job, sender = SERVICE_JOBS[args.service]
     endpoint = Endpoint(args.url, dict(args.secret_header), model=args.model)
@@ -60,7 +76,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    table = _TABLES[args.table]
+    table = _INPUTS[args.table]
     rows = read_source(spark, args.file, table, args.require)
     rows.write.parquet(f"{args.data}/{table.file_name}")
 
@@ -80,7 +96,6 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, handler, purpose: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(handler=handler)
-        sub.add_argument("--data", required=True, help="folder of the input tables")
         sub.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
         return sub
 
@@ -89,6 +104,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="output folder; the same one again resumes the job")
     run.add_argument("--set", metavar="OPTION=VALUE", help="a job option, as JSON or text", **pairs)
 
+    show = command("show", _show, "show or export a table of an output folder")
+    show.add_argument("table", choices=sorted(TABLES), metavar="table")
+    show.add_argument("--route", help="one route of the table, such as success or failed")
+
     call = command("call", _call, "call an outside service for the pending work")
     call.add_argument("service", choices=SERVICE_JOBS)
     call.add_argument("--url", default="", help="the service's address; pages bring their own")
@@ -103,22 +122,31 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
     follow.add_argument("--max-bytes-per-batch", type=int)
 
-    for sub in (call, follow):
+    for sub in (show, call, follow):
         sub.add_argument("--out", required=True, help="output folder")
-    for sub in (run, call):
-        sub.add_argument("--save", help="write the result as Parquet to this new path")
+    for sub in (run, show, call):
+        sub.add_argument("--save", help="write the result to this new .parquet or .csv folder")
         sub.add_argument("--rows", type=int, default=20, help="rows to show without --save")
 
     table = command("import", _import, "make an input table from a CSV or Parquet file")
-    table.add_argument("table", choices=_TABLES)
+    table.add_argument("table", choices=_INPUTS)
     table.add_argument("file")
     table.add_argument("--require", nargs="+", default=[], help="columns that the file must have")
 
     lists = command("import-lists", _import_lists, "make the taxonomy from one CSV file per list")
     lists.add_argument("files", nargs="+", type=_pair, metavar="LIST=FILE")
+
+    for sub in (run, call, follow, table, lists):
+        sub.add_argument("--data", required=True, help="folder of the input tables")
     return parser
 
 
+def _flattened(rows: DataFrame) -> DataFrame:
+    """The rows with their nested columns as JSON, since CSV has no such types."""
+    nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
+    return rows.withColumns({name: F.to_json(name) for name in nested})
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

@@ -8,9 +8,10 @@ one before, and may end in ``@attribute``. Without that a field is all text insi
 untrimmed, with ``<br>`` as a blank. Comments, scripts and styles hold neither elements nor text.
 """
 
+import operator
 import re
 import sys
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
@@ -41,7 +42,8 @@ _NO_ENTITY = re.compile(r"&(?=[A-Za-z]\w*=)")
 _VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
 
 _STEP = re.compile(r"(?:\[[^\]]*\]|[^\s\[@])+|@[\w-]+")
-_CONDITION = re.compile(r"""([.#]?)([\w-]+)|\[([\w-]+)(?:(\*?=)["']?(.*?)["']?)?\]""")
+_CONDITION = re.compile(r"""([.#]?[\w-]+)|\[([\w-]+)(?:(\*?=)["']?(.*?)["']?)?\]""")
+_COMPARISONS = {"=": operator.eq, "*=": operator.contains, "": operator.contains}
 
 
 class Field(NamedTuple):
@@ -75,7 +77,7 @@ def preceding(selector: str) -> Field:
 def html_fields(html: Column | str, layout: dict[str, Field]) -> Column:
     """A struct with the layout's fields; null for a null page."""
     result_type = _struct_type(layout)
-    conditions = {step: _CONDITION.findall(step) for step in _all_steps(layout)}
+    conditions = {step: _conditions(step) for step in _all_steps(layout)}
 
     @F.arrow_udf(from_arrow_type(result_type))
     def read_html_fields(pages: pa.Array) -> pa.Array:
@@ -103,6 +105,13 @@ def _all_steps(layout: dict[str, Field]) -> Iterator[str]:
         yield from _all_steps(field.parts)
 
 
+def _conditions(step: str) -> tuple[set[str], list[tuple]]:
+    """The names that an element must go by, such as 'div' and '.row', and its attribute tests."""
+    parts = _CONDITION.findall(step)
+    tests = [(key, _COMPARISONS[sign], wanted) for _, key, sign, wanted in parts if key]
+    return {name for name, *_ in parts if name}, tests
+
+
 def _struct_type(layout: dict[str, Field]) -> pa.DataType:
     types = {}
     for name, field in layout.items():
@@ -111,7 +120,7 @@ def _struct_type(layout: dict[str, Field]) -> pa.DataType:
     return pa.struct(types)
 
 
-def _read_tag(conditions: dict[str, list], tag: str) -> tuple:
+def _read_tag(conditions: dict[str, tuple], tag: str) -> tuple:
     """The tag's name, its effect on the depth, its attributes, and the steps that it meets."""
     head = _TAG_NAME.match(tag)
     name = head and head[2].lower()
@@ -125,23 +134,17 @@ def _read_tag(conditions: dict[str, list], tag: str) -> tuple:
         if "&" in value:
             value = unescape(_NO_ENTITY.sub("&amp;", value))
         attributes.setdefault(key.lower(), value)
-    known_as = {"": [name], ".": attributes.get("class", "").split(), "#": [attributes.get("id")]}
-    steps = [step for step, tests in conditions.items() if _meets(tests, known_as, attributes)]
+    names = {name, "#" + attributes.get("id", "")}
+    names.update("." + css_class for css_class in attributes.get("class", "").split())
+    steps = [
+        step
+        for step, (wanted_names, tests) in conditions.items()
+        if wanted_names <= names
+        and all(key in attributes and fits(attributes[key], wanted) for key, fits, wanted in tests)
+    ]
     return name, int(name not in _VOID_TAGS and not tag.endswith("/>")), attributes, steps
 
 
-def _meets(tests: list[tuple], known_as: dict[str, list], attributes: dict[str, str]) -> bool:
-    for sign, word, key, operator, wanted in tests:
-        if word:
-            if word not in known_as[sign]:
-                return False
-        elif key not in attributes or wanted not in attributes[key]:
-            return False
-        elif operator == "=" and wanted != attributes[key]:
-            return False
-    return True
-
-
 class _Page:
     """The texts between a page's tags, and the elements that meet each step.
 
@@ -151,7 +154,7 @@ class _Page:
     def __init__(self, html: str, read_tag: Callable[[str], tuple]):
         pieces = _MARKUP.split(html)
         self.texts = texts = [unescape(text) if "&" in text else text for text in pieces[::2]]
-        self.elements = defaultdict(list)
+        self.elements, self.starts = defaultdict(list), defaultdict(list)
         open_names, open_elements = [], []
         for at, (name, depth, attributes, steps) in enumerate(map(read_tag, pieces[1::2]), 1):
             if depth < 0:
@@ -164,6 +167,7 @@ class _Page:
             element = [at, len(texts) if depth else at, attributes]
             for step in steps:
                 self.elements[step].append(element)
+                self.starts[step].append(at)
             if depth:
                 open_names.append(name)
                 open_elements.append(element)
@@ -171,33 +175,31 @@ class _Page:
                 texts[at] = " " + texts[at]
 
     def read(self, layout: dict[str, Field], scope: list | None = None) -> dict:
-        scope = scope or [0, len(self.texts)]
+        start, end, _ = scope or (0, len(self.texts), None)
         values = {}
         for name, field in layout.items():
-            found = self._find(field, scope)
-            if field.pick == "present":
-                values[name] = bool(found)
-            elif field.pick == "every":
+            pick, (step, *inner_steps), _, containing, _ = field
+            if pick == "preceding":
+                found = self._between(step, 0, start)[-1:]
+            else:
+                found = self._between(step, start, end)
+            for step in inner_steps:
+                inside = (inner for outer in found for inner in self._between(step, *outer[:2]))
+                found = list({inner[0]: inner for inner in inside}.values())
+            if containing:
+                found = [match for match in found if containing in self._value(field, match)]
+
+            if pick == "every":
                 values[name] = [self._value(field, element) for element in found]
+            elif pick == "present":
+                values[name] = bool(found)
             elif found:
                 values[name] = self._value(field, found[0])
         return values
 
-    def _find(self, field: Field, scope: list) -> list:
-        if field.pick == "preceding":
-            candidates = self.elements[field.steps[-1]]
-            earlier = bisect_left(candidates, scope[:1])
-            return candidates[max(earlier - 1, 0) : earlier]
-        found = [scope]
-        for step in field.steps:
-            outers, found, candidates, stop = found, [], self.elements[step], 0
-            for outer in outers:
-                start = bisect_left(candidates, [outer[0] + 1], stop)
-                stop = bisect_left(candidates, outer[1:2], start)
-                found += candidates[start:stop]
-        if field.containing:
-            return [match for match in found if field.containing in self._value(field, match)]
-        return found
+    def _between(self, step: str, start: int, end: int) -> list:
+        starts = self.starts[step]
+        return self.elements[step][bisect_right(starts, start) : bisect_left(starts, end)]
 
     def _value(self, field: Field, element: list) -> str | dict:
         if field.parts:

@@ -1,5 +1,6 @@
 """Equi-joins whose left side may have a hot key."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from placemill.operators.sizing import input_bytes, size_setting
 from placemill.sources.scratch import materialize
 
 # A key is split until each piece has at most 1/SALT_SHARES of the rows. Fewer than SALT_SHARES
-# keys can exceed that share, which bounds the list of hot keys that is broadcast.
+# keys can exceed that share, which bounds the list of hot keys that is collected and broadcast.
 SALT_SHARES = 10_000
 _MIN_PIECE_ROWS = 1000
 
@@ -39,10 +40,12 @@ def lookup(
     gives the join a partitioning of its own, so that both conditions always hold.
     """
     keys = name_list(on)
+    left, right = _hashed(rows, keys), _hashed(table, keys)
     if salt_by and input_bytes(table) > size_setting(rows, "spark.sql.autoBroadcastJoinThreshold"):
-        rows = materialize(rows, "lookup") if store_first else rows
-        return _salted_join(rows, table, keys, how, name_list(salt_by))
-    return _hashed(rows, keys).join(_hashed(table, keys), [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+        left = materialize(left, "lookup") if store_first else left
+        if hot_keys := _hot_keys(left):
+            left, right = _salted(left, right, hot_keys, name_list(salt_by))
+    return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
 def keep_known(rows: DataFrame, known: DataFrame, on: Names) -> DataFrame:
@@ -86,20 +89,28 @@ def overlay_first_match(rows: DataFrame, details: DataFrame, on: Names, order_by
     return joined.withColumns({**overlay, "matched": matched}).drop("_match")
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, salt_by: list[str]
-) -> DataFrame:
-    """Cut each hot key into pieces by its size, and copy only its table rows to those pieces."""
-    counts = _hashed(rows, keys).groupBy(_KEY_HASH).count()
+def _hot_keys(rows: DataFrame) -> pa.Table:
+    """The hashes of the keys that need more than one piece, with their numbers of pieces."""
+    counts = rows.groupBy(_KEY_HASH).count()
     piece_rows = counts.agg(F.greatest(F.sum("count") / SALT_SHARES, F.lit(_MIN_PIECE_ROWS)))
     pieces = counts.select(_KEY_HASH, F.ceil(F.col("count") / piece_rows.scalar()).alias("_pieces"))
-    hot = F.broadcast(pieces.where("_pieces > 1"))
-    left, right = (_hashed(side, keys).join(hot, _KEY_HASH, "left") for side in (rows, table))
-    n_pieces = F.coalesce("_pieces", F.lit(1))
-    left = left.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), n_pieces))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-    left, right = (side.drop(_KEY_HASH, "_pieces") for side in (left, right))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return pieces.where("_pieces > 1").toArrow()
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, hot_keys: pa.Table, salt_by: list[str]
+) -> list[DataFrame]:
+    """Deal a hot key's rows to its pieces, and copy its table rows to every one of them."""
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    salts = F.pmod(F.xxhash64(*salt_by), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
+    return [
+        side.join(hot, _KEY_HASH, "left")
+        .withColumn("_salt", salt)
+        .withColumn(_KEY_HASH, F.xxhash64(_KEY_HASH, "_salt"))
+        .drop("_pieces", "_salt")
+        for side, salt in zip((rows, table), salts)
+    ]
 
 
 def _hashed(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 # Below this size the tasks of a shuffle cost more than sharing the work saves.
-_MIN_SPREAD_BYTES = 256 * 1024
+_MIN_SPREAD_BYTES = 512 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:

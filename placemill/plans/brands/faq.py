@@ -7,6 +7,7 @@ from placemill.functions.csv_record import field_value, is_well_quoted, raw_fiel
 from placemill.functions.text import before, delete, or_empty, replace
 from placemill.operators.columns import with_pinned
 from placemill.operators.ranking import number_subgroups
+from placemill.operators.sizing import spread
 from placemill.plans.ledger.entries import SUCCESS, is_valid_code, route_by
 from placemill.plans.run import Run
 from placemill.provider import ORIGINAL, TRANSLATED
@@ -35,7 +36,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
     Empty lines and headers are skipped.
     """
     record, fields = F.col("csv_record"), F.col("fields")
-    split = with_pinned(lines.where(~record.isin("", *_HEADERS)), "fields", raw_fields(record))
+    records = spread(lines).where(~record.isin("", *_HEADERS))
+    split = with_pinned(records, "fields", raw_fields(record))
     problem = F.when(~is_well_quoted(record, fields), "bad_quoting").when(
         F.size(fields) > len(FIELDS), "too_many_fields"
     )

@@ -88,23 +88,22 @@ def image_stats(
     run = Run(spark, data_dir, out_dir)
     if source:
         run.use_source(BRAND_IMAGES, source, ["code", "image_type"])
+    # Null codes are left out inside the aggregates, not by filters, so all parts share one scan.
     counts = run.load(BRAND_IMAGES).groupBy("code", "image_type").count()
-    n_types = counts.agg(F.count_distinct("image_type")).scalar()
-    counts = counts.where("code IS NOT NULL")
+    counted = "IF(code IS NULL OR image_type IS NULL, NULL, count)"
+    types = counts.groupBy("image_type").agg(
+        F.expr(f"bigint(bround(avg({counted}))) AS avg_per_code"), F.sum("count").alias("n_rows")
+    )
+    n_types = types.selectExpr("count_if(image_type IS NOT NULL AND n_rows > 0)").scalar()
     codes = counts.groupBy("code").agg(
-        F.count("image_type").alias("n_types"),
-        F.expr("sum(IF(image_type IS NULL, 0, count)) AS n_images"),
+        F.count("image_type").alias("own_types"), F.expr(f"zeroifnull(sum({counted})) AS n_images")
     )
-    overall = codes.withColumn("has_all", F.col("n_types") == n_types).agg(
-        F.struct(
-            F.bround(F.avg("n_images")).cast("bigint").alias("avg_images_per_code"),
-            F.count_if("has_all").alias("codes_with_all_types"),
-        )
+    overall = codes.withColumn("n_types", n_types).selectExpr(
+        """(bigint(bround(avg(n_images) FILTER (WHERE code IS NOT NULL))) AS avg_images_per_code,
+        count(code) FILTER (WHERE own_types = n_types) AS codes_with_all_types)"""
     )
     return (
-        counts.where("image_type IS NOT NULL")
-        .groupBy("image_type")
-        .agg(F.bround(F.avg("count")).cast("bigint").alias("avg_per_code"))
+        types.where("avg_per_code IS NOT NULL")
         .withColumns({"n_types": n_types, "overall": overall.scalar()})
         .select("image_type", "avg_per_code", "n_types", "overall.*")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.dates import utc_date
 from placemill.functions.text import or_else
+from placemill.operators.sizing import spread
 from placemill.plans.run import Run
 from placemill.sources.tables import BRAND_REVIEWS, Table
 
@@ -19,7 +20,6 @@ def review_csv_append(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     run = Run(spark, data_dir, out_dir)
     month = or_else(F.date_format(utc_date("scraped_at"), "yyyy_MM"), "undated")
-    run.store.append_labelled(
-        REVIEW_ARCHIVE, run.load(BRAND_REVIEWS), F.concat(F.lit("reviews_"), month)
-    )
+    label = F.concat(F.lit("reviews_"), month)
+    run.store.append_labelled(REVIEW_ARCHIVE, spread(run.load(BRAND_REVIEWS)), label)
     return run.store.read(REVIEW_ARCHIVE)

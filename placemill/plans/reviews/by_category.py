@@ -10,6 +10,7 @@ from placemill.functions.folding import ascii_words
 from placemill.functions.text import or_empty, word_count
 from placemill.operators.columns import with_pinned
 from placemill.operators.joins import lookup
+from placemill.operators.ranking import top_per_group
 from placemill.operators.sizing import spread
 from placemill.plans.ledger.entries import ledger_categories
 from placemill.plans.reviews.fields import dropped_words
@@ -97,4 +98,6 @@ def frequent_review_terms(
     totals = counts.groupBy("category").agg(F.sum("term_count").alias("total_terms"))
     share = Fraction(str(min_share))
     frequent = F.col("term_count") * share.denominator >= F.col("total_terms") * share.numerator
-    return lookup(counts, totals, "category", salt_by="term").where(frequent)
+    # No more than 1/share terms can each have that share, so these hold all that do.
+    candidates = top_per_group(counts, "category", [F.desc("term_count"), "term"], int(1 / share))
+    return candidates.drop("rank").join(totals, "category").where(frequent)

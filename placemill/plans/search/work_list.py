@@ -9,6 +9,7 @@ from placemill.functions import urls
 from placemill.functions.text import or_else
 from placemill.operators.dedupe import union_all
 from placemill.operators.joins import overlay_first_match
+from placemill.operators.sizing import spread
 from placemill.plans.ledger.entries import is_valid_code
 from placemill.plans.run import Run
 from placemill.plans.search.listings import LISTINGS, listing_rows, pending_visits
@@ -111,7 +112,7 @@ def map_url_fields(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Derive coordinates, ids, place name, language and question URL from every queued map URL."""
     run = Run(spark, data_dir, out_dir)
     latitude, longitude = urls.coordinates("map_url")
-    return run.load(WORK_LIST).select(
+    return spread(run.load(WORK_LIST)).select(
         "row_id",
         latitude.alias("latitude"),
         longitude.alias("longitude"),

@@ -66,6 +66,8 @@ class Store:
 
     def read(self, table: Table, route: str | None = None) -> DataFrame:
         """The table's committed rows, or those of one of its routes."""
+        if route is not None and not table.route_by:
+            raise ValueError(f"The table {table.name} has no routes")
         rows = self._current(table, self.live_folders(table), keys=None)
         return rows if route is None else rows.where(F.col(table.route_by) == route)
 

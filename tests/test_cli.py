@@ -44,13 +44,19 @@ def test_import_lists(placemill, tmp_path):
     )
 
 
+def test_nested_results_are_saved_as_json_in_csv(spark, placemill, odd_dir, tmp_path):
+    placemill("run", "category_option_lists", "--data", odd_dir, "--save", tmp_path / "lists.csv")
+    saved = spark.read.csv(str(tmp_path / "lists.csv"), header=True, escape='"')
+    assert ("Lodgings", '["Inn"]', "[]") in saved.collect()
+
+
 def test_follow(placemill, odd_dir, tmp_path):
     (tmp_path / "brands.parquet").mkdir()
     shutil.copy(f"{odd_dir}/brands.parquet", tmp_path / "brands.parquet")
     placemill(
         "follow", "brand_lookup", "--data", odd_dir, "--inbox", tmp_path, "--out", tmp_path / "out"
     )
-    assert list(tmp_path.glob("out/brand_lookup/*/*.parquet"))
+    assert code(1) in placemill("show", "brand_lookup", "--out", tmp_path / "out", "--rows", 99)
 
 
 def test_an_unknown_option_is_refused(placemill, odd_dir):
