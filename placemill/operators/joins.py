@@ -1,5 +1,7 @@
 """Equi-joins whose left side may have a hot key."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from placemill.sources.scratch import materialize
 SALT_SHARES = 10_000
 _MIN_PIECE_ROWS = 1000
 
+# Shuffling less than this costs about as much as the extra pass that would avoid it.
+MIN_PREFILTER_BYTES = 1024**3
+
 # How many times larger than a batch its history must be for narrowing it to pay.
 _LONG_HISTORY = 10
 
@@ -41,7 +46,7 @@ def lookup(
     """
     keys = name_list(on)
     left, right = _hashed(rows, keys), _hashed(table, keys)
-    if salt_by and input_bytes(table) > size_setting(rows, "spark.sql.autoBroadcastJoinThreshold"):
+    if salt_by and not _can_broadcast(table):
         left = materialize(left, "lookup") if store_first else left
         if hot_keys := _hot_keys(left):
             left, right = _salted(left, right, hot_keys, name_list(salt_by))
@@ -58,6 +63,19 @@ def drop_known(rows: DataFrame, known: DataFrame, on: Names) -> DataFrame:
     return lookup(rows, known.select(name_list(on)).distinct(), on, "left_anti")
 
 
+def prefilter(rows: DataFrame, key: str, needed: Callable[[], DataFrame]) -> DataFrame:
+    """Drop the rows of other keys at the scan, if the rows are many and the ``needed`` keys few.
+
+    This spares a resumed job the shuffle of everything that is done. In any other case all rows
+    are returned, so the job's own join must still follow.
+    """
+    if input_bytes(rows) > MIN_PREFILTER_BYTES:
+        keys = materialize(needed().select(key).distinct(), "needed-keys")
+        if _can_broadcast(keys):
+            return rows.join(F.broadcast(keys), key, "left_semi")
+    return rows
+
+
 def drop_seen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The rows of a batch whose key isn't in the history; both hold each key once.
 
@@ -89,6 +107,10 @@ def overlay_first_match(rows: DataFrame, details: DataFrame, on: Names, order_by
     return joined.withColumns({**overlay, "matched": matched}).drop("_match")
 
 
+def _can_broadcast(table: DataFrame) -> bool:
+    return input_bytes(table) <= size_setting(table, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def _hot_keys(rows: DataFrame) -> pa.Table:
     """The hashes of the keys that need more than one piece, with their numbers of pieces."""
     counts = rows.groupBy(_KEY_HASH).count()

@@ -26,6 +26,8 @@ def learn_weights(examples: DataFrame, text: str, label: Column, classes: list)
     """Each ``word`` with its ``weights``: how much more than by chance each class uses it."""
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"A model has at most {MAX_CLASSES} classes")
+    if not classes:
+        return examples.limit(0).selectExpr(f"`{text}` AS word", "array(0) AS weights")
     indexes = range(len(classes))
     labelled = examples.select(text, (F.array_position(F.lit(classes), label) - 1).alias("class"))
     counts = labelled.select("class", F.explode(_words(text)).alias("word"))
@@ -51,7 +53,7 @@ def sum_weights(
     words = rows.select(*key, F.explode_outer(_words(text)).alias("word"))
     sums = ", ".join(f"zeroifnull(sum(weights[{index}]))" for index in range(n_classes))
     scored = words.join(F.broadcast(model), "word", "left")
-    return scored.groupBy(key).agg(F.expr(f"array({sums}) AS scores"))
+    return scored.groupBy(key).agg(F.expr(f"CAST(array({sums}) AS array<bigint>) AS scores"))
 
 
 def with_chances(scored: DataFrame) -> DataFrame:

@@ -38,9 +38,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
     record, fields = F.col("csv_record"), F.col("fields")
     records = spread(lines).where(~record.isin("", *_HEADERS))
     split = with_pinned(records, "fields", raw_fields(record))
-    problem = F.when(~is_well_quoted(record, fields), "bad_quoting").when(
-        F.size(fields) > len(FIELDS), "too_many_fields"
-    )
+    problem = F.when(~is_well_quoted(record, fields), "bad_quoting")
+    problem = problem.when(F.size(fields) > len(FIELDS), "too_many_fields")
     values = (field_value(F.get(fields, at)).alias(name) for at, name in enumerate(FIELDS))
     return split.select("line_id", *values, problem.alias("problem"), record)
 

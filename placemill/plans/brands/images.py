@@ -31,15 +31,18 @@ def passing_galleries(
 
     A code without a main image has its first general image promoted, which then no longer counts.
     """
-    counts = typed_images(images).groupBy("code").agg(
-        F.expr(
-            "IF(bool_or(type = 'MAIN'), NULL, min(IF(type = 'IMAGE', row_id, NULL))) promoted_row"
-        ),
-        F.expr("count_if(type = 'IMAGE') n_general"),
-        (F.expr("count_if(type = 'MENU')") >= min_menu).alias("has_menu"),
+    is_main, is_general, is_menu = (F.col("type") == name for name in ("MAIN", "IMAGE", "MENU"))
+    promoted_row = F.when(~F.bool_or(is_main), F.min(F.when(is_general, F.col("row_id"))))
+    has_menu = F.count_if(is_menu) >= min_menu
+    has_enough = F.count_if(is_general) - promoted_row.isNotNull().cast("int") >= min_general
+    passes = has_enough & (has_menu | F.bool_or(~is_menu))
+    return (
+        typed_images(images)
+        .groupBy("code")
+        .agg(promoted_row.alias("promoted_row"), has_menu.alias("has_menu"), passes.alias("passes"))
+        .where("passes")
+        .drop("passes")
     )
-    remaining = F.col("n_general") - F.isnotnull("promoted_row").cast("int")
-    return counts.where(remaining >= min_general).drop("n_general")
 
 
 def filter_images(
@@ -72,10 +75,9 @@ def image_filter_job(
         run.use_source(BRAND_IMAGES, source, ["code", "image", "image_type"])
     images = run.load(BRAND_IMAGES)
     kept = filter_images(images, min_general, min_menu)
-    codes = images.selectExpr("code", "false kept").union(kept.selectExpr("code", "true kept"))
-    report = codes.groupBy("code").agg(F.bool_or("kept").alias("kept")).agg(
-        F.count("code").alias("codes_before"), F.count_if("kept").alias("codes_after")
-    )
+    codes_after = passing_galleries(images, min_general, min_menu).selectExpr("count(*)").scalar()
+    report = images.selectExpr("count(DISTINCT code) AS codes_before")
+    report = report.withColumn("codes_after", codes_after)
     with run.store.batch("image_filter") as batch:
         batch.replace_all({FILTERED_IMAGES: kept, IMAGE_FILTER_REPORT: report})
     return run.store.read(FILTERED_IMAGES)

@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.text import or_else
+from placemill.operators.joins import prefilter
 from placemill.plans.brands.main_file import last_rows
 from placemill.plans.content import answers
 from placemill.plans.content.taxonomy import collect_terms, with_options
 from placemill.plans.ledger.entries import ledger_categories
 from placemill.plans.ledger.pending import without_content
-from placemill.plans.reviews.by_brand import first_reviews, grouped_texts, written_reviews
+from placemill.plans.reviews.by_brand import (
+    GROUPED_REVIEWS,
+    first_reviews,
+    first_words,
+    written_reviews,
+)
 from placemill.plans.run import Run
 from placemill.sources.tables import (
     BRAND_IMAGES,
@@ -99,9 +105,23 @@ def reviewed_codes(run: Run) -> DataFrame:
     return written_reviews(run.load(BRAND_REVIEWS)).select("code").distinct()
 
 
+def review_texts(run: Run, job_name: str) -> DataFrame:
+    """The reviews that a job's prompts quote, for at least all codes that are due.
+
+    An overview sees whole reviews. The others get the first words, from the table of grouped
+    reviews if that is stored.
+    """
+    if job_name != "overview" and run.store.live_folders(GROUPED_REVIEWS):
+        return run.store.read(GROUPED_REVIEWS).select("code", "content")
+    reviews = run.load(BRAND_REVIEWS)
+    needed = prefilter(
+        reviews, "code", lambda: due_codes(run, job_name, reviews.select("code").distinct())
+    )
+    return first_reviews(needed) if job_name == "overview" else first_words(needed)
+
+
 def prompt_rows(run: Run, job_name: str) -> DataFrame:
-    """A job's requests. An overview sees whole reviews; the others get a fixed number of words."""
-    texts = first_reviews(run.load(BRAND_REVIEWS)) if job_name == "overview" else grouped_texts(run)
+    texts = review_texts(run, job_name)
     brands = last_rows(run.load(BRANDS), "orignalname", "fulladdress")
     described = texts.join(brands, "code", "left").toDF("code", "reviews", "name", "address")
     rows = due_codes(run, job_name, described)

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placemill.operators.joins import prefilter
 from placemill.plans.ledger.entries import FAILED, SUCCESS, route_by
 from placemill.plans.ledger.pending import unfinished_records
 from placemill.plans.run import Run
@@ -19,7 +20,8 @@ class PageJob:
 
     ``extract`` takes the pending rows, with ``row_id`` and the ``needs`` columns, and the captures.
     It returns rows with a ``route``, which decides between the success and the failed table. A
-    code without rows stays pending. ``companions`` derive further tables from the same rows.
+    code without rows stays pending. ``companions`` derive further tables from the same rows,
+    and ``target_key`` says under which key a pending row's pages are stored.
     """
 
     name: str
@@ -28,13 +30,19 @@ class PageJob:
     output: Table
     extract: Callable[[DataFrame, DataFrame], DataFrame]
     companions: dict[Table, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    target_key: Callable[[], Column] = lambda: F.col("code")
 
     def pending(self, source: DataFrame, ledger: DataFrame) -> DataFrame:
         return unfinished_records(source.select("row_id", *self.needs), ledger, self.name)
 
-    def process(self, run: Run, batch: Batch, source: DataFrame, captures: DataFrame) -> None:
+    def process(self, run: Run, batch: Batch, source: DataFrame) -> None:
         """Write the pending codes of ``source`` to the job's tables and to the ledger."""
         pending = self.pending(source, run.load(JOB_LEDGER))
+        captures = prefilter(
+            run.load(PAGE_CAPTURES),
+            "target_key",
+            lambda: pending.withColumn("target_key", self.target_key()),
+        )
         batch.append(self.output, self.extract(pending, captures))
         batch.create_routes(self.output, (SUCCESS, FAILED))
         rows = batch.read(self.output)
@@ -44,7 +52,7 @@ class PageJob:
 
     def run(self, run: Run) -> None:
         with run.store.batch(self.name) as batch:
-            self.process(run, batch, run.load(self.source), run.load(PAGE_CAPTURES))
+            self.process(run, batch, run.load(self.source))
 
     def launch(
         self, spark: SparkSession, data_dir: str, out_dir: str | None, source: str | None

@@ -79,6 +79,7 @@ def read_profiles(pages: DataFrame) -> DataFrame:
     shown_hours = replace(trim("page.hours"), HOURS_TOGGLE)
     orders = F.transform("page.order_links", lambda link: before(link, "?utm"))
     offers = first_filled(orders, F.col("page.booking_links"))
+    takes_orders = F.size("page.order_links") > 0
     columns = {
         "orignalname": trim("page.name"),
         "fulladdress": without_icons(trim("page.address")),
@@ -93,9 +94,7 @@ def read_profiles(pages: DataFrame) -> DataFrame:
         "about_status": F.when(F.col("page.about_tab"), "Yes").otherwise("No"),
         "num_image": F.zeroifnull(leading_count("page.photo_count")),
         "links": F.array_compact(F.array_prepend(offers, F.col("page.main_link"))),
-        "link_type": F.when(F.size("page.order_links") > 0, "Restaurant").otherwise(
-            "Accommodation"
-        ),
+        "link_type": F.when(takes_orders, "Restaurant").otherwise("Accommodation"),
     }
     profiles = read_pages(pages, LAYOUT).where("page.loaded").withColumns(columns).drop("page")
     return profiles.withColumn("route", route_by(passes_profile_gate()))

@@ -25,6 +25,10 @@ BRAND_ANSWERS = Table(
 )
 
 
+def place_key() -> Column:
+    return urls.question_key("map_url")
+
+
 def listed_questions(captures: DataFrame, targets: DataFrame) -> DataFrame:
     """The question ids on the targets' lists, as ``page_key`` at ``question_pos``.
 
@@ -45,7 +49,7 @@ def answer_rows(pending: DataFrame, captures: DataFrame) -> DataFrame:
 
     Pages are read once per place, however many codes it is queued under.
     """
-    codes = pending.select("code", "map_url", urls.question_key("map_url").alias("target_key"))
+    codes = pending.select("code", "map_url", place_key().alias("target_key"))
     threads = current_pages(captures, "faq")
     asked = listed_questions(captures, codes).join(threads, ["target_key", "page_key"], "left")
     asked = read_pages(asked, THREAD_LAYOUT).withColumn("question", _clean(F.get("page.texts", 0)))
@@ -56,7 +60,9 @@ def answer_rows(pending: DataFrame, captures: DataFrame) -> DataFrame:
     return lookup(codes, rows, "target_key", "inner", salt_by="code").select(BRAND_ANSWERS.columns)
 
 
-QUESTIONS_JOB = PageJob("faq", BRANDS, ("code", "map_url"), BRAND_ANSWERS, answer_rows)
+QUESTIONS_JOB = PageJob(
+    "faq", BRANDS, ("code", "map_url"), BRAND_ANSWERS, answer_rows, target_key=place_key
+)
 
 
 def faq_collect_job(

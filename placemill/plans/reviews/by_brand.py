@@ -65,13 +65,6 @@ def store_grouped(run: Run, max_words: int = WORDS_PER_PROMPT) -> None:
         batch.replace(GROUPED_REVIEWS, first_words(reviews, max_words).join(totals, "code"))
 
 
-def grouped_texts(run: Run) -> DataFrame:
-    """Each code's ``content`` from the stored table of grouped reviews, or afresh without one."""
-    if run.store.live_folders(GROUPED_REVIEWS):
-        return run.store.read(GROUPED_REVIEWS).select("code", "content")
-    return first_words(run.load(BRAND_REVIEWS))
-
-
 def with_rating_and_date(reviews: DataFrame) -> DataFrame:
     return spread(reviews).withColumns(
         {"rating": star_rating("star"), "published_at": time_before("time_text", "scraped_at")}

@@ -4,6 +4,7 @@ A saved model is a table of word weights and a one-row table with its classes an
 """
 
 import math
+from operator import add, mul
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,51 +50,60 @@ def is_held_out() -> Column:
     return F.substring("code", 1, 1).isin("0", "1", "2")
 
 
-def data_split(held_out: Column) -> Column:
-    return F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train")
+def with_split(rows: DataFrame, held_out: Column) -> DataFrame:
+    split = F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train")
+    return rows.withColumn("data_split", split)
+
+
+def predict_categories(reviews: DataFrame, weights: DataFrame, classes: list[str]) -> DataFrame:
+    """Each code with its likeliest category and the chance of that; null without any class."""
+    brands = with_chances(sum_weights(reviews, "review", ["code"], weights, len(classes)))
+    confidence = F.array_max("chances")
+    best = F.array_position("chances", confidence).cast("int")
+    predicted = F.element_at(_list(classes, "string"), best)
+    return brands.select("code", predicted.alias("predicted"), confidence.alias("confidence"))
+
+
+def predict_stars(
+    reviews: DataFrame, key: list[str], weights: DataFrame, classes: list[float], priors: list[int]
+) -> DataFrame:
+    """Each key with the expected number of stars for its text; null without any class."""
+    scored = sum_weights(reviews, "review", key, weights, len(classes))
+    scored = with_chances(
+        scored.withColumn("scores", F.zip_with("scores", _list(priors, "int"), add))
+    )
+    shares = F.zip_with("chances", _list(classes, "double"), mul)
+    expected = F.nullifzero(F.aggregate(shares, F.lit(0.0), add))
+    return scored.select(*key, F.round(expected, 6).alias("predicted"))
 
 
 def brand_category_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn the categories that the language model assigned, and predict one for every brand."""
+    """Learn the categories that the language model assigned, and predict one for every brand.
+
+    If there are more categories than a model can hold, the commonest are learned.
+    """
     run = Run(spark, data_dir, out_dir)
-    reviews = _usable_reviews(run)
+    reviews, label = _usable_reviews(run), F.col("label")
     labels = ledger_categories(run.load(JOB_LEDGER)).toDF("code", "label")
-    taught = labels.where(F.isnotnull("label") & ~is_held_out())
+    taught = labels.where(label.isNotNull() & ~is_held_out())
     sizes = reviews.select("code").distinct().join(taught, "code").groupBy("label").count()
     classes = [row.label for row in sizes.orderBy(F.desc("count"), "label").take(MAX_CLASSES)]
-    class_list = F.lit(classes).cast("array<string>")
 
     with run.store.batch("category_model") as batch:
-        if classes:
-            examples = lookup(reviews, taught, "code", "inner", salt_by="row_id")
-            batch.replace(
-                CATEGORY_WEIGHTS, learn_weights(examples, "review", F.col("label"), classes)
-            )
-            model = batch.read(CATEGORY_WEIGHTS)
-            brands = with_chances(sum_weights(reviews, "review", ["code"], model, len(classes)))
-        else:
-            brands = _without_model(reviews.select("code").distinct())
-        confidence = F.array_max("chances")
-        predicted = F.element_at(class_list, F.array_position("chances", confidence).cast("int"))
-        columns = {
-            "data_split": data_split(is_held_out()),
-            "predicted": predicted,
-            "confidence": confidence,
-        }
-        batch.replace(
-            CATEGORY_PREDICTIONS, brands.join(labels, "code", "left").withColumns(columns)
-        )
+        examples = lookup(spread(reviews), taught, "code", "inner", salt_by="row_id")
+        batch.replace(CATEGORY_WEIGHTS, learn_weights(examples, "review", label, classes))
+        predicted = predict_categories(spread(reviews), batch.read(CATEGORY_WEIGHTS), classes)
+        labelled = predicted.join(labels, "code", "left")
+        batch.replace(CATEGORY_PREDICTIONS, with_split(labelled, is_held_out()))
 
-        tested, label = batch.read(CATEGORY_PREDICTIONS).where("data_split = 'test'"), F.col(
-            "label"
-        )
+        tested = batch.read(CATEGORY_PREDICTIONS).where("data_split = 'test'")
         report = tested.agg(
-            class_list.alias("classes"),
+            _list(classes, "string").alias("classes"),
             F.count("*").alias("n_test"),
             F.avg((label == F.col("predicted")).cast("int")).alias("accuracy"),
-            F.avg((label == F.get(class_list, 0)).cast("int")).alias("commonest_label_accuracy"),
+            F.avg(label.isin(classes[:1]).cast("int")).alias("commonest_label_accuracy"),
         )
         batch.replace(CATEGORY_MODEL, report)
     return run.store.read(CATEGORY_PREDICTIONS)
@@ -104,35 +114,26 @@ def review_rating_model(
 ) -> DataFrame:
     """Learn stars from review texts, and predict each review's expected number of stars."""
     run = Run(spark, data_dir, out_dir)
-    rated = with_pinned(_usable_reviews(run), "rating", star_rating("star"))
+    rated = with_pinned(spread(_usable_reviews(run)), "rating", star_rating("star"))
     label = F.when(F.col("rating").between(MIN_STARS, MAX_STARS), F.col("rating"))
     reviews = rated.withColumns({"label": label, "held_out": is_held_out()})
     examples, stars = reviews.where("label IS NOT NULL AND NOT held_out"), F.round("label")
-    sizes = examples.groupBy(stars).agg(F.count("*").alias("n"), F.sum("label").alias("total"))
-    sizes = sorted(sizes.take(MAX_STARS))
+    by_stars = examples.groupBy(stars).agg(F.count("*").alias("n"), F.sum("label").alias("total"))
+    sizes = sorted(by_stars.take(MAX_STARS))
     classes = [row[0] for row in sizes]
-    class_list = F.lit(classes).cast("array<double>")
-    priors = F.lit([round(math.log(row.n) * WEIGHT_UNIT) for row in sizes]).cast("array<int>")
+    priors = [round(math.log(row.n) * WEIGHT_UNIT) for row in sizes]
     mean_label = sum(row.total for row in sizes) / sum(row.n for row in sizes) if sizes else None
 
     with run.store.batch("rating_model") as batch:
-        if classes:
-            batch.replace(RATING_WEIGHTS, learn_weights(examples, "review", stars, classes))
-            key = ["row_id", "label", "held_out"]
-            scored = sum_weights(reviews, "review", key, batch.read(RATING_WEIGHTS), len(classes))
-            scores = F.zip_with("scores", priors, lambda score, prior: score + prior)
-            scored = with_chances(scored.withColumn("scores", scores))
-        else:
-            scored = _without_model(reviews)
-        shares = F.zip_with("chances", class_list, lambda chance, value: chance * value)
-        expected = F.round(F.aggregate(shares, F.lit(0.0), lambda total, share: total + share), 6)
-        columns = {"data_split": data_split(F.col("held_out")), "predicted": expected}
-        batch.replace(RATING_PREDICTIONS, scored.withColumns(columns))
+        batch.replace(RATING_WEIGHTS, learn_weights(examples, "review", stars, classes))
+        key = ["row_id", "label", "held_out"]
+        predicted = predict_stars(reviews, key, batch.read(RATING_WEIGHTS), classes, priors)
+        batch.replace(RATING_PREDICTIONS, with_split(predicted, F.col("held_out")))
 
         tested = batch.read(RATING_PREDICTIONS).where("data_split = 'test'")
         report = tested.agg(
-            class_list.alias("classes"),
-            priors.alias("priors"),
+            _list(classes, "double").alias("classes"),
+            _list(priors, "int").alias("priors"),
             F.count("*").alias("n_test"),
             _rmse(F.col("predicted")).alias("rmse"),
             _rmse(F.lit(mean_label)).alias("mean_label_rmse"),
@@ -142,12 +143,11 @@ def review_rating_model(
 
 
 def _usable_reviews(run: Run) -> DataFrame:
-    return spread(run.load(BRAND_REVIEWS)).where(is_valid_code() & (F.col("review") != ""))
+    return run.load(BRAND_REVIEWS).where(is_valid_code() & (F.col("review") != ""))
 
 
-def _without_model(rows: DataFrame) -> DataFrame:
-    """With nothing to learn from, every prediction is null."""
-    return rows.withColumn("chances", F.lit(None).cast("array<double>"))
+def _list(values: list, item_type: str) -> Column:
+    return F.lit(values).cast(f"array<{item_type}>")
 
 
 def _rmse(predicted: Column) -> Column:

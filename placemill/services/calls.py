@@ -18,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # An HTTP status and a body; both are None if the service could not be reached.
 Reply = tuple[int | None, str | None]
 
+# A task holds the replies to at most this many requests, however large each one is.
+_CHUNK_ROWS = 256
+
 _REPLY_DDL = "attempt int, http_status int, body string, received_at bigint"
 _REPLY_TYPES = [pa.int32(), pa.int32(), pa.string(), pa.int64()]
 
@@ -60,7 +63,7 @@ class Service:
 
         def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             turns = _turns(interval)
-            for waiting in batches:
+            for waiting in _in_chunks(batches):
                 # Refused requests wait together, so a pause is paid once per pass and not per row.
                 for attempt in range(1, attempts + 1):
                     if not waiting.num_rows:
@@ -78,6 +81,12 @@ class Service:
         return replies.withColumn("received_at", F.timestamp_micros("received_at"))
 
 
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _CHUNK_ROWS):
+            yield batch.slice(start, _CHUNK_ROWS)
+
+
 def _turns(interval: float) -> Iterator[None]:
     """Yield no more often than once per ``interval`` seconds."""
     while True:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.text import or_else
-from placemill.operators.joins import keep_known
 from placemill.plans.ledger.entries import is_valid_code
 from placemill.plans.pages.profile import BRAND_PROFILES, PROFILE_JOB
 from placemill.plans.run import Run
 from placemill.session import side_by_side
 from placemill.sources.store import Batch
-from placemill.sources.tables import BRANDS, PAGE_CAPTURES, WORK_LIST, Table
+from placemill.sources.tables import BRANDS, WORK_LIST, Table
 from placemill.streaming.job import DELIVERIES, StreamJob
 
 _LAST_VALUES = ["row_id", "orignalname", "fulladdress", "rating", "num_reviews", "hour_text"]
@@ -24,14 +23,6 @@ BRAND_LOOKUP = Table(
 INVALID_BRAND_ROWS = Table("invalid_brand_rows", BRANDS.ddl)
 
 
-def ingest_profiles(run: Run, batch: Batch, queued: DataFrame) -> None:
-    """The profile job on one micro-batch. Its ledger entries keep later repeats of a code out."""
-    # A batch needs few of the stored pages, so the others are dropped before any is shuffled.
-    profiles = run.load(PAGE_CAPTURES).where("kind = 'profile'")
-    captures = keep_known(profiles, queued.selectExpr("code AS target_key"), "target_key")
-    PROFILE_JOB.process(run, batch, queued, captures)
-
-
 def upsert_brands(run: Run, batch: Batch, rows: DataFrame) -> None:
     """Fold the batch into the stored rows of its codes. The order of batches doesn't matter."""
     valid = rows.where(is_valid_code())
@@ -57,8 +48,9 @@ def upsert_brands(run: Run, batch: Batch, rows: DataFrame) -> None:
     )
 
 
+# The batch job on each micro-batch. Its ledger entries keep later repeats of a code out.
 PROFILE_INGEST = StreamJob(
-    "profile_ingest", {WORK_LIST: lambda rows: rows.where(is_valid_code())}, ingest_profiles
+    "profile_ingest", {WORK_LIST: lambda rows: rows.where(is_valid_code())}, PROFILE_JOB.process
 )
 BRAND_UPSERT = StreamJob("brand_lookup", {BRANDS: lambda rows: rows}, upsert_brands)
 

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # Checksum files would double the time of the many tiny writes.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with an odd offset and summer time shows up anything that isn't done in UTC.

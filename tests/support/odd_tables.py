@@ -234,11 +234,10 @@ def _review_pages() -> list[dict]:
     cell = '<span class="RfDO5c">{}</span>'.format
     blocks = f'<div class="PBK6be">{cell(" Ta" + chr(10) + "ste ")}{cell(5)}{cell("Odd")}</div>'
     blocks += '<div class="PBK6be"></div>'
+    odd_cards = [review_card(20, stars="none"), review_card(21, None), review_card(22, blocks)]
     cards = [review_card(number) for number in range(9)]
     pages = [
-        review_card(20, stars="none") + review_card(21, None) + review_card(22, blocks) + "".join(
-            cards
-        ),
+        "".join(odd_cards + cards),
         "".join(review_card(number, stars="BHOKXe", age="qmhsmd") for number in range(10)),
         "".join(cards),
         "".join(review_card(number, None) for number in range(10)),
@@ -370,10 +369,9 @@ def brands() -> list[dict]:
         ICON,
         " 1",
     ]
+    odd_urls = {15: None, 16: "https://maps.example/", 17: map_url(1)}
     for number, row in enumerate(rows, 1):
-        row["map_url"] = {15: None, 16: "https://maps.example/", 17: map_url(1)}.get(
-            number, map_url(number)
-        )
+        row["map_url"] = odd_urls.get(number, map_url(number))
         row["phone"] = phones[number - 1] if number <= len(phones) else None
         row["place_id"] = {2: "P1", 3: "P1", 8: "", 9: "", 11: "p1", 22: "P2"}.get(number)
     rows[17]["map_url"] = map_url(19).upper()

@@ -103,9 +103,7 @@ def test_a_search_fails_without_places_but_stays_pending_with_poor_ones(
             {"link": map_url(at), "fetched_at": NOON, "html": html} for at, html in enumerate(pages)
         ],
     )
-    assert [row.query for row in search_listings_job(spark, data_dir, out_dir).collect()] == [
-        "good"
-    ]
+    assert search_listings_job(spark, data_dir, out_dir).select("query").collect() == [("good",)]
     assert store.read(FAILED_SEARCHES).collect() == [(3, "none")]
     assert pending_searches(spark, data_dir, out_dir).collect() == [(2, "poor")]
 

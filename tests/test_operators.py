@@ -155,9 +155,8 @@ def test_connected_components(spark, configured, monkeypatch, edges_per_merge):
     draw = random.Random(3)
     edges = [(f"path{at:03d}", f"path{at + 1:03d}") for at in range(60)]
     edges += [("hub", f"leaf{at}") for at in range(60)]
-    edges += [(f"n{draw.randrange(90)}", f"n{draw.randrange(90)}") for _ in range(50)] + [
-        ("x", "x")
-    ]
+    edges += [(f"n{draw.randrange(90)}", f"n{draw.randrange(90)}") for _ in range(50)]
+    edges.append(("x", "x"))
     groups = {node: frozenset([node]) for edge in edges for node in edge}
     for a, b in edges:
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
@@ -214,10 +213,12 @@ def test_a_pinned_column_is_not_copied_into_filters(skewed):
     assert final_plan(pinned).count("sha1(") == 1
 
 
-def test_only_small_inputs_are_spread(configured, skewed):
-    assert spread(skewed) is not skewed
+def test_neither_tiny_nor_large_inputs_are_spread(spark, configured):
+    tiny, small = (materialize(spark.range(size), "sized") for size in (100, 300_000))
+    assert spread(tiny) is tiny
+    assert spread(small) is not small
     with configured({"spark.sql.files.openCostInBytes": "1k"}):
-        assert spread(skewed) is skewed
+        assert spread(small) is small
 
 
 def test_strict_projection_names_all_missing_columns(skewed):

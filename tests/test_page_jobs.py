@@ -181,9 +181,8 @@ def page_reviews(data_dir):
         elif page:
             order = {id(element): at for at, element in enumerate(page.descendants())}
             marks = page.all("span.BHOKXe") + page.all("span.kvMYJc")
-            lists = page.all("div.MyEned"), page.all(".WNxzHc"), page.all(".rsqaWe") or page.all(
-                ".qmhsmd"
-            )
+            ages = page.all(".rsqaWe") or page.all(".qmhsmd")
+            lists = page.all("div.MyEned"), page.all(".WNxzHc"), ages
             for position, (body, author, age) in enumerate(zip(*lists), 1):
                 earlier = [mark for mark in marks if order[id(mark)] < order[id(body)]]
                 star = earlier[-1].attributes["aria-label"] if earlier else ""

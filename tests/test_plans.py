@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from placemill.catalog import JOBS
+from placemill.operators import joins
 from tests.support.ahead import run_ahead
 from tests.support.plans import NO_BROADCAST, planned
 
@@ -106,3 +107,14 @@ def test_pages_are_filtered_at_the_scan_shuffled_once_and_parsed_once(
     assert plan.count("ArrowEvalPython") == 1
     # One shuffle each for the source, the ledger and the pages; the joins reuse them.
     assert plan.count("Exchange ") == 3
+
+
+@pytest.mark.parametrize("job_name", ["faq_collect_job", "brand_features_job", "photo_prompts"])
+def test_a_small_backlog_is_picked_out_of_a_large_table_at_the_scan(
+    odd_dir, monkeypatch, run_recorded, job_name
+):
+    expected, plain_plans = run_recorded(job_name, odd_dir)
+    monkeypatch.setattr(joins, "MIN_PREFILTER_BYTES", 0)
+    rows, plans = run_recorded(job_name, odd_dir)
+    assert sorted(rows, key=repr) == sorted(expected, key=repr)
+    assert "".join(plans).count("LeftSemi") > "".join(plain_plans).count("LeftSemi")
