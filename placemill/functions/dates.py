@@ -76,10 +76,12 @@ def time_before(age: Text, time: Text, language: str = "en") -> Column:
     words = AGE_WORDS[language]
     any_unit = "|".join(words.units.values())
     form = (
-        rf"\A{SPACE}*(?:{words.one}|([0-9]+))[ \u00a0\u202f]({any_unit})"
+        rf"(?iu)\A{SPACE}*(?:{words.one}|([0-9]+))[ \u00a0\u202f]({any_unit})"
         rf"(?:{SPACE}+{words.ago})?{SPACE}*\z"
     )
-    digits, unit = (F.regexp_extract(F.lower(age), form, group) for group in (1, 2))
+    digits, unit = (F.regexp_extract(age, form, group) for group in (1, 2))
+    letters = "".join(sorted(set(any_unit)))
+    unit = F.translate(unit, letters.upper(), letters)
     count = F.when(digits == "", 1).otherwise(digits.try_cast("bigint"))
 
     def amount(sizes: dict[str, int]) -> Column:

@@ -12,6 +12,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """``len(rows.inputFiles())``, without fetching every name from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def size_setting(rows: DataFrame, name: str) -> int:
     """A setting such as '128m' in bytes; 0 if it is switched off."""
     session = rows.sparkSession
@@ -29,5 +34,5 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     keeps_half_busy = size_setting(rows, "spark.sql.files.openCostInBytes") * (cores // 2)
     if _MIN_SPREAD_BYTES < input_bytes(rows) < keeps_half_busy:
-        return rows.repartition(cores, rows.columns[0])
+        return rows.repartition(cores)
     return rows

@@ -50,7 +50,10 @@ def upsert_brands(run: Run, batch: Batch, rows: DataFrame) -> None:
 
 # The batch job on each micro-batch. Its ledger entries keep later repeats of a code out.
 PROFILE_INGEST = StreamJob(
-    "profile_ingest", {WORK_LIST: lambda rows: rows.where(is_valid_code())}, PROFILE_JOB.process
+    "profile_ingest",
+    {WORK_LIST: lambda rows: rows.where(is_valid_code())},
+    PROFILE_JOB.process,
+    needs_order=True,
 )
 BRAND_UPSERT = StreamJob("brand_lookup", {BRANDS: lambda rows: rows}, upsert_brands)
 

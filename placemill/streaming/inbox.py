@@ -15,7 +15,7 @@ from placemill.session import side_by_side
 from placemill.sources.files import Folder
 from placemill.sources.tables import Table
 
-_DELIVERED = "up_to_"
+_DELIVERED = "up_to="
 
 
 class StagedPart(NamedTuple):
@@ -29,14 +29,12 @@ class Inbox:
     def __init__(self, spark: SparkSession, path: str, max_bytes_per_batch: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._options = {"recursiveFileLookup": True}
-        if max_bytes_per_batch:
-            self._options["maxBytesPerTrigger"] = max_bytes_per_batch
+        self._options = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
 
     def stream(self, table: Table) -> DataFrame:
         self.folder.create(table.file_name)
         reader = self.spark.readStream.schema(table.ddl).options(**self._options)
-        return reader.parquet(self.folder / table.file_name)
+        return reader.parquet(self.folder / table.file_name).selectExpr(*table.columns)
 
     def stage(self, table: Table, rows: DataFrame, n_parts: int) -> list[StagedPart]:
         """Cut the rows that were not delivered yet into ranges of their arrival order.

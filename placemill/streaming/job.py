@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placemill.operators.dedupe import union_all
+from placemill.operators.sizing import input_bytes, input_file_count
 from placemill.plans.run import Run
 from placemill.session import side_by_side
 from placemill.sources.store import Batch, Store
@@ -24,12 +25,13 @@ class StreamJob:
 
     ``sources`` maps each streamed table to the step that narrows its stream to what the job reads.
     ``process`` gets one micro-batch, with the rows of several sources stacked, and writes to the
-    batch that it is given.
+    batch that it is given. ``needs_order`` says that rows must come in their arrival order.
     """
 
     name: str
     sources: dict[Table, Callable[[DataFrame], DataFrame]]
     process: Callable[[Run, Batch, DataFrame], None]
+    needs_order: bool = False
 
     def apply(self, run: Run, rows: DataFrame, number: int) -> None:
         """Process a micro-batch unless it is committed, as one that Spark replays may be."""
@@ -60,17 +62,23 @@ class StreamJob:
     def backfill(
         self, spark: SparkSession, data_dir: str, out_dir: str | None, deliveries: int
     ) -> Store:
-        """Stream the stored tables through the job in arrival order, in several deliveries.
+        """Stream the input tables through the job in several micro-batches.
 
-        A backfill that was stopped goes on where it was, and a later one takes up the new rows.
+        Tables of several files are streamed where they lie, unless the job needs their order. All
+        others are copied to an inbox in ranges of that order. Either way a backfill that was
+        stopped goes on where it was, and a later one takes up only what is new.
         """
         run = Run(spark, data_dir, out_dir)
+        tables = {table: run.given(table) for table in self.sources}
         inbox = Inbox(spark, run.store.folder / f"inbox/{self.name}")
-        staging = [
-            partial(inbox.stage, table, run.load(table), deliveries) for table in self.sources
-        ]
-        staged = side_by_side(spark, staging)
-        for parts in list(zip_longest(*staged)) or [()]:
+        is_split = all(input_file_count(rows) >= deliveries for rows in tables.values())
+        if is_split and deliveries > 1 and not self.needs_order and not inbox.folder.exists():
+            batch_bytes = max(map(input_bytes, tables.values())) // deliveries + 1
+            self.start(run, Inbox(spark, data_dir, batch_bytes)).awaitTermination()
+            return run.store
+
+        staging = [partial(inbox.stage, table, rows, deliveries) for table, rows in tables.items()]
+        for parts in list(zip_longest(*side_by_side(spark, staging))) or [()]:
             for part in filter(None, parts):
                 inbox.deliver(part)
             self.start(run, inbox).awaitTermination()

@@ -39,7 +39,9 @@ def drop_recent_repeats(reviews: DataFrame, delay: str) -> DataFrame:
     return timely.dropDuplicatesWithinWatermark(["identity"]).drop("identity")
 
 
-REVIEW_DEDUPE = StreamJob("review_dedupe", {BRAND_REVIEWS: identified}, append_first_seen)
+REVIEW_DEDUPE = StreamJob(
+    "review_dedupe", {BRAND_REVIEWS: identified}, append_first_seen, needs_order=True
+)
 
 
 def stream_review_dedupe(

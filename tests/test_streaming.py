@@ -21,6 +21,7 @@ from placemill.streaming.fetching import (
     LATENCY_MONITOR,
     PROGRESS_MONITOR,
     QUEUE_LATENCY,
+    stream_fetch_progress,
 )
 from placemill.streaming.inbox import Inbox
 from placemill.streaming.job import StreamJob
@@ -75,6 +76,16 @@ def test_a_later_backfill_takes_up_only_new_rows(spark, make_data, out_dir):
     assert len(list(Path(out_dir, "_commits").glob("0*"))) == 3
 
 
+def test_a_partitioned_table_is_streamed_where_it_lies(spark, odd_dir, tmp_path, out_dir):
+    captures = spark.read.parquet(f"{odd_dir}/page_captures.parquet")
+    captures.write.partitionBy("kind").parquet(str(tmp_path / "page_captures.parquet"))
+    for _ in range(2):
+        progress = stream_fetch_progress(spark, str(tmp_path), out_dir)
+        assert_same_rows(progress, sql_rows(odd_dir, "fetch_progress"))
+    assert len(list(Path(out_dir, "_commits").glob("0*"))) >= 3
+    assert not Path(out_dir, "inbox").exists()
+
+
 def test_micro_batches_can_split_skewed_joins(spark, make_data):
     settings = []
 
