@@ -68,8 +68,10 @@ class PageJob:
 def explode_routed(
     rows: DataFrame, items: Column, passes: Column, position: str, *keep: str
 ) -> DataFrame:
-    """One 'success' row per ``item``, numbered from 1; where ``passes`` isn't true, one 'failed'
-    row at position 0 with a null item."""
+    """One 'success' row per ``item``, numbered from 1, for the rows where ``passes`` is true.
+
+    Every other row gives one 'failed' row at position 0, with a null item.
+    """
     routed = rows.select(*keep, route_by(passes), items.alias("items"))
     emitted = F.when(F.col("route") == SUCCESS, F.col("items")).otherwise(F.array(F.lit(None)))
     return routed.select(*keep, "route", F.posexplode(emitted).alias("index", "item")).selectExpr(

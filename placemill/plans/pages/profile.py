@@ -101,12 +101,14 @@ def read_profiles(pages: DataFrame) -> DataFrame:
 
 
 def profile_rows(pending: DataFrame, captures: DataFrame) -> DataFrame:
+    """One routed row per pending code whose page has loaded."""
     profiles = read_profiles(pending.join(current_main_pages(captures, "profile"), "code"))
     latitude, longitude = urls.coordinates("map_url")
     return profiles.withColumns({"ordinatex": latitude, "ordinatey": longitude})
 
 
 def affiliate_rows(profiles: DataFrame) -> DataFrame:
+    """The passing brands' links, named by their site: the main one, then orders or bookings."""
     passed = profiles.where(F.col("route") == SUCCESS)
     return passed.select("*", F.posexplode("links").alias("index", "link")).select(
         "code",
@@ -119,6 +121,7 @@ def affiliate_rows(profiles: DataFrame) -> DataFrame:
 
 
 def names_to_translate(profiles: DataFrame) -> DataFrame:
+    """The passing brands whose name, without its decorations, is not all in Latin script."""
     passed = profiles.where(F.col("route") == SUCCESS)
     names = passed.select("code", without_decorations("orignalname").alias("clean_name"))
     return names.where(has_non_latin("clean_name"))

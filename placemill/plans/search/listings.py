@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.text import one_line, or_else
-from placemill.operators.joins import drop_known
+from placemill.operators.joins import drop_known, prefilter
 from placemill.plans.ledger.entries import FAILED, SUCCESS
 from placemill.plans.ledger.pending import unfinished_searches
 from placemill.plans.run import Run
@@ -45,16 +45,17 @@ def visit_links(searches: DataFrame, pages: DataFrame) -> DataFrame:
         F.col("query_text").alias("query"),
         F.posexplode_outer(shown_links()).alias("index", "link"),
     )
+    links = links.withColumn("link_pos", F.col("index") + 1)
     listed = passes_listing_gate()
+    pages = prefilter(pages, "link", lambda: links)
     places = read_places(pages, place_fields() | featured_list()).withColumns(
         {"listed": listed, "featured": F.when(listed, F.col("featured"))}
     )
-    return with_places(
-        links.withColumn("link_pos", F.col("index") + 1), places.drop("website"), "left"
-    )
+    return with_places(links, places.drop("website"), "left")
 
 
 def listing_rows(visits: DataFrame) -> DataFrame:
+    """The listed places under the listing file's names, with their first three categories."""
     return visits.where("listed").selectExpr(
         "search_id",
         "link_pos",
@@ -99,6 +100,7 @@ def search_outcomes(visits: DataFrame) -> DataFrame:
 
 
 def pending_visits(run: Run) -> DataFrame:
+    """``visit_links`` for the searches that no earlier run has finished."""
     searches = unfinished_searches(run.load(SEARCHES), run.load(JOB_LEDGER))
     # The ledger cannot name a search without query text, but the job's own tables can.
     for table in filter(run.store.live_folders, (LISTINGS, FAILED_SEARCHES)):

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType
 
 from placemill.operators.columns import require_columns
 from placemill.operators.dedupe import union_all
@@ -69,12 +70,16 @@ def conform(rows: DataFrame, table: Table, needed: Iterable[str]) -> DataFrame:
         order = F.col("_file_order") if numbered else F.monotonically_increasing_id()
         rows = rows.withColumn(order_column, order)
     require_columns(rows, needed, f"The source of {table.name}")
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .try_cast(field.dataType.simpleString())
-            .alias(field.name)
-            for field in table.schema
-        ]
-    )
+    types = dict(rows.dtypes)
+    return rows.select([_as_declared(field, types.get(field.name)) for field in table.schema])
+
+
+def _as_declared(field: StructField, given_type: str | None) -> Column:
+    """The column in its declared type. Text in place of a list or struct is read as JSON."""
+    value = F.col(field.name) if given_type else F.lit(None)
+    if given_type == "string" and isinstance(field.dataType, ArrayType | StructType):
+        value = F.from_json(value, field.dataType)
+    elif given_type == "string" and isinstance(field.dataType, IntegralType):
+        # Tools without nullable integers write whole numbers as 25.0.
+        value = F.regexp_replace(value, r"\.0*\z", "")
+    return value.try_cast(field.dataType.simpleString()).alias(field.name)

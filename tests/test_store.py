@@ -13,10 +13,10 @@ from placemill.plans.brands.main_file import brand_export_job
 from placemill.plans.reviews.archive import REVIEW_ARCHIVE, review_csv_append
 from placemill.sources import store as store_module
 from placemill.sources.csv_files import read_lenient_csv
-from placemill.sources.intake import OLDER_NAMES
+from placemill.sources.intake import OLDER_NAMES, read_source
 from placemill.sources.scratch import scratch_folder
 from placemill.sources.store import ConcurrentRunError, Store
-from placemill.sources.tables import BRANDS, Table
+from placemill.sources.tables import BRANDS, SEARCHES, Table
 from tests.support.pages import code
 from tests.support.rows import assert_same_rows, read_table, sql_rows
 
@@ -127,6 +127,14 @@ def test_lenient_csv_pads_short_records_and_skips_long_ones(spark, tmp_path):
     assert [row[1:] for row in sorted(rows.collect())] == expected
 
 
+def test_csv_text_is_read_into_the_declared_types(spark, tmp_path):
+    (tmp_path / "queries.csv").write_text('query,zoom,links\ncafe,14.0,"[""a""]"\nbar,near,[\n')
+    searches = read_source(spark, str(tmp_path / "queries.csv"), SEARCHES, ["query_text"])
+    assert searches.schema.simpleString() == SEARCHES.schema.simpleString()
+    rows = searches.orderBy("search_id").select("query_text", "zoom", "links").collect()
+    assert rows == [("cafe", 14, ["a"]), ("bar", None, None)]
+
+
 def test_question_file_can_be_a_csv_and_a_rerun_replaces_the_output(
     spark, make_data, tmp_path, out_dir
 ):
