@@ -18,6 +18,7 @@ _NON_LATIN = r"\p{So}\p{Lo}"
 
 
 def without_decorations(name: Text) -> Column:
+    """The name without the emoji and marks that owners add to stand out."""
     name = replace(name, "№", "No")
     for pattern in DECORATIONS:
         name = delete(name, pattern)

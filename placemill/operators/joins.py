@@ -53,9 +53,11 @@ def lookup(
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
-def keep_known(rows: DataFrame, known: DataFrame, on: Names) -> DataFrame:
+def keep_known(
+    rows: DataFrame, known: DataFrame, on: Names, salt_by: Names | None = None
+) -> DataFrame:
     """The rows whose key occurs in ``known``. A null key matches nothing."""
-    return lookup(rows, known.select(name_list(on)).distinct(), on, "left_semi")
+    return lookup(rows, known.select(name_list(on)).distinct(), on, "left_semi", salt_by)
 
 
 def drop_known(rows: DataFrame, known: DataFrame, on: Names) -> DataFrame:

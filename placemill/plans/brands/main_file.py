@@ -25,6 +25,7 @@ def last_rows(brands: DataFrame, *columns: str) -> DataFrame:
 
 
 def export_rows(brands: DataFrame) -> DataFrame:
+    """Split the phone, and take the coordinates and the embed URL out of their raw forms."""
     phone_code, phone = split_phone("phone")
     latitude, longitude = urls.coordinates("map_url")
     return brands.withColumns(

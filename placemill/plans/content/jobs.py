@@ -1,5 +1,7 @@
 """The content jobs: each pending brand's first accepted answer becomes its page content."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from placemill.plans.content.answers import (
     judge_categorised,
     score_map,
 )
-from placemill.plans.content.prompts import PROMPT_TABLES, due_codes, prompt_rows
+from placemill.plans.content.prompts import PROMPT_TABLES, due_codes, store_prompts
 from placemill.plans.content.taxonomy import with_options
 from placemill.plans.ledger.entries import CONTENT_JOBS, SUCCESS, ledger_categories
 from placemill.plans.reviews.by_brand import store_grouped
@@ -129,18 +131,13 @@ def content_run_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     run = Run(spark, data_dir, out_dir)
 
-    def leave_prompts(job_name: str) -> None:
-        with run.store.batch(PROMPT_TABLES[job_name].name) as batch:
-            batch.replace(PROMPT_TABLES[job_name], prompt_rows(run, job_name))
-
     def finish(job_name: str) -> None:
-        store_content(run, job_name)
-        leave_prompts(job_name)
+        if job_name != "overview":
+            store_content(run, job_name)
+        store_prompts(run, job_name, grouped=True)
 
-    side_by_side(spark, [lambda: store_content(run, "overview"), lambda: store_grouped(run)])
-    side_by_side(
-        spark, [lambda: leave_prompts("overview"), lambda: finish("photo"), lambda: finish("menu")]
-    )
+    side_by_side(spark, [partial(store_content, run, "overview"), partial(store_grouped, run)])
+    side_by_side(spark, [partial(finish, job_name) for job_name in CONTENT_JOBS])
     counts = []
     for job_name in CONTENT_JOBS:
         accepted = run.store.read(CONTENT_TABLES[job_name]).selectExpr("true AS accepted")

@@ -105,13 +105,15 @@ def reviewed_codes(run: Run) -> DataFrame:
     return written_reviews(run.load(BRAND_REVIEWS)).select("code").distinct()
 
 
-def review_texts(run: Run, job_name: str) -> DataFrame:
+def review_texts(run: Run, job_name: str, grouped: bool) -> DataFrame:
     """The reviews that a job's prompts quote, for at least all codes that are due.
 
-    An overview sees whole reviews. The others get the first words, from the table of grouped
-    reviews if that is stored.
+    An overview sees whole reviews, and the others get the first words. With ``grouped`` those come
+    from the stored table of grouped reviews, which must then be up to date.
     """
-    if job_name != "overview" and run.store.live_folders(GROUPED_REVIEWS):
+    if grouped and job_name != "overview":
+        if not run.store.live_folders(GROUPED_REVIEWS):
+            raise FileNotFoundError(f"There are no grouped reviews in {run.store.folder.path}")
         return run.store.read(GROUPED_REVIEWS).select("code", "content")
     reviews = run.load(BRAND_REVIEWS)
     needed = prefilter(
@@ -120,8 +122,9 @@ def review_texts(run: Run, job_name: str) -> DataFrame:
     return first_reviews(needed) if job_name == "overview" else first_words(needed)
 
 
-def prompt_rows(run: Run, job_name: str) -> DataFrame:
-    texts = review_texts(run, job_name)
+def prompt_rows(run: Run, job_name: str, grouped: bool = False) -> DataFrame:
+    """One request per code that is due, with the prompt and the parts that it is made of."""
+    texts = review_texts(run, job_name, grouped)
     brands = last_rows(run.load(BRANDS), "orignalname", "fulladdress")
     described = texts.join(brands, "code", "left").toDF("code", "reviews", "name", "address")
     rows = due_codes(run, job_name, described)
@@ -143,30 +146,42 @@ def fill_template(template: str) -> Column:
     return F.concat(*parts)
 
 
-def overview_prompts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one request per reviewed brand without overview content."""
-    return _store_prompts(Run(spark, data_dir, out_dir), "overview", {})
-
-
-def photo_prompts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one request per categorised brand without photo content, and list those held back."""
-    run = Run(spark, data_dir, out_dir)
+def held_back_codes(run: Run) -> DataFrame:
+    """The brands that would get a photo prompt if they had a usable category, with the reason."""
     reason = (
         F.when(F.isnull("category"), "no_category")
         .when(F.isnull("subcategories"), "unknown_category")
         .otherwise("category_without_options")
     )
-    held_back = photo_candidates(run, reviewed_codes(run)).where(~answers.has_options())
-    return _store_prompts(run, "photo", {HELD_BACK_CODES: held_back.withColumn("reason", reason)})
+    candidates = photo_candidates(run, reviewed_codes(run))
+    return candidates.where(~answers.has_options()).withColumn("reason", reason)
 
 
-def menu_prompts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one request per brand that has menu images and no menu content."""
-    return _store_prompts(Run(spark, data_dir, out_dir), "menu", {})
-
-
-def _store_prompts(run: Run, job_name: str, companions: dict[Table, DataFrame]) -> DataFrame:
+def store_prompts(run: Run, job_name: str, grouped: bool = False) -> DataFrame:
+    """Replace a job's batch of requests, and return it."""
     table = PROMPT_TABLES[job_name]
     with run.store.batch(table.name) as batch:
-        batch.replace_all({table: prompt_rows(run, job_name), **companions})
+        tables = {table: prompt_rows(run, job_name, grouped)}
+        if job_name == "photo":
+            tables[HELD_BACK_CODES] = held_back_codes(run)
+        batch.replace_all(tables)
     return run.store.read(table)
+
+
+def overview_prompts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store one request per reviewed brand without overview content."""
+    return store_prompts(Run(spark, data_dir, out_dir), "overview")
+
+
+def photo_prompts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grouped: bool = False
+) -> DataFrame:
+    """Store one request per categorised brand without photo content, and list those held back."""
+    return store_prompts(Run(spark, data_dir, out_dir), "photo", grouped)
+
+
+def menu_prompts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grouped: bool = False
+) -> DataFrame:
+    """Store one request per brand that has menu images and no menu content."""
+    return store_prompts(Run(spark, data_dir, out_dir), "menu", grouped)

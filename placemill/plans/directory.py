@@ -84,6 +84,7 @@ HANDOVERS = {
 
 
 def collect_and_hand_over(run: Run, job: PageJob) -> None:
+    """Run a page job, and add its successes to the input table that later jobs read, if any."""
     job.run(run)
     if job.name in HANDOVERS:
         HANDOVERS[job.name].append(run, run.store.read(job.output, SUCCESS))

@@ -57,6 +57,7 @@ def first_words(reviews: DataFrame, limit: int = WORDS_PER_PROMPT) -> DataFrame:
 
 
 def store_grouped(run: Run, max_words: int = WORDS_PER_PROMPT) -> None:
+    """Replace the table of grouped reviews. Its counts cover all reviews, not only those quoted."""
     reviews = written_reviews(run.load(BRAND_REVIEWS))
     totals = reviews.groupBy("code").agg(
         F.count("*").alias("n_reviews"), F.sum(word_count("review")).alias("n_words")
@@ -80,7 +81,7 @@ def grouped_reviews(
 ) -> DataFrame:
     """Store each brand's reviews as one text, cut to the words that a prompt may carry.
 
-    Photo and menu prompts in the same output folder read this table, so renew it after collecting.
+    A content run renews this table and makes both its photo and its menu prompts from it.
     """
     run = Run(spark, data_dir, out_dir)
     if source:

@@ -68,6 +68,7 @@ def merge_listings(work_list: DataFrame, merged: DataFrame, listings: DataFrame)
 
 
 def unusable_rows(work_list: DataFrame, listings: DataFrame) -> DataFrame:
+    """The rows of either side that the merge leaves out, with their ``problem``."""
     rows = union_all([work_list, listings])
     problem = F.when(or_else(F.col("place_id") == "", True), "no_place_id").when(
         F.isnotnull("row_id") & ~or_else(is_valid_code(), False), "invalid_code"

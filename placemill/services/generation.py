@@ -30,7 +30,7 @@ def ask_until_accepted(run: Run, service: Service, job_name: str, max_tries: int
         accepted = judged.where(F.col("verdict") == ACCEPTED)
         return materialize(drop_known(prompts, accepted, "code"), "prompts")
 
-    prompts = prompt_rows(run, job_name).select(PROMPT_TABLES[job_name].columns)
+    prompts = prompt_rows(run, job_name, grouped=True).select(PROMPT_TABLES[job_name].columns)
     responses = run.load(LLM_RESPONSES)
     for try_no in range(1, max_tries + 1):
         prompts = unanswered(prompts, responses)

@@ -39,7 +39,7 @@ def count_tries(verdicts: DataFrame) -> DataFrame:
 
 
 def update_status(run: Run, batch: Batch, responses: DataFrame) -> None:
-    """Judge the new responses, and recount their codes: a late one may be the first accepted."""
+    """Validate the new responses, and recount their codes: a late one may be the first accepted."""
     earlier = run.store.read(ARRIVED_VERDICTS)
     judged = judge_answers(run, responses)
     batch.append(ARRIVED_VERDICTS, drop_seen(verdict_rows(judged), earlier, "response_id"))

@@ -37,6 +37,7 @@ QUEUE_LATENCY = Table(
 
 
 def capture_results(captures: DataFrame) -> DataFrame:
+    """Each capture's UTC hour, and whether it was usable, throttled or neither."""
     result = F.when(is_usable(), "usable").when(
         F.col("http_status") == THROTTLED_STATUS, "throttled"
     )

@@ -8,7 +8,13 @@ from placemill.catalog import JOBS
 from placemill.plans.content import taxonomy
 from placemill.plans.content.answers import RESPONSE_VERDICTS, response_verdicts
 from placemill.plans.content.jobs import CONTENT_TABLES, REJECTED_ANSWERS, content_run_job
-from placemill.plans.content.prompts import HELD_BACK_CODES, overview_prompts, photo_prompts
+from placemill.plans.content.prompts import (
+    HELD_BACK_CODES,
+    menu_prompts,
+    overview_prompts,
+    photo_prompts,
+)
+from placemill.plans.reviews.by_brand import grouped_reviews
 from placemill.sources.store import Store
 from placemill.sources.tables import INPUT_TABLES, JOB_LEDGER
 from tests.support.by_hand import record
@@ -95,6 +101,14 @@ def test_photo_prompts_list_the_codes_held_back(spark, odd_dir, out_dir):
     ]
 
 
+def test_prompts_read_the_grouped_table_only_when_asked(spark, odd_dir, out_dir):
+    with pytest.raises(FileNotFoundError):
+        menu_prompts(spark, odd_dir, out_dir, grouped=True)
+    grouped_reviews(spark, odd_dir, out_dir, max_words=2)
+    assert menu_prompts(spark, odd_dir, out_dir, grouped=True).first().reviews == "The soup"
+    assert len(menu_prompts(spark, odd_dir, out_dir).first().reviews.split(" ")) == 500
+
+
 def test_an_oversized_list_is_refused(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(taxonomy, "MAX_LIST_TERMS", 2)
     with pytest.raises(ValueError, match="more than 2 terms"):
