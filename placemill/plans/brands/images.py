@@ -9,6 +9,8 @@ from placemill.sources.tables import BRAND_IMAGES, Table
 
 # The types of older rows, and today's names for them.
 OLDER_TYPES = {"banner": "MAIN", "general_image": "IMAGE", "menu_image": "MENU"}
+
+# The fewest images that fill the site's gallery and its menu page.
 MIN_GENERAL = MIN_MENU = 6
 
 FILTERED_IMAGES = Table(

@@ -26,6 +26,7 @@ SUBCATEGORY_LABEL = "Brand Sub-Category:"
 SCORE_LABEL = "Brand Criteria Score:"
 PHOTO_SEPARATOR = "###"
 
+# The shortest text that fills a page, and the range of scores that the prompts ask for.
 MIN_CONTENT_WORDS = 101
 MIN_SCORE, MAX_SCORE = 6.0, 9.5
 

@@ -14,6 +14,7 @@ from placemill.plans.run import Run
 from placemill.sources.scratch import materialize
 from placemill.sources.tables import BRANDS, JOB_LEDGER, PAGE_CAPTURES, TAXONOMY, Table
 
+# The provider's markup.
 LAYOUT = {
     "panel": present("div.m6QErb"),
     "sections": every("div.iP2t7d", heading=first("h2.iL3Qke"), entries=every("div.iNvpkb")),

@@ -13,6 +13,7 @@ from placemill.plans.pages.captures import NEWEST, usable_captures
 from placemill.plans.pages.job import PageJob, explode_routed
 from placemill.sources.tables import BRANDS, Table
 
+# The page keys of a gallery's tabs, and the provider's markup for their tiles.
 TABS = ["all", "owner", "menu"]
 LAYOUT = {"tiles": every("a.OKAoZd", style=first("div.U39Pmb@style"), label=first("div.a3lFge"))}
 

@@ -18,6 +18,7 @@ from placemill.plans.pages.captures import current_main_pages, read_pages
 from placemill.plans.pages.job import PageJob
 from placemill.sources.tables import BRANDS, Table
 
+# The geocoder's markup. Only its first result counts.
 LAYOUT = {
     "result": first(
         "div#result-0",

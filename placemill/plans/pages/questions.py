@@ -14,6 +14,7 @@ from placemill.plans.pages.job import PageJob, explode_routed
 from placemill.provider import ORIGINAL, TRANSLATED
 from placemill.sources.tables import BRANDS, Table
 
+# The provider's markup. A thread's first text is its question.
 LIST_LAYOUT = {"question_ids": every("div.EkyQO@data-question-id")}
 THREAD_LAYOUT = {"texts": every("div.u1aFWb")}
 

@@ -16,6 +16,7 @@ from placemill.plans.reviews.fields import review_identity
 from placemill.plans.run import Run
 from placemill.sources.tables import BRAND_REVIEWS, BRANDS, Table
 
+# How many reviews are collected per brand, and how many words a photo or menu prompt quotes.
 REVIEWS_PER_BRAND = 100
 WORDS_PER_PROMPT = 500
 

@@ -50,8 +50,7 @@ class Service:
     def call(
         self, requests: DataFrame, keep: list[str], should_retry: Callable[..., bool] = is_transient
     ) -> DataFrame:
-        """One row per try: the identifying columns ``keep``, and ``attempt``, ``http_status``,
-        ``body`` and ``received_at``.
+        """One row per try: ``keep``, ``attempt``, ``http_status``, ``body`` and ``received_at``.
 
         Write the result before using it, since each action on it calls the service again. A task
         that is lost repeats its calls, but only one attempt of a task ever reaches a table.

@@ -14,6 +14,9 @@ from urllib.parse import urlencode, urlsplit
 
 from placemill.services.calls import Reply
 
+# Sampling that is loose enough for a repeated prompt to get a different answer.
+SAMPLING = {"temperature": 0.7, "top_p": 0.9}
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -38,8 +41,7 @@ class Endpoint:
             "model": self.model,
             "messages": [{"role": "user", "content": request["prompt"]}],
             "max_tokens": request["max_tokens"],
-            "temperature": 0.7,
-            "top_p": 0.9,
+            **SAMPLING,
         }
         return self._send(self.url, payload)
 

@@ -29,7 +29,10 @@ class Inbox:
     def __init__(self, spark: SparkSession, path: str, max_bytes_per_batch: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._options = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        self._options = {"maxFileAge": "36500d"}
+        if max_bytes_per_batch:
+            self._options["maxBytesPerTrigger"] = max_bytes_per_batch
 
     def stream(self, table: Table) -> DataFrame:
         self.folder.create(table.file_name)

@@ -12,6 +12,7 @@ from placemill.operators.dedupe import union_all
 from placemill.operators.sizing import input_bytes, input_file_count
 from placemill.plans.run import Run
 from placemill.session import side_by_side
+from placemill.sources.files import Folder
 from placemill.sources.store import Batch, Store
 from placemill.sources.tables import Table
 from placemill.streaming.inbox import Inbox
@@ -71,8 +72,12 @@ class StreamJob:
         run = Run(spark, data_dir, out_dir)
         tables = {table: run.given(table) for table in self.sources}
         inbox = Inbox(spark, run.store.folder / f"inbox/{self.name}")
-        is_split = all(input_file_count(rows) >= deliveries for rows in tables.values())
-        if is_split and deliveries > 1 and not self.needs_order and not inbox.folder.exists():
+        is_split = all(input_file_count(rows) >= max(deliveries, 2) for rows in tables.values())
+        # The first backfill's choice must last, or the other way would bring all rows again.
+        in_place = Folder(spark, run.store.folder / f"_checkpoints/{self.name}.in_place")
+        if is_split and not self.needs_order and not inbox.folder.exists():
+            in_place.create()
+        if in_place.exists():
             batch_bytes = max(map(input_bytes, tables.values())) // deliveries + 1
             self.start(run, Inbox(spark, data_dir, batch_bytes)).awaitTermination()
             return run.store

@@ -1,5 +1,6 @@
 """Streaming jobs when rows come out of order, twice, or in a batch that Spark replays."""
 
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -79,13 +80,25 @@ def test_a_later_backfill_takes_up_only_new_rows(spark, make_data, out_dir):
 def test_a_partitioned_table_is_streamed_where_it_lies(spark, odd_dir, tmp_path, out_dir):
     captures = spark.read.parquet(f"{odd_dir}/page_captures.parquet")
     captures.write.partitionBy("kind").parquet(str(tmp_path / "page_captures.parquet"))
-    for _ in range(2):
-        progress = stream_fetch_progress(spark, str(tmp_path), out_dir)
+    for deliveries in (3, 100):
+        progress = stream_fetch_progress(spark, str(tmp_path), out_dir, deliveries)
         assert_same_rows(progress, sql_rows(odd_dir, "fetch_progress"))
     assert len(list(Path(out_dir, "_commits").glob("0*"))) >= 3
     assert not Path(out_dir, "inbox").exists()
 
 
+def test_a_file_that_was_written_long_before_it_arrives_counts(spark, odd_dir, tmp_path, out_dir):
+    run, inbox = Run(spark, odd_dir, out_dir), Inbox(spark, str(tmp_path / "in"))
+    inbox.folder.create(BRANDS.file_name)
+    rows = pq.read_table(f"{odd_dir}/brands.parquet")
+    for part, written_at in ((rows[:20], 1.7e9), (rows[20:], 1.6e9)):
+        path = inbox.folder / f"{BRANDS.file_name}/{written_at:.0f}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (written_at, written_at))
+        BRAND_UPSERT.start(run, inbox).awaitTermination()
+    assert_same_rows(run.store.read(BRAND_LOOKUP), sql_rows(odd_dir, "brand_lookup"))
+
+
 def test_micro_batches_can_split_skewed_joins(spark, make_data):
     settings = []
 
