@@ -53,15 +53,8 @@ class Handover:
             batch.append(self.target, conform(self.convert(numbered), self.target, needed=()))
 
 
-def _as_main_file_rows(profiles: DataFrame) -> DataFrame:
-    """The main file holds phones and embed snippets as the page shows them."""
-    return profiles.withColumns(
-        {
-            "phone": F.expr("'+' || phone_code || ' ' || phone"),
-            "emble": F.concat(F.lit('<iframe src="'), "emble", F.lit('"></iframe>')),
-            "scraped_at": F.col("captured_at"),
-        }
-    )
+def _as_scraped(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("captured_at", "scraped_at")
 
 
 def _as_question_lines(answers: DataFrame) -> DataFrame:
@@ -70,13 +63,9 @@ def _as_question_lines(answers: DataFrame) -> DataFrame:
 
 NEW_PLACES = Handover(WORK_LIST, ["code"], lambda rows: rows.withColumn("queued_at", F.now()))
 HANDOVERS = {
-    PROFILE_JOB.name: Handover(BRANDS, ["code"], _as_main_file_rows),
+    PROFILE_JOB.name: Handover(BRANDS, ["code"], _as_scraped),
     GALLERY_JOB.name: Handover(BRAND_IMAGES, ["code", "image_pos"]),
-    REVIEWS_JOB.name: Handover(
-        BRAND_REVIEWS,
-        ["code", "review_pos"],
-        lambda rows: rows.withColumnRenamed("captured_at", "scraped_at"),
-    ),
+    REVIEWS_JOB.name: Handover(BRAND_REVIEWS, ["code", "review_pos"], _as_scraped),
     QUESTIONS_JOB.name: Handover(
         FAQ_LINES, ["code", "question_pos", "answer_pos"], _as_question_lines
     ),
@@ -97,8 +86,14 @@ def directory_update_job(
 
     Searches give places, places give brands, brands give images, reviews and questions, and
     reviewed brands get content. Any job or report with the same output folder then sees them.
+    The tables that this fills need not exist among the inputs.
     """
     run = Run(spark, data_dir, out_dir)
+    filled = [handover.target for handover in (NEW_PLACES, *HANDOVERS.values())]
+    for table in filled:
+        if not run.inputs.exists(table.file_name):
+            run.use(table, table.empty(spark))
+
     run_searches(run)
     store_work_list(run, run.store.read(LISTINGS))
     NEW_PLACES.append(run, run.store.read(MERGED_WORK_LIST))
@@ -108,8 +103,8 @@ def directory_update_job(
     for job_name in CONTENT_JOBS:
         store_content(run, job_name)
 
-    grown = [LISTINGS, WORK_LIST, *(handover.target for handover in HANDOVERS.values())]
-    tables = {table.name: run.store.read(table) for table in [*grown, *CONTENT_TABLES.values()]}
+    grown = [LISTINGS, *filled, *CONTENT_TABLES.values()]
+    tables = {table.name: run.store.read(table) for table in grown}
     for job in (FEATURES_JOB, LOCATION_JOB):
         tables[job.output.name] = run.store.read(job.output, SUCCESS)
     return union_all(

@@ -75,6 +75,8 @@ class Run:
         return self.continuing(JOB_LEDGER, entries, outcomes.columns, JOB_NAMES.index(job_name))
 
     def _usual_path(self, table: Table) -> str | None:
-        """None for a table that jobs fill and that doesn't exist yet."""
-        is_yet_to_come = table in WRITTEN_BY_JOBS and not self.inputs.exists(table.file_name)
-        return None if is_yet_to_come else self.inputs / table.file_name
+        """None for a table that is absent from the inputs because only jobs fill it."""
+        if not self.inputs.exists(table.file_name):
+            if table in WRITTEN_BY_JOBS or self.store.live_folders(table):
+                return None
+        return self.inputs / table.file_name

@@ -64,6 +64,8 @@ def conform(rows: DataFrame, table: Table, needed: Iterable[str]) -> DataFrame:
     for older, current in OLDER_NAMES.get(table, {}).items():
         if older in rows.columns and current not in rows.columns:
             rows = rows.withColumnRenamed(older, current)
+    if table is BRANDS and {"phone", "phone_code", "emble"} <= set(rows.columns):
+        rows = _as_shown(rows)
     order_column = table.columns[0]
     if order_column not in rows.columns:
         numbered = "_file_order" in rows.columns
@@ -74,6 +76,19 @@ def conform(rows: DataFrame, table: Table, needed: Iterable[str]) -> DataFrame:
     return rows.select([_as_declared(field, types.get(field.name)) for field in table.schema])
 
 
+def _as_shown(brands: DataFrame) -> DataFrame:
+    """Put split phones and bare embed URLs back into the form that the main file keeps them in."""
+    country_code = F.regexp_extract("phone_code", "[0-9]+", 0)
+    is_bare_url = F.col("emble").startswith("http")
+    snippet = F.concat(F.lit('<iframe src="'), "emble", F.lit('"></iframe>'))
+    return brands.withColumns(
+        {
+            "phone": F.coalesce(F.concat(F.lit("+"), country_code, F.lit(" "), "phone"), "phone"),
+            "emble": F.when(is_bare_url, snippet).otherwise(F.col("emble")),
+        }
+    )
+
+
 def _as_declared(field: StructField, given_type: str | None) -> Column:
     """The column in its declared type. Text in place of a list or struct is read as JSON."""
     value = F.col(field.name) if given_type else F.lit(None)

@@ -1,5 +1,6 @@
 """What jobs store besides their main table, and how they build on earlier runs."""
 
+import shutil
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -169,10 +170,10 @@ def test_collection_checks_its_sources_before_any_write(spark, make_data, out_di
     assert not Path(out_dir).exists()
 
 
-def test_a_search_becomes_a_brand_that_is_ready_to_publish(spark, make_data, out_dir):
+def test_a_search_becomes_a_brand_that_is_ready_to_publish(spark, make_data, tmp_path, out_dir):
     new = work_list_upsert_job(spark, make_data(**ONE_SEARCH)).first().code
     phone = '<button data-tooltip="Copy phone number">+999 28-3829 1234</button>'
-    data_dir = make_data(
+    all_tables = make_data(
         **ONE_SEARCH,
         taxonomy=taxonomy(),
         page_captures=[
@@ -187,6 +188,8 @@ def test_a_search_becomes_a_brand_that_is_ready_to_publish(spark, make_data, out
             for job_name, text in (("overview", overview_answer()), ("photo", photo_answer()))
         ],
     )
+    collected = shutil.ignore_patterns("work_list.*", "brand*", "faq_lines.*", "job_ledger.*")
+    data_dir = str(shutil.copytree(all_tables, tmp_path / "first_run", ignore=collected))
     added = dict(directory_update_job(spark, data_dir, out_dir).collect())
     assert [added[name] for name in ("brands", "brand_images", "brand_reviews", "faq_lines")] == [
         1,

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from placemill.operators.columns import MissingColumnsError
 from placemill.plans.brands.faq import SITE_FAQ, faq_format_job
-from placemill.plans.brands.main_file import brand_export_job
+from placemill.plans.brands.main_file import BRAND_EXPORT, brand_export_job
 from placemill.plans.reviews.archive import REVIEW_ARCHIVE, review_csv_append
 from placemill.sources import store as store_module
 from placemill.sources.csv_files import read_lenient_csv
@@ -156,6 +156,14 @@ def test_question_file_can_be_a_csv_and_a_rerun_replaces_the_output(
     )
 
 
+def test_a_main_file_with_split_phones_and_bare_embed_urls_exports_unchanged(spark, tmp_path):
+    row = dict.fromkeys(BRAND_EXPORT.columns[1:], "1")
+    row |= {"phone": "02838291234", "phone_code": "999.0", "emble": "https://maps.example/embed"}
+    (tmp_path / "main.csv").write_text(f"{','.join(row)}\n{','.join(row.values())}\n")
+    brand = brand_export_job(spark, str(tmp_path), source=str(tmp_path / "main.csv")).first()
+    assert (brand.phone_code, brand.phone, brand.emble) == ("999", row["phone"], row["emble"])
+
+
 def test_brand_export_takes_older_names_and_refuses_missing_columns(
     spark, odd_dir, tmp_path, out_dir
 ):
