@@ -1,29 +1,40 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import sys
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.operators.joins import lookup
+from placemill.operators.sizing import input_bytes
 from placemill.sources.scratch import materialize
 
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A task merges the edges of this many Arrow batches at a time, which bounds its memory.
 _BATCHES_PER_MERGE = 100
 
+# A task gets about this much of the stored edges. The more it sees, the fewer passes are needed.
+_TASK_BYTES = 16 * 1024**2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the string nodes of the edges ``a``-``b``: one row of ``node`` and ``component``.
+    """Label the nodes of the edges ``a``-``b``: one row of ``node`` and ``component``.
 
     The label is an arbitrary node of the component. Each pass gives the nodes a fresh hash order
     and merges every node into its least neighbour, so the graph shrinks by a constant factor
-    whatever its shape. No component or neighbourhood is ever gathered in one task.
+    whatever its shape. No task gets more than a fixed share of bytes, however large a component is.
     """
     merges = []
     while True:
+        edges = materialize(edges.select("a", "b"), "edges")
+        edges = edges.coalesce(input_bytes(edges) // _TASK_BYTES + 1)
         stars = materialize(_local_stars(edges, seed=len(merges)), "stars")
         # Once no node is in two stars, the stars are the components.
         if stars.groupBy("node").count().where("count > 1").isEmpty():
@@ -42,22 +53,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """As ``connected_components``, with the smallest node of each component as its label."""
+    labels = connected_components(edges)
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return lookup(labels, smallest, "component").selectExpr("node", "smallest AS component")
+
+
+def least_linked(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """Inside a task: for each node from 0 up, the least one that the pairs ``ends`` lead to."""
+    hubs = np.arange(n_nodes)
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(hubs, ends.max(axis=1), ends.min(axis=1))
+        while (hubs != hubs[hubs]).any():
+            hubs = hubs[hubs]
+        ends = hubs[ends]
+    return hubs
+
+
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Replace what each task can see of a component by a star around its least node."""
 
     def stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while chunk := list(islice(batches, _BATCHES_PER_MERGE)):
             ends, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
-            ranks = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view(np.int64)
+            ranks = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
             order = np.argsort(ranks, kind="stable")
-            ends = np.argsort(order)[ends].reshape(-1, 2)
-            hubs = np.arange(len(nodes))
-            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-                np.minimum.at(hubs, ends.max(axis=1), ends.min(axis=1))
-                while (hubs != hubs[hubs]).any():
-                    hubs = hubs[hubs]
-                ends = hubs[ends]
+            hubs = least_linked(len(nodes), np.argsort(order)[ends].reshape(-1, 2))
             nodes, ranks = nodes[order], ranks[order]
             yield pd.DataFrame({"node": nodes, "hub": nodes[hubs], "rank": ranks[hubs]})
 
-    return edges.select("a", "b").mapInPandas(stars, "node string, hub string, rank bigint")
+    kind = edges.schema["a"].dataType.simpleString()
+    return edges.mapInPandas(stars, f"node {kind}, hub {kind}, rank bigint")
