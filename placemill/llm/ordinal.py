@@ -35,9 +35,13 @@ def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray
 
 
 def fit_ordinal(
-    matrix: Sparse, n_columns: int, ranks: np.ndarray, penalty: float
+    parts: list[Sparse], n_columns: int, ranks: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds for ranks from 0 up, each of which occurs, with a ridge penalty."""
+    """Weights and thresholds for ranks from 0 up, each of which occurs, with a ridge penalty.
+
+    The matrix comes as consecutive ``parts`` of its rows, which keeps intermediate arrays small.
+    """
+    part_ends = np.cumsum([part.n_rows for part in parts])
 
     def split(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gaps between thresholds are held as logarithms, which keeps them positive."""
@@ -46,7 +50,8 @@ def fit_ordinal(
 
     def loss_and_slope(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = split(parameters)
-        cuts, scores = np.array([-np.inf, *steps.cumsum(), np.inf]), matrix.times(weights)
+        cuts = np.array([-np.inf, *steps.cumsum(), np.inf])
+        scores = np.concatenate([part.times(weights) for part in parts])
         over, under = scores - cuts[ranks], cuts[ranks + 1] - scores
         # The probability of a rank is sigmoid(over) * sigmoid(under) * (1 - exp(-over - under)).
         between = -np.expm1(cuts[ranks] - cuts[ranks + 1])
@@ -54,7 +59,9 @@ def fit_ordinal(
         by_over, by_under = (1 - 1 / between - _sigmoid(-margin) for margin in (over, under))
         by_cut = np.bincount(ranks + 1, by_under) - np.bincount(ranks, by_over, len(cuts))
         by_step = by_cut[1:-1][::-1].cumsum()[::-1] * np.append(1, steps[1:])
-        by_weight = matrix.weighted_sum(by_over - by_under, n_columns) + penalty * weights
+        by_weight = penalty * weights
+        for part, by_score in zip(parts, np.split(by_over - by_under, part_ends)):
+            by_weight += part.weighted_sum(by_score, n_columns)
         return loss.sum() + penalty * (weights @ weights) / 2, np.append(by_weight, by_step)
 
     weights, steps = split(_minimise(loss_and_slope, np.zeros(n_columns + ranks.max())))

@@ -86,12 +86,13 @@ def fit(
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), weights)
 
-    features = _stacked(list(_feature_parts(examples["text"].combine_chunks())))
-    relevance = _relevance(features, ranks)
-    used = np.flatnonzero(relevance)
-    rows, columns, values = (field[relevance[features.columns] > 0] for field in features[:3])
-    scaled = Sparse(rows, used.searchsorted(columns), values * relevance[columns], len(ranks))
-    fitted, thresholds = fit_ordinal(scaled, len(used), ranks, penalty)
+    parts = [part for chunk in examples["text"].chunks for part in _feature_parts(chunk)]
+    relevance = _relevance(parts, ranks)
+    used, renumbered = np.flatnonzero(relevance), np.cumsum(relevance > 0, dtype=np.int32) - 1
+    for at, part in enumerate(parts):
+        rows, columns, values = (field[relevance[part.columns] > 0] for field in part[:3])
+        parts[at] = Sparse(rows, renumbered[columns], values * relevance[columns], part.n_rows)
+    fitted, thresholds = fit_ordinal(parts, len(used), ranks, penalty)
     weights[used] = fitted * relevance[used]
     return QualityModel(grades, thresholds, weights)
 
@@ -178,28 +179,20 @@ def _features(texts: pa.Array) -> Sparse:
     )
 
 
-def _stacked(parts: list[Sparse]) -> Sparse:
-    first_rows = np.cumsum([0, *(part.n_rows for part in parts)]).tolist()
-    return Sparse(
-        np.concatenate([part.rows + first for part, first in zip(parts, first_rows)]),
-        np.concatenate([part.columns for part in parts]),
-        np.concatenate([part.values for part in parts]),
-        first_rows[-1],
-    )
-
-
-def _relevance(features: Sparse, ranks: np.ndarray) -> np.ndarray:
+def _relevance(parts: list[Sparse], ranks: np.ndarray) -> np.ndarray:
     """A scale per feature that lets telling words get large weights from few examples.
 
     For a word it is the log ratio of its frequency in one grade and in the others (Wang and Manning
     2012), less two standard errors, squared. A word that may be independent of the grade gets 0.
     """
-    totals, relevance = np.bincount(features.columns, minlength=_N_FEATURES), np.zeros(_N_FEATURES)
-    for rank, n_inside in enumerate(np.bincount(ranks)):
-        inside = np.bincount(features.columns[ranks[features.rows] == rank], minlength=_N_FEATURES)
+    counts = np.zeros((ranks.max() + 1, _N_FEATURES), np.int32)
+    for part, own in zip(parts, np.split(ranks, np.cumsum([part.n_rows for part in parts]))):
+        np.add.at(counts.ravel(), own[part.rows] * _N_FEATURES + part.columns, np.int32(1))
+    totals, relevance = counts.sum(axis=0), np.zeros(_N_FEATURES)
+    for inside, n_inside in zip(counts, np.bincount(ranks)):
         share = n_inside / len(ranks)
         inside, outside = inside + share, totals - inside + 1 - share
         ratio = np.abs(np.log(inside / share) - np.log(outside / (1 - share)))
         relevance = np.maximum(relevance, ratio - 2 * np.sqrt(1 / inside + 1 / outside))
     relevance[_WORD_SLOTS:] = 1
-    return relevance**2
+    return (relevance**2).astype(np.float32)
