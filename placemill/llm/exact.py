@@ -47,16 +47,15 @@ def exact_duplicates(
     hashed = digests.withColumn("hash", F.unhex(F.substring("text_sha256", 1, hash_bits // 4)))
     n_pieces = F.least(F.sum(F.col("n_bytes") + 8) / PIECE_BYTES, F.count("*") / 16)
     groups = hashed.groupBy("hash").agg(*group, F.ceil(n_pieces).alias("n_pieces"))
-    members = lookup(hashed, groups.where("group_size > 1"), "hash", "inner", salt_by="doc_id")
-    members = stored(members.select("doc_id", "keep_id", "n_pieces"), "hash-groups")
-
-    compared = stored(_compare_with_leaders(normal(texts.join(members, "doc_id"))), "compared")
-    confirmed = _regroup(compared.where("other_text IS NULL"), "leader", group)
-    colliding = compared.where("other_text IS NOT NULL")
-    if not colliding.isEmpty():
-        confirmed = confirmed.union(_regroup(colliding, "other_text", group))
+    members = lookup(hashed, groups.where("group_size > 1"), "hash", "inner")
+    members = stored(members.select("doc_id", "keep_id", "group_size", "n_pieces"), "hash-groups")
+
+    strays = stored(_unlike_their_leaders(normal(texts.join(members, "doc_id"))), "collisions")
+    if not strays.isEmpty():
+        alike = members.join(strays, "doc_id", "left_anti").withColumnRenamed("keep_id", "leader")
+        members = _regroup(alike, "leader", group).union(_regroup(strays, "text", group))
     keep_id = F.coalesce("keep_id", "doc_id")
-    return digests.join(confirmed, "doc_id", "left").select(
+    return digests.join(members, "doc_id", "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -87,8 +86,8 @@ def _normalised(rows: DataFrame, ignore_ascii_case: bool) -> DataFrame:
     return rows.mapInArrow(lower, rows.schema)
 
 
-def _compare_with_leaders(members: DataFrame) -> DataFrame:
-    """``doc_id``, ``leader``, and as ``other_text`` the member's text if it isn't the leader's."""
+def _unlike_their_leaders(members: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the members that share only the hash with their leader."""
     members = stored(members, "group-texts").withColumnRenamed("keep_id", "leader")
     leaders = members.where("doc_id = leader").select(
         "leader",
@@ -96,8 +95,8 @@ def _compare_with_leaders(members: DataFrame) -> DataFrame:
         F.explode(F.expr("sequence(0L, n_pieces - 1)")).alias("piece"),
     )
     pieces = members.withColumn("piece", F.pmod(F.xxhash64("doc_id"), "n_pieces"))
-    other_text = F.nullif("text", "leader_text").alias("other_text")
-    return pieces.join(leaders, ["leader", "piece"]).select("doc_id", "leader", other_text)
+    compared = pieces.join(leaders, ["leader", "piece"])
+    return compared.where("text != leader_text").select("doc_id", "text")
 
 
 def _regroup(members: DataFrame, key: str, group: list[Column]) -> DataFrame:
