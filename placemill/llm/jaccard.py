@@ -39,7 +39,10 @@ TILE_ROWS = 256
 _COUNT_KEY_BYTES = 4
 
 _SETS = """doc_id long, size long, digest binary, n_private long, prefix array<long>,
-    shingles array<long>"""
+    commonness double, shingles array<long>"""
+
+# What the sets of one group have in common.
+_SHAPE = ["size", "n_private", "prefix", "commonness"]
 
 
 class NearDuplicates(NamedTuple):
@@ -75,9 +78,8 @@ def near_duplicates(
     open_sets = sets.where("digest IS NOT NULL")
     verified = partial(_verified, sets=open_sets, least=least)
 
-    shape = ["size", "n_private", "prefix"]
-    distinct_sets = open_sets.groupBy("digest", *shape).agg(F.min("doc_id").alias("set_id"))
-    group = F.unhex(F.md5(F.to_json(F.struct(*shape))))
+    distinct_sets = open_sets.groupBy("digest", *_SHAPE).agg(F.min("doc_id").alias("set_id"))
+    group = F.unhex(F.md5(F.to_json(F.struct(*_SHAPE))))
     distinct_sets = stored(distinct_sets.withColumn("group", group), "distinct-sets")
 
     links = verified(_central_pairs(distinct_sets, least))
@@ -108,7 +110,7 @@ def _shingle_sets(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
 
     The ``n_private`` shingles that no other document has come first in the order. They match
     nothing and are left out of ``prefix``. If that leaves nothing, as for most documents, the
-    ``digest`` is null and no shingles are kept.
+    ``digest`` is null and no shingles are kept. ``commonness`` is the prefix's mean rank.
     """
     blocks = word_blocks(texts)
     shards = Shards.holding(blocks.agg(F.sum("n_words")).first()[0] or 0, _COUNT_KEY_BYTES)
@@ -156,10 +158,12 @@ def _prefixes(
     may_miss = sizes * (least.denominator - least.numerator) // least.denominator
     prefix_sizes = np.maximum(np.minimum(may_miss + 1, sizes) - n_private, 0)
 
-    digests, prefixes = [None] * len(sets), [shingles[:0]]
+    digests, prefixes, commonness = [None] * len(sets), [shingles[:0]], np.zeros(len(sets))
     for row in np.flatnonzero(prefix_sizes):
-        rare_first = np.argsort(ranks[bounds[row] : bounds[row + 1]], kind="stable")
-        prefixes.append(sets[row][rare_first[n_private[row] : may_miss[row] + 1]])
+        own_ranks = ranks[bounds[row] : bounds[row + 1]]
+        rarest = np.argsort(own_ranks, kind="stable")[: may_miss[row] + 1]
+        prefixes.append(sets[row][rarest[n_private[row] :]])
+        commonness[row] = own_ranks[rarest].mean()
         digests[row] = xxhash.xxh3_128_digest(sets[row])
     is_open = prefix_sizes > 0
     return pa.table(
@@ -169,15 +173,22 @@ def _prefixes(
             "digest": pa.array(digests, pa.binary()),
             "n_private": n_private,
             "prefix": lists_of(np.concatenate(prefixes).view(np.int64), prefix_sizes),
+            "commonness": commonness,
             "shingles": lists_of(shingles[is_open.repeat(sizes)].view(np.int64), sizes * is_open),
         }
     )
 
 
 def _postings(groups: DataFrame, *carried: str) -> DataFrame:
-    """One row per shingle (``bucket``) of each prefix, with how many ``remain`` from it on."""
-    listed = groups.select("*", F.posexplode("prefix").alias("at", "bucket"))
-    return listed.selectExpr("bucket", "member", "size", "size - n_private - at remain", *carried)
+    """Per shingle (``bucket``) of each prefix: the one ``before`` it, and how many ``remain``."""
+    return groups.select("*", F.posexplode("prefix").alias("at", "bucket")).selectExpr(
+        "bucket",
+        "member",
+        "size",
+        "get(prefix, at - 1) AS before",
+        "size - n_private - at AS remain",
+        *carried,
+    )
 
 
 def _may_link(a: Column, b: Column, least: Fraction) -> Column:
@@ -195,24 +206,26 @@ def _is_enough(common: Column, both_sizes: Column, least: Fraction) -> Column:
 def _grouped(sets: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """The groups, each named ``member`` after its smallest set, and the group of each set."""
     smallest = F.min("set_id").alias("member")
-    groups = sets.groupBy(*keys, "size", "n_private", "prefix").agg(smallest)
+    groups = sets.groupBy(*keys, *_SHAPE).agg(smallest)
     names = sets.groupBy(*keys).agg(smallest)
     return groups, lookup(sets.select(*keys, "set_id"), names, keys).select("member", "set_id")
 
 
 def _central_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each set with its group's first, and each group with the most central one of each shingle.
+    """Each set with its group's first, and with the most central group under each shingle.
 
-    That is the group with the fewest rarer shingles, which in a cluster is the unedited original.
+    That is the group whose rarest shingles are the commonest: in a cluster, the unedited original.
     """
     groups, membership = _grouped(sets, "group")
-    postings = _postings(groups)
-    entry = F.struct((F.col("remain") / F.col("size")).alias("share"), "size", "remain", "member")
+    postings = _postings(groups, "commonness")
+    entry = F.struct("commonness", "member", "size", "remain")
     centres = postings.groupBy("bucket").agg(
         F.max(entry).alias("centre"), F.count("*").alias("n_groups")
     )
     met = lookup(postings, centres.where("n_groups > 1"), "bucket", "inner")
-    pairs = met.where(_may_link(entry, F.col("centre"), least)).select("centre.member", "member")
+    passing = met.where(_may_link(entry, F.col("centre"), least))
+    group_pairs = passing.selectExpr("member", "centre.member AS centre").distinct()
+    pairs = lookup(membership, group_pairs, "member", "inner").select("centre", "set_id")
     pairs = pairs.union(membership).toDF("one", "other").where("one != other")
     return pairs.selectExpr("least(one, other) a", "greatest(one, other) b").distinct()
 
@@ -230,6 +243,8 @@ def _pairs_across_labels(sets: DataFrame, least: Fraction, tile_rows: int) -> Da
         left.join(right, ["bucket", "tile"])
         .where((x["label"] != y["label"]) & _may_link(x, y, least))
         .where((x["side"] != BOTH) | (x["member"] < y["member"]))
+        # Two groups that share the shingle before have met there already.
+        .where(F.coalesce(x["before"] != y["before"], F.lit(True)))
         .selectExpr("least(x.member, y.member) one", "greatest(x.member, y.member) other")
         .distinct()
     )

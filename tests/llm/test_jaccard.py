@@ -61,9 +61,15 @@ def test_dense_small_sets_with_many_ties(spark):
 def test_a_large_cluster_takes_a_linear_number_of_links(spark):
     chance = random.Random(5)
     original = prose(chance, 150)
-    found = near_duplicates(documents(spark, [edited(chance, original, 1) for _ in range(1500)]))
+    texts = [original]
+    for copy in range(1, 1500):
+        words = original.split()
+        for at in chance.sample(range(150), 1 + copy % 3):
+            words[at] = f"own{copy}"
+        texts.append(" ".join(words))
+    found = near_duplicates(documents(spark, texts))
     assert {label for _, label in clusters(found.members).values()} == {0}
-    assert found.links.count() < 10 * 1500
+    assert found.links.count() < 3 * 1500
 
 
 def test_the_threshold_is_inclusive_and_one_row_of_a_cluster_stays(spark):
