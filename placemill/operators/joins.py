@@ -79,14 +79,19 @@ def prefilter(rows: DataFrame, key: str, needed: Callable[[], DataFrame]) -> Dat
 
 
 def drop_seen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose key isn't in the history; both hold each key once.
+    """The rows of a batch whose key isn't in the history; both hold each key once."""
+    return batch.join(narrowed_history(history, batch, key), key, "left_anti")
 
-    A long history is first cut down to the batch's keys. Spark can broadcast those while it scans,
-    where an anti join alone would shuffle the whole history for every batch.
+
+def narrowed_history(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A long history cut down to the batch's keys, and a short one as it is.
+
+    Spark can broadcast those keys while it scans, where a join of the two alone would shuffle the
+    whole history for every batch.
     """
     if input_bytes(history) > _LONG_HISTORY * input_bytes(batch):
-        history = history.join(batch, key, "left_semi")
-    return batch.join(history, key, "left_anti")
+        return history.join(batch, key, "left_semi")
+    return history
 
 
 def overlay_first_match(rows: DataFrame, details: DataFrame, on: Names, order_by: str) -> DataFrame:

@@ -17,6 +17,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self.exists(name) and self._files.getFileStatus(self._path(name)).isDirectory()
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, none if it is missing."""
         path = self._path(name)
@@ -31,9 +34,5 @@ class Folder:
         """Create an empty file; fail if it exists."""
         self._files.create(self._path(name), False).close()
 
-    def move(self, name: str, new_name: str) -> None:
-        if not self._files.rename(self._path(name), self._path(new_name)):
-            raise OSError(f"Could not move {self / name} to {self / new_name}")
-
     def _path(self, name: str):
         return self._path_class(self / name)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.text import or_else
+from placemill.operators.joins import drop_seen, keep_known
 from placemill.plans.ledger.entries import is_valid_code
+from placemill.plans.ledger.pending import first_rows
 from placemill.plans.pages.profile import BRAND_PROFILES, PROFILE_JOB
 from placemill.plans.run import Run
 from placemill.session import side_by_side
@@ -21,10 +23,12 @@ BRAND_LOOKUP = Table(
     key=("code",),
 )
 INVALID_BRAND_ROWS = Table("invalid_brand_rows", BRANDS.ddl)
+COUNTED_BRAND_ROWS = Table("counted_brand_rows", "row_id bigint")
 
 
 def upsert_brands(run: Run, batch: Batch, rows: DataFrame) -> None:
-    """Fold the batch into the stored rows of its codes. The order of batches doesn't matter."""
+    """Fold the new rows into the stored rows of their codes. Their order doesn't matter."""
+    rows = drop_seen(rows, run.store.read(COUNTED_BRAND_ROWS), "row_id")
     valid = rows.where(is_valid_code())
     versions = valid.selectExpr(
         "code", *_LAST_VALUES, "1L n_versions", "scraped_at first_scraped_at"
@@ -43,17 +47,23 @@ def upsert_brands(run: Run, batch: Batch, rows: DataFrame) -> None:
         run.spark,
         [
             lambda: batch.upsert(BRAND_LOOKUP, merged),
-            lambda: batch.append(INVALID_BRAND_ROWS, invalid),
+            lambda: batch.append_all({INVALID_BRAND_ROWS: invalid, COUNTED_BRAND_ROWS: rows}),
         ],
     )
 
 
+def first_in_work_list(run: Run, rows: DataFrame) -> DataFrame:
+    """The rows that are their code's first in the work list, whose files come in any order."""
+    queued = keep_known(run.given(WORK_LIST).select("code", "row_id"), rows, "code")
+    return rows.join(first_rows(queued).select("row_id"), "row_id", "left_semi")
+
+
 # The batch job on each micro-batch. Its ledger entries keep later repeats of a code out.
 PROFILE_INGEST = StreamJob(
     "profile_ingest",
     {WORK_LIST: lambda rows: rows.where(is_valid_code())},
     PROFILE_JOB.process,
-    needs_order=True,
+    in_backfill=first_in_work_list,
 )
 BRAND_UPSERT = StreamJob("brand_lookup", {BRANDS: lambda rows: rows}, upsert_brands)
 

@@ -88,12 +88,16 @@ def match_waits(queued: DataFrame, captured: DataFrame) -> DataFrame:
 
 
 def update_waits(run: Run, batch: Batch, arrivals: DataFrame) -> None:
-    """Match the new rows, and match again the stored rows that a new capture could serve."""
+    """Match the new rows, and match again the stored rows that a new capture could serve.
+
+    Each of them is shown all its candidates, so a new match is never worse than the stored one.
+    """
     new_rows = arrivals.where("row_id IS NOT NULL").select("row_id", "code", "time")
     new_captures = arrivals.where("capture_id IS NOT NULL").select(PROFILE_CAPTURE_TIMES.columns)
     stored_rows = run.store.read(QUEUE_LATENCY).selectExpr("row_id", "code", "queued_at AS time")
-    queued = new_rows.unionByName(_near(stored_rows, new_captures))
-    captured = new_captures.unionByName(_near(run.store.read(PROFILE_CAPTURE_TIMES), arrivals))
+    queued = new_rows.unionByName(_near(stored_rows, new_captures, -MAX_WAIT)).distinct()
+    stored_captures = _near(run.store.read(PROFILE_CAPTURE_TIMES), queued, MAX_WAIT)
+    captured = new_captures.unionByName(stored_captures)
     waits = match_waits(queued, captured)
     side_by_side(
         run.spark,
@@ -104,15 +108,17 @@ def update_waits(run: Run, batch: Batch, arrivals: DataFrame) -> None:
     )
 
 
-def _near(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The history of the arrivals' codes on their days and on the days before and after."""
+def _near(history: DataFrame, arrivals: DataFrame, shift: int) -> DataFrame:
+    """The history of the arrivals' codes on their days and on the days ``shift`` away."""
     day = floor_micros("time", MAX_WAIT)
-    days = F.explode(F.array(day - MAX_WAIT, day, day + MAX_WAIT))
+    days = F.explode(F.array(day, day + shift))
     touched = arrivals.withColumn("day", days)
     return keep_known(history.withColumn("day", day), touched, ["code", "day"]).drop("day")
 
 
-PROGRESS_MONITOR = StreamJob("fetch_progress", {PAGE_CAPTURES: capture_results}, add_to_hours)
+PROGRESS_MONITOR = StreamJob(
+    "fetch_progress", {PAGE_CAPTURES: capture_results}, add_to_hours, key="window_start"
+)
 LATENCY_MONITOR = StreamJob(
     "queue_latency", {WORK_LIST: queue_times, PAGE_CAPTURES: profile_capture_times}, update_waits
 )

@@ -1,27 +1,13 @@
 """The folder in which workers leave Parquet files, in one subfolder ``<table>.parquet`` each.
 
-That is the layout of the input tables, so a table of many files can be streamed where it lies.
+That is the layout of the input tables, so they too are streamed where they lie.
 """
 
-import uuid
-from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from placemill.session import side_by_side
 from placemill.sources.files import Folder
 from placemill.sources.tables import Table
 
-_DELIVERED = "up_to="
-
-
-class StagedPart(NamedTuple):
-    hidden_name: str
-    name: str
-
 
 class Inbox:
     """``max_bytes_per_batch`` spreads a backlog over several micro-batches, oldest files first."""
@@ -35,35 +21,9 @@ class Inbox:
             self._options["maxBytesPerTrigger"] = max_bytes_per_batch
 
     def stream(self, table: Table) -> DataFrame:
-        self.folder.create(table.file_name)
+        """The table's files as they appear. It may be a folder, a single file or not there yet."""
+        name = table.file_name
+        # Spark streams nothing but an existing folder, unless the path is a pattern.
+        path = self.folder / (name if self.folder.is_folder(name) else f"{{{name}}}")
         reader = self.spark.readStream.schema(table.ddl).options(**self._options)
-        return reader.parquet(self.folder / table.file_name).selectExpr(*table.columns)
-
-    def stage(self, table: Table, rows: DataFrame, n_parts: int) -> list[StagedPart]:
-        """Cut the rows that were not delivered yet into ranges of their arrival order.
-
-        The parts are written under names that streams ignore, until they are delivered.
-        """
-        order = F.col(table.columns[0])
-        names = self.folder.names(table.file_name)
-        delivered = [
-            int(name.removeprefix(_DELIVERED)) for name in names if name.startswith(_DELIVERED)
-        ]
-        if delivered:
-            rows = rows.where(order > max(delivered))
-        first, last = rows.agg(F.min(order), F.max(order)).first()
-        if first is None:
-            return []
-        cuts = sorted({first - 1 + (last - first + 1) * at // n_parts for at in range(n_parts + 1)})
-
-        def write(low: int, high: int) -> StagedPart:
-            part = StagedPart(
-                f"{table.file_name}/_{uuid.uuid4().hex}", f"{table.file_name}/{_DELIVERED}{high}"
-            )
-            rows.where(order.between(low + 1, high)).write.parquet(self.folder / part.hidden_name)
-            return part
-
-        return side_by_side(self.spark, [partial(write, *bounds) for bounds in pairwise(cuts)])
-
-    def deliver(self, part: StagedPart) -> None:
-        self.folder.move(part.hidden_name, part.name)
+        return reader.parquet(path).selectExpr(*table.columns)

@@ -1,23 +1,25 @@
-"""Running a job on streams, exactly once per micro-batch."""
+"""Running a job on streams, exactly once per row."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placemill.operators.dedupe import union_all
 from placemill.operators.sizing import input_bytes, input_file_count
 from placemill.plans.run import Run
-from placemill.session import side_by_side
-from placemill.sources.files import Folder
 from placemill.sources.store import Batch, Store
 from placemill.sources.tables import Table
 from placemill.streaming.inbox import Inbox
 
+# A backfill commits at least this often, and at least once per MAX_BATCH_BYTES of files.
 DELIVERIES = 3
+MAX_BATCH_BYTES = 64 * 1024**3
+
+_FILE_VERSION = ["file_path", "file_size", "file_modification_time"]
 
 
 @dataclass(frozen=True)
@@ -26,15 +28,17 @@ class StreamJob:
 
     ``sources`` maps each streamed table to the step that narrows its stream to what the job reads.
     ``process`` gets one micro-batch, with the rows of several sources stacked, and writes to the
-    batch that it is given. ``needs_order`` says that rows must come in their arrival order.
+    batch that it is given. It must ignore a row that it has had before. Rows that differ in ``key``
+    don't affect each other. ``in_backfill`` may drop rows in the light of the whole stored table.
     """
 
     name: str
     sources: dict[Table, Callable[[DataFrame], DataFrame]]
     process: Callable[[Run, Batch, DataFrame], None]
-    needs_order: bool = False
+    key: str = "code"
+    in_backfill: Callable[[Run, DataFrame], DataFrame] = lambda run, rows: rows
 
-    def apply(self, run: Run, rows: DataFrame, number: int) -> None:
+    def apply(self, run: Run, rows: DataFrame, number: int | str) -> None:
         """Process a micro-batch unless it is committed, as one that Spark replays may be."""
         label = f"{self.name}_{number}"
         if label not in run.store.labels():
@@ -42,49 +46,72 @@ class StreamJob:
                 self.process(run, batch, rows)
 
     def start(self, run: Run, inbox: Inbox, **trigger: object) -> StreamingQuery:
-        """Follow the inbox. ``trigger`` goes to Spark; without it the query ends once caught up.
+        """Follow the inbox. ``trigger`` goes to Spark; without it the query ends once caught up."""
+        for table in self.sources:
+            if not inbox.folder.exists(table.file_name):
+                inbox.folder.create(table.file_name)
+        return self._follow(run, inbox, self.name, self.apply, trigger)
 
-        The stream's checkpoint lies in the output folder, as neither is of use without the other.
+    def backfill(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None, deliveries: int
+    ) -> Store:
+        """Stream the input tables through the job where they lie, in batches sized by bytes.
+
+        Spark cannot split a file between micro-batches, so with too few files each micro-batch is
+        committed in parts. A backfill that was stopped goes on where it was, and a later one takes
+        up what is new, whatever its ids are.
         """
+        run = Run(spark, data_dir, out_dir)
+        tables = [run.given(table) for table in self.sources]
+        batch_bytes = min(max(map(input_bytes, tables)) // deliveries + 1, MAX_BATCH_BYTES)
+        n_parts = -(-deliveries // max(1, *map(input_file_count, tables)))
+        edition = self._edition(run, tables)
+
+        def in_parts(run: Run, rows: DataFrame, number: int) -> None:
+            for part in range(n_parts):
+                share = rows.where(F.pmod(F.xxhash64(self.key), n_parts) == part)
+                label = f"{edition}_{number}_{part + 1}_of_{n_parts}"
+                self.apply(run, self.in_backfill(run, share), label)
+
+        inbox = Inbox(spark, data_dir, batch_bytes)
+        self._follow(run, inbox, f"{self.name}_{edition}", in_parts, {}).awaitTermination()
+        return run.store
+
+    def _follow(
+        self,
+        run: Run,
+        inbox: Inbox,
+        checkpoint: str,
+        handle: Callable[[Run, DataFrame, int], None],
+        trigger: dict,
+    ) -> StreamingQuery:
+        """The checkpoint lies in the output folder, as neither is of use without the other."""
         streams = [narrow(inbox.stream(table)) for table, narrow in self.sources.items()]
 
         def on_batch(rows: DataFrame, number: int) -> None:
             # A fresh run lists the input folders again, and so sees files added in the meantime.
-            self.apply(Run(run.spark, run.inputs.path, run.store.folder.path), rows, number)
+            handle(Run(run.spark, run.inputs.path, run.store.folder.path), rows, number)
 
         return (
             union_all(streams)
             .writeStream.foreachBatch(on_batch)
-            .option("checkpointLocation", run.store.folder / f"_checkpoints/{self.name}")
+            .option("checkpointLocation", run.store.folder / f"_checkpoints/{checkpoint}")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
-    def backfill(
-        self, spark: SparkSession, data_dir: str, out_dir: str | None, deliveries: int
-    ) -> Store:
-        """Stream the input tables through the job in several micro-batches.
+    def _edition(self, run: Run, tables: list[DataFrame]) -> str:
+        """A name for the input that lasts as long as files are only added to it.
 
-        Tables of several files are streamed where they lie, unless the job needs their order. All
-        others are copied to an inbox in ranges of that order. Either way a backfill that was
-        stopped goes on where it was, and a later one takes up only what is new.
+        Spark knows a file by its path, and would miss the rows of one that was rewritten. Each
+        rewrite therefore starts a new stream, which brings all rows again.
         """
-        run = Run(spark, data_dir, out_dir)
-        tables = {table: run.given(table) for table in self.sources}
-        inbox = Inbox(spark, run.store.folder / f"inbox/{self.name}")
-        is_split = all(input_file_count(rows) >= max(deliveries, 2) for rows in tables.values())
-        # The first backfill's choice must last, or the other way would bring all rows again.
-        in_place = Folder(spark, run.store.folder / f"_checkpoints/{self.name}.in_place")
-        if is_split and not self.needs_order and not inbox.folder.exists():
-            in_place.create()
-        if in_place.exists():
-            batch_bytes = max(map(input_bytes, tables.values())) // deliveries + 1
-            self.start(run, Inbox(spark, data_dir, batch_bytes)).awaitTermination()
-            return run.store
-
-        staging = [partial(inbox.stage, table, rows, deliveries) for table, rows in tables.items()]
-        for parts in list(zip_longest(*side_by_side(spark, staging))) or [()]:
-            for part in filter(None, parts):
-                inbox.deliver(part)
-            self.start(run, inbox).awaitTermination()
-        return run.store
+        seen, n_rewrites = f"_checkpoints/{self.name}.files", 0
+        if stored := [rows for rows in tables if input_file_count(rows)]:
+            is_rerun = run.store.folder.exists(seen)
+            files = union_all([rows.select("_metadata.*").select(_FILE_VERSION) for rows in stored])
+            files.distinct().write.parquet(run.store.folder / seen, mode="append")
+            if is_rerun:
+                versions = run.spark.read.parquet(run.store.folder / seen).distinct()
+                n_rewrites = versions.agg(F.count("*") - F.count_distinct("file_path")).first()[0]
+        return hashlib.sha256(f"{run.inputs.path} {n_rewrites}".encode()).hexdigest()[:12]

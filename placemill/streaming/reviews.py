@@ -1,13 +1,14 @@
 """Dropping the reviews that restarted workers deliver again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placemill.operators.dedupe import keep_first
-from placemill.operators.joins import drop_seen
+from placemill.operators.joins import narrowed_history
 from placemill.plans.ledger.entries import is_valid_code
 from placemill.plans.reviews.fields import review_identity
 from placemill.plans.run import Run
-from placemill.sources.store import Batch
+from placemill.sources.store import Batch, Store
 from placemill.sources.tables import BRAND_REVIEWS, Table
 from placemill.streaming.job import DELIVERIES, StreamJob
 
@@ -17,6 +18,9 @@ DISTINCT_REVIEWS = Table(
     scraped_at timestamp, identity binary""",
 )
 
+# The stored reviews of which an earlier row has arrived since.
+SUPERSEDED_REVIEWS = Table("superseded_reviews", "row_id bigint")
+
 
 def identified(reviews: DataFrame) -> DataFrame:
     valid = reviews.where(is_valid_code())
@@ -24,9 +28,22 @@ def identified(reviews: DataFrame) -> DataFrame:
 
 
 def append_first_seen(run: Run, batch: Batch, reviews: DataFrame) -> None:
-    """Of the stored reviews only the identity column is read, never their texts."""
+    """Of the stored reviews only identity and id are read, and no text is ever rewritten."""
+    stored = run.store.read(DISTINCT_REVIEWS).selectExpr("identity AS known", "row_id AS stored_id")
+    stored = narrowed_history(stored, reviews.selectExpr("identity AS known"), "known")
+    is_repeat = F.expr("identity = known AND row_id >= stored_id")
     first = keep_first(reviews, "identity", "row_id")
-    batch.append(DISTINCT_REVIEWS, drop_seen(first, run.store.read(DISTINCT_REVIEWS), "identity"))
+    batch.append(DISTINCT_REVIEWS, first.join(stored, is_repeat, "left_anti"))
+    if run.store.live_folders(DISTINCT_REVIEWS):
+        new = batch.read(DISTINCT_REVIEWS).selectExpr("identity AS known")
+        superseded = stored.join(new, "known", "left_semi").selectExpr("stored_id AS row_id")
+        batch.append(SUPERSEDED_REVIEWS, superseded)
+
+
+def distinct_reviews(store: Store) -> DataFrame:
+    """The first row of each review that has arrived."""
+    reviews = store.read(DISTINCT_REVIEWS).drop("identity")
+    return reviews.join(store.read(SUPERSEDED_REVIEWS), "row_id", "left_anti")
 
 
 def drop_recent_repeats(reviews: DataFrame, delay: str) -> DataFrame:
@@ -39,14 +56,11 @@ def drop_recent_repeats(reviews: DataFrame, delay: str) -> DataFrame:
     return timely.dropDuplicatesWithinWatermark(["identity"]).drop("identity")
 
 
-REVIEW_DEDUPE = StreamJob(
-    "review_dedupe", {BRAND_REVIEWS: identified}, append_first_seen, needs_order=True
-)
+REVIEW_DEDUPE = StreamJob("review_dedupe", {BRAND_REVIEWS: identified}, append_first_seen)
 
 
 def stream_review_dedupe(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep the first of each review as the stream arrives, however far apart its repeats come."""
-    store = REVIEW_DEDUPE.backfill(spark, data_dir, out_dir, deliveries)
-    return store.read(DISTINCT_REVIEWS).drop("identity")
+    return distinct_reviews(REVIEW_DEDUPE.backfill(spark, data_dir, out_dir, deliveries))
