@@ -1,71 +1,79 @@
-"""Naive Bayes over words, as two aggregations and a join.
+"""Naive Bayes over words, as aggregations and joins, for any number of words and classes.
 
 MLlib's version wants one vector per example, which would gather all texts of a hot key in one row.
 Here the evidence of any number of texts is summed in partial aggregates instead. Counts and weights
 are whole numbers, so no result depends on how the rows are partitioned.
+
+A class's word frequencies are smoothed towards those of all classes. The log odds of a word then
+fall into a gain, which is 0 where the class never had the word, and a cost that depends on the
+class alone. So the model needs a row only for each word and class that occurred together.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placemill.functions.text import matches
+from placemill.operators.joins import lookup
 
 # Weights are log odds in units of one millionth.
 WEIGHT_UNIT = 1e6
 
-# A model keeps only words that make up at least 1/MAX_WORDS of the training text. So it has at
-# most MAX_WORDS rows of at most MAX_CLASSES integers, about 50 MB, however much text there is.
-MAX_WORDS = 200_000
-MAX_CLASSES = 64
-
-# Added to a word's seen and expected counts, so that a rare word says next to nothing.
-SMOOTHING = 5
-
-
-def learn_weights(examples: DataFrame, text: str, label: Column, classes: list) -> DataFrame:
-    """Each ``word`` with its ``weights``: how much more than by chance each class uses it."""
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"A model has at most {MAX_CLASSES} classes")
-    if not classes:
-        return examples.limit(0).selectExpr(f"`{text}` AS word", "array(0) AS weights")
-    indexes = range(len(classes))
-    labelled = examples.select(text, (F.array_position(F.lit(classes), label) - 1).alias("class"))
-    counts = labelled.select("class", F.explode(_words(text)).alias("word"))
-    counts = counts.groupBy("word", "class").count().where("class >= 0")
-    by_class = ", ".join(f"sum(IF(class = {index}, count, 0))" for index in indexes)
-    tallies = F.expr(f"struct(sum(count) AS total, array({by_class}) AS by_class)")
-    words = counts.groupBy("word").agg(tallies.alias("own"))
-    words = words.withColumn("overall", counts.agg(tallies).scalar())
-    share = F.col("own.total") / F.col("overall.total")
-
-    def weight(seen: Column, class_size: Column) -> Column:
-        odds = (seen + SMOOTHING) / (share * class_size + SMOOTHING)
-        return (F.log(odds) * WEIGHT_UNIT).cast("int")
-
-    weights = F.zip_with("own.by_class", "overall.by_class", weight).alias("weights")
-    return words.where(share >= 1 / MAX_WORDS).select("word", weights)
-
-
-def sum_weights(
-    rows: DataFrame, text: str, key: list[str], model: DataFrame, n_classes: int
-) -> DataFrame:
-    """One row per key with ``scores``, each class's sum over all words of the key's texts."""
-    words = rows.select(*key, F.explode_outer(_words(text)).alias("word"))
-    sums = ", ".join(f"zeroifnull(sum(weights[{index}]))" for index in range(n_classes))
-    scored = words.join(F.broadcast(model), "word", "left")
-    return scored.groupBy(key).agg(F.expr(f"CAST(array({sums}) AS array<bigint>) AS scores"))
+# Each class is given this share of all training text on top of its own.
+SMOOTHING = 0.3
 
+# A word that was seen this often counts half, so that a rare word says next to nothing.
+HALF_TRUST = 50
 
-def with_chances(scored: DataFrame) -> DataFrame:
-    """Add ``chances``: the ``scores`` as probabilities that add up to 1."""
-    odds = F.transform("scores", lambda score: F.exp((score - F.col("best")) / WEIGHT_UNIT))
-    return (
-        scored.withColumn("best", F.array_max("scores"))
-        .withColumn("odds", odds)
-        .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda total, each: total + each))
-        .withColumn("chances", F.transform("odds", lambda each: each / F.col("all_odds")))
+
+def words_of(text: Column | str) -> Column:
+    """One row per word of the text, and one null for a text without any."""
+    return F.explode_outer(matches(F.lower(text), r"[\p{L}\p{M}]+")).alias("word")
+
+
+def learn_weights(counts: DataFrame) -> DataFrame:
+    """From ``word``, ``label`` and ``count``: each pair's total ``count`` and gain, as ``weight``.
+
+    Every word also gets a row with a null label, whose weight says how far the word is trusted.
+    """
+    pairs = counts.groupBy("word", "label").agg(F.sum("count").alias("count")).dropna()
+    total, of_word = F.col("total"), Window.partitionBy("word")
+    pairs = pairs.withColumns(
+        {"total": F.sum("count").over(of_word), "first_label": F.min("label").over(of_word)}
     )
+    trust = WEIGHT_UNIT * total / (total + HALF_TRUST)
+    gain = trust * F.log1p(F.col("count") / (SMOOTHING * total))
+    gains = pairs.select("word", "label", "count", gain.cast("int").alias("weight"))
+    words = pairs.where("label = first_label")
+    return gains.union(words.select("word", F.lit(None), total, trust.cast("int")))
+
+
+def learn_classes(labels: DataFrame, weights: DataFrame) -> DataFrame:
+    """From the ``label`` of each example: each class's ``n_examples`` and its ``cost`` per word."""
+    sizes = weights.groupBy("label").agg(F.sum("count").alias("n_words"))
+    all_words = sizes.where("label IS NULL").select("n_words").scalar()
+    cost = F.zeroifnull(F.log1p(F.col("n_words") / (SMOOTHING * all_words)))
+    classes = labels.groupBy("label").agg(F.count("*").alias("n_examples"))
+    return classes.join(sizes, "label", "left").select("label", "n_examples", cost.alias("cost"))
 
 
-def _words(text: str) -> Column:
-    return matches(F.lower(text), r"[\p{L}\p{M}]+")
+def class_chances(
+    counts: DataFrame, key: str, weights: DataFrame, classes: DataFrame
+) -> DataFrame:
+    """From ``key``, ``word`` and ``count``: the ``chance`` of each ``label`` for each key.
+
+    A class has a row, and a chance, only if it has had at least one of the key's words.
+    """
+    evidence = lookup(counts, weights.drop("count"), "word", "inner", salt_by=key)
+    gain = F.sum(F.col("count").cast("long") * F.col("weight")) / WEIGHT_UNIT
+    gains = evidence.groupBy(key, "label").agg(gain.alias("gain"))
+    # The fixed order makes sums of floating-point numbers repeatable.
+    rivals = Window.partitionBy(key).orderBy("label")
+    rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    trusted_words = F.max(F.when(F.isnull("label"), F.col("gain"))).over(rivals)
+    return (
+        lookup(gains, classes, "label")
+        .withColumn("score", F.col("gain") - trusted_words * F.col("cost") + F.log("n_examples"))
+        .withColumn("odds", F.exp(F.col("score") - F.max("score").over(rivals)))
+        .select(key, "label", (F.col("odds") / F.sum("odds").over(rivals)).alias("chance"))
+        .where("label IS NOT NULL")
+    )

@@ -1,11 +1,8 @@
 """Models that learn categories and stars from review texts, to spare calls to the language model.
 
-A saved model is a table of word weights and a one-row table with its classes and test results.
+A saved model is a table of word weights, a table of classes, and one row of test results.
 """
 
-import math
-from operator import add, mul
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,68 +10,59 @@ from placemill.functions.measures import star_rating
 from placemill.operators.columns import with_pinned
 from placemill.operators.joins import lookup
 from placemill.operators.sizing import spread
-from placemill.operators.word_weights import (
-    MAX_CLASSES,
-    WEIGHT_UNIT,
-    learn_weights,
-    sum_weights,
-    with_chances,
-)
+from placemill.operators.word_weights import class_chances, learn_classes, learn_weights, words_of
 from placemill.plans.ledger.entries import is_valid_code, ledger_categories
 from placemill.plans.run import Run
+from placemill.sources.scratch import materialize
 from placemill.sources.tables import BRAND_REVIEWS, JOB_LEDGER, Table
 
 MIN_STARS, MAX_STARS = 1, 5
 
-CATEGORY_WEIGHTS = Table("category_weights", "word string, weights array<int>")
+_WEIGHTS = "word string, label {}, count bigint, weight int"
+_CLASSES = "label {}, n_examples bigint, cost double"
+
+CATEGORY_WEIGHTS = Table("category_weights", _WEIGHTS.format("string"))
+CATEGORY_CLASSES = Table("category_classes", _CLASSES.format("string"))
 CATEGORY_MODEL = Table(
     "category_model",
-    "classes array<string>, n_test bigint, accuracy double, commonest_label_accuracy double",
+    "commonest_label string, n_test bigint, accuracy double, commonest_label_accuracy double",
 )
 CATEGORY_PREDICTIONS = Table(
     "category_predictions",
     "code string, label string, data_split string, predicted string, confidence double",
 )
-RATING_WEIGHTS = Table("rating_weights", CATEGORY_WEIGHTS.ddl)
+RATING_WEIGHTS = Table("rating_weights", _WEIGHTS.format("double"))
+RATING_CLASSES = Table("rating_classes", _CLASSES.format("double"))
 RATING_MODEL = Table(
     "rating_model",
-    "classes array<double>, priors array<int>, n_test bigint, rmse double, mean_label_rmse double",
+    "n_train bigint, mean_label double, n_test bigint, rmse double, mean_label_rmse double",
 )
 RATING_PREDICTIONS = Table(
     "rating_predictions", "row_id bigint, label double, data_split string, predicted double"
 )
 
 
-def is_held_out() -> Column:
+def with_split(rows: DataFrame) -> DataFrame:
     """Three in sixteen brands are kept for testing, each with all of its reviews."""
-    return F.substring("code", 1, 1).isin("0", "1", "2")
-
-
-def with_split(rows: DataFrame, held_out: Column) -> DataFrame:
+    held_out = F.substring("code", 1, 1).isin("0", "1", "2")
     split = F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train")
     return rows.withColumn("data_split", split)
 
 
-def predict_categories(reviews: DataFrame, weights: DataFrame, classes: list[str]) -> DataFrame:
-    """Each code with its likeliest category and the chance of that; null without any class."""
-    brands = with_chances(sum_weights(reviews, "review", ["code"], weights, len(classes)))
-    confidence = F.array_max("chances")
-    best = F.array_position("chances", confidence).cast("int")
-    predicted = F.element_at(_list(classes, "string"), best)
-    return brands.select("code", predicted.alias("predicted"), confidence.alias("confidence"))
+def predict_categories(counts: DataFrame, weights: DataFrame, classes: DataFrame) -> DataFrame:
+    """The likeliest category, and its chance, of each code that has a known word."""
+    best = F.max(F.struct("chance", "label"))
+    by_code = class_chances(counts, "code", weights, classes).groupBy("code")
+    return by_code.agg(best["label"].alias("predicted"), best["chance"].alias("confidence"))
 
 
-def predict_stars(
-    reviews: DataFrame, key: list[str], weights: DataFrame, classes: list[float], priors: list[int]
-) -> DataFrame:
-    """Each key with the expected number of stars for its text; null without any class."""
-    scored = sum_weights(reviews, "review", key, weights, len(classes))
-    scored = with_chances(
-        scored.withColumn("scores", F.zip_with("scores", _list(priors, "int"), add))
-    )
-    shares = F.zip_with("chances", _list(classes, "double"), mul)
-    expected = F.nullifzero(F.aggregate(shares, F.lit(0.0), add))
-    return scored.select(*key, F.round(expected, 6).alias("predicted"))
+def predict_stars(reviews: DataFrame, weights: DataFrame, classes: DataFrame) -> DataFrame:
+    """The expected number of stars of each ``row_id`` whose review has a known word."""
+    counts = reviews.select("row_id", words_of("review"), F.lit(1).alias("count"))
+    # Decimals add up to the same sum in any order.
+    share = (F.col("chance") * F.col("label")).cast("decimal(12, 10)")
+    by_review = class_chances(counts, "row_id", weights, classes).groupBy("row_id")
+    return by_review.agg(F.round(F.sum(share), 6).cast("double").alias("predicted"))
 
 
 def brand_category_model(
@@ -82,28 +70,38 @@ def brand_category_model(
 ) -> DataFrame:
     """Learn the categories that the language model assigned, and predict one for every brand.
 
-    If there are more categories than a model can hold, the commonest are learned.
+    A brand without any known word gets the commonest category.
     """
     run = Run(spark, data_dir, out_dir)
-    reviews, label = _usable_reviews(run), F.col("label")
+    words = spread(_usable_reviews(run)).select("code", words_of("review"))
+    counts = materialize(words.groupBy("code", "word").count(), "word-counts")
     labels = ledger_categories(run.load(JOB_LEDGER)).toDF("code", "label")
-    taught = labels.where(label.isNotNull() & ~is_held_out())
-    sizes = reviews.select("code").distinct().join(taught, "code").groupBy("label").count()
-    classes = [row.label for row in sizes.orderBy(F.desc("count"), "label").take(MAX_CLASSES)]
+    brands = with_split(counts.select("code").distinct().join(labels, "code", "left"))
+    brands = materialize(brands, "labelled-brands")
+    taught = brands.where("data_split = 'train'")
 
     with run.store.batch("category_model") as batch:
-        examples = lookup(spread(reviews), taught, "code", "inner", salt_by="row_id")
-        batch.replace(CATEGORY_WEIGHTS, learn_weights(examples, "review", label, classes))
-        predicted = predict_categories(spread(reviews), batch.read(CATEGORY_WEIGHTS), classes)
-        labelled = predicted.join(labels, "code", "left")
-        batch.replace(CATEGORY_PREDICTIONS, with_split(labelled, is_held_out()))
+        examples = lookup(counts, taught, "code", "inner", salt_by="word")
+        batch.replace(CATEGORY_WEIGHTS, learn_weights(examples))
+        batch.replace(CATEGORY_CLASSES, learn_classes(taught, batch.read(CATEGORY_WEIGHTS)))
+        weights, classes = batch.read(CATEGORY_WEIGHTS), batch.read(CATEGORY_CLASSES)
+        commonest, its_share = classes.selectExpr(
+            "max_by(label, (n_examples, label))", "max(n_examples) / sum(n_examples)"
+        ).first()
+        commonest = F.lit(commonest).cast("string")
+        predictions = brands.join(predict_categories(counts, weights, classes), "code", "left")
+        fallbacks = {
+            "predicted": F.coalesce("predicted", commonest),
+            "confidence": F.coalesce("confidence", F.lit(its_share)),
+        }
+        batch.replace(CATEGORY_PREDICTIONS, predictions.withColumns(fallbacks))
 
         tested = batch.read(CATEGORY_PREDICTIONS).where("data_split = 'test'")
         report = tested.agg(
-            _list(classes, "string").alias("classes"),
+            commonest.alias("commonest_label"),
             F.count("*").alias("n_test"),
-            F.avg((label == F.col("predicted")).cast("int")).alias("accuracy"),
-            F.avg(label.isin(classes[:1]).cast("int")).alias("commonest_label_accuracy"),
+            _accuracy(F.col("predicted")).alias("accuracy"),
+            _accuracy(commonest).alias("commonest_label_accuracy"),
         )
         batch.replace(CATEGORY_MODEL, report)
     return run.store.read(CATEGORY_PREDICTIONS)
@@ -112,31 +110,35 @@ def brand_category_model(
 def review_rating_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn stars from review texts, and predict each review's expected number of stars."""
+    """Learn stars from review texts, and predict each review's expected number of stars.
+
+    A review without any known word gets the mean of the training labels.
+    """
     run = Run(spark, data_dir, out_dir)
     rated = with_pinned(spread(_usable_reviews(run)), "rating", star_rating("star"))
     label = F.when(F.col("rating").between(MIN_STARS, MAX_STARS), F.col("rating"))
-    reviews = rated.withColumns({"label": label, "held_out": is_held_out()})
-    examples, stars = reviews.where("label IS NOT NULL AND NOT held_out"), F.round("label")
-    by_stars = examples.groupBy(stars).agg(F.count("*").alias("n"), F.sum("label").alias("total"))
-    sizes = sorted(by_stars.take(MAX_STARS))
-    classes = [row[0] for row in sizes]
-    priors = [round(math.log(row.n) * WEIGHT_UNIT) for row in sizes]
-    mean_label = sum(row.total for row in sizes) / sum(row.n for row in sizes) if sizes else None
+    reviews = with_split(rated.withColumn("label", label))
+    taught = reviews.where("data_split = 'train'")
+    n_train, mean_label = taught.agg(F.count("*"), F.round(F.avg("label"), 9)).first()
+    mean_label = F.lit(mean_label).cast("double")
 
     with run.store.batch("rating_model") as batch:
-        batch.replace(RATING_WEIGHTS, learn_weights(examples, "review", stars, classes))
-        key = ["row_id", "label", "held_out"]
-        predicted = predict_stars(reviews, key, batch.read(RATING_WEIGHTS), classes, priors)
-        batch.replace(RATING_PREDICTIONS, with_split(predicted, F.col("held_out")))
+        examples = taught.withColumn("label", F.round("label"))
+        counts = examples.select("label", words_of("review"), F.lit(1).alias("count"))
+        batch.replace(RATING_WEIGHTS, learn_weights(counts))
+        batch.replace(RATING_CLASSES, learn_classes(examples, batch.read(RATING_WEIGHTS)))
+        stars = predict_stars(reviews, batch.read(RATING_WEIGHTS), batch.read(RATING_CLASSES))
+        predictions = reviews.join(stars, "row_id", "left")
+        predicted = F.coalesce("predicted", mean_label)
+        batch.replace(RATING_PREDICTIONS, predictions.withColumn("predicted", predicted))
 
         tested = batch.read(RATING_PREDICTIONS).where("data_split = 'test'")
         report = tested.agg(
-            _list(classes, "double").alias("classes"),
-            _list(priors, "int").alias("priors"),
+            F.lit(n_train).cast("long").alias("n_train"),
+            mean_label.alias("mean_label"),
             F.count("*").alias("n_test"),
             _rmse(F.col("predicted")).alias("rmse"),
-            _rmse(F.lit(mean_label)).alias("mean_label_rmse"),
+            _rmse(mean_label).alias("mean_label_rmse"),
         )
         batch.replace(RATING_MODEL, report)
     return run.store.read(RATING_PREDICTIONS)
@@ -146,8 +148,8 @@ def _usable_reviews(run: Run) -> DataFrame:
     return run.load(BRAND_REVIEWS).where(is_valid_code() & (F.col("review") != ""))
 
 
-def _list(values: list, item_type: str) -> Column:
-    return F.lit(values).cast(f"array<{item_type}>")
+def _accuracy(predicted: Column) -> Column:
+    return F.avg(predicted.eqNullSafe(F.col("label")).cast("int"))
 
 
 def _rmse(predicted: Column) -> Column:
