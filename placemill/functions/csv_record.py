@@ -14,8 +14,10 @@ def raw_fields(record: Column) -> Column:
     return matches(F.concat(record, F.lit(",")), _FIELD, 1)
 
 
-def is_well_quoted(record: Column, fields: Column) -> Column:
-    return F.array_join(fields, ",") == record
+def record_problem(record: Column, fields: Column, n_columns: int) -> Column:
+    """Why a record with these raw fields is bad, or null."""
+    problem = F.when(F.array_join(fields, ",") != record, "bad_quoting")
+    return problem.when(F.size(fields) > n_columns, "too_many_fields")
 
 
 def field_value(field: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.functions.csv_record import field_value, is_well_quoted, raw_fields
+from placemill.functions.csv_record import field_value, raw_fields, record_problem
 from placemill.functions.text import before, delete, or_empty, replace
 from placemill.operators.columns import with_pinned
 from placemill.operators.ranking import number_subgroups
@@ -11,7 +11,8 @@ from placemill.operators.sizing import spread
 from placemill.plans.ledger.entries import SUCCESS, is_valid_code, route_by
 from placemill.plans.run import Run
 from placemill.provider import ORIGINAL, TRANSLATED
-from placemill.sources.intake import read_source
+from placemill.sources.csv_files import judge_csv
+from placemill.sources.intake import conform
 from placemill.sources.scratch import materialize
 from placemill.sources.tables import FAQ_LINES, Table
 
@@ -38,8 +39,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     record, fields = F.col("csv_record"), F.col("fields")
     records = spread(lines).where(~record.isin("", *_HEADERS))
     split = with_pinned(records, "fields", raw_fields(record))
-    problem = F.when(~is_well_quoted(record, fields), "bad_quoting")
-    problem = problem.when(F.size(fields) > len(FIELDS), "too_many_fields")
+    problem = record_problem(record, fields, len(FIELDS))
     values = (field_value(F.get(fields, at)).alias(name) for at, name in enumerate(FIELDS))
     return split.select("line_id", *values, problem.alias("problem"), record)
 
@@ -71,32 +71,40 @@ def tag_records(records: DataFrame) -> DataFrame:
     )
 
 
-def faq_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the question file leniently, setting bad records aside with the reason."""
-    run = Run(spark, data_dir, out_dir)
+def store_records(run: Run, source: str | None) -> DataFrame:
+    """Judge and store the records of a table of lines or a .csv file, and return the good ones."""
+    if source and source.endswith(".csv"):
+        judged = judge_csv(run.spark, source, "line_id")
+        judged = judged.withColumnsRenamed({"_problem": "problem", "_record": "bad_record"})
+        judged = conform(judged, FAQ_RECORDS, ["code", "question", "answer"])
+    else:
+        if source:
+            run.use_source(FAQ_LINES, source, ["csv_record"])
+        judged = parse_records(run.load(FAQ_LINES)).withColumnRenamed("csv_record", "bad_record")
     is_good = F.isnull("problem")
-    records = parse_records(run.load(FAQ_LINES)).select(
-        "*", F.when(~is_good, F.col("csv_record")).alias("bad_record"), route_by(is_good)
-    )
+    routing = {"bad_record": F.when(~is_good, F.col("bad_record")), "route": route_by(is_good)}
     with run.store.batch("faq_load") as batch:
-        batch.replace(FAQ_RECORDS, records)
+        batch.replace(FAQ_RECORDS, judged.withColumns(routing))
     return run.store.read(FAQ_RECORDS, SUCCESS).select("line_id", *FIELDS)
 
 
+def faq_csv_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
+) -> DataFrame:
+    """Load the question file leniently, setting bad records aside with the reason."""
+    return store_records(Run(spark, data_dir, out_dir), source)
+
+
 def faq_format_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Replace the site's CSV of tagged questions and answers.
 
     ``source`` may name another table of unparsed lines, or the question file itself as a .csv.
+    Its bad records are then set aside as ``faq_csv_load`` does.
     """
     run = Run(spark, data_dir, out_dir)
-    if source and source.endswith(".csv"):
-        records = read_source(spark, source, FAQ_RECORDS, ["code", "question", "answer"])
-    else:
-        if source:
-            run.use_source(FAQ_LINES, source, ["csv_record"])
-        records = good_records(run.load(FAQ_LINES))
+    records = store_records(run, source) if source else good_records(run.load(FAQ_LINES))
     with run.store.batch("faq_format") as batch:
         batch.replace(TAGGED_FAQ, tag_records(records))
         batch.replace(SITE_FAQ, batch.read(TAGGED_FAQ))

@@ -15,11 +15,13 @@ REVIEW_ARCHIVE = Table("review_archive", BRAND_REVIEWS.ddl, format="csv")
 def review_csv_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the reviews as CSV, one append per UTC month, and read the archive back.
 
-    Each month is committed on its own and only once, so archive a month when it is complete.
+    Each month is committed on its own. A later run appends the rows that are not archived yet.
     Everything survives the round trip, except that '' comes back as null.
     """
     run = Run(spark, data_dir, out_dir)
     month = or_else(F.date_format(utc_date("scraped_at"), "yyyy_MM"), "undated")
     label = F.concat(F.lit("reviews_"), month)
-    run.store.append_labelled(REVIEW_ARCHIVE, spread(run.load(BRAND_REVIEWS)), label)
+    archived = run.store.read(REVIEW_ARCHIVE).select("row_id")
+    new = spread(run.load(BRAND_REVIEWS)).join(archived, "row_id", "left_anti")
+    run.store.append_labelled(REVIEW_ARCHIVE, new, label)
     return run.store.read(REVIEW_ARCHIVE)

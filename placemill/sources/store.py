@@ -55,10 +55,10 @@ class Store:
         self._commit([batch.id], earlier)
 
     def append_labelled(self, table: Table, rows: DataFrame, label: Column) -> None:
-        """Append one batch per label in a single pass, skipping the labels that are committed."""
+        """Append one batch per label in a single pass."""
         earlier = self.labels()
         prefix = _new_id(earlier, "")
-        fresh = rows.where(~label.isin(earlier)).withColumn("batch", F.concat(F.lit(prefix), label))
+        fresh = rows.withColumn("batch", F.concat(F.lit(prefix), label))
         writer = _writer(table, fresh, "batch").partitionBy("batch")
         writer.mode("append").save(self.folder / table.name)
         written = map(_batch_id, self._batch_folders(table))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from placemill.operators.columns import MissingColumnsError
-from placemill.plans.brands.faq import SITE_FAQ, faq_format_job
+from placemill.plans.brands.faq import FAQ_RECORDS, SITE_FAQ, faq_format_job
 from placemill.plans.brands.main_file import BRAND_EXPORT, brand_export_job
 from placemill.plans.reviews.archive import REVIEW_ARCHIVE, review_csv_append
 from placemill.sources import store as store_module
@@ -176,3 +176,18 @@ def test_brand_export_takes_older_names_and_refuses_missing_columns(
     with pytest.raises(MissingColumnsError, match="rating"):
         brand_export_job(spark, odd_dir, out_dir, str(tmp_path / "lacking"))
     assert not Path(out_dir).exists()
+
+
+def test_a_damaged_question_file_gives_the_rows_of_its_table(spark, make_data, tmp_path, out_dir):
+    # Made up for the test: an overlong record and an unclosed quote among good records.
+    ends = ["q1,a1", "q2,a2,,extra", '"q3,a3', "q4,a4", '"q5","two\r\nlines"', '"q6']
+    records = [f"{code(1)},u,{end}" for end in ends]
+    source = tmp_path / "questions.csv"
+    source.write_bytes("\n".join(["code,map_url,question,answer", *records]).encode())
+    data_dir = make_data(faq_lines=[{"csv_record": record} for record in records])
+    from_file = faq_format_job(spark, data_dir, out_dir, str(source))
+    assert_same_rows(from_file.drop("line_id"), faq_format_job(spark, data_dir).drop("line_id"))
+    questions = from_file.where("type = 'Question'").orderBy("line_id").collect()
+    assert [row.content for row in questions] == ["q1", "q4", "q5"]
+    bad = Store(spark, out_dir).read(FAQ_RECORDS, "failed").orderBy("line_id").collect()
+    assert [row.bad_record for row in bad] == [records[1], records[2], records[5]]
