@@ -9,7 +9,7 @@ from placemill.functions.text import or_else
 from placemill.operators.joins import prefilter
 from placemill.plans.brands.main_file import last_rows
 from placemill.plans.content import answers
-from placemill.plans.content.taxonomy import collect_terms, with_options
+from placemill.plans.content.taxonomy import term_list, with_options
 from placemill.plans.ledger.entries import ledger_categories
 from placemill.plans.ledger.pending import without_content
 from placemill.plans.reviews.by_brand import (
@@ -129,8 +129,7 @@ def prompt_rows(run: Run, job_name: str, grouped: bool = False) -> DataFrame:
     described = texts.join(brands, "code", "left").toDF("code", "reviews", "name", "address")
     rows = due_codes(run, job_name, described)
     if job_name == "overview":
-        categories = collect_terms(run.load(TAXONOMY), "category")
-        rows = rows.withColumn("categories", F.lit(categories).cast("array<string>"))
+        rows = rows.withColumn("categories", term_list(run.load(TAXONOMY), "category"))
     return rows.withColumns(
         {"max_tokens": F.lit(MAX_TOKENS[job_name]), "prompt": fill_template(TEMPLATES[job_name])}
     )

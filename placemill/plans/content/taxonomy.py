@@ -10,10 +10,6 @@ from placemill.operators.sizing import input_bytes
 from placemill.plans.run import Run
 from placemill.sources.tables import TAXONOMY, Table
 
-# The lists are typed by people and don't grow with the data. One that is longer than this is a
-# wrong file, and is refused rather than sent to every task and into every prompt.
-MAX_LIST_TERMS = 50_000
-
 # Lists in files of up to this size are broadcast for joins.
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
@@ -42,12 +38,10 @@ def list_terms(taxonomy: DataFrame, list_name: str) -> DataFrame:
     return distinct_terms(taxonomy.where(F.col("list_name") == list_name))
 
 
-def collect_terms(taxonomy: DataFrame, list_name: str) -> list[str]:
-    """One list's terms in their order, for use as a literal."""
-    terms = list_terms(taxonomy, list_name).orderBy("first_entry").take(MAX_LIST_TERMS + 1)
-    if len(terms) > MAX_LIST_TERMS:
-        raise ValueError(f"The list '{list_name}' has more than {MAX_LIST_TERMS} terms")
-    return list(dict.fromkeys(row.term for row in terms))
+def term_list(taxonomy: DataFrame, list_name: str) -> Column:
+    """One list's terms in their order, as a value for every row."""
+    in_order = F.array_distinct(ordered_list("term", "first_entry"))
+    return list_terms(taxonomy, list_name).agg(in_order).scalar()
 
 
 def option_lists(taxonomy: DataFrame) -> DataFrame:

@@ -91,9 +91,9 @@ def frequent_review_terms(
     counts = (
         with_category(reviews, run.load(JOB_LEDGER))
         .select("category", F.explode(ascii_words("review")).alias("term"))
-        .where(~F.col("term").isin(dropped))
         .groupBy("category", "term")
         .agg(F.count("*").alias("term_count"))
+        .join(dropped, "term", "left_anti")
     )
     totals = counts.groupBy("category").agg(F.sum("term_count").alias("total_terms"))
     share = Fraction(str(min_share))

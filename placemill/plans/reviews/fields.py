@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions import urls
+from placemill.functions.arrays import ordered_list
 from placemill.functions.dates import time_before
 from placemill.functions.folding import ascii_only, ascii_tokens, unaccented
 from placemill.functions.measures import is_local_guide, reviewer_totals, star_rating
@@ -11,7 +12,7 @@ from placemill.functions.text import or_empty, plain_text
 from placemill.operators.joins import lookup
 from placemill.operators.sizing import spread
 from placemill.plans.brands.main_file import last_rows
-from placemill.plans.content.taxonomy import collect_terms
+from placemill.plans.content.taxonomy import list_terms
 from placemill.plans.ledger.entries import ledger_categories
 from placemill.plans.run import Run
 from placemill.sources.tables import BRAND_REVIEWS, BRANDS, JOB_LEDGER, TAXONOMY
@@ -19,6 +20,9 @@ from placemill.sources.tables import BRAND_REVIEWS, BRANDS, JOB_LEDGER, TAXONOMY
 # Stop words that are kept, because dropping them would turn a complaint into praise.
 NEGATIONS = ("not", "no", "nor", "never", "none", "nobody", "nothing", "neither", "nowhere")
 
+# Up to this many stop words are a constant of the plan. A longer list is joined.
+MAX_INLINE_WORDS = 5000
+
 
 def review_identity() -> Column:
     """A SHA-256 digest that is equal for repeats of a review, to shuffle in place of its text."""
@@ -28,8 +32,20 @@ def review_identity() -> Column:
     return F.unhex(F.sha2(F.concat_ws(",", *lengths, *parts), 256))
 
 
-def dropped_words(taxonomy: DataFrame) -> list[str]:
-    return [word for word in collect_terms(taxonomy, "stop_word") if word not in NEGATIONS]
+def dropped_words(taxonomy: DataFrame) -> DataFrame:
+    terms = list_terms(taxonomy, "stop_word").select("term").distinct()
+    return terms.where(~F.col("term").isin(*NEGATIONS))
+
+
+def without_words(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """From ``row_id`` and ``tokens``: ``n_tokens``, and the tokens ``kept``, which are no term."""
+    if len(inline := dropped.take(MAX_INLINE_WORDS + 1)) <= MAX_INLINE_WORDS:
+        kept = F.filter("tokens", lambda token: ~token.isin([row.term for row in inline]))
+        return rows.select("row_id", F.size("tokens").alias("n_tokens"), kept.alias("kept"))
+    tokens = rows.select("row_id", F.posexplode_outer("tokens").alias("at", "term"))
+    marked = lookup(tokens, dropped.withColumn("listed", F.lit(True)), "term", salt_by="row_id")
+    kept = ordered_list("term", "at", where=F.isnotnull("term") & F.isnull("listed"))
+    return marked.groupBy("row_id").agg(F.count("term").alias("n_tokens"), kept.alias("kept"))
 
 
 def review_brand_lookup(
@@ -63,15 +79,12 @@ def review_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None
     run = Run(spark, data_dir, out_dir)
     dropped = dropped_words(run.load(TAXONOMY))
     reviews = spread(run.load(BRAND_REVIEWS)).where("review IS NOT NULL")
-    return (
-        reviews.select("row_id", ascii_tokens("review").alias("tokens"))
-        .withColumn("kept", F.filter("tokens", lambda token: ~token.isin(dropped)))
-        .selectExpr(
-            "row_id",
-            "concat_ws(' ', kept) AS content",
-            "bigint(size(tokens)) AS n_tokens",
-            "bigint(size(kept)) AS n_kept",
-        )
+    tokens = reviews.select("row_id", ascii_tokens("review").alias("tokens"))
+    return without_words(tokens, dropped).selectExpr(
+        "row_id",
+        "concat_ws(' ', kept) AS content",
+        "bigint(n_tokens) AS n_tokens",
+        "bigint(size(kept)) AS n_kept",
     )
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -147,3 +148,28 @@ def test_models_learn_from_training_labels_only(spark, make_data, model, key):
     assert None not in [row["predicted"] for row in honest]
     assert [row["predicted"] for row in honest] == [row["predicted"] for row in swapped]
     assert [row["predicted"] for row in predictions({0: "5"})] == [None] * 6
+
+
+def test_every_one_of_many_categories_is_learned_from_its_one_rare_word(spark, make_data):
+    names = ["".join(letters) for letters in product("abcdefg", "hijklmnopq")]
+    codes = [f"f{number:035d}" for number in range(len(names))]
+    overview = {"job_name": "overview", "outcome": "success"}
+    data_dir = make_data(
+        brand_reviews=[{"code": c, "review": "the " * 5000 + n} for c, n in zip(codes, names)],
+        job_ledger=[overview | {"record_key": c, "category": n} for c, n in zip(codes, names)],
+    )
+    predictions = brand_category_model(spark, data_dir).orderBy("code").collect()
+    assert [row.predicted for row in predictions] == names
+
+
+def test_a_very_long_stop_word_list(spark, make_data):
+    terms = ["not", *(f"w{number}" for number in range(60_000))]
+    data_dir = make_data(
+        taxonomy=[{"list_name": "stop_word", "term": term} for term in terms],
+        brand_reviews=[{"review": text} for text in ("Not w1 good w59999 good!", "w7", "")],
+    )
+    assert sorted(review_tokens(spark, data_dir).collect()) == [
+        (1, "not good good !", 6, 4),
+        (2, "", 1, 0),
+        (3, "", 0, 0),
+    ]
