@@ -27,6 +27,20 @@ def parse_json(text: Text) -> Column:
     return F.get(F.array(value_at(items, "[0]")), F.when(is_whole, 0))
 
 
+def parse_object(text: Text, keys: list[str]) -> Column:
+    """The named keys of a JSON object as a variant, null unless all of the text is one object.
+
+    Of a repeated key the last value counts, where ``parse_json`` would refuse the text.
+    """
+    fields = ", ".join(f"`{key}` variant" for key in keys)
+    items = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]')),
+        f"array<struct<{fields}, `{_END_MARK}` boolean>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    return F.to_variant_object(F.get(items, F.when(F.get(items, 1)[_END_MARK], 0)))
+
+
 def parse_guarded_json(text: Text) -> Column:
     """Like ``parse_json``, for a text that may start with the provider's anti-script guard."""
     guard = provider.JSON_GUARD
