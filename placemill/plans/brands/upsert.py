@@ -66,10 +66,10 @@ def brand_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
             "code", *_SHARED, "hour_text AS hour", "scraped_at AS as_of", "'kept' AS action"
         )
         if run.store.live_folders(MAIN_TABLE):
-            # The stored row stands unless the main file has since got a newer one.
-            stored = run.store.read(MAIN_TABLE).withColumn("is_stored", F.lit(True))
-            both = stored.unionByName(target.withColumn("is_stored", F.lit(False)))
-            target = keep_last(both, "code", ["as_of", "is_stored"])
+            # Untouched rows follow the main file. What a profile changed stands while it is newer.
+            changed = run.store.read(MAIN_TABLE).where("action != 'kept'")
+            both = changed.unionByName(target).withColumn("is_kept", F.col("action") == "kept")
+            target = keep_last(both, "code", ["as_of", "is_kept"])
         pages = current_main_pages(run.load(PAGE_CAPTURES), "profile").where(is_valid_code())
         profiles = read_profiles(pages).withColumnRenamed("captured_at", "as_of")
         batch.replace(MAIN_TABLE, merge_profiles(target, profiles))

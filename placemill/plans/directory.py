@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placemill.operators.dedupe import union_all
 from placemill.operators.joins import drop_known
-from placemill.plans.brands.faq import FIELDS, good_records
+from placemill.plans.brands.faq import FIELDS
 from placemill.plans.content.jobs import CONTENT_TABLES, store_content
 from placemill.plans.ledger.entries import CONTENT_JOBS, SUCCESS
 from placemill.plans.pages.features import FEATURES_JOB
@@ -34,6 +34,8 @@ from placemill.sources.tables import (
     Table,
 )
 
+HANDED_OVER = Table("handed_over", "code string, target string", route_by="target")
+
 
 @dataclass(frozen=True)
 class Handover:
@@ -44,13 +46,13 @@ class Handover:
     convert: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def append(self, run: Run, rows: DataFrame) -> None:
-        """Add the rows of the codes that the target doesn't have yet, so a repeat adds nothing."""
+        """Add the rows of the codes that were not handed over yet, so a repeat adds nothing."""
         with run.store.batch(f"add_{self.target.name}") as batch:
-            present = run.load(self.target)
-            codes = good_records(present) if self.target is FAQ_LINES else present
-            new = drop_known(rows, codes, "code")
+            new = drop_known(rows, run.store.read(HANDED_OVER, self.target.name), "code")
             numbered = run.continuing(self.target, new, self.order)
-            batch.append(self.target, conform(self.convert(numbered), self.target, needed=()))
+            codes = new.select("code", F.lit(self.target.name).alias("target")).distinct()
+            added = conform(self.convert(numbered), self.target, needed=())
+            batch.append_all({self.target: added, HANDED_OVER: codes})
 
 
 def _as_scraped(rows: DataFrame) -> DataFrame:
@@ -96,7 +98,8 @@ def directory_update_job(
 
     run_searches(run)
     store_work_list(run, run.store.read(LISTINGS))
-    NEW_PLACES.append(run, run.store.read(MERGED_WORK_LIST))
+    unqueued = drop_known(run.store.read(MERGED_WORK_LIST), run.load(WORK_LIST), "code")
+    NEW_PLACES.append(run, unqueued)
     collect_and_hand_over(run, PROFILE_JOB)
     brand_jobs = [GALLERY_JOB, FEATURES_JOB, REVIEWS_JOB, QUESTIONS_JOB, LOCATION_JOB]
     side_by_side(spark, [partial(collect_and_hand_over, run, job) for job in brand_jobs])
