@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placemill.operators.columns import Names, name_list
+from placemill.operators.joins import SALT_SHARES
 from placemill.operators.sizing import input_bytes, size_setting
 
 # Rows whose unique order values share a block are ranked together, so this bounds a task's group.
@@ -22,7 +23,8 @@ def top_per_group(
 
     Spark applies a small limit in every task before the shuffle, which leaves a hot group with
     ``limit`` rows per input split. Where that is still too many, or the limit is too large for
-    Spark to do so, the groups are salted and cut once more before they are brought together.
+    Spark to do so, the groups are counted. The few that are too large are salted and cut once more
+    before they are brought together, and all others still take a single shuffle.
     """
     keys = name_list(key)
 
@@ -33,8 +35,10 @@ def top_per_group(
     splits = input_bytes(rows) // size_setting(rows, "spark.sql.files.maxPartitionBytes") + 1
     early_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if splits * limit > MAX_GROUP_ROWS or limit > early_limit:
-        n_salts = MAX_GROUP_ROWS // max(limit, 1) + 1
-        rows = cut(rows, F.pmod(F.xxhash64(order_by[-1]), n_salts))
+        if hot_keys := _large_groups(rows, keys):
+            is_hot, n_salts = F.xxhash64(*keys).isin(hot_keys), MAX_GROUP_ROWS // max(limit, 1) + 1
+            thinned = cut(rows.where(is_hot), F.pmod(F.xxhash64(order_by[-1]), n_salts))
+            rows = rows.where(~is_hot).union(thinned.select(rows.columns))
     return cut(rows)
 
 
@@ -71,5 +75,12 @@ def number_subgroups(
     )
 
 
+def _large_groups(rows: DataFrame, keys: list[str]) -> list[int]:
+    """The key hashes of the groups that outgrow a task. There are fewer than SALT_SHARES."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+    too_many = sizes.agg(F.greatest(F.sum("count") / SALT_SHARES, F.lit(MAX_GROUP_ROWS))).scalar()
+    return [group.key for group in sizes.where(F.col("count") > too_many).collect()]
+
+
 def _rows_before(keys: list[str]) -> Column:
     return F.sum("_size").over(Window.partitionBy(keys).orderBy("_block")) - F.col("_size")

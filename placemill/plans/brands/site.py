@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placemill.functions.arrays import or_no_items, ordered_list
 from placemill.functions.text import or_else
 from placemill.operators.dedupe import tally, union_all
+from placemill.operators.ranking import BLOCK_SIZE
 from placemill.plans.brands.faq import clean_records, good_records
 from placemill.plans.brands.hours import week_ranges, with_week
 from placemill.plans.brands.images import filter_images, passing_galleries
@@ -43,6 +44,22 @@ def review_counts(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("code").agg(F.count("*").alias("n_reviews"))
 
 
+def gallery_lists(images: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each code's first ``main_image``, and its ``images`` and ``menu_images`` in row order.
+
+    The lists are sorted in blocks of row ids, and one task only joins a code's blocks.
+    """
+    kind, lists = F.col("type"), {"images": "IMAGE", "menu_images": "MENU"}
+    blocks = images.groupBy("code", F.floor(F.col("row_id") / block_size).alias("block")).agg(
+        F.min(F.when(kind == "MAIN", F.struct("row_id", "image"))).alias("main"),
+        *(ordered_list("image", "row_id", where=kind == of).alias(to) for to, of in lists.items()),
+    )
+    return blocks.groupBy("code").agg(
+        F.min("main")["image"].alias("main_image"),
+        *(F.flatten(ordered_list(name, "block")).alias(name) for name in lists),
+    )
+
+
 def brand_site_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the site's nested records: each brand with its images, hours and counts.
 
@@ -51,16 +68,7 @@ def brand_site_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     run = Run(spark, data_dir, out_dir)
     valid = run.load(BRANDS).where(is_valid_code())
     brands = with_week(last_rows(valid, "orignalname", "fulladdress", "hour_text"))
-    kind = F.col("type")
-    galleries = (
-        filter_images(run.load(BRAND_IMAGES).where(is_valid_code()))
-        .groupBy("code")
-        .agg(
-            F.min_by("image", F.when(kind == "MAIN", F.col("row_id"))).alias("main_image"),
-            ordered_list("image", "row_id", where=kind == "IMAGE").alias("images"),
-            ordered_list("image", "row_id", where=kind == "MENU").alias("menu_images"),
-        )
-    )
+    galleries = gallery_lists(filter_images(run.load(BRAND_IMAGES).where(is_valid_code())))
     questions = clean_records(good_records(run.load(FAQ_LINES)))
     children = [
         ledger_categories(run.load(JOB_LEDGER)),

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.text import one_line, or_else
-from placemill.operators.joins import drop_known, prefilter
+from placemill.operators.joins import MIN_PREFILTER_BYTES, drop_known, prefilter
+from placemill.operators.sizing import input_bytes
 from placemill.plans.ledger.entries import FAILED, SUCCESS
 from placemill.plans.ledger.pending import unfinished_searches
 from placemill.plans.run import Run
@@ -46,6 +47,9 @@ def visit_links(searches: DataFrame, pages: DataFrame) -> DataFrame:
         F.posexplode_outer(shown_links()).alias("index", "link"),
     )
     links = links.withColumn("link_pos", F.col("index") + 1)
+    if input_bytes(pages) > MIN_PREFILTER_BYTES:
+        # Picking the pages, finding the hot links and the join itself each read the links.
+        links = materialize(links, "links")
     listed = passes_listing_gate()
     pages = prefilter(pages, "link", lambda: links)
     places = read_places(pages, place_fields() | featured_list()).withColumns(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions import urls
+from placemill.functions.arrays import or_no_items
 from placemill.functions.dates import iso_seconds
 from placemill.functions.measures import is_local_guide
 from placemill.functions.payload import (
@@ -166,6 +167,13 @@ def featured_review_fields(review: Json) -> dict[str, Column]:
     }
 
 
+def review_photos(review: Json) -> Column:
+    """The high-resolution URLs of a featured review's photos."""
+    photos = or_no_items(list_at(review, REVIEW_PATHS["photos"]))
+    shown = F.transform(photos, lambda photo: text_at(photo, PHOTO_URL_PATH))
+    return F.transform(shown, lambda url: urls.high_resolution_photo(url))
+
+
 def explode_featured(places: DataFrame, *keep: str) -> DataFrame:
     """One row per featured review, as the JSON column ``review`` at ``review_pos``."""
     reviews = places.select(*keep, F.posexplode(list_at("featured")).alias("index", "review"))
@@ -242,14 +250,14 @@ def review_photo_urls(spark: SparkSession, data_dir: str, out_dir: str | None =
         "link",
         "review_pos",
         text_at("review", REVIEW_PATHS["id"]).alias("review_id"),
-        F.posexplode(list_at("review", REVIEW_PATHS["photos"])).alias("index", "photo"),
+        F.posexplode(review_photos("review")).alias("index", "photo_url"),
     )
-    return photos.withColumn("url", text_at("photo", PHOTO_URL_PATH)).select(
+    return photos.select(
         "link",
         "review_pos",
         F.expr("index + 1 AS photo_pos"),
         "review_id",
-        urls.high_resolution_photo("url").alias("photo_url"),
+        "photo_url",
     )
 
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from placemill.operators import components, ranking
+from placemill.operators import components, components, ranking
 from placemill.operators.as_of import join_next_event
 from placemill.operators.chains import follow_chains
 from placemill.operators.columns import MissingColumnsError, project_strict, with_pinned
@@ -82,7 +82,7 @@ def test_drop_seen(spark, skewed, history_rows):
 
 
 @pytest.mark.parametrize(
-    "limit, max_group_rows, windows", [(3, 1000, 1), (3, 2, 2), (1500, 10**6, 2)]
+    "limit, max_group_rows, windows", [(3, 1000, 1), (3, 2, 2), (1500, 10**6, 1), (1500, 2, 2)]
 )
 def test_top_per_group(monkeypatch, skewed, limit, max_group_rows, windows):
     monkeypatch.setattr(ranking, "MAX_GROUP_ROWS", max_group_rows)
@@ -225,3 +225,10 @@ def test_strict_projection_names_all_missing_columns(skewed):
     assert project_strict(skewed, ["key", "row_id"]).columns == ["key", "row_id"]
     with pytest.raises(MissingColumnsError, match="owner, menu"):
         project_strict(skewed, ["owner", "key", "menu"])
+
+
+def test_integer_components_over_several_tasks_get_their_smallest_node(spark, monkeypatch):
+    monkeypatch.setattr(components, "_TASK_BYTES", 4000)
+    path = spark.range(900, numPartitions=3).selectExpr("id * 7 % 900 AS a", "a + 2 AS b")
+    labels = components.smallest_reachable(path).collect()
+    assert sorted(labels) == [(node, node % 2) for node in range(902)]
