@@ -9,6 +9,7 @@ from placemill import plans, services, streaming
 from placemill.services.contacts import look_up_contacts
 from placemill.services.generation import generate_content
 from placemill.services.pages import fetch_pages
+from placemill.services.reviews import fetch_place_reviews
 from placemill.services.translation import translate_names
 from placemill.sources.tables import Table
 from placemill.streaming.brands import BRAND_UPSERT, PROFILE_INGEST
@@ -50,6 +51,7 @@ STREAM_JOBS = {
 # Each job that calls a service, and the method of an HTTP endpoint that sends its requests.
 SERVICE_JOBS = {
     "pages": (fetch_pages, "get_page"),
+    "reviews": (fetch_place_reviews, "get_page"),
     "contacts": (look_up_contacts, "look_up_contacts"),
     "translation": (translate_names, "translate"),
     "content": (generate_content, "complete_chat"),

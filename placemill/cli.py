@@ -63,8 +63,9 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _call(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job, sender = SERVICE_JOBS[args.service]
     endpoint = Endpoint(args.url, dict(args.secret_header), model=args.model)
-    service = Service(getattr(endpoint, sender), args.calls_per_second, args.workers)
-    return job(Run(spark, args.data, args.out), service)
+    pace = args.calls_per_second, args.workers, args.attempts, args.retry_pause, args.slice_rows
+    service = Service(getattr(endpoint, sender), *pace)
+    return job(Run(spark, args.data, args.out), service, **dict(args.set))
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,6 +111,10 @@ def _parser() -> argparse.ArgumentParser:
 
     call = command("call", _call, "call an outside service for the pending work")
     call.add_argument("service", choices=SERVICE_JOBS)
+    call.add_argument("--set", metavar="OPTION=TEXT", help="such as sort_by=newest", **pairs)
+    call.add_argument("--attempts", type=int, default=Service.attempts)
+    call.add_argument("--retry-pause", type=float, default=Service.retry_pause)
+    call.add_argument("--slice-rows", type=int, default=Service.slice_rows)
     call.add_argument("--url", default="", help="the service's address; pages bring their own")
     call.add_argument("--secret-header", metavar="HEADER=VARIABLE", **pairs)
     call.add_argument("--model", help="the language model to ask for")

@@ -13,7 +13,7 @@ import re
 import sys
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Callable, Iterator
 from functools import lru_cache, partial
 from html import unescape
 from typing import NamedTuple
@@ -53,6 +53,9 @@ class Field(NamedTuple):
     containing: str | None
     parts: dict[str, "Field"]
 
+    def including(self, **parts: "Field") -> "Field":
+        return self._replace(parts=self.parts | parts)
+
 
 def first(selector: str, /, containing: str | None = None, **parts: Field) -> Field:
     """The first match, or null. With ``parts``, a struct of those fields found inside it."""
@@ -89,6 +92,12 @@ def html_fields(html: Column | str, layout: dict[str, Field]) -> Column:
     return read_html_fields(html)
 
 
+def page_reader(layout: dict[str, Field]) -> Callable[[str], dict]:
+    """A function from a page to the layout's fields, for code that runs inside a task."""
+    read_tag = partial(_read_tag, {step: _conditions(step) for step in _all_steps(layout)})
+    return lambda text: dict.fromkeys(layout) | _Page(text, read_tag).read(layout)
+
+
 def _field(pick: str, selector: str, containing: str | None, parts: dict[str, Field]) -> Field:
     steps = _STEP.findall(selector)
     attribute = steps.pop()[1:] if steps and steps[-1].startswith("@") else None

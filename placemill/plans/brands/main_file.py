@@ -1,14 +1,17 @@
 """The main file: one row per collected brand, in which a code's last row is the one that counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions import names, urls
 from placemill.functions.measures import split_phone
+from placemill.functions.text import non_empty
 from placemill.operators.dedupe import keep_last
+from placemill.operators.joins import lookup
 from placemill.plans.run import Run
 from placemill.sources.tables import BRANDS, Table
 
+NAME_TRANSLATIONS = Table("name_translations", "clean_name string, translation string")
 BRAND_EXPORT = Table(
     "brand_export",
     """row_id bigint, code string, orignalname string, englishname string, fulladdress string,
@@ -46,16 +49,33 @@ def screen_names(brands: DataFrame) -> DataFrame:
     return screened.withColumn("needs_translation", names.has_non_latin("clean_name"))
 
 
+def with_translations(brands: DataFrame, translations: DataFrame) -> DataFrame:
+    """Screen the names, and add the raw ``translation`` of each where there is one."""
+    return lookup(screen_names(brands), translations, "clean_name", salt_by="row_id")
+
+
+def english_name(translation: Column) -> Column:
+    return non_empty(names.without_repeated_words(names.without_non_latin_run(translation)))
+
+
 def brand_export_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Write the main file in the site's import layout, with split phones and coordinates."""
+    """Write the main file in the site's import layout, with split phones and coordinates.
+
+    Names that the translation job has stored in the same output folder become the English names.
+    """
     run = Run(spark, data_dir, out_dir)
     run.use_source(
         BRANDS, source, [name for name in BRAND_EXPORT.columns if name in BRANDS.columns]
     )
+    brands = run.load(BRANDS)
+    if run.store.live_folders(NAME_TRANSLATIONS):
+        brands = with_translations(brands, run.store.read(NAME_TRANSLATIONS))
+        english = F.coalesce(english_name(F.col("translation")), "englishname")
+        brands = brands.withColumn("englishname", english)
     with run.store.batch("brand_export") as batch:
-        batch.replace(BRAND_EXPORT, export_rows(run.load(BRANDS)))
+        batch.replace(BRAND_EXPORT, export_rows(brands))
     return run.store.read(BRAND_EXPORT)
 
 

@@ -4,7 +4,12 @@ SEARCH_URL = "https://maps.example/maps/search/"
 QUESTION_URL = "https://maps.example/local/place/qa/question/"
 CONTRIBUTOR_URL = "https://maps.example/maps/contrib/"
 REVIEWS_URL = "https://search.example/local/reviews?placeid=%s&q=%s&authuser=0&hl=%s&gl=%s"
-REVIEW_FEED_URL = "https://maps.example/async/reviews?feature_id=%s&sort_by=%s&hl=%s&token=%s"
+REVIEW_FEED_URL = (
+    "https://maps.example/async/reviewSort?hl=%s&async=feature_id:%s,sort_by:%s,next_page_token:"
+)
+
+# A question's thread is at its list's URL, this path and the question's id.
+THREAD_PATH = "/answers/"
 
 # Photos that users uploaded, and where their large versions are served.
 PHOTO_HOST = "usercontent."

@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 # Tasks get this module along with the function, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# An HTTP status and a body; both are None if the service could not be reached.
-Reply = tuple[int | None, str | None]
+# An HTTP status and a body; both are None if the service could not be reached. A sender that knows
+# when the answer was given, such as a cache, adds that time in epoch microseconds.
+Reply = tuple[int | None, str | None] | tuple[int | None, str | None, int | None]
 
 # A task holds the replies to at most this many requests, however large each one is.
 _CHUNK_ROWS = 256
@@ -29,12 +30,21 @@ def is_transient(status: int | None, body: str | None) -> bool:
     return status is None or status == 429 or status >= 500
 
 
+@dataclass(frozen=True)
+class Policy:
+    """What a task does after a reply: try again, or else make the request that follows, if any."""
+
+    should_retry: Callable[[int | None, str | None], bool] = is_transient
+    next_request: Callable[[dict, int | None, str | None], dict | None] = lambda *exchange: None
+
+
 @dataclass(frozen=True)
 class Service:
     """``send`` takes one request row as a dict and returns the reply. It runs on the executors.
 
     ``workers`` tasks share ``calls_per_second`` equally. A request is made up to ``attempts``
-    times, with at least ``retry_pause`` seconds in between.
+    times, with at least ``retry_pause`` seconds in between. Jobs commit their replies after every
+    ``slice_rows`` requests, which is all that a stop can lose.
     """
 
     send: Callable[[dict], Reply]
@@ -42,14 +52,13 @@ class Service:
     workers: int = 5
     attempts: int = 3
     retry_pause: float = 2.0
+    slice_rows: int = 10_000
 
     def shared_by(self, n_callers: int) -> "Service":
         """The share of one of several callers that run at the same time."""
         return replace(self, calls_per_second=self.calls_per_second / n_callers)
 
-    def call(
-        self, requests: DataFrame, keep: list[str], should_retry: Callable[..., bool] = is_transient
-    ) -> DataFrame:
+    def call(self, requests: DataFrame, keep: list[str], policy: Policy = Policy()) -> DataFrame:
         """One row per try: ``keep``, ``attempt``, ``http_status``, ``body`` and ``received_at``.
 
         Write the result before using it, since each action on it calls the service again. A task
@@ -60,21 +69,24 @@ class Service:
         schema = StructType([*requests.select(keep).schema, *StructType.fromDDL(_REPLY_DDL)])
         names = schema.fieldNames()
 
+        def after(request: dict, status: int | None, body: str | None) -> dict | None:
+            if request["attempt"] < attempts and policy.should_retry(status, body):
+                return request | {"attempt": request["attempt"] + 1}
+            following = policy.next_request(request, status, body)
+            return following and following | {"attempt": 1}
+
         def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             turns = _turns(interval)
-            for waiting in _in_chunks(batches):
-                # Refused requests wait together, so a pause is paid once per pass and not per row.
-                for attempt in range(1, attempts + 1):
-                    if not waiting.num_rows:
-                        break
-                    time.sleep(retry_pause if attempt > 1 else 0)
-                    replies = [
-                        (attempt, *_try(send, request), time.time_ns() // 1000)
-                        for request, _ in zip(waiting.to_pylist(), turns)
-                    ]
-                    columns = map(pa.array, zip(*replies), _REPLY_TYPES)
-                    yield pa.record_batch([*waiting.select(keep).columns, *columns], names)
-                    waiting = waiting.filter([should_retry(*reply[1:3]) for reply in replies])
+            for chunk in _in_chunks(batches):
+                types = [*chunk.select(keep).schema.types, *_REPLY_TYPES]
+                waiting = [request | {"attempt": 1} for request in chunk.to_pylist()]
+                while waiting:
+                    # Refused requests wait together, so a pause is paid once per pass.
+                    time.sleep(retry_pause * any(request["attempt"] > 1 for request in waiting))
+                    tries = [(request, _try(send, request)) for request, _ in zip(waiting, turns)]
+                    rows = [(*map(asked.get, [*keep, "attempt"]), *got) for asked, got in tries]
+                    yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
+                    waiting = list(filter(None, (after(asked, *got[:2]) for asked, got in tries)))
 
         replies = requests.repartition(self.workers, *keep).mapInArrow(call_all, schema)
         return replies.withColumn("received_at", F.timestamp_micros("received_at"))
@@ -96,8 +108,10 @@ def _turns(interval: float) -> Iterator[None]:
 
 
 def _try(send: Callable[[dict], Reply], request: dict) -> Reply:
+    """The reply with its time."""
     try:
-        return send(request)
+        reply = send(request)
     except OSError as error:
         logging.getLogger(__name__).warning("A request got no answer: %s", error)
-        return None, None
+        reply = None, None
+    return (*reply, time.time_ns() // 1000)[:3]

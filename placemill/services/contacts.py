@@ -12,7 +12,8 @@ from placemill.plans.contacts.websites import (
 )
 from placemill.plans.run import Run
 from placemill.plans.search.places import read_places
-from placemill.services.calls import Service
+from placemill.services.calls import Policy, Service
+from placemill.services.slices import call_in_slices
 from placemill.sources.tables import CONTACT_RESPONSES, PLACE_PAGES
 
 
@@ -26,12 +27,14 @@ def look_up_contacts(run: Run, service: Service) -> DataFrame:
     def is_rate_limited(status: int | None, body: str | None) -> bool:
         return status != 200 and any(phrase in (body or "") for phrase in phrases)
 
-    with run.store.batch("contact_lookup") as batch:
-        planned = plan_requests(read_places(run.load(PLACE_PAGES)), run.load(CONTACT_RESPONSES))
-        websites = planned.where("NOT is_cached").select("website").distinct()
-        websites = drop_known(websites, cached_contacts(run.store), "website")
-        replies = service.call(websites, ["website"], is_rate_limited)
+    def as_responses(replies: DataFrame) -> dict:
         responses = run.continuing(CONTACT_RESPONSES, replies, ["website", "attempt"])
-        batch.append(CONTACT_RESPONSES, responses.withColumnRenamed("body", "body_text"))
+        return {CONTACT_RESPONSES: responses.withColumnRenamed("body", "body_text")}
+
+    planned = plan_requests(read_places(run.load(PLACE_PAGES)), run.load(CONTACT_RESPONSES))
+    unknown = planned.where("NOT is_cached").select("website").distinct()
+    unknown = drop_known(unknown, cached_contacts(run.store), "website")
+    policy = Policy(should_retry=is_rate_limited)
+    call_in_slices(run.store, "contact_lookup", service, unknown, ["website"], as_responses, policy)
     answers = classify_responses(run.store.read(CONTACT_RESPONSES))
     return answers.select("response_id", "website", "http_status", "outcome", "body_text")

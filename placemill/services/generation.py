@@ -11,6 +11,7 @@ from placemill.plans.ledger.entries import JOB_NAMES
 from placemill.plans.reviews.by_brand import store_grouped
 from placemill.plans.run import Run
 from placemill.services.calls import Service
+from placemill.services.slices import REFUSED_CALLS, call_in_slices, refusals
 from placemill.session import side_by_side
 from placemill.sources.scratch import materialize
 from placemill.sources.tables import LLM_RESPONSES
@@ -20,10 +21,14 @@ _COMPLETION = """choices array<struct<message: struct<content: string>, finish_r
 
 
 def ask_until_accepted(run: Run, service: Service, job_name: str, max_tries: int) -> None:
-    """Prompt each due code that has no accepted answer, up to ``max_tries`` times.
+    """Prompt each due code that has no accepted answer, up to ``max_tries`` times."""
 
-    Every pass is committed at once, so a stop never loses more than one pass of paid answers.
-    """
+    def as_tables(replies: DataFrame) -> dict:
+        lane = JOB_NAMES.index(job_name)
+        return {
+            LLM_RESPONSES: run.continuing(LLM_RESPONSES, _answers(replies), ["code"], lane),
+            REFUSED_CALLS: refusals(replies, job_name, "code"),
+        }
 
     def unanswered(prompts: DataFrame, responses: DataFrame) -> DataFrame:
         judged = judge_answers(run, responses.where(F.col("job_name") == job_name))
@@ -37,11 +42,9 @@ def ask_until_accepted(run: Run, service: Service, job_name: str, max_tries: int
         if prompts.isEmpty():
             break
         requests = prompts.withColumns({"job_name": F.lit(job_name), "try_no": F.lit(try_no)})
-        with run.store.batch(f"{job_name}_generation") as batch:
-            answers = _answers(service.call(requests, ["code", "job_name"]))
-            numbered = run.continuing(LLM_RESPONSES, answers, ["code"], JOB_NAMES.index(job_name))
-            batch.append(LLM_RESPONSES, numbered)
-        responses = batch.read(LLM_RESPONSES)
+        label = f"{job_name}_generation"
+        call_in_slices(run.store, label, service, requests, ["code", "job_name"], as_tables)
+        responses = run.store.read(LLM_RESPONSES)
 
 
 def generate_content(run: Run, service: Service, max_tries: int = 3) -> DataFrame:

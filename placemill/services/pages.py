@@ -9,16 +9,17 @@ from placemill import provider
 from placemill.functions import urls
 from placemill.operators.joins import drop_known, keep_known
 from placemill.plans.ledger.pending import unfinished_searches
-from placemill.plans.pages.captures import PAGE, is_usable
+from placemill.plans.pages.captures import PAGE, is_usable, usable_captures
 from placemill.plans.pages.feed import parse_feed_pages, token_to_follow
 from placemill.plans.pages.questions import QUESTIONS_JOB, listed_questions
 from placemill.plans.pages.review_pages import REVIEWS_JOB
 from placemill.plans.run import Run
 from placemill.plans.search.links import shown_links, with_candidate
 from placemill.plans.search.places import unwrap_pages
-from placemill.services.calls import Service
+from placemill.services.calls import Policy, Service
+from placemill.services.feeds import feed_address, paging_policy, walk_feeds
+from placemill.services.slices import call_in_slices
 from placemill.session import side_by_side
-from placemill.sources.scratch import materialize
 from placemill.sources.tables import BRANDS, JOB_LEDGER, PAGE_CAPTURES, PLACE_PAGES, SEARCHES
 
 _KINDS = ["faq", "review_feed"]
@@ -26,15 +27,16 @@ _KINDS = ["faq", "review_feed"]
 
 def fetch_place_pages(run: Run, service: Service) -> None:
     """Fetch each link of the pending searches that has no readable page."""
-    with run.store.batch("fetch_place") as batch:
-        searches = with_candidate(unfinished_searches(run.load(SEARCHES), run.load(JOB_LEDGER)))
-        links = searches.select(F.explode(shown_links()).alias("link")).dropna().distinct()
-        readable = unwrap_pages(run.load(PLACE_PAGES)).where("problem IS NULL")
-        requests = drop_known(links, readable, "link").withColumn("url", F.col("link"))
-        pages = run.continuing(PLACE_PAGES, service.call(requests, ["link"]), ["link", "attempt"])
-        batch.append(
-            PLACE_PAGES, pages.withColumnsRenamed({"body": "html", "received_at": "fetched_at"})
-        )
+    searches = with_candidate(unfinished_searches(run.load(SEARCHES), run.load(JOB_LEDGER)))
+    links = searches.select(F.explode(shown_links()).alias("link")).dropna().distinct()
+    readable = unwrap_pages(run.load(PLACE_PAGES)).where("problem IS NULL")
+    requests = drop_known(links, readable, "link").withColumn("url", F.col("link"))
+
+    def as_pages(replies: DataFrame) -> dict:
+        pages = replies.withColumnsRenamed({"body": "html", "received_at": "fetched_at"})
+        return {PLACE_PAGES: run.continuing(PLACE_PAGES, pages, ["link", "attempt"])}
+
+    call_in_slices(run.store, "fetch_place", service, requests, ["link"], as_pages)
 
 
 def fetch_questions(run: Run, service: Service) -> None:
@@ -43,52 +45,61 @@ def fetch_questions(run: Run, service: Service) -> None:
     lists = pending.select(
         urls.question_key("map_url").alias("target_key"), F.lit("").alias("page_key")
     )
-    url = urls.question_url(F.concat_ws("/", "target_key", F.nullif("page_key", F.lit(""))))
-    capture(run, service, "faq", lists.withColumn("url", url))
+    _fetch_missing(run, service, lists.withColumn("url", urls.question_url("target_key")))
     threads = listed_questions(run.load(PAGE_CAPTURES), lists)
-    capture(run, service, "faq", threads.withColumn("url", url))
+    url = F.concat(urls.question_url("target_key"), F.lit(provider.THREAD_PATH), "page_key")
+    _fetch_missing(run, service, threads.withColumn("url", url))
 
 
 def fetch_review_feeds(
-    run: Run,
-    service: Service,
-    max_pages: int = 10,
-    sort_by: str = "most_relevant",
-    lang: str = "en",
+    run: Run, service: Service, sort_by: str = "most_relevant", lang: str = "en"
 ) -> None:
-    """Extend the feeds of pending brands, all by one page at a time, from where each one ends."""
+    """Extend the feeds of pending brands to their ends, from where each stored one stops."""
     pending = REVIEWS_JOB.pending(run.load(BRANDS), run.load(JOB_LEDGER))
-    features = pending.select(urls.feature_id("map_url").alias("target_key"))
-    order, token = F.lit(provider.FEED_ORDERS[sort_by]), urls.encode("page_key")
-    url = F.format_string(provider.REVIEW_FEED_URL, "target_key", order, F.lit(lang), token)
+    features = pending.select(urls.feature_id("map_url").alias("target_key")).dropna().distinct()
+    feeds = features.withColumns(
+        {
+            "feed": feed_address("target_key", F.lit(lang), sort_by),
+            "n_pages": F.lit(None).cast("long"),
+        }
+    )
 
-    def links_of(captures: DataFrame) -> DataFrame:
-        pages = parse_feed_pages(captures, with_reviews=False)
-        return pages.select("feature_id", "page_key", token_to_follow()).toDF(*PAGE, "next")
+    def links_of(captures: DataFrame, pages: DataFrame) -> DataFrame:
+        parsed = parse_feed_pages(captures, with_reviews=False)
+        tokens = parsed.select("feature_id", "page_key", token_to_follow()).toDF(*PAGE, "next")
+        feed = feed_address("target_key", F.lit(lang), sort_by).alias("feed")
+        settled = pages.select(PAGE).distinct().join(tokens, PAGE, "left")
+        return settled.select(feed, "page_key", "next")
 
-    stored = materialize(
-        links_of(keep_known(run.load(PAGE_CAPTURES), features, "target_key")), "links"
-    )
-    wanted = features.withColumn("page_key", F.lit(""))
-    for _ in range(max_pages):
-        fetched = capture(run, service, "review_feed", wanted.withColumn("url", url))
-        links = links_of(fetched).unionByName(keep_known(stored, wanted, PAGE))
-        wanted = materialize(links.selectExpr("target_key", "next AS page_key").dropna(), "tokens")
-        if wanted.isEmpty():
-            break
-
-
-def capture(run: Run, service: Service, kind: str, pages: DataFrame) -> DataFrame:
-    """Fetch those pages that have no usable capture, commit every try, and return the new rows."""
-    with run.store.batch(f"fetch_{kind}") as batch:
-        usable = run.load(PAGE_CAPTURES).where((F.col("kind") == kind) & is_usable())
-        wanted = pages.select(*PAGE, "url").dropna().distinct().withColumn("kind", F.lit(kind))
-        replies = service.call(drop_known(wanted, usable, PAGE), ["kind", *PAGE])
+    def fetch(requests: DataFrame) -> DataFrame:
+        tries = capture(run, service, "review_feed", requests, paging_policy())
+        return links_of(tries, tries)
+
+    stored = usable_captures(run.load(PAGE_CAPTURES), "review_feed")
+    stored = keep_known(stored, features, "target_key")
+    walk_feeds(feeds, links_of(stored, stored), fetch)
+
+
+def capture(
+    run: Run, service: Service, kind: str, requests: DataFrame, policy: Policy = Policy()
+) -> DataFrame:
+    """Fetch pages and commit every try. Return the tries, with their numbers in place of ids."""
+    names = {"body": "html", "received_at": "captured_at"}
+
+    def as_captures(replies: DataFrame) -> dict:
         tries = run.continuing(PAGE_CAPTURES, replies, [*PAGE, "attempt"], _KINDS.index(kind))
-        batch.append(
-            PAGE_CAPTURES, tries.withColumnsRenamed({"body": "html", "received_at": "captured_at"})
-        )
-    return batch.read(PAGE_CAPTURES)
+        return {PAGE_CAPTURES: tries.withColumnsRenamed(names)}
+
+    requests, keep = requests.withColumn("kind", F.lit(kind)), ["kind", *PAGE]
+    tries = call_in_slices(run.store, f"fetch_{kind}", service, requests, keep, as_captures, policy)
+    return tries.withColumnsRenamed(names | {"attempt": "capture_id"})
+
+
+def _fetch_missing(run: Run, service: Service, pages: DataFrame) -> None:
+    """Fetch those question pages that have no usable capture."""
+    wanted = pages.select(*PAGE, "url").dropna().distinct()
+    usable = usable_captures(run.load(PAGE_CAPTURES), "faq")
+    capture(run, service, "faq", drop_known(wanted, usable, PAGE))
 
 
 def fetch_pages(run: Run, service: Service) -> DataFrame:

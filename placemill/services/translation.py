@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemill.functions.names import without_non_latin_run, without_repeated_words
-from placemill.functions.text import non_empty
-from placemill.operators.joins import drop_known, lookup
-from placemill.plans.brands.main_file import screen_names
+from placemill.operators.joins import drop_known
+from placemill.plans.brands.main_file import (
+    NAME_TRANSLATIONS,
+    english_name,
+    screen_names,
+    with_translations,
+)
 from placemill.plans.run import Run
 from placemill.services.calls import Service
+from placemill.services.slices import REFUSED_CALLS, call_in_slices, refusals
 from placemill.sources.tables import BRANDS, Table
 
-NAME_TRANSLATIONS = Table("name_translations", "clean_name string, translation string")
 TRANSLATED_BRANDS = Table("translated_brands", f"{BRANDS.ddl}, needs_translation boolean")
 
 
@@ -21,20 +24,21 @@ def translate_names(run: Run, service: Service) -> DataFrame:
     Each distinct name is translated once for all its brands and all later runs. Where the service
     fails, the brand's earlier translation stands and the next run asks again.
     """
-    brands = screen_names(run.load(BRANDS))
-    with run.store.batch("name_translation") as batch:
-        flagged = brands.where("needs_translation").select("clean_name").distinct()
-        unknown = drop_known(flagged, run.store.read(NAME_TRANSLATIONS), "clean_name")
-        replies = service.call(unknown, ["clean_name"]).where("http_status = 200")
+
+    def as_tables(replies: DataFrame) -> dict:
         answers = replies.withColumn("translation", F.get_json_object("body", "$.translatedText"))
-        batch.append(NAME_TRANSLATIONS, answers.where("translation != ''"))
+        return {
+            NAME_TRANSLATIONS: answers.where("http_status = 200 AND translation != ''"),
+            REFUSED_CALLS: refusals(replies, "translation", "clean_name"),
+        }
+
+    flagged = screen_names(run.load(BRANDS)).where("needs_translation").select("clean_name")
+    unknown = drop_known(flagged.distinct(), run.store.read(NAME_TRANSLATIONS), "clean_name")
+    call_in_slices(run.store, "name_translation", service, unknown, ["clean_name"], as_tables)
 
     with run.store.batch("translated_brands") as batch:
-        raw = F.coalesce("translation", "englishname")
-        english = non_empty(without_repeated_words(without_non_latin_run(raw)))
-        translated = lookup(
-            brands, run.store.read(NAME_TRANSLATIONS), "clean_name", salt_by="row_id"
-        )
-        batch.replace(TRANSLATED_BRANDS, translated.withColumn("englishname", english))
+        brands = with_translations(run.load(BRANDS), run.store.read(NAME_TRANSLATIONS))
+        english = english_name(F.coalesce("translation", "englishname"))
+        batch.replace(TRANSLATED_BRANDS, brands.withColumn("englishname", english))
     stored = run.store.read(TRANSLATED_BRANDS).where("needs_translation")
     return stored.select("row_id", "code", "orignalname", "englishname")

@@ -3,22 +3,33 @@
 import io
 import json
 import urllib.request
+from dataclasses import replace
 from urllib.error import HTTPError
 
 import pytest
 
+from placemill.plans.brands.main_file import brand_export_job
 from placemill.plans.contacts.websites import website_contacts_job
 from placemill.plans.content.jobs import CONTENT_TABLES
 from placemill.plans.pages.feed import review_feed_chains
 from placemill.plans.pages.questions import faq_collect_job
 from placemill.plans.run import Run
 from placemill.plans.search.listings import search_listings_job
+from placemill.services import feeds
 from placemill.services.calls import Service
 from placemill.services.contacts import look_up_contacts
 from placemill.services.generation import generate_content
 from placemill.services.http import Endpoint
-from placemill.services.pages import fetch_pages
+from placemill.services.pages import fetch_pages, fetch_review_feeds
+from placemill.services.reviews import (
+    FAILED_REVIEW_REQUESTS,
+    FEED_REPLIES,
+    REVIEWED_PLACES,
+    fetch_place_reviews,
+)
+from placemill.services.slices import REFUSED_CALLS
 from placemill.services.translation import NAME_TRANSLATIONS, translate_names
+from placemill.sources.files import Folder
 from placemill.sources.tables import PAGE_CAPTURES
 from tests.support.odd_tables import taxonomy
 from tests.support.pages import (
@@ -149,9 +160,9 @@ def test_fetched_pages_complete_the_store_and_feed_the_jobs(spark, make_data, ou
     web = {
         map_url(1): place_page(1),
         f"question/{feature(1)}": '<div class="EkyQO" data-question-id="q"></div>',
-        f"question/{feature(1)}/q": '<div class="u1aFWb">Text</div>' * 2,
-        "token=a%3D": feed_page(10, "b"),
-        "token=c": feed_page(10, "a="),
+        f"question/{feature(1)}/answers/q": '<div class="u1aFWb">Text</div>' * 2,
+        "token:a=": feed_page(10, "b"),
+        "token:c": feed_page(10, "a="),
     }
 
     def send(request):
@@ -195,3 +206,78 @@ def test_endpoint_builds_requests_and_returns_refusals(monkeypatch):
     with pytest.raises(OSError):
         endpoint.get_page({"url": "file:///etc/hostname"})
     assert len(sent) == 2
+
+
+def long_feed(n_pages):
+    """A made-up feed of full pages, whose tokens are the numbers of the pages before."""
+
+    def send(request):
+        n_before = int(request["url"].rpartition(":")[2] or 0)
+        return 200, feed_page(10, str(n_before + 1) if n_before + 1 < n_pages else "")
+
+    return send
+
+
+def test_a_feed_is_fetched_to_its_end_over_several_rounds(spark, make_data, out_dir, monkeypatch):
+    monkeypatch.setattr(feeds, "PAGES_PER_ROUND", 8)
+    data_dir = make_data(brands=[{"code": code(1), "map_url": map_url(1)}])
+    run = Run(spark, data_dir, out_dir)
+    fetch_review_feeds(run, fast(long_feed(14)))
+    assert review_feed_chains(spark, data_dir, out_dir).count() == 14
+    assert run.store.read(PAGE_CAPTURES).count() == 14
+
+
+def test_found_places_get_the_reviews_that_their_searches_ask_for(spark, make_data, out_dir):
+    links = [map_url(1), map_url(2), map_url(3), "https://maps.example/maps/place/bare"]
+    data_dir = make_data(
+        searches=[{"links": links, "max_reviews": 15}, {"links": links[:2], "max_reviews": 3}],
+        place_pages=[
+            {"link": link, "fetched_at": NOON, "html": place_page(at, {"4.8": 40})}
+            for at, link in enumerate(links, 1)
+        ],
+    )
+    serve, flaky, blocked = long_feed(4), feature(2), feature(3)
+
+    def send(request):
+        if flaky in request["url"] and (request["page_key"] or request["attempt"] < 3):
+            return 429, ""
+        return (200, "Before you continue") if blocked in request["url"] else serve(request)
+
+    run = Run(spark, data_dir, out_dir)
+    for service in (fast(send), fast(None)):
+        reviews = fetch_place_reviews(run, service)
+        counts = sorted(reviews.groupBy("search_id", "link_pos").count().collect())
+        assert counts == [(1, 1, 15), (2, 1, 3), (2, 2, 3)]
+        assert run.store.read(FEED_REPLIES).count() == 2 + 6 + 3
+    failed = run.store.read(FAILED_REVIEW_REQUESTS).select("search_id", "link_pos", "reason")
+    assert sorted(failed.collect()) == [
+        (1, 2, "unfetched_page"),
+        (1, 3, "unreadable_page"),
+        (1, 4, "no_feature_id"),
+    ]
+    places = run.store.read(REVIEWED_PLACES).orderBy("search_id", "link_pos").collect()
+    assert [len(place.detailed_reviews) for place in places] == [15, 0, 0, 0, 3, 3]
+
+
+def test_a_stop_repeats_one_slice_and_translations_reach_the_export(
+    spark, make_data, out_dir, monkeypatch
+):
+    data_dir = make_data(brands=[{"orignalname": f"東{n}"} for n in range(5)])
+    run, commit = Run(spark, data_dir, out_dir), Folder.touch
+
+    def translator(text):
+        reply = 200, json.dumps({"translatedText": text})
+        return replace(fast(lambda r: reply if r["attempt"] > 1 else (503, "")), slice_rows=2)
+
+    def stop_at_second_commit(folder, name):
+        if run.store.labels():
+            raise InterruptedError("stopped")
+        commit(folder, name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "touch", stop_at_second_commit)
+        translate_names(run, translator("Before"))
+    translate_names(run, translator("After"))
+    exported = brand_export_job(spark, data_dir, out_dir).collect()
+    assert sorted(brand.englishname for brand in exported) == ["After"] * 3 + ["Before"] * 2
+    assert run.store.read(REFUSED_CALLS).where("http_status = 503").count() == 5
