@@ -53,6 +53,16 @@ def without_ids(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
     return rows.join(ids, rows[id_col] == ids[0], "left_anti")
 
 
+def bounded_sample(rows: DataFrame, id_col: str, n_rows: int, size: int) -> DataFrame:
+    """About ``size`` of the table's ``n_rows`` rows and never more, the same ones in every run.
+
+    The draw is made in the scan, so that the tasks send on little more than the sample itself.
+    """
+    draw = F.xxhash64(id_col) / 2.0**64 + 0.5
+    drawn = rows.where(draw * n_rows <= 2 * size + 100)
+    return drawn.orderBy(draw, *rows.columns).limit(size)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Finish a step by writing it to the shared folder, where no lost executor can take it away.
 

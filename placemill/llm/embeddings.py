@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from placemill.llm.arrays import bytes_of, chain_hashes, lists_of, owners, strings_of
 from placemill.llm.binary_codes import Coder, Codes
-from placemill.llm.corpus import one_per_id, stored
+from placemill.llm.corpus import bounded_sample, one_per_id, stored
 from placemill.llm.tiles import BOTH, LEFT, RIGHT, tiled
 from placemill.operators.components import least_linked, smallest_reachable
 from placemill.operators.joins import lookup
@@ -69,8 +69,9 @@ def near_duplicate_vectors(
         raise ValueError("threshold and recall must be between 0 and 1")
     rows = vectors.select(vectors[id_col].cast("long"), vector_col).toDF("vec_id", "vector")
     rows = one_per_id(rows, "vec_id", "vector")
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()["vector"]
-    index = _Index.fit(sample.combine_chunks(), rows.count(), threshold, recall, bucket_rows, seed)
+    n_rows = rows.count()
+    sample = bounded_sample(rows, "vec_id", n_rows, SAMPLE_ROWS).toArrow()["vector"]
+    index = _Index.fit(sample.combine_chunks(), n_rows, threshold, recall, bucket_rows, seed)
 
     coded = stored(rows.mapInArrow(index.encode, _CODED), "vector-codes")
     facts = F.min_by(F.struct("label", "n_dims", "bits", "factors"), "vec_id").alias("facts")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placemill.llm.arrays import bytes_of, distinct, even_cuts, lists_of, owners, strings_of
-from placemill.llm.corpus import all_texts, stored
+from placemill.llm.corpus import all_texts, bounded_sample, stored
 from placemill.llm.ordinal import Sparse, fit_ordinal, tail_probabilities
 from placemill.llm.words import hashes_of, split_words
 
@@ -129,11 +129,12 @@ def select(
 
 def _examples(docs: DataFrame, ratings: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """The sample is drawn from ids alone, so that only its own texts leave the scan."""
-    order = [F.xxhash64("doc_id"), "doc_id", "grade"]
-    drawn = ratings.join(docs, "doc_id", "left_semi").orderBy(order).limit(max_rows)
+    ratings = stored(ratings.join(docs, "doc_id", "left_semi"), "ratings")
+    drawn = bounded_sample(ratings, "doc_id", ratings.count(), max_rows)
     rated = all_texts(docs).join(F.broadcast(drawn), "doc_id")
     rated = stored(rated.where(F.octet_length("text") <= max_bytes).distinct(), "rated-texts")
-    so_far = Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id", "grade", "text")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n_rows, n_bytes = F.count("*").over(so_far), F.sum(F.octet_length("text")).over(so_far)
     fits = (n_rows <= max_rows) & (n_bytes <= max_bytes)
     return rated.withColumn("fits", fits).where("fits").select("grade", "text").toArrow()
