@@ -94,7 +94,7 @@ def test_top_per_group(monkeypatch, skewed, limit, max_group_rows, windows):
     assert_same_rows(top, expected)
     plan = final_plan(top)
     assert plan.count("Window [row_number") == windows
-    assert windows == 2 or f"{limit}, Partial" in plan
+    assert (f"{limit}, Partial" in plan) == (limit <= 1000)
 
 
 @pytest.mark.parametrize("block_size", [1, 16, 10**6])
