@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placemill.llm.arrays import bytes_of, distinct, even_cuts, lists_of, owners, strings_of
+from placemill.llm.arrays import bytes_of, distinct, even_cuts, owners, strings_of
 from placemill.llm.corpus import all_texts, bounded_sample, stored
 from placemill.llm.ordinal import Sparse, fit_ordinal, tail_probabilities
 from placemill.llm.words import hashes_of, split_words
@@ -70,7 +70,7 @@ def fit(
 ) -> QualityModel:
     """Learn from the documents that ``ratings`` grades with one of a few ordered numbers.
 
-    The model is fitted in one process, on a repeatable random sample of the rated documents. It has
+    The model is fitted in one task, on a repeatable random sample of the rated documents. It has
     at most ``max_examples`` whole texts, of at most ``max_example_bytes`` together. Ratings with a
     null id or grade, or without a document, teach nothing; each distinct grade of a document is one
     example.
@@ -81,20 +81,15 @@ def fit(
         max_examples,
         max_example_bytes,
     )
-    grades, ranks = np.unique(examples["grade"].to_numpy().astype(float), return_inverse=True)
-    weights = np.zeros(_N_FEATURES)
-    if len(grades) < 2:
-        return QualityModel(grades, np.empty(0), weights)
 
-    parts = [part for chunk in examples["text"].chunks for part in _feature_parts(chunk)]
-    relevance = _relevance(parts, ranks)
-    used, renumbered = np.flatnonzero(relevance), np.cumsum(relevance > 0, dtype=np.int32) - 1
-    for at, part in enumerate(parts):
-        rows, columns, values = (field[relevance[part.columns] > 0] for field in part[:3])
-        parts[at] = Sparse(rows, renumbered[columns], values * relevance[columns], part.n_rows)
-    fitted, thresholds = fit_ordinal(parts, len(used), ranks, penalty)
-    weights[used] = fitted * relevance[used]
-    return QualityModel(grades, thresholds, weights)
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sample := list(batches):
+            model = _fitted(pa.Table.from_batches(sample), penalty)
+            yield pa.record_batch({name: [array.tobytes()] for name, array in vars(model).items()})
+
+    schema = "grades binary, thresholds binary, weights binary"
+    (fields,) = examples.coalesce(1).mapInArrow(fit_in_task, schema).collect() or [(b"",) * 3]
+    return QualityModel(*map(np.frombuffer, fields))
 
 
 def grade(
@@ -127,7 +122,7 @@ def select(
     return docs.where(verdict["tail_probability"] >= min_probability)
 
 
-def _examples(docs: DataFrame, ratings: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def _examples(docs: DataFrame, ratings: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """The sample is drawn from ids alone, so that only its own texts leave the scan."""
     ratings = stored(ratings.join(docs, "doc_id", "left_semi"), "ratings")
     drawn = bounded_sample(ratings, "doc_id", ratings.count(), max_rows)
@@ -137,7 +132,24 @@ def _examples(docs: DataFrame, ratings: DataFrame, max_rows: int, max_bytes: int
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n_rows, n_bytes = F.count("*").over(so_far), F.sum(F.octet_length("text")).over(so_far)
     fits = (n_rows <= max_rows) & (n_bytes <= max_bytes)
-    return rated.withColumn("fits", fits).where("fits").select("grade", "text").toArrow()
+    return rated.withColumn("fits", fits).where("fits").select("grade", "text")
+
+
+def _fitted(examples: pa.Table, penalty: float) -> QualityModel:
+    grades, ranks = np.unique(examples["grade"].to_numpy().astype(float), return_inverse=True)
+    weights = np.zeros(_N_FEATURES)
+    if len(grades) < 2:
+        return QualityModel(grades, np.empty(0), weights)
+
+    parts = [part for chunk in examples["text"].chunks for part in _feature_parts(chunk)]
+    relevance = _relevance(parts, ranks)
+    used, renumbered = np.flatnonzero(relevance), np.cumsum(relevance > 0, dtype=np.int32) - 1
+    for at, part in enumerate(parts):
+        rows, columns, values = (field[relevance[part.columns] > 0] for field in part[:3])
+        parts[at] = Sparse(rows, renumbered[columns], values * relevance[columns], part.n_rows)
+    fitted, thresholds = fit_ordinal(parts, len(used), ranks, penalty)
+    weights[used] = fitted * relevance[used]
+    return QualityModel(grades, thresholds, weights)
 
 
 def _feature_parts(texts: pa.Array) -> Iterator[Sparse]:
