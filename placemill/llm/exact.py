@@ -50,7 +50,9 @@ def exact_duplicates(
     members = lookup(hashed, groups.where("group_size > 1"), "hash", "inner")
     members = stored(members.select("doc_id", "keep_id", "group_size", "n_pieces"), "hash-groups")
 
-    strays = stored(_unlike_their_leaders(normal(texts.join(members, "doc_id"))), "collisions")
+    # The members grow with the corpus, so they aren't broadcast. A hash join spares sorting texts.
+    with_texts = texts.join(members.hint("shuffle_hash"), "doc_id")
+    strays = stored(_unlike_their_leaders(normal(with_texts)), "collisions")
     if not strays.isEmpty():
         alike = members.join(strays, "doc_id", "left_anti").withColumnRenamed("keep_id", "leader")
         members = _regroup(alike, "leader", group).union(_regroup(strays, "text", group))
