@@ -54,7 +54,7 @@ def fit_ordinal(
         scores = np.concatenate([part.times(weights) for part in parts])
         over, under = scores - cuts[ranks], cuts[ranks + 1] - scores
         # The probability of a rank is sigmoid(over) * sigmoid(under) * (1 - exp(-over - under)).
-        between = -np.expm1(cuts[ranks] - cuts[ranks + 1])
+        between = -np.expm1(-np.array([np.inf, *steps[1:], np.inf]))[ranks]
         loss = np.logaddexp(0, -over) + np.logaddexp(0, -under) - np.log(between)
         by_over, by_under = (1 - 1 / between - _sigmoid(-margin) for margin in (over, under))
         by_cut = np.bincount(ranks + 1, by_under) - np.bincount(ranks, by_over, len(cuts))
