@@ -18,6 +18,7 @@ MAX_EXAMPLES = 10_000
 MAX_EXAMPLE_BYTES = 48 * 1024**2
 
 _WORD_SLOTS = 2**18
+_NO_SLOT = -1
 _BYTE_SLOTS = 256
 _N_FEATURES = _WORD_SLOTS + _BYTE_SLOTS + 1
 _BATCH_BYTES = 2 * 1024**2
@@ -26,8 +27,8 @@ _BATCH_BYTES = 2 * 1024**2
 _PUNCTUATION = b".,;:!?\"'()"
 _WITHOUT_PUNCTUATION = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
 
-# A word's first characters are a feature too, so that what is learned carries over to its forms.
-_STEM_CHARS = 5
+# A word's first characters are features too, so that what is learned carries over to its forms.
+_STEM_LENGTHS = (3, 5, 7)
 
 
 @dataclass(frozen=True)
@@ -158,21 +159,22 @@ def _feature_parts(texts: pa.Array) -> Iterator[Sparse]:
 
 
 def _features(texts: pa.Array) -> Sparse:
-    """Hashed words and stems as a unit vector, and the shares of each byte and of repeats."""
+    """Hashed words and stems, scaled by their number, and the shares of each byte and of repeats.
+
+    A word counts once, and a stem once for each of its forms in the text: one form may be chance,
+    while several show a theme.
+    """
     data, offsets = bytes_of(texts)
     plain = np.frombuffer(data.tobytes().translate(_WITHOUT_PUNCTUATION), np.uint8)
     words, n_words = split_words(strings_of(plain, offsets).view(pa.string()))
 
-    def present(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = distinct(rows << 32 | items)
-        return cells >> 32, cells & 0xFFFFFFFF
-
-    word_rows, numbers = present(owners(n_words), words.indices.to_numpy())
+    present = distinct(owners(n_words) << 32 | words.indices.to_numpy())
+    word_rows, numbers = present >> 32, present & 0xFFFFFFFF
     n_repeated = n_words - np.bincount(word_rows, minlength=len(texts))
-    forms = words.dictionary, pc.utf8_slice_codeunits(words.dictionary, 0, _STEM_CHARS)
-    slots = [(hashes_of(form).view(np.int64) % _WORD_SLOTS)[numbers] for form in forms]
-    word_rows, slots = present(np.tile(word_rows, len(forms)), np.concatenate(slots))
-    unit_values = 1 / np.sqrt(np.bincount(word_rows)[word_rows])
+    slots = _slots(words.dictionary)[:, numbers]
+    cells, n_forms = np.unique((word_rows << 32 | slots)[slots != _NO_SLOT], return_counts=True)
+    word_rows, slots = cells >> 32, cells & 0xFFFFFFFF
+    word_values = n_forms / np.sqrt(np.bincount(word_rows)[word_rows])
 
     n_bytes = np.diff(offsets)
     cells = np.repeat(np.arange(len(texts)) * _BYTE_SLOTS, n_bytes) + data
@@ -187,11 +189,26 @@ def _features(texts: pa.Array) -> Sparse:
     return Sparse(
         np.concatenate([word_rows, share_rows], dtype=np.int32),
         np.concatenate([slots, _WORD_SLOTS + share_columns], dtype=np.int32),
-        np.concatenate([unit_values, shares[shares > 0]], dtype=np.float32),
+        np.concatenate([word_values, shares[shares > 0]], dtype=np.float32),
         len(texts),
     )
 
 
+def _slots(words: pa.Array) -> np.ndarray:
+    """A row with each word's slot, and one per stem length. Only a longer word has that stem.
+
+    Stems use other bits of the hash than words, so a harmless word isn't taken for the stem that
+    is spelled like it.
+    """
+    rows, lengths = [hashes_of(words).view(np.int64) % _WORD_SLOTS], pc.utf8_length(words)
+    for length in _STEM_LENGTHS:
+        stems = pc.dictionary_encode(pc.utf8_slice_codeunits(words, 0, length))
+        slots = (hashes_of(stems.dictionary).view(np.int64) >> 32) % _WORD_SLOTS
+        has_stem = lengths.to_numpy() > length
+        rows.append(np.where(has_stem, slots[stems.indices.to_numpy()], _NO_SLOT))
+    return np.stack(rows)
+
+
 def _relevance(parts: list[Sparse], ranks: np.ndarray) -> np.ndarray:
     """A scale per feature that lets telling words get large weights from few examples.
 
