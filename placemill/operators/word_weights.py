@@ -42,9 +42,15 @@ def learn_weights(counts: DataFrame) -> DataFrame:
     )
     trust = WEIGHT_UNIT * total / (total + HALF_TRUST)
     gain = trust * F.log1p(F.col("count") / (SMOOTHING * total))
-    gains = pairs.select("word", "label", "count", gain.cast("int").alias("weight"))
-    words = pairs.where("label = first_label")
-    return gains.union(words.select("word", F.lit(None), total, trust.cast("int")))
+    # Both kinds of row come from one generator, as a union would compute the pairs twice.
+    is_word_row = F.col("is_word_row")
+    kinds = F.expr("IF(label = first_label, array(false, true), array(false))")
+    return pairs.withColumn("is_word_row", F.explode(kinds)).select(
+        "word",
+        F.when(~is_word_row, F.col("label")).alias("label"),
+        F.when(is_word_row, total).otherwise(F.col("count")).alias("count"),
+        F.when(is_word_row, trust).otherwise(gain).cast("int").alias("weight"),
+    )
 
 
 def learn_classes(labels: DataFrame, weights: DataFrame) -> DataFrame:
