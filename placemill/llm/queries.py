@@ -3,15 +3,17 @@
 The results are audit tables: one narrow row per record, with digests in place of long values.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placemill.llm import language_model, mixing, pieces, quality, sharding
+from placemill.llm import language_model, mixing, pieces, quality, sharding, whitening
 from placemill.llm.corpus import read_table, stored
 from placemill.llm.embeddings import near_duplicate_vectors
 from placemill.llm.exact import exact_duplicates
+from placemill.llm.importance import importance_draw
 from placemill.llm.jaccard import near_duplicates
 from placemill.llm.repeats import remove_repeats
+from placemill.llm.token_counts import count_tokens
 from placemill.sources.scratch import scratch_folder
 
 N_SHARDS = 24
@@ -25,6 +27,14 @@ JUNK, TOXIC, CLEAN = 0, 1, 2
 # Of texts that differ only in the case of A to Z, the newest stays.
 EXACT_COPY_RULE = {"keep": "largest", "ignore_ascii_case": True}
 
+# The tokens that fit one training sequence.
+CONTEXT_TOKENS = 2048
+
+RESAMPLING_SEED = 7
+
+# Vector entries are whitened as whole numbers: so many steps per unit, counted from an offset.
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
+
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all passages of 200 bytes that occur twice are cut out."""
@@ -121,6 +131,54 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"), **EXACT_COPY_RULE)
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for one training sequence."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, preferring those that are worded like the benchmark."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_draw(docs, target, seed=RESAMPLING_SEED)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the vectors on a grid of whole numbers: one row per vector and leading component.
+
+    ``deviation`` is the exact squared distance from the mean, times the square of ``n``. It is null
+    where that exceeds 64 bits, and a vector with an entry that does so counts as not finite.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = GRID_STEPS * entry.cast("double")
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + GRID_OFFSET)
+
+    vectors, point = read_table(spark, data_dir, "embeddings"), F.col("embedding")
+    points = vectors.select("vec_id", F.transform(point, on_grid).alias("embedding"))
+    points = stored(points, "grid-points")
+    model = whitening.fit(points)
+    points = points.where((F.size(point) == len(model.mean)) & F.forall(point, F.isnotnull))
+    sums = points.select(F.posexplode(point)).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(sums.collect())]).cast("array<long>")
+    n = F.lit(model.n).cast("long")
+    gaps = F.zip_with(point, sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap))
+    )
+    error = whitening.identity_error(model.apply(points))
+    whitened = model.apply(points.withColumn("deviation", deviation), keep=("vec_id", "deviation"))
+    return whitened.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The model of the folder's labels. A label that leaves the grade open is not used."""
     is_good, is_toxic = F.col("quality") > 0, F.col("toxic") > 0
