@@ -1,11 +1,11 @@
 """Prompts, and the content jobs working together."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from placemill.catalog import JOBS
-from placemill.plans.content import taxonomy
 from placemill.plans.content.answers import RESPONSE_VERDICTS, response_verdicts
 from placemill.plans.content.jobs import CONTENT_TABLES, REJECTED_ANSWERS, content_run_job
 from placemill.plans.content.prompts import (
@@ -109,10 +109,14 @@ def test_prompts_read_the_grouped_table_only_when_asked(spark, odd_dir, out_dir)
     assert len(menu_prompts(spark, odd_dir, out_dir).first().reviews.split(" ")) == 500
 
 
-def test_an_oversized_list_is_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(taxonomy, "MAX_LIST_TERMS", 2)
-    with pytest.raises(ValueError, match="more than 2 terms"):
-        overview_prompts(spark, odd_dir)
+def test_a_long_category_list_reaches_the_prompt_whole(spark, make_data):
+    terms = [f"Category {number}" for number in range(20_000)]
+    data_dir = make_data(
+        taxonomy=[{"list_name": "category", "term": term} for term in terms],
+        brand_reviews=[{"code": "c" * 36, "review": "Good"}],
+    )
+    (request,) = overview_prompts(spark, data_dir).collect()
+    assert re.findall(r"Category \d+", request.prompt) == terms
 
 
 def test_content_run_feeds_new_categories_to_the_photo_job(spark, data_dir, make_data, out_dir):
