@@ -67,11 +67,17 @@ def class_chances(
 ) -> DataFrame:
     """From ``key``, ``word`` and ``count``: the ``chance`` of each ``label`` for each key.
 
-    A class has a row, and a chance, only if it has had at least one of the key's words.
+    A key with a known word has a row for every class, also for those that had none of its words.
     """
     evidence = lookup(counts, weights.drop("count"), "word", "inner", salt_by=key)
     gain = F.sum(F.col("count").cast("long") * F.col("weight")) / WEIGHT_UNIT
     gains = evidence.groupBy(key, "label").agg(gain.alias("gain"))
+    # Each key has one row without a label. That one brings in all classes, with no gain so far.
+    label, labels = F.col("label"), classes.agg(F.collect_list("label")).scalar()
+    named = F.when(label.isNull(), F.array_append(labels, label)).otherwise(F.array(label))
+    entries = gains.repartition(key).withColumn("named", F.explode(named))
+    own_gain = F.sum(F.when(label.eqNullSafe(F.col("named")), F.col("gain")).otherwise(0))
+    gains = entries.groupBy(key, F.col("named").alias("label")).agg(own_gain.alias("gain"))
     # The fixed order makes sums of floating-point numbers repeatable.
     rivals = Window.partitionBy(key).orderBy("label")
     rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

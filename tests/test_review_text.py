@@ -1,11 +1,14 @@
 """Text jobs against plain Python, estimates against true counts, and models on held-out brands."""
 
+import math
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
 
+from placemill.operators import word_weights
 from placemill.plans.reviews.by_category import approx_distinct_reviewers, frequent_review_terms
 from placemill.plans.reviews.fields import review_text_folding, review_tokens
 from placemill.plans.reviews.models import (
@@ -162,6 +165,39 @@ def test_every_one_of_many_categories_is_learned_from_its_one_rare_word(spark, m
     assert [row.predicted for row in predictions] == names
 
 
+def test_a_word_seen_once_does_not_outweigh_the_prior(spark, make_data):
+    rows = [("lovely soup", "5")] * 999 + [("zebra", "1"), ("zebra", None)]
+    reviews = [{"code": code(3), "review": text, "star": star} for text, star in rows]
+    predictions = review_rating_model(spark, make_data(brand_reviews=reviews))
+    assert predictions.where("label IS NULL").first().predicted > 4.99
+
+
+def test_class_chances_equal_a_dense_naive_bayes(spark):
+    chance, labels = random.Random(0), "xxxxyyz"
+    texts = [chance.choices("abcdefghij"[at : at + 4], k=40) for at in range(len(labels))]
+    counts = Counter((word, label) for label, text in zip(labels, texts) for word in text)
+    totals, sizes = (Counter(pair[side] for pair in counts.elements()) for side in (0, 1))
+
+    def likelihood(words, label):
+        own_and_shared = sizes[label] + word_weights.SMOOTHING * counts.total()
+        return labels.count(label) * math.prod(
+            ((counts[word, label] + word_weights.SMOOTHING * totals[word]) / own_and_shared)
+            ** (totals[word] / (totals[word] + word_weights.HALF_TRUST))
+            for word in words
+        )
+
+    taught = [(*pair, count) for pair, count in counts.items()]
+    weights = word_weights.learn_weights(spark.createDataFrame(taught, ["word", "label", "count"]))
+    classes = word_weights.learn_classes(spark.createDataFrame(zip(labels), ["label"]), weights)
+    asked = [(text, word, 1) for text in ("a", "jj?", "adg") for word in text]
+    asked = spark.createDataFrame(asked, ["text", "word", "count"])
+    rows = word_weights.class_chances(asked, "text", weights, classes).collect()
+    assert len(rows) == 3 * 3
+    for text, label, found in rows:
+        expected = likelihood(text, label) / sum(likelihood(text, other) for other in "xyz")
+        assert found == pytest.approx(expected, rel=1e-4)
+
+
 def test_a_very_long_stop_word_list(spark, make_data):
     terms = ["not", *(f"w{number}" for number in range(60_000))]
     data_dir = make_data(
