@@ -1,22 +1,11 @@
 """CSV files: a lossless dialect for writing, and a lenient reader for files from elsewhere."""
 
-import re
-import sys
-from collections import deque
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.csv_record import field_value, raw_fields, record_problem
 from placemill.operators.columns import with_pinned
-
-# Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from placemill.sources.csv_lines import read_records
 
 # Inner quotes are doubled, and no white space or line end is touched on the way out or back in.
 LOSSLESS_CSV = {
@@ -36,11 +25,6 @@ LOSSLESS_CSV = {
     "maxRecordsPerFile": "500000",
 }
 
-_CLOSED_FIELD = r'(?:"(?:[^"]|"")*+"|(?!")[^,]*+)'
-_ENDS_IN_QUOTES = re.compile(rf'(?:{_CLOSED_FIELD},)*+"(?:[^"]|"")*+')
-_COMPLETE = re.compile(rf"(?:{_CLOSED_FIELD},)*+{_CLOSED_FIELD}\r?")
-_BATCH_ROWS = 4096
-
 
 def read_lenient_csv(
     spark: SparkSession, path: str, order_column: str = "row_id", multi_line: bool = True
@@ -57,25 +41,14 @@ def judge_csv(
 
     Short records are padded with nulls, and bad bytes become U+FFFD. A record with too many fields
     or bad quoting has a ``_problem`` beside its text, ``_record``, and affects no other record.
-    Turn ``multi_line`` off where no field holds a line break: large files are then split.
+    Many tasks share a large file. Where no field holds a line break, turning ``multi_line`` off
+    saves a shuffle.
     """
     names = spark.read.csv(path, header=True, escape='"').columns
-    lines = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("number"),
-        F.make_valid_utf8("value").alias("line"),
-    )
-    order = ["file_path", "file_block_start", "number"]
-    if multi_line:
-        by_file = lines.repartitionByRange("file_path").sortWithinPartitions(order)
-        lines = by_file.mapInArrow(_whole_records, "line string")
-    else:
-        lines = lines.orderBy(order)
     record, fields = F.col("_record"), F.col("_fields")
-    records = lines.select(
-        F.monotonically_increasing_id().alias(order_column),
-        F.regexp_replace("line", r"\r\z", "").alias("_record"),
+    records = read_records(spark, path, multi_line).select(
+        F.col("number").alias(order_column),
+        F.regexp_replace("record", r"\r\z", "").alias("_record"),
     )
     split = with_pinned(records.where(record != ""), "_fields", raw_fields(record))
     values = F.transform(fields, lambda field: field_value(field))
@@ -87,30 +60,3 @@ def judge_csv(
         record_problem(record, fields, len(names)).alias("_problem"),
         record,
     )
-
-
-def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.select(["file_path", "line"]).to_pylist())
-    for _, of_file in groupby(rows, itemgetter("file_path")):
-        records = _join_lines(map(itemgetter("line"), of_file))
-        while some := list(islice(records, _BATCH_ROWS)):
-            yield pa.record_batch({"line": some})
-
-
-def _join_lines(lines: Iterator[str]) -> Iterator[str]:
-    """A line that ends inside quotes takes the following ones only if they complete its record."""
-    put_back = deque()
-
-    def next_line() -> str | None:
-        return put_back.popleft() if put_back else next(lines, None)
-
-    while (line := next_line()) is not None:
-        taken, rest = [line], line
-        while _ENDS_IN_QUOTES.fullmatch(rest) and (following := next_line()) is not None:
-            taken.append(following)
-            rest = '"' + following
-        if len(taken) > 1 and _COMPLETE.fullmatch(rest):
-            yield "\n".join(taken)
-        else:
-            yield line
-            put_back.extendleft(reversed(taken[1:]))
