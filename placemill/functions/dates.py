@@ -57,6 +57,11 @@ def utc_date(time: Text) -> Column:
     return F.date_from_unix_date((floor_micros(time, DAY) / DAY).cast("int"))
 
 
+def utc_month(time: Text) -> Column:
+    """The first day of the time's month."""
+    return F.trunc(utc_date(time), "month")
+
+
 def utc_clock(micros: Column) -> Column:
     """Epoch microseconds as what a UTC clock shows, a timestamp without zone."""
     return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

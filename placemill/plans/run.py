@@ -9,7 +9,7 @@ from placemill.plans.ledger.entries import JOB_NAMES
 from placemill.sources.files import Folder
 from placemill.sources.intake import read_source
 from placemill.sources.store import Store
-from placemill.sources.tables import JOB_LEDGER, WRITTEN_BY_JOBS, Table
+from placemill.sources.tables import JOB_LEDGER, OPTIONAL_TABLES, Table
 
 # New ids are dealt out in this many independent sequences per job, so no task numbers all rows.
 _ID_LANES = 4096
@@ -29,6 +29,7 @@ class Run:
             raise FileNotFoundError(f"There is no input folder {data_dir}")
         self.store = Store(spark, out_dir)
         self._given: dict[Table, DataFrame] = {}
+        self._overlooked: set[str] = set()
 
     def use(self, table: Table, rows: DataFrame) -> None:
         """Take these rows as the input table, for inputs that are not files in ``data_dir``."""
@@ -47,10 +48,19 @@ class Run:
             self.use(table, reader.parquet(path) if path else table.empty(self.spark))
         return self._given[table]
 
+    def given_paths(self, table: Table) -> list[str]:
+        """Where the input table lies; nowhere if it is absent and may be."""
+        return [path] if (path := self._usual_path(table)) else []
+
+    def overlook(self, folders: Iterable[str]) -> None:
+        """Leave these batch folders of the store out of what ``load`` returns."""
+        self._overlooked.update(folders)
+
     def load(self, table: Table) -> DataFrame:
-        if not self.store.live_folders(table):
+        added = [path for path in self.store.live_folders(table) if path not in self._overlooked]
+        if not added:
             return self.given(table)
-        return self.given(table).unionByName(self.store.read(table))
+        return self.given(table).unionByName(self.store.scan(table, added).drop("batch"))
 
     def continuing(self, table: Table, rows: DataFrame, key: list[str], job: int = 0) -> DataFrame:
         """Give new rows, unique in ``key``, unique ids after the last one of ``table``.
@@ -75,8 +85,8 @@ class Run:
         return self.continuing(JOB_LEDGER, entries, outcomes.columns, JOB_NAMES.index(job_name))
 
     def _usual_path(self, table: Table) -> str | None:
-        """None for a table that is absent from the inputs because only jobs fill it."""
+        """None for a table that is absent from the inputs, and optional or filled by jobs."""
         if not self.inputs.exists(table.file_name):
-            if table in WRITTEN_BY_JOBS or self.store.live_folders(table):
+            if table in OPTIONAL_TABLES or self.store.live_folders(table):
                 return None
         return self.inputs / table.file_name

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark otherwise keeps only average sizes, which hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Without this Spark sorts a bucketed table again for every join, though its files are sorted.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Every step is stored, so a job then needs the disk of its largest shuffle, not of all.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A run of several jobs, or one micro-batch, has more generated classes than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column doubles the time to build a plan.

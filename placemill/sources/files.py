@@ -1,6 +1,20 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+class FileVersion(NamedTuple):
+    """A file as it is now. ``path`` is spelled as in Spark's column ``_metadata.file_path``."""
+
+    path: str
+    size: int
+    modified: int
 
 
 class Folder:
@@ -8,6 +22,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,6 +42,21 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted entries whose names fit a pattern such as 'part-*'."""
+        matches = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._files.listStatus(self._path(""), matches)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder, 0 if it is missing."""
+        if not self.exists(name):
+            return 0
+        return self._files.getContentSummary(self._path(name)).getLength()
+
+    def absolute_path(self) -> str:
+        return self._files.makeQualified(self._path("")).toString()
+
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._path(name))
 
@@ -36,3 +66,25 @@ class Folder:
 
     def _path(self, name: str):
         return self._path_class(self / name)
+
+
+def file_versions(spark: SparkSession, paths: list[str]) -> list[FileVersion]:
+    """The data files at or under the paths, from their listing alone."""
+    if not paths:
+        return []
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    facts = files.select("_metadata.*").selectExpr(
+        "file_path", "file_size", "unix_micros(file_modification_time)"
+    )
+    return list(map(FileVersion._make, facts.collect()))
+
+
+def versions_table(
+    spark: SparkSession,
+    files: Iterable[NamedTuple],
+    ddl: str = "path string, size bigint, modified bigint",
+) -> DataFrame:
+    """Records about files as a table of one partition."""
+    schema = StructType.fromDDL(ddl)
+    listed = pa.Table.from_pylist([file._asdict() for file in files], to_arrow_schema(schema))
+    return spark.createDataFrame(listed, schema).coalesce(1)

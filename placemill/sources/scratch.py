@@ -18,13 +18,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/placemill-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once and read them back.
+def materialize(
+    rows: DataFrame, purpose: str, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
+    """Compute the rows once and read them back, in their own session or in ``spark``.
 
     Unlike a cache this cuts the lineage, and unlike a row checkpoint it gives later readers
     column pruning and the true size for choosing joins.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

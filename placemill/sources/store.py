@@ -7,17 +7,19 @@ rename, which object stores lack. A batch folder ending in ``.full`` replaces al
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.operators.columns import project_strict
 from placemill.operators.dedupe import keep_last
 from placemill.operators.joins import keep_known
+from placemill.operators.sizing import input_bytes
 from placemill.session import side_by_side
+from placemill.sources.buckets import bucket_count, buckets_for, read_bucketed, write_bucketed
 from placemill.sources.csv_files import LOSSLESS_CSV
 from placemill.sources.files import Folder
 from placemill.sources.scratch import scratch_folder
@@ -27,7 +29,7 @@ _COMMITS = "_commits"
 _FULL = ".full"
 _OPTIONS = {"parquet": {}, "csv": LOSSLESS_CSV}
 
-# An upsert rewrites its table once this many batches would have to be merged on reading.
+# An upsert rewrites its table no sooner than when this many batches must be merged on reading.
 MAX_UPSERT_BATCHES = 16
 
 
@@ -75,6 +77,17 @@ class Store:
         """The rows of a keyed table for some keys, picked before the batches are merged."""
         return self._current(table, self.live_folders(table), keys)
 
+    def join(self, rows: DataFrame, table: Table, how: str) -> DataFrame:
+        """Merge-join rows to a bucketed table on its key. Only the rows are shuffled."""
+        if n_buckets := self.n_buckets(table):
+            rows = rows.repartition(n_buckets, table.bucket_by)
+        return rows.join(self.read(table).hint("merge"), table.bucket_by, how)
+
+    def n_buckets(self, table: Table) -> int:
+        """How many buckets a bucketed table has now; none before its first commit."""
+        folders = self.live_folders(table)
+        return bucket_count(Folder(self.spark, folders[-1])) if folders else 0
+
     def live_folders(self, table: Table) -> list[str]:
         """The folders that make up the table now; what another tool should be pointed to."""
         folders = self._batch_folders(table)
@@ -101,6 +114,8 @@ class Store:
     def _current(self, table: Table, folders: list[str], keys: DataFrame | None) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
+        if table.bucket_by:
+            return read_bucketed(self.spark, Folder(self.spark, folders[-1]), table)
         rows = self.scan(table, folders)
         if keys is not None:
             rows = keep_known(rows, keys, table.key)
@@ -130,10 +145,41 @@ class Batch:
         self._folders: dict[Table, str] = {}
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        if table.bucket_by:
+            raise ValueError(f"The bucketed table {table.name} can only be merged into or replaced")
         self._write(table, rows, self.id)
 
+    def append_observed(
+        self, table: Table, rows: DataFrame, keep: Column, metrics: dict[str, Column]
+    ) -> dict[str, object]:
+        """Append the rows to ``keep``, and return aggregates of all rows, taken in the same pass.
+
+        The writing tasks gather them, and Spark counts each task once, however often it ran.
+        """
+        observation = Observation()
+        named = (metric.alias(name) for name, metric in metrics.items())
+        self.append(table, rows.observe(observation, *named).where(keep))
+        return observation.get
+
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, self.id + _FULL)
+        if table.bucket_by:
+            self._write_buckets(table, rows, n_dealt=0)
+        else:
+            self._write(table, rows, self.id + _FULL)
+
+    def merge(
+        self, table: Table, rows: DataFrame, combine: Callable[[str, Column, Column], Column]
+    ) -> None:
+        """Merge rows into a bucketed table, bucket by bucket; both hold each key once.
+
+        ``combine`` makes a column from its name, its stored value and its new one. The value of a
+        side that lacks the key is null.
+        """
+        key = table.bucket_by
+        values = [name for name in table.columns if name != key]
+        pairs = self.store.join(rows.select(key, F.struct(*values).alias("_new")), table, "full")
+        merged = {name: combine(name, F.col(name), F.col("_new")[name]) for name in values}
+        self._write_buckets(table, pairs.withColumns(merged), self.store.n_buckets(table))
 
     def append_all(self, tables: dict[Table, DataFrame]) -> None:
         side_by_side(self.store.spark, [partial(self.append, *item) for item in tables.items()])
@@ -144,10 +190,13 @@ class Batch:
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or overwrite rows of a keyed table; ``rows`` holds each key once.
 
-        Only the changed rows are written, and reading takes each key's newest. Now and then the
-        table is rewritten, so that reading never has many batches to merge.
+        Only the changed rows are written, and reading takes each key's newest. The table is
+        rewritten each time the commits have grown by half. That keeps reading cheap, at a mean cost
+        per upsert that doesn't grow with the table.
         """
-        if len(self.store.live_folders(table)) < MAX_UPSERT_BATCHES:
+        folders = self.store.live_folders(table)
+        n_rewritten = _commit_number(_batch_id(folders[0])) if folders else 0
+        if len(folders) < max(MAX_UPSERT_BATCHES, n_rewritten // 2):
             self.append(table, rows)
         else:
             untouched = self.store.read(table).join(rows, list(table.key), "left_anti")
@@ -168,6 +217,20 @@ class Batch:
             self.store.folder / self._folders[table], partitionBy=table.route_by
         )
 
+    def _write_buckets(self, table: Table, rows: DataFrame, n_dealt: int) -> None:
+        """Rows that lie in ``n_dealt`` buckets are shuffled only if they have outgrown them."""
+        self._folders[table] = f"{table.name}/batch={self.id}{_FULL}"
+        n_buckets = max(n_dealt, buckets_for(input_bytes(rows)))
+        if n_buckets != n_dealt:
+            rows = rows.repartition(n_buckets, table.bucket_by)
+        folder = Folder(self.store.spark, self.store.folder / self._folders[table])
+        write_bucketed(project_strict(rows, table.columns), folder, table.bucket_by, n_buckets)
+
+
+def folder_label(folder: str) -> str:
+    """The label of the batch that wrote one of a table's folders."""
+    return _label(_batch_id(folder))
+
 
 def _writer(table: Table, rows: DataFrame, *extra_columns: str) -> DataFrameWriter:
     declared = project_strict(rows, [*table.columns, *extra_columns])
@@ -178,6 +241,10 @@ def _new_id(earlier_labels: list[str], label: str) -> str:
     return f"{len(earlier_labels) + 1:09d}-{uuid.uuid4().hex[:12]}-{label}"
 
 
+def _commit_number(batch_id: str) -> int:
+    return int(batch_id.partition("-")[0])
+
+
 def _label(batch_id: str) -> str:
     return batch_id.split("-", 2)[2]
 

@@ -17,6 +17,7 @@ class Table:
 
     ``route_by`` names a column whose values each get a folder of their own, such as the success
     and the failed table of a job. ``key`` marks a table with one row per key, for upserts.
+    A table with ``bucket_by`` is stored bucketed and sorted by that column, and rewritten whole.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Table:
     format: str = "parquet"
     route_by: str | None = None
     key: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -63,6 +65,8 @@ PAGE_CAPTURES = Table(
     """capture_id bigint, kind string, target_key string, page_key string, http_status int,
     captured_at timestamp, html string""",
 )
+# The pages of places that may have no code yet. A place id is their target instead of a code.
+PLACE_CAPTURES = Table("place_captures", PAGE_CAPTURES.ddl)
 BRANDS = Table(
     "brands",
     """row_id bigint, code string, orignalname string, englishname string, fulladdress string,
@@ -99,6 +103,7 @@ INPUT_TABLES = (
     WORK_LIST,
     JOB_LEDGER,
     PAGE_CAPTURES,
+    PLACE_CAPTURES,
     BRANDS,
     BRAND_REVIEWS,
     BRAND_IMAGES,
@@ -109,3 +114,4 @@ INPUT_TABLES = (
 )
 # Jobs add to these tables themselves, so a first run may start without them.
 WRITTEN_BY_JOBS = (JOB_LEDGER, PLACE_PAGES, PAGE_CAPTURES, CONTACT_RESPONSES, LLM_RESPONSES)
+OPTIONAL_TABLES = (*WRITTEN_BY_JOBS, PLACE_CAPTURES)

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
             # Tasks get a second attempt, as they do on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries never repay the optimising compiler's time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # Checksum files would double the time of the many tiny writes.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

@@ -25,6 +25,23 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def without_table(source: str, folder: Path, name: str) -> Path:
+    """Link all tables but one into the folder, and return where that one belongs."""
+    for path in Path(source).iterdir():
+        if path.stem != name:
+            (folder / path.name).symlink_to(path)
+    return folder / f"{name}.parquet"
+
+
+def deliver(inbox: Path, name: str, **tables: list[dict]) -> None:
+    """Add one file with the given rows to each named table of an inbox."""
+    for table in INPUT_TABLES:
+        if table.name in tables:
+            (inbox / table.file_name).mkdir(parents=True, exist_ok=True)
+            rows = pa.Table.from_pylist(tables[table.name], to_arrow_schema(table.schema))
+            pq.write_table(rows, inbox / table.file_name / f"{name}.parquet")
+
+
 def read_table(data_dir: str, name: str) -> list[dict]:
     table = pq.read_table(f"{data_dir}/{name}.parquet")
     return table.sort_by(table.column_names[0]).to_pylist()
