@@ -16,12 +16,12 @@ from placemill.sources.scratch import materialize
 SALT_SHARES = 10_000
 _MIN_PIECE_ROWS = 1000
 
+# A stream cannot be counted beforehand, so each of its keys is split into this many pieces.
+STREAM_PIECES = 16
+
 # Shuffling less than this costs about as much as the extra pass that would avoid it.
 MIN_PREFILTER_BYTES = 1024**3
 
-# How many times larger than a batch its history must be for narrowing it to pay.
-_LONG_HISTORY = 10
-
 _KEY_HASH = "_key_hash"
 
 
@@ -47,9 +47,15 @@ def lookup(
     keys = name_list(on)
     left, right = _hashed(rows, keys), _hashed(table, keys)
     if salt_by and not _can_broadcast(table):
-        left = materialize(left, "lookup") if store_first else left
-        if hot_keys := _hot_keys(left):
-            left, right = _salted(left, right, hot_keys, name_list(salt_by))
+        if rows.isStreaming:
+            sides = (side.withColumn("_pieces", F.lit(STREAM_PIECES)) for side in (left, right))
+            left, right = _salted(*sides, name_list(salt_by))
+        else:
+            left = materialize(left, "lookup") if store_first else left
+            if hot_keys := _hot_keys(left):
+                hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+                sides = (side.join(hot, _KEY_HASH, "left") for side in (left, right))
+                left, right = _salted(*sides, name_list(salt_by))
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
@@ -78,22 +84,6 @@ def prefilter(rows: DataFrame, key: str, needed: Callable[[], DataFrame]) -> Dat
     return rows
 
 
-def drop_seen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose key isn't in the history; both hold each key once."""
-    return batch.join(narrowed_history(history, batch, key), key, "left_anti")
-
-
-def narrowed_history(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A long history cut down to the batch's keys, and a short one as it is.
-
-    Spark can broadcast those keys while it scans, where a join of the two alone would shuffle the
-    whole history for every batch.
-    """
-    if input_bytes(history) > _LONG_HISTORY * input_bytes(batch):
-        return history.join(batch, key, "left_semi")
-    return history
-
-
 def overlay_first_match(rows: DataFrame, details: DataFrame, on: Names, order_by: str) -> DataFrame:
     """Overlay each row with the first detail row of its key, and say in ``matched`` if it has one.
 
@@ -126,16 +116,12 @@ def _hot_keys(rows: DataFrame) -> pa.Table:
     return pieces.where("_pieces > 1").toArrow()
 
 
-def _salted(
-    rows: DataFrame, table: DataFrame, hot_keys: pa.Table, salt_by: list[str]
-) -> list[DataFrame]:
-    """Deal a hot key's rows to its pieces, and copy its table rows to every one of them."""
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
-    pieces = F.coalesce("_pieces", F.lit(1))
+def _salted(rows: DataFrame, table: DataFrame, salt_by: list[str]) -> list[DataFrame]:
+    """Deal a hot key's rows to its ``_pieces``, and copy its table rows to every one of them."""
+    pieces = F.coalesce("_pieces", F.lit(1)).cast("long")
     salts = F.pmod(F.xxhash64(*salt_by), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
     return [
-        side.join(hot, _KEY_HASH, "left")
-        .withColumn("_salt", salt)
+        side.withColumn("_salt", salt)
         .withColumn(_KEY_HASH, F.xxhash64(_KEY_HASH, "_salt"))
         .drop("_pieces", "_salt")
         for side, salt in zip((rows, table), salts)

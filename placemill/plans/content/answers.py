@@ -125,11 +125,15 @@ def response_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def verdict_rows(judged: DataFrame) -> DataFrame:
     """One routed row per response, however often it was delivered."""
+    return routed_verdicts(judged).distinct()
+
+
+def routed_verdicts(judged: DataFrame) -> DataFrame:
     accepted = F.col("verdict") == ACCEPTED
     rejected_text = F.when(~accepted, F.col("answer_text")).alias("rejected_text")
     return judged.select(
         "response_id", "code", "job_name", "verdict", rejected_text, route_by(accepted)
-    ).distinct()
+    )
 
 
 def token_usage_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

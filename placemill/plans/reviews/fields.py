@@ -23,10 +23,13 @@ NEGATIONS = ("not", "no", "nor", "never", "none", "nobody", "nothing", "neither"
 # Up to this many stop words are a constant of the plan. A longer list is joined.
 MAX_INLINE_WORDS = 5000
 
+# Rows that are equal in these columns are the same review.
+REVIEW_IDENTITY = ("code", "reviewer", "reviewer_url", "review")
+
 
 def review_identity() -> Column:
     """A SHA-256 digest that is equal for repeats of a review, to shuffle in place of its text."""
-    parts = ["code", "reviewer", "reviewer_url", "review"]
+    parts = REVIEW_IDENTITY
     # The lengths keep the parts apart whatever they hold, and tell null from ''.
     lengths = [F.expr(f"string(coalesce(octet_length({part}), -1))") for part in parts]
     return F.unhex(F.sha2(F.concat_ws(",", *lengths, *parts), 256))

@@ -1,5 +1,6 @@
 """Streaming forms of the jobs, for tables that grow while workers are still collecting.
 
-Rows come late by days or months and none may be lost, so no watermark could bound a state store.
-What these jobs remember is kept in their output tables instead, and each micro-batch is one commit.
+Rows come late by days or months and none may be lost, so there is no watermark. What a job must
+remember is kept by key in Spark's state store, where a micro-batch looks up only its own keys. The
+output tables are written, one commit per micro-batch, but never read back.
 """

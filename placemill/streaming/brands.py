@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.text import or_else
-from placemill.operators.joins import drop_seen, keep_known
+from placemill.operators.dedupe import union_all
 from placemill.plans.ledger.entries import is_valid_code
 from placemill.plans.ledger.pending import first_rows
 from placemill.plans.pages.profile import BRAND_PROFILES, PROFILE_JOB
 from placemill.plans.run import Run
 from placemill.session import side_by_side
-from placemill.sources.store import Batch
-from placemill.sources.tables import BRANDS, WORK_LIST, Table
+from placemill.sources.scratch import materialize
+from placemill.sources.store import Batch, folder_label
+from placemill.sources.tables import BRANDS, JOB_LEDGER, WORK_LIST, Table
 from placemill.streaming.job import DELIVERIES, StreamJob
+from placemill.streaming.state import first_row_changes, first_rows_of
 
 _LAST_VALUES = ["row_id", "orignalname", "fulladdress", "rating", "num_reviews", "hour_text"]
 
@@ -23,49 +25,61 @@ BRAND_LOOKUP = Table(
     key=("code",),
 )
 INVALID_BRAND_ROWS = Table("invalid_brand_rows", BRANDS.ddl)
-COUNTED_BRAND_ROWS = Table("counted_brand_rows", "row_id bigint")
 
 
-def upsert_brands(run: Run, batch: Batch, rows: DataFrame) -> None:
-    """Fold the new rows into the stored rows of their codes. Their order doesn't matter."""
-    rows = drop_seen(rows, run.store.read(COUNTED_BRAND_ROWS), "row_id")
-    valid = rows.where(is_valid_code())
-    versions = valid.selectExpr(
-        "code", *_LAST_VALUES, "1L n_versions", "scraped_at first_scraped_at"
+def brand_changes(run: Run, rows: DataFrame) -> DataFrame:
+    """The lookup rows of the codes with new rows, and as ``invalid`` the new rows without one."""
+    is_valid = or_else(is_valid_code(), False)
+    by_code = rows.where(is_valid).dropDuplicates(["row_id"]).groupBy("code")
+    merged = by_code.agg(
+        *(F.max_by(name, "row_id").alias(name) for name in _LAST_VALUES),
+        F.count("*").alias("n_versions"),
+        F.min("scraped_at").alias("first_scraped_at"),
     )
-    merged = (
-        versions.unionByName(run.store.read_keys(BRAND_LOOKUP, valid))
-        .groupBy("code")
-        .agg(
-            *(F.max_by(name, "row_id").alias(name) for name in _LAST_VALUES),
-            F.sum("n_versions").alias("n_versions"),
-            F.min("first_scraped_at").alias("first_scraped_at"),
-        )
-    )
-    invalid = rows.where(~or_else(is_valid_code(), False))
+    invalid = rows.where(~is_valid).dropDuplicates(["row_id"])
+    return union_all([merged, invalid.select(F.struct(*BRANDS.columns).alias("invalid"))])
+
+
+def upsert_brands(run: Run, batch: Batch, changes: DataFrame) -> None:
+    invalid = changes.where("code IS NULL").select("invalid.*")
     side_by_side(
         run.spark,
         [
-            lambda: batch.upsert(BRAND_LOOKUP, merged),
-            lambda: batch.append_all({INVALID_BRAND_ROWS: invalid, COUNTED_BRAND_ROWS: rows}),
+            lambda: batch.upsert(BRAND_LOOKUP, changes.where("code IS NOT NULL")),
+            lambda: batch.append(INVALID_BRAND_ROWS, invalid),
         ],
     )
 
 
-def first_in_work_list(run: Run, rows: DataFrame) -> DataFrame:
-    """The rows that are their code's first in the work list, whose files come in any order."""
-    queued = keep_known(run.given(WORK_LIST).select("code", "row_id"), rows, "code")
-    return rows.join(first_rows(queued).select("row_id"), "row_id", "left_semi")
+def without_later_rows(run: Run, rows: DataFrame) -> DataFrame:
+    """The work list's files come in any order, so its repeated rows are listed once beforehand."""
+    queued = run.given(WORK_LIST).where(is_valid_code()).select("code", "row_id")
+    later = queued.join(first_rows(queued), "row_id", "left_anti")
+    later = materialize(later.selectExpr("row_id", "true AS is_later"), "later-rows")
+    return rows.join(later, "row_id", "left").where("is_later IS NULL").drop("is_later")
+
+
+def ingest_profiles(run: Run, batch: Batch, changes: DataFrame) -> None:
+    """Run the batch job on the codes that are new to the stream.
+
+    The state stands for the stream's own ledger entries. Of those only the last are read, for the
+    new ids to follow them.
+    """
+    store, folders = run.store, run.store.live_folders(JOB_LEDGER)
+    own = [path for path in folders if folder_label(path).startswith(PROFILE_INGEST.name)]
+    last = next((path for path in own[::-1] if not store.scan(JOB_LEDGER, [path]).isEmpty()), None)
+    run.overlook(set(own) - {last})
+    PROFILE_JOB.process(run, batch, first_rows_of(changes, "code").where("is_new"))
 
 
-# The batch job on each micro-batch. Its ledger entries keep later repeats of a code out.
 PROFILE_INGEST = StreamJob(
     "profile_ingest",
-    {WORK_LIST: lambda rows: rows.where(is_valid_code())},
-    PROFILE_JOB.process,
-    in_backfill=first_in_work_list,
+    {WORK_LIST: lambda rows: rows.where(is_valid_code()).select("row_id", *PROFILE_JOB.needs)},
+    lambda run, rows: first_row_changes(rows, "code", "row_id"),
+    ingest_profiles,
+    in_backfill=without_later_rows,
 )
-BRAND_UPSERT = StreamJob("brand_lookup", {BRANDS: lambda rows: rows}, upsert_brands)
+BRAND_UPSERT = StreamJob("brand_lookup", {BRANDS: lambda rows: rows}, brand_changes, upsert_brands)
 
 
 def stream_profile_ingest(

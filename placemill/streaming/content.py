@@ -2,59 +2,92 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placemill.operators.joins import drop_seen, keep_known, lookup
-from placemill.plans.content.answers import ACCEPTED, RESPONSE_VERDICTS, judge_answers, verdict_rows
+from placemill.plans.content.answers import (
+    ACCEPTED,
+    RESPONSE_VERDICTS,
+    judge_answers,
+    routed_verdicts,
+)
 from placemill.plans.run import Run
-from placemill.sources.store import Batch
+from placemill.session import side_by_side
+from placemill.sources.store import Batch, Store
 from placemill.sources.tables import LLM_RESPONSES, Table
 from placemill.streaming.job import DELIVERIES, StreamJob
 
+# A late response may be the first accepted one, so the state must know the ids of all tries. They
+# are kept in blocks of this many consecutive ids, which bounds an entry however hot its code is.
+IDS_PER_BLOCK = 65_536
+
+_KEY = ["job_name", "code"]
+
 # Its 'failed' route is the error table.
 ARRIVED_VERDICTS = replace(RESPONSE_VERDICTS, name="arrived_verdicts")
 CONTENT_STATUS = Table(
     "content_status",
-    """job_name string, code string, accepted_id bigint, n_responses bigint, n_tries bigint,
-    needs_retry boolean""",
-    key=("job_name", "code"),
+    """job_name string, code string, block bigint, accepted_id bigint, n_responses bigint,
+    n_tries bigint""",
+    key=(*_KEY, "block"),
 )
 
 
-def count_tries(verdicts: DataFrame) -> DataFrame:
+def status_changes(run: Run, responses: DataFrame) -> DataFrame:
+    """The verdicts of the new responses, and the status of each ``block`` that they fall in."""
+    verdicts = routed_verdicts(judge_answers(run, responses))
+    accepted_id = F.min(F.when(F.col("verdict") == ACCEPTED, F.col("response_id")))
+    blocks = verdicts.groupBy(*_KEY, F.expr(f"response_id div {IDS_PER_BLOCK} AS block")).agg(
+        accepted_id.alias("accepted_id"), F.collect_set("response_id").alias("ids")
+    )
+    status = blocks.selectExpr(
+        *CONTENT_STATUS.key,
+        "accepted_id",
+        "bigint(size(ids)) AS n_responses",
+        "bigint(size(filter(ids, id -> id <= coalesce(accepted_id, id)))) AS n_tries",
+    )
+    return status.unionByName(verdicts.dropDuplicates(["response_id"]), allowMissingColumns=True)
+
+
+def write_status(run: Run, batch: Batch, changes: DataFrame) -> None:
+    side_by_side(
+        run.spark,
+        [
+            lambda: batch.append(ARRIVED_VERDICTS, changes.where("block IS NULL")),
+            lambda: batch.upsert(CONTENT_STATUS, changes.where("block IS NOT NULL")),
+        ],
+    )
+
+
+def content_status(store: Store) -> DataFrame:
     """Per job and code: the first accepted response, and how many it took to get there."""
-    key = list(CONTENT_STATUS.key)
-    accepted = verdicts.where(F.col("verdict") == ACCEPTED).groupBy(key)
-    first = accepted.agg(F.min("response_id").alias("accepted_id"))
+    earlier = Window.partitionBy(_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    was_needed = F.count("accepted_id").over(earlier) == 0
     return (
-        lookup(verdicts, first, key, salt_by="response_id")
-        .groupBy(*key, "accepted_id")
+        store.read(CONTENT_STATUS)
+        .withColumn("n_tries", F.when(was_needed, F.col("n_tries")))
+        .groupBy(_KEY)
         .agg(
-            F.count("*").alias("n_responses"),
-            F.expr("count_if(accepted_id IS NULL OR response_id <= accepted_id) AS n_tries"),
+            F.min("accepted_id").alias("accepted_id"),
+            *(F.sum(name).alias(name) for name in ("n_responses", "n_tries")),
         )
         .withColumn("needs_retry", F.isnull("accepted_id"))
     )
 
 
-def update_status(run: Run, batch: Batch, responses: DataFrame) -> None:
-    """Validate the new responses, and recount their codes: a late one may be the first accepted."""
-    earlier = run.store.read(ARRIVED_VERDICTS)
-    judged = judge_answers(run, responses)
-    batch.append(ARRIVED_VERDICTS, drop_seen(verdict_rows(judged), earlier, "response_id"))
-    new = batch.read(ARRIVED_VERDICTS)
-    history = new.unionByName(keep_known(earlier, new, CONTENT_STATUS.key))
-    batch.upsert(CONTENT_STATUS, count_tries(history))
-
-
 CONTENT_TRACKER = StreamJob(
-    "content_status", {LLM_RESPONSES: lambda rows: rows.where("code IS NOT NULL")}, update_status
+    "content_status",
+    {LLM_RESPONSES: lambda rows: rows.where("code IS NOT NULL")},
+    status_changes,
+    write_status,
 )
 
 
 def stream_content_status(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Validate answers as they arrive, and track the tries spent and whether another is needed."""
-    return CONTENT_TRACKER.backfill(spark, data_dir, out_dir, deliveries).read(CONTENT_STATUS)
+    """Validate answers as they arrive, and track the tries spent and whether another is needed.
+
+    Answers are judged by the ledger and the lists as they were when the stream was last started.
+    """
+    return content_status(CONTENT_TRACKER.backfill(spark, data_dir, out_dir, deliveries))

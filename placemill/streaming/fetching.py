@@ -1,33 +1,35 @@
-"""Monitoring the fetchers: their hourly results, and how long queued places wait for them."""
+"""Monitoring the fetchers: their hours, their working sessions, and how long places wait."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placemill.functions.dates import DAY, HOUR, SECOND, floor_micros
-from placemill.operators.as_of import join_next_event
-from placemill.operators.joins import drop_seen, keep_known
-from placemill.plans.ledger.entries import is_valid_code
-from placemill.plans.pages.captures import is_usable, usable_captures
+from placemill.functions.dates import HOUR, floor_micros
+from placemill.plans.pages.captures import is_usable
+from placemill.plans.pages.waits import (
+    MAX_WAIT,
+    as_waits,
+    is_throttled,
+    profile_capture_times,
+    queue_times,
+)
 from placemill.plans.run import Run
-from placemill.session import side_by_side
 from placemill.sources.store import Batch
 from placemill.sources.tables import PAGE_CAPTURES, WORK_LIST, Table
 from placemill.streaming.job import DELIVERIES, StreamJob
 
-THROTTLED_STATUS = 429
-MAX_WAIT = DAY
+# A longer pause than this between two captures of a kind ends a session.
+SESSION_GAP = "30 minutes"
 
-COUNTED_CAPTURES = Table(
-    "counted_captures", "capture_id bigint, kind string, window_start timestamp, result string"
-)
 FETCH_PROGRESS = Table(
     "fetch_progress",
     """kind string, window_start timestamp, n_captures bigint, n_usable bigint,
     n_throttled bigint, n_other bigint""",
     key=("kind", "window_start"),
 )
-PROFILE_CAPTURE_TIMES = Table(
-    "profile_capture_times", "code string, time timestamp, capture_id bigint"
+CRAWL_SESSIONS = Table(
+    "crawl_sessions",
+    """kind string, session_start timestamp, session_end timestamp, n_captures bigint,
+    n_usable bigint, n_throttled bigint""",
 )
 QUEUE_LATENCY = Table(
     "queue_latency",
@@ -37,90 +39,82 @@ QUEUE_LATENCY = Table(
 
 
 def capture_results(captures: DataFrame) -> DataFrame:
-    """Each capture's UTC hour, and whether it was usable, throttled or neither."""
-    result = F.when(is_usable(), "usable").when(
-        F.col("http_status") == THROTTLED_STATUS, "throttled"
-    )
-    hour = F.timestamp_micros(floor_micros("captured_at", HOUR))
-    return captures.select(
-        "capture_id", "kind", hour.alias("window_start"), result.otherwise("other").alias("result")
+    """Whether each capture was usable, throttled or neither."""
+    result = F.when(is_usable(), "usable").when(is_throttled(), "throttled").otherwise("other")
+    return captures.select("capture_id", "kind", "captured_at", result.alias("result"))
+
+
+def hourly_counts(run: Run, captures: DataFrame) -> DataFrame:
+    """Each capture counts once and in its own UTC hour, however old that is."""
+    hour = F.timestamp_micros(floor_micros("captured_at", HOUR)).alias("window_start")
+    hours = captures.dropDuplicates(["capture_id"]).groupBy("kind", hour)
+    return hours.agg(*_counts("usable", "throttled", "other"))
+
+
+def session_counts(run: Run, captures: DataFrame) -> DataFrame:
+    """The state keeps every session open, so a late capture can extend one or join two."""
+    session = F.session_window("captured_at", SESSION_GAP)
+    sessions = captures.dropDuplicates(["capture_id"]).groupBy("kind", session)
+    return sessions.agg(
+        F.min("captured_at").alias("session_start"),
+        F.max("captured_at").alias("session_end"),
+        *_counts("usable", "throttled"),
     )
 
 
-def add_to_hours(run: Run, batch: Batch, captures: DataFrame) -> None:
-    """Add the captures that were not counted before to their own hours, however old those are."""
-    new = drop_seen(captures.distinct(), run.store.read(COUNTED_CAPTURES), "capture_id")
-    key = list(FETCH_PROGRESS.key)
-    flags = (f"bigint(result = '{name}') AS n_{name}" for name in ("usable", "throttled", "other"))
-    hours = (
-        new.selectExpr(*key, "1L AS n_captures", *flags)
-        .unionByName(run.store.read_keys(FETCH_PROGRESS, captures))
-        .groupBy(key)
-        .agg(*(F.sum(name).alias(name) for name in FETCH_PROGRESS.columns if name not in key))
-    )
-    side_by_side(
-        run.spark,
-        [lambda: batch.append(COUNTED_CAPTURES, new), lambda: batch.upsert(FETCH_PROGRESS, hours)],
-    )
-
+def touched_hours(run: Run, arrivals: DataFrame) -> DataFrame:
+    """Per code and hour with queued rows, all ``moments`` that decide how long those wait.
 
-def queue_times(work_list: DataFrame) -> DataFrame:
-    queued = work_list.where(is_valid_code() & F.isnotnull("queued_at"))
-    return queued.selectExpr("row_id", "code", "queued_at AS time")
-
-
-def profile_capture_times(captures: DataFrame) -> DataFrame:
-    profiles = usable_captures(captures, "profile")
-    return profiles.selectExpr("target_key AS code", "captured_at AS time", "capture_id")
-
-
-def match_waits(queued: DataFrame, captured: DataFrame) -> DataFrame:
-    """Each queued row with the first capture of its code within a day, if there is one."""
-    wait = F.unix_micros("event.time") - F.unix_micros("time")
-    in_time = wait <= MAX_WAIT
-    return join_next_event(queued, captured, "code", "time").select(
-        "row_id",
-        "code",
-        F.when(in_time, F.col("event.capture_id")).alias("capture_id"),
-        F.when(in_time, F.floor(wait / SECOND)).alias("wait_seconds"),
-        F.col("time").alias("queued_at"),
+    They are the hour's own queued rows and captures, and the first capture of the day after it.
+    So a capture is also offered to the hours before its own, and no entry spans a whole code.
+    """
+    own_hour, is_capture = floor_micros("time", HOUR), F.isnotnull("capture_id")
+    first_hour = own_hour - F.when(is_capture, MAX_WAIT).otherwise(0)
+    moment, is_own = F.struct("time", "capture_id", "row_id"), F.col("hour") == own_hour
+    moments = F.array_append(F.collect_set(F.when(is_own, moment)), F.min(F.when(~is_own, moment)))
+    return (
+        arrivals.withColumn("hour", F.explode(F.sequence(first_hour, own_hour, F.lit(HOUR))))
+        .groupBy("code", "hour")
+        .agg(F.array_compact(moments).alias("moments"), F.count("row_id").alias("n_queued"))
+        .where("n_queued > 0")
     )
 
 
-def update_waits(run: Run, batch: Batch, arrivals: DataFrame) -> None:
-    """Match the new rows, and match again the stored rows that a new capture could serve.
-
-    Each of them is shown all its candidates, so a new match is never worse than the stored one.
-    """
-    new_rows = arrivals.where("row_id IS NOT NULL").select("row_id", "code", "time")
-    new_captures = arrivals.where("capture_id IS NOT NULL").select(PROFILE_CAPTURE_TIMES.columns)
-    stored_rows = run.store.read(QUEUE_LATENCY).selectExpr("row_id", "code", "queued_at AS time")
-    queued = new_rows.unionByName(_near(stored_rows, new_captures, -MAX_WAIT)).distinct()
-    stored_captures = _near(run.store.read(PROFILE_CAPTURE_TIMES), queued, MAX_WAIT)
-    captured = new_captures.unionByName(stored_captures)
-    waits = match_waits(queued, captured)
-    side_by_side(
-        run.spark,
-        [
-            lambda: batch.append(PROFILE_CAPTURE_TIMES, new_captures),
-            lambda: batch.upsert(QUEUE_LATENCY, waits),
-        ],
-    )
+def update_waits(run: Run, batch: Batch, hours: DataFrame) -> None:
+    from_then_on = Window.partitionBy("code", "hour").orderBy(F.desc("time"))
+    capture = F.when(F.isnotnull("capture_id"), F.struct("time", "capture_id"))
+    moments = hours.select("code", "hour", F.inline("moments"))
+    matched = moments.withColumn("event", F.min(capture).over(from_then_on))
+    batch.upsert(QUEUE_LATENCY, as_waits(matched.where("row_id IS NOT NULL")))
 
 
-def _near(history: DataFrame, arrivals: DataFrame, shift: int) -> DataFrame:
-    """The history of the arrivals' codes on their days and on the days ``shift`` away."""
-    day = floor_micros("time", MAX_WAIT)
-    days = F.explode(F.array(day, day + shift))
-    touched = arrivals.withColumn("day", days)
-    return keep_known(history.withColumn("day", day), touched, ["code", "day"]).drop("day")
+def _counts(*results: str) -> list[Column]:
+    by_result = (F.count_if(F.col("result") == name).alias(f"n_{name}") for name in results)
+    return [F.count("*").alias("n_captures"), *by_result]
 
 
 PROGRESS_MONITOR = StreamJob(
-    "fetch_progress", {PAGE_CAPTURES: capture_results}, add_to_hours, key="window_start"
+    "fetch_progress",
+    {PAGE_CAPTURES: capture_results},
+    hourly_counts,
+    lambda run, batch, hours: batch.upsert(FETCH_PROGRESS, hours),
+    reads_once=True,
+)
+# A kind has at most 48 sessions a day, however many captures there are, so all can be rewritten.
+SESSION_MONITOR = StreamJob(
+    "crawl_sessions",
+    {PAGE_CAPTURES: capture_results},
+    session_counts,
+    lambda run, batch, sessions: batch.replace(CRAWL_SESSIONS, sessions),
+    output_mode="complete",
+    reads_once=True,
 )
 LATENCY_MONITOR = StreamJob(
-    "queue_latency", {WORK_LIST: queue_times, PAGE_CAPTURES: profile_capture_times}, update_waits
+    "queue_latency",
+    {WORK_LIST: queue_times, PAGE_CAPTURES: profile_capture_times},
+    touched_hours,
+    update_waits,
+    reads_once=True,
 )
 
 
@@ -131,6 +125,13 @@ def stream_fetch_progress(
     return PROGRESS_MONITOR.backfill(spark, data_dir, out_dir, deliveries).read(FETCH_PROGRESS)
 
 
+def stream_crawl_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Follow the crawlers' working sessions per page kind, with usable and throttled captures."""
+    return SESSION_MONITOR.backfill(spark, data_dir, out_dir, deliveries).read(CRAWL_SESSIONS)
+
+
 def stream_queue_latency(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:

@@ -20,10 +20,10 @@ class Inbox:
         if max_bytes_per_batch:
             self._options["maxBytesPerTrigger"] = max_bytes_per_batch
 
-    def stream(self, table: Table) -> DataFrame:
+    def stream(self, table: Table, spark: SparkSession | None = None) -> DataFrame:
         """The table's files as they appear. It may be a folder, a single file or not there yet."""
         name = table.file_name
         # Spark streams nothing but an existing folder, unless the path is a pattern.
         path = self.folder / (name if self.folder.is_folder(name) else f"{{{name}}}")
-        reader = self.spark.readStream.schema(table.ddl).options(**self._options)
+        reader = (spark or self.spark).readStream.schema(table.ddl).options(**self._options)
         return reader.parquet(path).selectExpr(*table.columns)

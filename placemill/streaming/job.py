@@ -1,6 +1,5 @@
 """Running a job on streams, exactly once per row."""
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,109 +8,135 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placemill.operators.dedupe import union_all
-from placemill.operators.sizing import input_bytes, input_file_count
 from placemill.plans.run import Run
+from placemill.sources.files import FileVersion, Folder, file_versions, versions_table
+from placemill.sources.scratch import materialize
 from placemill.sources.store import Batch, Store
 from placemill.sources.tables import Table
 from placemill.streaming.inbox import Inbox
+from placemill.streaming.state import stateful_session
 
 # A backfill commits at least this often, and at least once per MAX_BATCH_BYTES of files.
 DELIVERIES = 3
 MAX_BATCH_BYTES = 64 * 1024**3
 
-_FILE_VERSION = ["file_path", "file_size", "file_modification_time"]
+
+def _unchanged(run: Run, rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that folds arriving rows into its output tables.
+    """A job that folds arriving rows into keyed state, and writes what changed to its tables.
 
-    ``sources`` maps each streamed table to the step that narrows its stream to what the job reads.
-    ``process`` gets one micro-batch, with the rows of several sources stacked, and writes to the
-    batch that it is given. It must ignore a row that it has had before. Rows that differ in ``key``
-    don't affect each other. ``in_backfill`` may drop rows in the light of the whole stored table.
+    ``sources`` maps each streamed table to the step that narrows it to what the job reads.
+    ``changes`` turns the stacked streams into a stateful one, and must ignore a row that it has had
+    before. ``write`` gets each micro-batch of that: the changed keys, or all in the 'complete'
+    ``output_mode``. Unless it ``reads_once``, the micro-batch is stored for it first.
+    ``in_backfill`` may drop rows from the stream in the light of the whole stored table.
     """
 
     name: str
     sources: dict[Table, Callable[[DataFrame], DataFrame]]
-    process: Callable[[Run, Batch, DataFrame], None]
-    key: str = "code"
-    in_backfill: Callable[[Run, DataFrame], DataFrame] = lambda run, rows: rows
-
-    def apply(self, run: Run, rows: DataFrame, number: int | str) -> None:
-        """Process a micro-batch unless it is committed, as one that Spark replays may be."""
-        label = f"{self.name}_{number}"
-        if label not in run.store.labels():
-            with run.store.batch(label) as batch:
-                self.process(run, batch, rows)
+    changes: Callable[[Run, DataFrame], DataFrame]
+    write: Callable[[Run, Batch, DataFrame], None]
+    output_mode: str = "update"
+    reads_once: bool = False
+    in_backfill: Callable[[Run, DataFrame], DataFrame] = _unchanged
 
     def start(self, run: Run, inbox: Inbox, **trigger: object) -> StreamingQuery:
         """Follow the inbox. ``trigger`` goes to Spark; without it the query ends once caught up."""
         for table in self.sources:
             if not inbox.folder.exists(table.file_name):
                 inbox.folder.create(table.file_name)
-        return self._follow(run, inbox, self.name, self.apply, trigger)
+        inboxes = dict.fromkeys(self.sources, inbox)
+        return self._follow(run, inboxes, deliveries=1, screen=_unchanged, trigger=trigger)
 
     def backfill(
         self, spark: SparkSession, data_dir: str, out_dir: str | None, deliveries: int
     ) -> Store:
         """Stream the input tables through the job where they lie, in batches sized by bytes.
 
-        Spark cannot split a file between micro-batches, so with too few files each micro-batch is
-        committed in parts. A backfill that was stopped goes on where it was, and a later one takes
-        up what is new, whatever its ids are.
+        A backfill that was stopped goes on where it was, and a later one takes up what is new,
+        whatever its ids are. ``start`` with the same output folder continues from its state.
         """
-        run = Run(spark, data_dir, out_dir)
-        tables = [run.given(table) for table in self.sources]
-        batch_bytes = min(max(map(input_bytes, tables)) // deliveries + 1, MAX_BATCH_BYTES)
-        n_parts = -(-deliveries // max(1, *map(input_file_count, tables)))
-        edition = self._edition(run, tables)
-
-        def in_parts(run: Run, rows: DataFrame, number: int) -> None:
-            for part in range(n_parts):
-                share = rows.where(F.pmod(F.xxhash64(self.key), n_parts) == part)
-                label = f"{edition}_{number}_{part + 1}_of_{n_parts}"
-                self.apply(run, self.in_backfill(run, share), label)
-
-        inbox = Inbox(spark, data_dir, batch_bytes)
-        self._follow(run, inbox, f"{self.name}_{edition}", in_parts, {}).awaitTermination()
+        run, inboxes = Run(spark, data_dir, out_dir), {}
+        for table in self.sources:
+            files = file_versions(spark, run.given_paths(table))
+            is_divisible = len(files) >= deliveries
+            self._copy_undeliverable(run, table, files, is_divisible, deliveries)
+            inboxes[table] = (
+                Inbox(spark, data_dir, _batch_bytes(sum(file.size for file in files), deliveries))
+                if is_divisible
+                else Inbox(spark, self._folder(run) / "nothing")
+            )
+        self._follow(run, inboxes, deliveries, self.in_backfill, trigger={}).awaitTermination()
         return run.store
 
+    def _folder(self, run: Run) -> Folder:
+        """The state lies in the output folder, as neither is of use without the other."""
+        return Folder(run.spark, run.store.folder / f"_streams/{self.name}")
+
+    def _copy_undeliverable(
+        self, run: Run, table: Table, files: list[FileVersion], is_divisible: bool, deliveries: int
+    ) -> None:
+        """Copy the narrowed rows of the files that Spark's file source cannot deliver as needed.
+
+        It cannot split a file between micro-batches, and as it knows files by their paths, it
+        would miss the rows of one that was rewritten.
+        """
+        folder, listing, seen = self._folder(run), f"files/{table.name}", set()
+        if folder.exists(f"{listing}/_SUCCESS"):
+            seen = set(map(FileVersion._make, run.spark.read.parquet(folder / listing).collect()))
+        new, seen_paths = set(files) - seen, {file.path for file in seen}
+        if paths := [file.path for file in new if file.path in seen_paths or not is_divisible]:
+            rows = run.given(table).where(F.col("_metadata.file_path").isin(paths))
+            rows = self.sources[table](rows)
+            writer = rows.write.option("maxRecordsPerFile", -(-rows.count() // deliveries))
+            writer.parquet(folder / f"copies/{table.file_name}", mode="append")
+        if new:
+            versions_table(run.spark, new).write.parquet(folder / listing, mode="append")
+
     def _follow(
         self,
         run: Run,
-        inbox: Inbox,
-        checkpoint: str,
-        handle: Callable[[Run, DataFrame, int], None],
+        inboxes: dict[Table, Inbox],
+        deliveries: int,
+        screen: Callable[[Run, DataFrame], DataFrame],
         trigger: dict,
     ) -> StreamingQuery:
-        """The checkpoint lies in the output folder, as neither is of use without the other."""
-        streams = [narrow(inbox.stream(table)) for table, narrow in self.sources.items()]
-
-        def on_batch(rows: DataFrame, number: int) -> None:
+        folder, folders = self._folder(run), (run.inputs.path, run.store.folder.path)
+        stateful, streams = Run(stateful_session(run.spark), *folders), []
+        for table, narrow in self.sources.items():
+            arriving = narrow(inboxes[table].stream(table, stateful.spark))
+            batch_bytes = _batch_bytes(folder.size(f"copies/{table.file_name}"), deliveries)
+            copies = Inbox(stateful.spark, folder / "copies", batch_bytes)
+            streams += [arriving, copies.stream(Table(table.name, arriving.schema.toDDL()))]
+
+        def on_batch(changes: DataFrame, number: int) -> None:
             # A fresh run lists the input folders again, and so sees files added in the meantime.
-            handle(Run(run.spark, run.inputs.path, run.store.folder.path), rows, number)
+            self._commit(Run(run.spark, *folders), changes, f"{self.name}_{number}")
 
         return (
-            union_all(streams)
+            self.changes(stateful, screen(stateful, union_all(streams)))
             .writeStream.foreachBatch(on_batch)
-            .option("checkpointLocation", run.store.folder / f"_checkpoints/{checkpoint}")
+            .outputMode(self.output_mode)
+            .option("checkpointLocation", folder / "checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
-    def _edition(self, run: Run, tables: list[DataFrame]) -> str:
-        """A name for the input that lasts as long as files are only added to it.
+    def _commit(self, run: Run, changes: DataFrame, label: str) -> None:
+        if label in run.store.labels():
+            # Spark replays this micro-batch. Its rows are stored, but the state still needs them.
+            changes.write.format("noop").mode("append").save()
+            return
+        if not self.reads_once:
+            # This also leaves the stream's own session, where adaptive execution is off.
+            changes = materialize(changes, "changes", run.spark)
+        with run.store.batch(label) as batch:
+            self.write(run, batch, changes)
 
-        Spark knows a file by its path, and would miss the rows of one that was rewritten. Each
-        rewrite therefore starts a new stream, which brings all rows again.
-        """
-        seen, n_rewrites = f"_checkpoints/{self.name}.files", 0
-        if stored := [rows for rows in tables if input_file_count(rows)]:
-            is_rerun = run.store.folder.exists(seen)
-            files = union_all([rows.select("_metadata.*").select(_FILE_VERSION) for rows in stored])
-            files.distinct().write.parquet(run.store.folder / seen, mode="append")
-            if is_rerun:
-                versions = run.spark.read.parquet(run.store.folder / seen).distinct()
-                n_rewrites = versions.agg(F.count("*") - F.count_distinct("file_path")).first()[0]
-        return hashlib.sha256(f"{run.inputs.path} {n_rewrites}".encode()).hexdigest()[:12]
+
+def _batch_bytes(n_bytes: int, deliveries: int) -> int:
+    return min(n_bytes // deliveries + 1, MAX_BATCH_BYTES)

@@ -1,62 +1,71 @@
-"""Dropping the reviews that restarted workers deliver again."""
+"""Dropping the reviews that restarted workers deliver again.
+
+The state holds a digest, an id and two times for each review, and none of its text.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.operators.dedupe import keep_first
-from placemill.operators.joins import narrowed_history
 from placemill.plans.ledger.entries import is_valid_code
-from placemill.plans.reviews.fields import review_identity
+from placemill.plans.reviews.fields import REVIEW_IDENTITY, review_identity
 from placemill.plans.run import Run
 from placemill.sources.store import Batch, Store
 from placemill.sources.tables import BRAND_REVIEWS, Table
 from placemill.streaming.job import DELIVERIES, StreamJob
+from placemill.streaming.state import first_row_changes, first_rows_of
+
+FIRST_SEEN, EARLIER_ROW = "first_seen", "earlier_row"
 
+# No text is ever rewritten. Of a stored review's earlier row only the id and the time are noted.
 DISTINCT_REVIEWS = Table(
     "distinct_reviews",
     """row_id bigint, code string, reviewer string, reviewer_url string, review string,
-    scraped_at timestamp, identity binary""",
+    scraped_at timestamp, identity binary, route string""",
+    route_by="route",
 )
 
-# The stored reviews of which an earlier row has arrived since.
-SUPERSEDED_REVIEWS = Table("superseded_reviews", "row_id bigint")
+_OF_THE_ROW = ["row_id", "scraped_at"]
 
 
 def identified(reviews: DataFrame) -> DataFrame:
     valid = reviews.where(is_valid_code())
-    return valid.withColumn("identity", review_identity()).select(DISTINCT_REVIEWS.columns)
+    identity = review_identity().alias("identity")
+    return valid.select("row_id", *REVIEW_IDENTITY, "scraped_at", identity)
+
 
+def review_changes(run: Run, reviews: DataFrame) -> DataFrame:
+    return first_row_changes(reviews, "identity", "row_id", fixed=REVIEW_IDENTITY)
 
-def append_first_seen(run: Run, batch: Batch, reviews: DataFrame) -> None:
-    """Of the stored reviews only identity and id are read, and no text is ever rewritten."""
-    stored = run.store.read(DISTINCT_REVIEWS).selectExpr("identity AS known", "row_id AS stored_id")
-    stored = narrowed_history(stored, reviews.selectExpr("identity AS known"), "known")
-    is_repeat = F.expr("identity = known AND row_id >= stored_id")
-    first = keep_first(reviews, "identity", "row_id")
-    batch.append(DISTINCT_REVIEWS, first.join(stored, is_repeat, "left_anti"))
-    if run.store.live_folders(DISTINCT_REVIEWS):
-        new = batch.read(DISTINCT_REVIEWS).selectExpr("identity AS known")
-        superseded = stored.join(new, "known", "left_semi").selectExpr("stored_id AS row_id")
-        batch.append(SUPERSEDED_REVIEWS, superseded)
+
+def append_first_seen(run: Run, batch: Batch, changes: DataFrame) -> None:
+    route = F.when(F.col("is_new"), FIRST_SEEN).otherwise(EARLIER_ROW)
+    batch.append(DISTINCT_REVIEWS, first_rows_of(changes, "identity").withColumn("route", route))
 
 
 def distinct_reviews(store: Store) -> DataFrame:
     """The first row of each review that has arrived."""
-    reviews = store.read(DISTINCT_REVIEWS).drop("identity")
-    return reviews.join(store.read(SUPERSEDED_REVIEWS), "row_id", "left_anti")
+    earlier = keep_first(store.read(DISTINCT_REVIEWS, EARLIER_ROW), "identity", "row_id")
+    earlier = earlier.select("identity", F.struct(*_OF_THE_ROW).alias("earlier"))
+    reviews = store.read(DISTINCT_REVIEWS, FIRST_SEEN).join(earlier, "identity", "left")
+    first = F.coalesce("earlier", F.struct(*_OF_THE_ROW))
+    corrected = reviews.withColumns({name: first[name] for name in _OF_THE_ROW})
+    return corrected.drop("identity", "route", "earlier")
 
 
 def drop_recent_repeats(reviews: DataFrame, delay: str) -> DataFrame:
     """A review stream without the repeats that come within ``delay``, for any streaming sink.
 
-    This needs no table and keeps a bounded state, but it is not exact: later repeats get through,
-    and rows that are more than ``delay`` late are lost. Use it for live views, not for storage.
+    This forgets old reviews, so it is not exact: later repeats get through, and rows that are more
+    than ``delay`` late are lost. Use it for live views, not for storage.
     """
     timely = identified(reviews).withWatermark("scraped_at", delay)
     return timely.dropDuplicatesWithinWatermark(["identity"]).drop("identity")
 
 
-REVIEW_DEDUPE = StreamJob("review_dedupe", {BRAND_REVIEWS: identified}, append_first_seen)
+REVIEW_DEDUPE = StreamJob(
+    "review_dedupe", {BRAND_REVIEWS: identified}, review_changes, append_first_seen, reads_once=True
+)
 
 
 def stream_review_dedupe(

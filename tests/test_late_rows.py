@@ -3,7 +3,6 @@
 import os
 import random
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,27 +16,21 @@ from placemill.plans.run import Run
 from placemill.sources.store import Store
 from placemill.sources.tables import BRAND_IMAGES
 from placemill.streaming.fetching import LATENCY_MONITOR, QUEUE_LATENCY
+from placemill.streaming.inbox import Inbox
 from tests.support.ahead import run_ahead
 from tests.support.pages import NOON, capture, code, gallery_page, map_url
-from tests.support.rows import assert_same_rows, rows_of, sql_rows
+from tests.support.rows import assert_same_rows, deliver, rows_of, sql_rows, without_table
 
 STREAMED = {
     "stream_brand_upsert": ("brands", "brand_lookup"),
     "stream_content_status": ("llm_responses", "content_status"),
+    "stream_crawl_sessions": ("page_captures", "crawl_sessions"),
     "stream_fetch_progress": ("page_captures", "fetch_progress"),
     "stream_queue_latency": ("page_captures", "queue_latency"),
     "stream_review_dedupe": ("brand_reviews", "first_seen_reviews"),
 }
 
 
-def without_table(source: str, folder: Path, name: str) -> Path:
-    """Link all tables but one into the folder, and return where that one belongs."""
-    for path in Path(source).iterdir():
-        if path.stem != name:
-            (folder / path.name).symlink_to(path)
-    return folder / f"{name}.parquet"
-
-
 @pytest.fixture(scope="module")
 def runs_with_late_rows(request, spark, odd_dir, tmp_path_factory):
     """Each stream gets the later half of its table, and then the same file with all rows."""
@@ -76,17 +69,24 @@ def test_profile_ingest_takes_first_rows_from_files_in_reverse_order(spark, odd_
     assert_same_rows(streamed.select(shared), in_one_go.select(shared))
 
 
-def test_waits_equal_trying_every_capture_however_the_batches_fall(spark, make_data, out_dir):
+def test_waits_equal_trying_every_capture_however_the_batches_fall(spark, tmp_path, out_dir):
     chance, start = random.Random(0), datetime(2024, 10, 1)
     hours = [[(1, None, 0, 47)], [(None, 1, 0, 49)], [(None, 2, 0, 12)], []]
     for number in range(3, 160):
         ids = (number, None) if number % 3 else (None, number)
         chance.choice(hours).append((*ids, chance.randrange(1, 9), chance.randrange(24 * 9)))
-    run = Run(spark, make_data(), out_dir)
     for number, batch in enumerate(hours):
         rows = [(*ids, code(key), start + timedelta(hours=at)) for *ids, key, at in batch]
-        schema = "row_id long, capture_id long, code string, time timestamp"
-        LATENCY_MONITOR.apply(run, spark.createDataFrame(rows, schema), number)
+        queued = [{"row_id": n, "code": key, "queued_at": at} for n, _, key, at in rows if n]
+        captured = [
+            capture("profile", key, "page") | {"capture_id": n, "captured_at": at}
+            for _, n, key, at in rows
+            if n
+        ]
+        deliver(tmp_path / "in", str(number), work_list=queued, page_captures=captured)
+    run = Run(spark, str(tmp_path), out_dir)
+    LATENCY_MONITOR.start(run, Inbox(spark, str(tmp_path / "in"), 1)).awaitTermination()
+    assert len(run.store.labels()) == len(hours)
 
     arrivals, expected = [row for batch in hours for row in batch], {}
     for row_id, _, key, queued in (row for row in arrivals if row[0]):

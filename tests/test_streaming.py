@@ -2,13 +2,16 @@
 
 import os
 import random
+from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from placemill.catalog import STREAM_JOBS
 from placemill.plans.run import Run
+from placemill.sources.store import Store
 from placemill.sources.tables import BRAND_REVIEWS, BRANDS
 from placemill.streaming.brands import (
     BRAND_LOOKUP,
@@ -16,19 +19,28 @@ from placemill.streaming.brands import (
     INVALID_BRAND_ROWS,
     stream_brand_upsert,
 )
-from placemill.streaming.content import ARRIVED_VERDICTS, CONTENT_STATUS, CONTENT_TRACKER
+from placemill.streaming.content import (
+    ARRIVED_VERDICTS,
+    CONTENT_STATUS,
+    CONTENT_TRACKER,
+    IDS_PER_BLOCK,
+    content_status,
+)
 from placemill.streaming.fetching import (
+    CRAWL_SESSIONS,
     FETCH_PROGRESS,
     LATENCY_MONITOR,
     PROGRESS_MONITOR,
     QUEUE_LATENCY,
+    SESSION_MONITOR,
     stream_fetch_progress,
 )
 from placemill.streaming.inbox import Inbox
 from placemill.streaming.job import StreamJob
-from placemill.streaming.reviews import drop_recent_repeats
-from tests.support.pages import NOON, code
-from tests.support.rows import assert_same_rows, read_table, sql_rows
+from placemill.streaming.reviews import REVIEW_DEDUPE, distinct_reviews, drop_recent_repeats
+from tests.support.ahead import run_ahead
+from tests.support.pages import NOON, capture, code, profile_page
+from tests.support.rows import assert_same_rows, deliver, read_table, sql_rows
 
 
 @pytest.mark.parametrize(
@@ -38,6 +50,7 @@ from tests.support.rows import assert_same_rows, read_table, sql_rows
         (CONTENT_TRACKER, CONTENT_STATUS),
         (PROGRESS_MONITOR, FETCH_PROGRESS),
         (LATENCY_MONITOR, QUEUE_LATENCY),
+        (SESSION_MONITOR, CRAWL_SESSIONS),
     ],
     ids=lambda value: value.name,
 )
@@ -56,7 +69,8 @@ def test_the_order_of_arrival_does_not_matter(spark, odd_dir, tmp_path, out_dir,
     job.start(run, inbox).awaitTermination()
 
     assert len(run.store.labels()) >= 3
-    assert_same_rows(run.store.read(result).drop("queued_at"), sql_rows(odd_dir, result.name))
+    stored = content_status(run.store) if job is CONTENT_TRACKER else run.store.read(result)
+    assert_same_rows(stored.drop("queued_at"), sql_rows(odd_dir, result.name))
     if job is BRAND_UPSERT:
         invalid = [row for row in read_table(odd_dir, "brands") if len(row["code"] or "") != 36]
         assert_same_rows(run.store.read(INVALID_BRAND_ROWS), invalid)
@@ -69,6 +83,91 @@ def test_the_order_of_arrival_does_not_matter(spark, odd_dir, tmp_path, out_dir,
         )
 
 
+@pytest.fixture(scope="module")
+def long_runs(request, spark, make_data, tmp_path_factory):
+    """Each job's progress over equal batches of new keys, and how many folders each read took."""
+    inbox, profiles = tmp_path_factory.mktemp("inbox"), []
+    for batch in range(4):
+        numbers = range(20 * batch, 20 * batch + 20)
+        rows = [{"row_id": n, "response_id": n, "code": code(n)} for n in numbers]
+        rows = [row | {"queued_at": NOON} for row in rows]
+        pages = [capture("profile", code(n), profile_page()) | {"capture_id": n} for n in numbers]
+        answers, profiles = [row | {"job_name": "menu"} for row in rows], profiles + pages
+        plain = dict.fromkeys(["work_list", "brands", "brand_reviews"], rows)
+        deliver(inbox, str(batch), **plain, llm_responses=answers, page_captures=pages)
+    data_dir, n_folders, scan = make_data(page_captures=profiles), defaultdict(list), Store.scan
+
+    def counted_scan(store, table, folders):
+        n_folders[store.folder.path].append(len(folders))
+        return scan(store, table, folders)
+
+    def follow(job_name):
+        run = Run(spark, data_dir)
+        query = STREAM_JOBS[job_name].start(run, Inbox(spark, str(inbox), max_bytes_per_batch=1))
+        query.awaitTermination()
+        return query.recentProgress, n_folders[run.store.folder.path]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "scan", counted_scan)
+        return run_ahead(request, follow)
+
+
+@pytest.mark.parametrize("job_name", STREAM_JOBS)
+def test_the_work_of_a_batch_does_not_grow_with_the_history(long_runs, job_name):
+    progress, n_folders = long_runs[job_name].result()
+    held, touched = (
+        [sum(getattr(state, count) for state in batch.stateOperators) for batch in progress]
+        for count in ("numRowsTotal", "numRowsUpdated")
+    )
+    assert len(progress) == 4 and held[-1] > 3 * held[0]
+    assert len(set(touched)) == len({batch.numInputRows for batch in progress}) == 1
+    assert max(n_folders, default=0) <= 1
+
+
+def test_an_earlier_row_of_a_review_takes_its_place_after_a_restart(spark, tmp_path, out_dir):
+    run, text = Run(spark, str(tmp_path), out_dir), "made-up text " * 20
+    for ids in ([7, 5], [9], [3], [4]):
+        rows = [{"row_id": n, "code": code(1), "review": text} for n in ids]
+        rows = [row | {"scraped_at": None if row["row_id"] == 3 else NOON} for row in rows]
+        deliver(tmp_path / "in", str(ids[0]), brand_reviews=rows)
+        REVIEW_DEDUPE.start(run, Inbox(spark, str(tmp_path / "in"))).awaitTermination()
+    assert distinct_reviews(run.store).collect() == [(3, code(1), None, None, text, None)]
+    state = [path for path in Path(out_dir, "_streams").rglob("*") if path.is_file()]
+    assert state and not any(b"made-up text" in path.read_bytes() for path in state)
+
+
+def test_a_late_capture_joins_two_sessions_after_a_restart(spark, tmp_path, out_dir):
+    run, just_over = Run(spark, str(tmp_path), out_dir), 1.5 + 1 / 3600e6
+
+    def sessions_after(*captures):
+        rows = [
+            capture("about", None, "page", hours=hours, status=status) | {"capture_id": number}
+            for number, hours, status in captures
+        ]
+        deliver(tmp_path / "in", str(len(run.store.labels())), page_captures=rows)
+        SESSION_MONITOR.start(run, Inbox(spark, str(tmp_path / "in"))).awaitTermination()
+        sessions = run.store.read(CRAWL_SESSIONS).orderBy("session_start").collect()
+        return [(row.session_end - row.session_start, *row[3:]) for row in sessions]
+
+    single = timedelta(0), 1, 1, 0
+    assert sessions_after((1, 0, 200), (2, 1, 200), (3, just_over, 200)) == [single] * 3
+    assert sessions_after((4, 0.5, 429), (2, 1, 200)) == [(timedelta(hours=1), 3, 2, 1), single]
+
+
+def test_tries_are_counted_across_blocks_of_ids(spark, make_data, tmp_path, out_dir):
+    run, far = Run(spark, make_data(), out_dir), IDS_PER_BLOCK
+    deliveries = [
+        ({1: None, 3 * far: "menu", 3 * far + 1: None, 4 * far: None}, (3 * far, 4, 2)),
+        ({far: None, far + 2: None, far + 1: "menu", 1: None}, (far + 1, 7, 3)),
+    ]
+    for texts, expected in deliveries:
+        asked = {"code": code(1), "job_name": "menu"}
+        rows = [asked | {"response_id": n, "answer_text": text} for n, text in texts.items()]
+        deliver(tmp_path / "in", str(expected[0]), llm_responses=rows)
+        CONTENT_TRACKER.start(run, Inbox(spark, str(tmp_path / "in"))).awaitTermination()
+        assert content_status(run.store).collect() == [("menu", code(1), *expected, False)]
+
+
 def test_a_later_backfill_takes_up_only_new_rows(spark, make_data, out_dir):
     rows = [{"code": code(1), "orignalname": name} for name in "abcde"]
     stream_brand_upsert(spark, make_data(brands=rows[:3]), out_dir, deliveries=1)
@@ -105,7 +204,8 @@ def test_micro_batches_can_split_skewed_joins(spark, make_data):
     def process(run, batch, rows):
         settings.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
-    job = StreamJob("probe", {BRANDS: lambda rows: rows}, process)
+    sources = {BRANDS: lambda rows: rows}
+    job = StreamJob("probe", sources, lambda run, rows: rows.distinct(), process)
     job.backfill(spark, make_data(brands=[{}]), None, deliveries=1)
     assert settings == ["true"]
 
