@@ -30,6 +30,7 @@ from placemill.sources.tables import (
     BRAND_REVIEWS,
     BRANDS,
     FAQ_LINES,
+    PLACE_CAPTURES,
     WORK_LIST,
     Table,
 )
@@ -76,7 +77,7 @@ HANDOVERS = {
 
 def collect_and_hand_over(run: Run, job: PageJob) -> None:
     """Run a page job, and add its successes to the input table that later jobs read, if any."""
-    job.run(run)
+    job.run(run, by_place=run.load(PLACE_CAPTURES))
     if job.name in HANDOVERS:
         HANDOVERS[job.name].append(run, run.store.read(job.output, SUCCESS))
 
@@ -88,7 +89,8 @@ def directory_update_job(
 
     Searches give places, places give brands, brands give images, reviews and questions, and
     reviewed brands get content. Any job or report with the same output folder then sees them.
-    The tables that this fills need not exist among the inputs.
+    The tables that this fills need not exist among the inputs. A place that has just got its code
+    has no pages under it yet, so those in ``place_captures`` fill in.
     """
     run = Run(spark, data_dir, out_dir)
     filled = [handover.target for handover in (NEW_PLACES, *HANDOVERS.values())]

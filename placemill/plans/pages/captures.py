@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placemill.functions.html import Field, html_fields
 from placemill.operators.columns import with_pinned
 from placemill.operators.dedupe import keep_last
+from placemill.operators.joins import drop_known, lookup
 from placemill.operators.sizing import spread
 from placemill.plans.run import Run
 from placemill.sources.tables import PAGE_CAPTURES
@@ -37,6 +38,19 @@ def current_main_pages(captures: DataFrame, kind: str, key: str = "code") -> Dat
     return keep_last(usable.selectExpr(f"target_key AS {key}", *NEWEST, "html"), key, NEWEST)
 
 
+def filled_in(captures: DataFrame, place_captures: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add the pages that a ``code`` lacks and that were captured under its ``place_id``.
+
+    Question pages are stored by feature id in both tables.
+    """
+    spare, is_question = place_captures.where(is_usable()), F.col("kind") == "faq"
+    places = codes.selectExpr("code", "place_id AS target_key")
+    by_code = lookup(places, spare.where(~is_question), "target_key", "inner")
+    by_code = by_code.withColumn("target_key", F.col("code")).drop("code")
+    offered = by_code.unionByName(spare.where(is_question))
+    return captures.unionByName(drop_known(offered, captures.where(is_usable()), ["kind", *PAGE]))
+
+
 def read_pages(pages: DataFrame, layout: dict[str, Field]) -> DataFrame:
     """Replace ``html`` by the struct ``page``, with the layout's fields."""
     return with_pinned(pages, "page", html_fields("html", layout)).drop("html")

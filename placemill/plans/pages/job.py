@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from placemill.operators.joins import prefilter
 from placemill.plans.ledger.entries import FAILED, SUCCESS, route_by
 from placemill.plans.ledger.pending import unfinished_records
+from placemill.plans.pages.captures import filled_in
 from placemill.plans.run import Run
 from placemill.sources.store import Batch
 from placemill.sources.tables import JOB_LEDGER, PAGE_CAPTURES, Table
@@ -35,14 +36,23 @@ class PageJob:
     def pending(self, source: DataFrame, ledger: DataFrame) -> DataFrame:
         return unfinished_records(source.select("row_id", *self.needs), ledger, self.name)
 
-    def process(self, run: Run, batch: Batch, source: DataFrame) -> None:
-        """Write the pending codes of ``source`` to the job's tables and to the ledger."""
+    def process(
+        self, run: Run, batch: Batch, source: DataFrame, by_place: DataFrame | None = None
+    ) -> None:
+        """Write the pending codes of ``source`` to the job's tables and to the ledger.
+
+        The captures ``by_place`` stand in for the pages that were not captured under a code.
+        """
         pending = self.pending(source, run.load(JOB_LEDGER))
         captures = prefilter(
             run.load(PAGE_CAPTURES),
             "target_key",
             lambda: pending.withColumn("target_key", self.target_key()),
         )
+        if by_place is not None:
+            places = source.select("row_id", "code", "place_id")
+            codes = unfinished_records(places, run.load(JOB_LEDGER), self.name)
+            captures = filled_in(captures, by_place, codes)
         batch.append(self.output, self.extract(pending, captures))
         batch.create_routes(self.output, (SUCCESS, FAILED))
         rows = batch.read(self.output)
@@ -50,9 +60,9 @@ class PageJob:
         derived = {table: derive(rows) for table, derive in self.companions.items()}
         batch.append_all({JOB_LEDGER: run.ledger_entries(self.name, outcomes), **derived})
 
-    def run(self, run: Run) -> None:
+    def run(self, run: Run, by_place: DataFrame | None = None) -> None:
         with run.store.batch(self.name) as batch:
-            self.process(run, batch, run.load(self.source))
+            self.process(run, batch, run.load(self.source), by_place)
 
     def launch(
         self, spark: SparkSession, data_dir: str, out_dir: str | None, source: str | None

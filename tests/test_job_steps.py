@@ -170,6 +170,25 @@ def test_collection_checks_its_sources_before_any_write(spark, make_data, out_di
     assert not Path(out_dir).exists()
 
 
+def test_pages_captured_by_place_make_a_new_place_a_brand(spark, make_data, out_dir):
+    new = work_list_upsert_job(spark, make_data(**ONE_SEARCH)).first()
+    data_dir = make_data(
+        **ONE_SEARCH,
+        page_captures=[
+            capture("profile", new.code, None, status=429),
+            capture("gallery", new.code, gallery_page(*range(8)), "all"),
+        ],
+        place_captures=[
+            capture("profile", new.place_id, profile_page()),
+            capture("gallery", new.place_id, gallery_page(*range(12)), "all", hours=1),
+            capture("faq", feature(1), '<div class="EkyQO" data-question-id="q"></div>'),
+            capture("faq", feature(1), '<div class="u1aFWb">Open late?</div>' * 2, "q"),
+        ],
+    )
+    added = dict(directory_update_job(spark, data_dir, out_dir).collect())
+    assert [added[name] for name in ("brands", "brand_images", "faq_lines")] == [1, 8, 1]
+
+
 def test_a_search_becomes_a_brand_that_is_ready_to_publish(spark, make_data, tmp_path, out_dir):
     new = work_list_upsert_job(spark, make_data(**ONE_SEARCH)).first().code
     phone = '<button data-tooltip="Copy phone number">+999 28-3829 1234</button>'
