@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 from placemill import plans, services, streaming
 from placemill.services.contacts import look_up_contacts
+from placemill.services.export import search_to_export
 from placemill.services.generation import generate_content
 from placemill.services.pages import fetch_pages
 from placemill.services.reviews import fetch_place_reviews
@@ -14,7 +15,7 @@ from placemill.services.translation import translate_names
 from placemill.sources.tables import Table
 from placemill.streaming.brands import BRAND_UPSERT, PROFILE_INGEST
 from placemill.streaming.content import CONTENT_TRACKER
-from placemill.streaming.fetching import LATENCY_MONITOR, PROGRESS_MONITOR
+from placemill.streaming.fetching import LATENCY_MONITOR, PROGRESS_MONITOR, SESSION_MONITOR
 from placemill.streaming.reviews import REVIEW_DEDUPE
 
 
@@ -44,15 +45,17 @@ STREAM_JOBS = {
         REVIEW_DEDUPE,
         CONTENT_TRACKER,
         PROGRESS_MONITOR,
+        SESSION_MONITOR,
         LATENCY_MONITOR,
     )
 }
 
-# Each job that calls a service, and the method of an HTTP endpoint that sends its requests.
+# Each job that calls services, and for each service the HTTP endpoint's method that sends to it.
 SERVICE_JOBS = {
     "pages": (fetch_pages, "get_page"),
     "reviews": (fetch_place_reviews, "get_page"),
     "contacts": (look_up_contacts, "look_up_contacts"),
+    "export": (search_to_export, "get_page", "look_up_contacts"),
     "translation": (translate_names, "translate"),
     "content": (generate_content, "complete_chat"),
 }

@@ -61,11 +61,14 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _call(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job, sender = SERVICE_JOBS[args.service]
+    job, *others, last = SERVICE_JOBS[args.service]
+    # The address and the secrets are those of the job's last service, and go to no other.
     endpoint = Endpoint(args.url, dict(args.secret_header), model=args.model)
+    senders = [*(getattr(Endpoint("", {}), name) for name in others), getattr(endpoint, last)]
     pace = args.calls_per_second, args.workers, args.attempts, args.retry_pause, args.slice_rows
-    service = Service(getattr(endpoint, sender), *pace)
-    return job(Run(spark, args.data, args.out), service, **dict(args.set))
+    options = {name: _json_or_text(value) for name, value in args.set}
+    services = (Service(send, *pace) for send in senders)
+    return job(Run(spark, args.data, args.out), *services, **options)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,8 +114,8 @@ def _parser() -> argparse.ArgumentParser:
 
     call = command("call", _call, "call an outside service for the pending work")
     call.add_argument("service", choices=SERVICE_JOBS)
-    call.add_argument("--set", metavar="OPTION=TEXT", help="such as sort_by=newest", **pairs)
-    call.add_argument("--attempts", type=int, default=Service.attempts)
+    call.add_argument("--set", metavar="OPTION=VALUE", help="such as sort_by=newest", **pairs)
+    call.add_argument("--attempts", type=int, help="by default 10 for feed pages, else 3")
     call.add_argument("--retry-pause", type=float, default=Service.retry_pause)
     call.add_argument("--slice-rows", type=int, default=Service.slice_rows)
     call.add_argument("--url", default="", help="the service's address; pages bring their own")

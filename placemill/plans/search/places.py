@@ -89,7 +89,7 @@ PLACE_FILTERS = {
 _NEWEST = ["fetched_at", "page_id"]
 
 
-def unwrap_pages(pages: DataFrame) -> DataFrame:
+def unwrap_pages(pages: DataFrame, *keep: str) -> DataFrame:
     """Give each page its parsed ``record``, or the ``problem`` that makes it unreadable."""
     staged = (
         spread(pages)
@@ -104,7 +104,7 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
         .when(F.isnull("record"), "broken_record")
     )
     page = F.struct("record", problem.alias("problem"))
-    return with_pinned(staged, "page", page).select("link", *_NEWEST, "page.*")
+    return with_pinned(staged, "page", page).select("link", *_NEWEST, *keep, "page.*")
 
 
 def place_fields() -> dict[str, Column]:

@@ -32,10 +32,15 @@ def is_transient(status: int | None, body: str | None) -> bool:
 
 @dataclass(frozen=True)
 class Policy:
-    """What a task does after a reply: try again, or else make the request that follows, if any."""
+    """What a task does after a reply: try again, or else make the request that follows, if any.
+
+    ``chain_length`` names the column with the most requests that a row leads to, its own included.
+    """
 
     should_retry: Callable[[int | None, str | None], bool] = is_transient
     next_request: Callable[[dict, int | None, str | None], dict | None] = lambda *exchange: None
+    attempts: int = 3
+    chain_length: str | None = None
 
 
 @dataclass(frozen=True)
@@ -43,14 +48,15 @@ class Service:
     """``send`` takes one request row as a dict and returns the reply. It runs on the executors.
 
     ``workers`` tasks share ``calls_per_second`` equally. A request is made up to ``attempts``
-    times, with at least ``retry_pause`` seconds in between. Jobs commit their replies after every
-    ``slice_rows`` requests, which is all that a stop can lose.
+    times, or by default as often as its policy says, with at least ``retry_pause`` seconds in
+    between. Jobs commit their replies after at most ``slice_rows`` requests, which is all that a
+    stop can lose. Every page of a feed is a request.
     """
 
     send: Callable[[dict], Reply]
     calls_per_second: float = 5.0
     workers: int = 5
-    attempts: int = 3
+    attempts: int | None = None
     retry_pause: float = 2.0
     slice_rows: int = 10_000
 
@@ -64,7 +70,7 @@ class Service:
         Write the result before using it, since each action on it calls the service again. A task
         that is lost repeats its calls, but only one attempt of a task ever reaches a table.
         """
-        send, attempts, retry_pause = self.send, self.attempts, self.retry_pause
+        send, attempts, retry_pause = self.send, self.attempts or policy.attempts, self.retry_pause
         interval = self.workers / self.calls_per_second
         schema = StructType([*requests.select(keep).schema, *StructType.fromDDL(_REPLY_DDL)])
         names = schema.fieldNames()

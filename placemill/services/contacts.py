@@ -1,5 +1,7 @@
 """Asking the contact service about websites."""
 
+import json
+
 from pyspark.sql import DataFrame
 
 from placemill.operators.joins import drop_known
@@ -17,24 +19,35 @@ from placemill.services.slices import call_in_slices
 from placemill.sources.tables import CONTACT_RESPONSES, PLACE_PAGES
 
 
-def look_up_contacts(run: Run, service: Service) -> DataFrame:
-    """Ask once about each website without a successful answer, and return the stored answers.
-
-    Only a rate limit is worth another try in the same run; other errors wait for the next.
-    """
-    phrases = ERROR_PHRASES[RATE_LIMITED]
+def ask_about(run: Run, service: Service, websites: DataFrame) -> None:
+    """Ask about each ``website``, again only while it is rate-limited, and store every answer."""
+    phrases = ERROR_PHRASES
 
     def is_rate_limited(status: int | None, body: str | None) -> bool:
-        return status != 200 and any(phrase in (body or "") for phrase in phrases)
+        try:
+            message = json.loads(body)["message"]
+        except (ValueError, TypeError, KeyError):
+            return False
+        if status == 200 or not isinstance(message, str):
+            return False
+        fitting = (name for name in phrases if any(phrase in message for phrase in phrases[name]))
+        return next(fitting, None) == RATE_LIMITED
 
     def as_responses(replies: DataFrame) -> dict:
         responses = run.continuing(CONTACT_RESPONSES, replies, ["website", "attempt"])
         return {CONTACT_RESPONSES: responses.withColumnRenamed("body", "body_text")}
 
+    store, policy = run.store, Policy(should_retry=is_rate_limited)
+    call_in_slices(store, "contact_lookup", service, websites, ["website"], as_responses, policy)
+
+
+def look_up_contacts(run: Run, service: Service) -> DataFrame:
+    """Ask once about each website without a successful answer, and return the stored answers.
+
+    Only a rate limit is worth another try in the same run; other errors wait for the next.
+    """
     planned = plan_requests(read_places(run.load(PLACE_PAGES)), run.load(CONTACT_RESPONSES))
     unknown = planned.where("NOT is_cached").select("website").distinct()
-    unknown = drop_known(unknown, cached_contacts(run.store), "website")
-    policy = Policy(should_retry=is_rate_limited)
-    call_in_slices(run.store, "contact_lookup", service, unknown, ["website"], as_responses, policy)
+    ask_about(run, service, drop_known(unknown, cached_contacts(run.store), "website"))
     answers = classify_responses(run.store.read(CONTACT_RESPONSES))
     return answers.select("response_id", "website", "http_status", "outcome", "body_text")

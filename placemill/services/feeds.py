@@ -20,6 +20,9 @@ from placemill.sources.scratch import materialize
 # How many pages of one feed a task fetches before they are committed.
 PAGES_PER_ROUND = 100
 
+# The provider refuses feed pages often, so by default each gets this many tries.
+FEED_ATTEMPTS = 10
+
 
 def feed_address(feature_id: Column | str, lang: Column | str, sort_by: str) -> Column:
     """The URL of a feed's first page, which names the feed. Any other page adds its token."""
@@ -46,25 +49,32 @@ def paging_policy() -> Policy:
         place = {"page_key": token, "url": request["feed"] + token}
         return request | place | {"known": known, "n_left": request["n_left"] - 1}
 
-    return Policy(lambda status, body: paging(status, body)[0] is None, next_page)
+    def lacks_count(status: int | None, body: str | None) -> bool:
+        return paging(status, body)[0] is None
+
+    return Policy(lacks_count, next_page, FEED_ATTEMPTS, chain_length="n_left")
 
 
-def walk_feeds(feeds: DataFrame, links: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> None:
+def walk_feeds(
+    feeds: DataFrame, links: DataFrame, fetch: Callable[[DataFrame], DataFrame], slice_rows: int
+) -> None:
     """Extend each ``feed`` to its end, or to its ``n_pages`` where that isn't null.
 
     ``links`` has ``feed``, ``page_key`` and the ``next`` token of each page that needs no further
     try. ``fetch`` makes and stores requests under ``paging_policy``, and returns their links.
+    No request goes on for more pages than ``slice_rows``, which is what one commit may cover.
     """
     while True:
         links = materialize(links, "feed-links")
-        requests = materialize(_open_ends(feeds, links), "open-ends")
+        requests = _open_ends(feeds, links, min(PAGES_PER_ROUND, slice_rows))
+        requests = materialize(requests, "open-ends")
         if requests.isEmpty():
             return
         feeds = requests.select(feeds.columns)
         links = links.union(fetch(requests)).join(feeds, "feed", "left_semi")
 
 
-def _open_ends(feeds: DataFrame, links: DataFrame) -> DataFrame:
+def _open_ends(feeds: DataFrame, links: DataFrame, max_pages: int) -> DataFrame:
     """The next page to ask for of each unfinished feed, with the tokens that are ``known``."""
     steps = links.toDF("chain", "node", "next").withColumn("weight", F.lit(0))
     ends = (
@@ -80,7 +90,7 @@ def _open_ends(feeds: DataFrame, links: DataFrame) -> DataFrame:
         *feeds.columns,
         "nvl2(n_done, next, '') AS page_key",
         "coalesce(known, array()) AS known",
-        f"least(n_pages - zeroifnull(n_done), {PAGES_PER_ROUND}) AS n_left",
+        f"least(n_pages - zeroifnull(n_done), {max_pages}) AS n_left",
     )
     is_open = "n_left > 0 AND page_key IS NOT NULL AND NOT array_contains(known, page_key)"
     return wanted.where(is_open).withColumn("url", F.concat("feed", "page_key"))

@@ -77,7 +77,7 @@ def fetch_review_feeds(
 
     stored = usable_captures(run.load(PAGE_CAPTURES), "review_feed")
     stored = keep_known(stored, features, "target_key")
-    walk_feeds(feeds, links_of(stored, stored), fetch)
+    walk_feeds(feeds, links_of(stored, stored), fetch, service.slice_rows)
 
 
 def capture(

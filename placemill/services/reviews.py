@@ -19,7 +19,13 @@ from placemill.plans.pages.feed import (
     with_paging,
 )
 from placemill.plans.run import Run
-from placemill.plans.search.export import FEATURED_REVIEW, REVIEW_FIELDS, featured_reviews
+from placemill.plans.search.export import (
+    FEATURED_REVIEW,
+    FETCHED_REVIEW,
+    FOUND_PLACE,
+    PLACE_REVIEWS,
+    featured_reviews,
+)
 from placemill.plans.search.links import plan_reviews
 from placemill.plans.search.places import featured_list, place_fields, read_places
 from placemill.services.calls import Service
@@ -28,33 +34,23 @@ from placemill.services.slices import call_in_slices
 from placemill.sources.scratch import materialize
 from placemill.sources.tables import PLACE_PAGES, SEARCHES, Table
 
-# The provider refuses feed pages often, so a service for them should allow this many tries.
-FEED_ATTEMPTS = 10
-
 _REQUEST = "search_id bigint, link_pos int"
-_REVIEW = (
-    REVIEW_FIELDS.format(stars="int", time="timestamp")
-    + ", user_url string, trip_type_travel_group string"
-)
 
 FEED_REPLIES = Table(
     "feed_replies",
     """feed string, page_key string, attempt int, http_status int, body string,
     received_at timestamp""",
 )
-PLACE_REVIEWS = Table(
-    "place_reviews", f"{_REQUEST}, review_pos int, place_id string, lang string, {_REVIEW}"
-)
 REVIEWED_PLACES = Table(
     "reviewed_places",
     f"""{_REQUEST}, place_id string, name string, link string,
-    featured_reviews array<struct<{FEATURED_REVIEW}>>, detailed_reviews array<struct<{_REVIEW}>>""",
+    featured_reviews array<struct<{FEATURED_REVIEW}>>,
+    detailed_reviews array<struct<{FETCHED_REVIEW}>>""",
 )
 FAILED_REVIEW_REQUESTS = Table(
     "failed_review_requests", f"{_REQUEST}, place_id string, link string, reason string"
 )
 
-_REQUEST_KEY = ["search_id", "link_pos"]
 _FULL_LAYOUT = LAYOUT | {
     "reviews": LAYOUT["reviews"].including(profile_link=first(".Msppse@href"), trip=first(".PV7e7"))
 }
@@ -68,25 +64,32 @@ def fetch_place_reviews(run: Run, service: Service, sort_by: str = "newest") ->
     shows neither a count nor a token.
     """
     places = read_places(run.load(PLACE_PAGES), place_fields() | featured_list())
+    found = found_places(run.load(SEARCHES), places, sort_by)
+    reviews, failed = fetch_reviews(run, service, found)
+    with run.store.batch("place_reviews") as batch:
+        batch.replace_all({PLACE_REVIEWS: reviews, FAILED_REVIEW_REQUESTS: failed})
+        batch.replace(REVIEWED_PLACES, _nested(found, batch.read(PLACE_REVIEWS)))
+    return run.store.read(PLACE_REVIEWS)
+
+
+def found_places(searches: DataFrame, places: DataFrame, sort_by: str) -> DataFrame:
+    """Store each search's places with their review plan, and the address of their ``feed``."""
     feed = feed_address("feature_id", "lang", sort_by)
-    found = materialize(plan_reviews(run.load(SEARCHES), places).withColumn("feed", feed), "found")
+    planned = plan_reviews(searches, places, "query_text")
+    return materialize(planned.withColumn("feed", feed), "found")
+
+
+def fetch_reviews(run: Run, service: Service, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fetch what ``found_places`` has planned. Return the reviews, and the requests that failed."""
     requests = found.where("reviews >= 1").select(
-        *_REQUEST_KEY, "place_id", "link", "lang", "feed", "max_reviews", "n_pages"
+        *FOUND_PLACE, "place_id", "link", "lang", "feed", "max_reviews", "n_pages"
     )
     _fetch_feeds(run, service, requests)
-
     pages = _last_tries(run.store.read(FEED_REPLIES), with_reviews=True)
     pages = materialize(in_feed_order(materialize(pages, "feed-pages")), "ordered-pages")
     requests = _with_reason(requests, pages)
-    with run.store.batch("place_reviews") as batch:
-        batch.replace_all(
-            {
-                PLACE_REVIEWS: _review_rows(requests.where("reason IS NULL"), pages),
-                FAILED_REVIEW_REQUESTS: requests.where("reason IS NOT NULL"),
-            }
-        )
-        batch.replace(REVIEWED_PLACES, _nested(found, batch.read(PLACE_REVIEWS)))
-    return run.store.read(PLACE_REVIEWS)
+    failed = requests.where("reason IS NOT NULL")
+    return _review_rows(requests.where("reason IS NULL"), pages), failed
 
 
 def _fetch_feeds(run: Run, service: Service, requests: DataFrame) -> None:
@@ -108,7 +111,7 @@ def _fetch_feeds(run: Run, service: Service, requests: DataFrame) -> None:
         return links_of(replies)
 
     feeds = requests.dropna(subset="feed").groupBy("feed").agg(F.max("n_pages").alias("n_pages"))
-    walk_feeds(feeds, links_of(run.store.read(FEED_REPLIES)), fetch)
+    walk_feeds(feeds, links_of(run.store.read(FEED_REPLIES)), fetch, service.slice_rows)
 
 
 def _last_tries(replies: DataFrame, with_reviews: bool) -> DataFrame:
@@ -144,7 +147,7 @@ def _review_rows(requests: DataFrame, pages: DataFrame) -> DataFrame:
         user_url=F.when(F.isnull("raw.profile"), "").otherwise(profile_url),
         trip_type_travel_group=or_empty(squeeze("raw.trip")),
     ).withColumnRenamed("feature_id", "feed")
-    rows = lookup(requests, reviews, "feed", "inner", salt_by=_REQUEST_KEY)
+    rows = lookup(requests, reviews, "feed", "inner", salt_by=FOUND_PLACE)
     # Ages can only be read in English.
     is_english = F.col("lang").contains("en")
     dates = ("published_at_date", "response_from_owner_date")
@@ -155,7 +158,7 @@ def _review_rows(requests: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _nested(found: DataFrame, reviews: DataFrame) -> DataFrame:
     review = F.struct(*REVIEWED_PLACES.schema["detailed_reviews"].dataType.elementType.names)
-    lists = reviews.groupBy(_REQUEST_KEY).agg(ordered_list(review, "review_pos").alias("listed"))
-    return found.join(lists, _REQUEST_KEY, "left").withColumns(
+    lists = reviews.groupBy(FOUND_PLACE).agg(ordered_list(review, "review_pos").alias("listed"))
+    return found.join(lists, FOUND_PLACE, "left").withColumns(
         {"featured_reviews": featured_reviews(), "detailed_reviews": or_no_items("listed")}
     )

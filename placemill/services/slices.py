@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placemill.services.calls import Policy, Service
 from placemill.sources.files import Folder
-from placemill.sources.scratch import scratch_folder
+from placemill.sources.scratch import materialize, scratch_folder
 from placemill.sources.store import Store
 from placemill.sources.tables import Table
 
@@ -18,6 +18,9 @@ REFUSED_CALLS = Table(
     received_at timestamp""",
 )
 
+# Requests are dealt to lanes of about this many slices, so that no task has to add up all of them.
+_SLICES_PER_LANE = 100
+
 
 def call_in_slices(
     store: Store,
@@ -34,9 +37,13 @@ def call_in_slices(
     """
     spark = store.spark
     folder = Folder(spark, scratch_folder(spark, label))
-    writer = requests.hint("rebalance").write.option("maxRecordsPerFile", service.slice_rows)
+    if policy.chain_length:
+        sliced = _with_slice(requests, keep, policy.chain_length, service.slice_rows)
+        writer = sliced.write.partitionBy("slice")
+    else:
+        writer = requests.hint("rebalance").write.option("maxRecordsPerFile", service.slice_rows)
     writer.parquet(folder / "requests")
-    slices = [name for name in folder.names("requests") if name.endswith(".parquet")]
+    slices = [name for name in folder.names("requests") if name.startswith(("part-", "slice="))]
     for number, name in enumerate(slices):
         part = spark.read.schema(requests.schema).parquet(folder / f"requests/{name}")
         replies, path = service.call(part, keep, policy), folder / f"replies/slice={number}"
@@ -49,3 +56,13 @@ def call_in_slices(
 def refusals(replies: DataFrame, service_name: str, request: str) -> DataFrame:
     refused = replies.where("NOT http_status <=> 200")
     return refused.withColumns({"service": F.lit(service_name), "request": F.col(request)})
+
+
+def _with_slice(requests: DataFrame, key: list[str], length: str, limit: int) -> DataFrame:
+    """Cut by the running sum of the chains' lengths, leaving room for a slice's last chain."""
+    requests = materialize(requests, "chains")
+    total, longest = requests.agg(F.sum(length), F.max(length)).first()
+    lane = F.pmod(F.xxhash64(*key), total // (_SLICES_PER_LANE * limit) + 1)
+    earlier = Window.partitionBy(lane).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    number = F.floor(F.zeroifnull(F.sum(length).over(earlier)) / max(limit - longest + 1, 1))
+    return requests.withColumn("slice", F.concat_ws("_", lane, number))

@@ -14,10 +14,12 @@ from placemill.plans.content.jobs import CONTENT_TABLES
 from placemill.plans.pages.feed import review_feed_chains
 from placemill.plans.pages.questions import faq_collect_job
 from placemill.plans.run import Run
+from placemill.plans.search.export import EXPORT_CONTACT_OUTCOMES, EXPORT_FIELDS, place_export_job
 from placemill.plans.search.listings import search_listings_job
 from placemill.services import feeds
 from placemill.services.calls import Service
 from placemill.services.contacts import look_up_contacts
+from placemill.services.export import LINKS_WITHOUT_PLACE, SEARCH_EXPORT, search_to_export
 from placemill.services.generation import generate_content
 from placemill.services.http import Endpoint
 from placemill.services.pages import fetch_pages, fetch_review_feeds
@@ -30,7 +32,7 @@ from placemill.services.reviews import (
 from placemill.services.slices import REFUSED_CALLS
 from placemill.services.translation import NAME_TRANSLATIONS, translate_names
 from placemill.sources.files import Folder
-from placemill.sources.tables import PAGE_CAPTURES
+from placemill.sources.tables import CONTACT_RESPONSES, PAGE_CAPTURES
 from tests.support.odd_tables import taxonomy
 from tests.support.pages import (
     NOON,
@@ -248,7 +250,7 @@ def test_found_places_get_the_reviews_that_their_searches_ask_for(spark, make_da
         reviews = fetch_place_reviews(run, service)
         counts = sorted(reviews.groupBy("search_id", "link_pos").count().collect())
         assert counts == [(1, 1, 15), (2, 1, 3), (2, 2, 3)]
-        assert run.store.read(FEED_REPLIES).count() == 2 + 6 + 3
+        assert run.store.read(FEED_REPLIES).count() == 2 + (3 + 10) + 10
     failed = run.store.read(FAILED_REVIEW_REQUESTS).select("search_id", "link_pos", "reason")
     assert sorted(failed.collect()) == [
         (1, 2, "unfetched_page"),
@@ -257,6 +259,64 @@ def test_found_places_get_the_reviews_that_their_searches_ask_for(spark, make_da
     ]
     places = run.store.read(REVIEWED_PLACES).orderBy("search_id", "link_pos").collect()
     assert [len(place.detailed_reviews) for place in places] == [15, 0, 0, 0, 3, 3]
+    exported = place_export_job(spark, data_dir, out_dir).orderBy("search_id", "link_pos").collect()
+    assert [len(place.detailed_reviews) for place in exported] == [15, 0, 0, 0, 3, 3]
+
+
+def test_no_commit_covers_more_feed_pages_than_a_slice_may(spark, make_data, out_dir):
+    wanted = {1: 70, 2: 20, 3: 10}
+    data_dir = make_data(
+        searches=[{"links": list(map(map_url, wanted))}],
+        place_pages=[
+            {"link": map_url(at), "fetched_at": NOON, "html": place_page(at, {"4.8": n_reviews})}
+            for at, n_reviews in wanted.items()
+        ],
+    )
+    run, service = Run(spark, data_dir, out_dir), replace(fast(long_feed(9)), slice_rows=5)
+    assert fetch_place_reviews(run, service).count() == sum(wanted.values())
+    replies = run.store.scan(FEED_REPLIES, run.store.live_folders(FEED_REPLIES))
+    assert max(size for _, size in replies.groupBy("batch").count().collect()) == 5
+
+
+def test_one_run_from_searches_to_the_export_and_its_restart(spark, make_data, out_dir):
+    websites = {1: "cached", 2: "chain", 3: "chain", 4: "busy", 5: "torn", 6: None}
+    links = list(map(map_url, range(1, 10)))
+    pages = {map_url(at): (200, place_page(at, {"7.0": site})) for at, site in websites.items()}
+    pages |= {links[6]: (200, "Before you continue"), links[7]: (503, ""), links[8]: (None, None)}
+    answers = {
+        "chain": (200, '{"emails": ["chain@mail.example"]}'),
+        "busy": (429, '{"message": "Too many requests"}'),
+        "torn": (429, '{"message": "Too many requests'),
+    }
+    cached = {"website": "cached", "http_status": 200, "body_text": '{"emails": []}'}
+    data_dir = make_data(
+        searches=[{"query_text": "cafe", "links": links, "max_reviews": 12}],
+        contact_responses=[cached],
+        place_pages=[{"link": links[7], "fetched_at": NOON, "html": place_page(8)}],
+    )
+    run, feed = Run(spark, data_dir, out_dir), long_feed(3)
+    map_site = fast(lambda request: pages.get(request["url"]) or feed(request))
+    contacts = fast(lambda request: answers[request["website"]])
+    for services in ((map_site, contacts), (fast(None), fast(None))):
+        rows = search_to_export(run, *services).orderBy("link_pos").collect()
+        assert [(row.contact_status, row.emails) for row in rows] == [
+            ("ok", []),
+            *[("ok", ["chain@mail.example"])] * 2,
+            ("NO_ANSWER", ["NO_ANSWER"]),
+            ("FAILED_DUE_TO_UNKNOWN_ERROR", ["FAILED_DUE_TO_UNKNOWN_ERROR"]),
+            ("NO_WEBSITE", []),
+        ]
+        assert {(row.query, len(row.detailed_reviews)) for row in rows} == {("cafe", 12)}
+    store = run.store
+    assert store.read(CONTACT_RESPONSES).count() == 1 + 3 + 1
+    assert ("ok", 3, 2) in store.read(EXPORT_CONTACT_OUTCOMES).collect()
+    unread = store.read(LINKS_WITHOUT_PLACE).orderBy("link_pos").collect()
+    assert [row.reason for row in unread] == ["no_valid_state", "status_503", "no_reply"]
+    record = store.read(SEARCH_EXPORT).first()
+    assert (list(record.asDict()), record.website) == (EXPORT_FIELDS, "*****")
+
+    bare = search_to_export(run, fast(None), contacts=False, reviews=False).where("link_pos = 1")
+    assert bare.select("contact_status", "detailed_reviews").collect() == [("NOT_REQUESTED", [])]
 
 
 def test_a_stop_repeats_one_slice_and_translations_reach_the_export(
