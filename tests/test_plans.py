@@ -20,18 +20,28 @@ FIXED_ROWS = {
     "directory_update_job": 11,
     "hours_coverage": 1,
     "orphan_code_audit": 5,
+    "review_activity_rollup": 1,
     "review_stats": 1,
 }
+RANGES = "rangepartitioning"
+# Only the one-row results of partial aggregates may be brought to a single task.
+ONE_TASK = r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
 DOES_NOT_SCALE = [
     "CartesianProduct",
     "BroadcastNestedLoopJoin",
     "BatchEvalPython",
-    "rangepartitioning",
-    # Only the one-row results of partial aggregates may be brought to a single task.
-    r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])",
+    RANGES,
+    ONE_TASK,
     # A filter that was pushed below a projection would parse its input a second time.
     r"Filter .*(parseJson|read_html_fields|sha2)",
 ]
+ON_PURPOSE = {
+    # Ranges are what cuts a hot code into blocks.
+    "review_merge_job": [RANGES],
+    "review_rating_trends": [RANGES],
+    # The refusals meet as two rows per half hour, however many there are.
+    "throttled_queue_waits": [ONE_TASK],
+}
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +79,8 @@ def runs_on_nothing(request, make_data, configured, run_recorded):
 def test_job_takes_empty_tables_and_plans_for_large_ones(runs_on_nothing, job_name):
     rows, plans = runs_on_nothing[job_name].result()
     assert len(rows) == FIXED_ROWS.get(job_name, 0)
-    assert [pattern for pattern in DOES_NOT_SCALE if re.search(pattern, "".join(plans))] == []
+    found = [pattern for pattern in DOES_NOT_SCALE if re.search(pattern, "".join(plans))]
+    assert found == ON_PURPOSE.get(job_name, [])
 
 
 @pytest.mark.parametrize(
