@@ -1,8 +1,10 @@
 """What all corpus operators agree on: words, document identity and stored steps."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placemill.operators.joins import lookup
 from placemill.operators.sizing import spread
 from placemill.sources.scratch import materialize
 
@@ -63,16 +65,33 @@ def bounded_sample(rows: DataFrame, id_col: str, n_rows: int, size: int) -> Data
     return drawn.orderBy(draw, *rows.columns).limit(size)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def in_stored_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, and each row's ``position`` from 0 in the order in which it was written.
+
+    A sorted table is stored as numbered files, but Spark reads those in any order. The position is
+    therefore taken from a row's file and its place in it. Rows that don't come straight from
+    Parquet files are numbered in their present order, with gaps.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        placed = rows.select(*columns, origin["file_path"], origin["row_index"])
+    except AnalysisException:
+        return rows.select(*columns, F.monotonically_increasing_id().alias("position"))
+    placed = placed.toDF(*columns, "_file", "_row")
+    by_number = Window.orderBy(F.length("_file"), "_file")
+    before = (F.sum("count").over(by_number) - F.col("count")).alias("_before")
+    files = stored(placed.groupBy("_file").count().select("_file", before), "file-offsets")
+    position = (F.col("_before") + F.col("_row")).alias("position")
+    return lookup(placed, files, "_file").select(*columns, position)
+
+
+def stored(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Finish a step by writing it to the shared folder, where no lost executor can take it away.
 
-    The step's shuffle files are then of no more use, so Spark is asked to free them at once. A job
-    thus needs the disk of its largest step instead of the sum of all.
+    The step's shuffle files are then of no more use. A session without a setting for them is told,
+    once and for good, to free them after each step, as one from ``build_session`` is.
     """
     settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
+    if settings.get(_SHUFFLE_CLEANUP, None) is None:
+        settings.set(_SHUFFLE_CLEANUP, "true")
+    return materialize(rows, purpose, compression=compression)

@@ -59,7 +59,7 @@ def tridiagonalize(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.
 
 
 def sturm_counts(diagonal: np.ndarray, beside: np.ndarray, shifts: np.ndarray) -> np.ndarray:
-    """How many eigenvalues lie below each shift: as many as the shifted matrix has negative pivots."""
+    """How many eigenvalues lie below each shift: the number of negative pivots after shifting."""
     counts, pivots = np.zeros(len(shifts), int), np.ones(len(shifts))
     for entry, square in zip(diagonal, np.append(0, beside**2)):
         pivots = entry - shifts - square / pivots
@@ -79,7 +79,7 @@ def bisect_leading(diagonal: np.ndarray, beside: np.ndarray, count: int) -> np.n
 
 
 def inverse_iteration(diagonal: np.ndarray, beside: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The vectors of falling eigenvalues, each kept orthogonal to the earlier ones of its cluster."""
+    """The vectors of falling eigenvalues, each orthogonal to the earlier ones of its cluster."""
     norm = _norm(diagonal, beside)
     is_apart = np.diff(values, prepend=np.inf) < -_CLUSTER_GAP * norm
     cluster_starts = np.maximum.accumulate(np.arange(len(values)) * is_apart)

@@ -52,7 +52,7 @@ def importance_draw(
     Of the rows with ``min_words`` words or more, ``percent`` in a hundred are drawn, rounded down.
     They are ranked from 1 by falling score, ties going to the smaller id. Other ranks are null.
 
-    A null text has no features, and its weight is 0. A repeated row counts and competes again. A row
+    A null text has no features and the weight 0. A repeated row counts and competes again. A row
     without an id counts for the corpus, but has no score and is no candidate. With an empty target
     all buckets are equally wanted, and an empty corpus gives an empty table. Other columns are
     ignored, whatever their names.
@@ -119,7 +119,8 @@ def _hashed(texts: DataFrame, n_buckets: int) -> DataFrame:
             n_words, buckets = feature_buckets(batch["text"], n_buckets)
             offsets = offsets_of(np.maximum(2 * n_words - 1, 0)) * buckets.itemsize
             packed = strings_of(buckets.view(np.uint8), offsets)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": n_words, "buckets": packed})
+            columns = {"doc_id": batch["doc_id"], "n_words": n_words, "buckets": packed}
+            yield pa.record_batch(columns)
 
     return texts.mapInArrow(hash_features, "doc_id long, n_words long, buckets binary")
 
@@ -140,7 +141,7 @@ def _histogram(hashed: DataFrame, n_buckets: int) -> list[int]:
 
 
 def _gains(in_corpus: list[int], in_target: list[int]) -> np.ndarray:
-    corpus_size, target_size = (float(sum(counts) + len(counts)) for counts in (in_corpus, in_target))
+    corpus_size, target_size = (float(sum(held) + len(held)) for held in (in_corpus, in_target))
     ratios = (
         (wanted + 1) * corpus_size / ((held + 1) * target_size)
         for held, wanted in zip(in_corpus, in_target)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from placemill.llm.arrays import bytes_of, offsets_of, run_starts, strings_of
+from placemill.llm.arrays import bytes_of, run_starts, strings_of
 
 # What a shard receives at most on average. A task holds one shard at a time.
 _KEYS_PER_SHARD = 1_000_000

@@ -46,14 +46,19 @@ def encode(
     check_every: int = 64,
     id_col: str = "doc_id",
     text_col: str = "text",
+    order_col: str | None = None,
 ) -> DataFrame:
-    """One row of ``doc_id`` and ``ids`` per input row, without begin or end ids, and no shuffle.
+    """One row of ``doc_id`` and ``ids`` per input row, without begin or end ids.
+
+    Nothing is shuffled, unless the rows are to be sorted by a whole number ``order_col``. That is
+    then returned as ``position``.
 
     ``round_trip`` adds what the ids decode to as ``decoded``. In each batch, the first and then
     every ``check_every``-th text is also put through the library; 1 checks all. The model file is
     read where this is called, by default from the folder in ``TOKENIZER_DIR``.
 
-    A null text is empty and has no ids. Rows with a null or repeated id are encoded like any other.
+    A null text is empty and has no ids. Rows with a null or repeated id are encoded like any other,
+    and an empty table gives an empty one. Other columns are ignored, whatever their names.
     """
     vocabulary = Vocabulary(model_path)
 
@@ -61,10 +66,15 @@ def encode(
         for batch in slices(batches, "text", _BATCH_BYTES):
             ids = vocabulary.encode(batch["text"].to_pylist(), check_every)
             decoded = {"decoded": vocabulary.decode(ids, check_every)} if round_trip else {}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
+            position = {"position": batch["position"]} if order_col else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded, **position})
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
-    return all_texts(docs, id_col, text_col).mapInArrow(encode_batches, schema)
+    if not order_col:
+        return all_texts(docs, id_col, text_col).mapInArrow(encode_batches, schema)
+    texts = docs.select(docs[id_col].cast("long"), docs[text_col], docs[order_col].cast("long"))
+    in_order = texts.toDF("doc_id", "text", "position").fillna({"text": ""}).orderBy("position")
+    return in_order.mapInArrow(encode_batches, f"{schema}, position long")
 
 
 def decode(

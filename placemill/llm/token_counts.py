@@ -14,12 +14,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemill.llm.arrays import lists_of, offsets_of, owners, run_starts, slices
+from placemill.llm.arrays import (
+    compressed,
+    decompressed,
+    lists_of,
+    offsets_of,
+    owners,
+    run_starts,
+    slices,
+)
 from placemill.llm.corpus import all_texts, stored
 from placemill.llm.pieces import LibraryMismatchError
 from placemill.llm.pre_tokens import Rules, load_rules, pre_tokenize
@@ -89,8 +96,8 @@ def _frequencies(rules: Broadcast, block_bytes: int, batches: Batches) -> Batche
         yield pa.record_batch(
             {
                 **{name: lists_of(values, [len(sizes)]) for name, values in per_text.items()},
-                "steps": [_packed(np.diff(cells[starts], prepend=0))],
-                "frequencies": [_packed(np.diff(starts, append=len(cells)))],
+                "steps": [compressed(np.diff(cells[starts], prepend=0))],
+                "frequencies": [compressed(np.diff(starts, append=len(cells)))],
                 "pre_tokens": lists_of(pre_tokens, [len(pre_tokens)]),
             }
         )
@@ -103,8 +110,8 @@ def _sum_by_text(batches: Batches) -> Batches:
             n_tokens = np.zeros(len(block["doc_ids"]), np.int64)
             if block["pieces"].is_valid:
                 n_pieces = np.sort(block["pieces"].values.to_numpy()) & 0xFFFFFFFF
-                numbers = _unpacked(block["steps"].as_py()).cumsum() % len(n_pieces)
-                so_far = offsets_of(n_pieces[numbers] * _unpacked(block["frequencies"].as_py()))
+                numbers = decompressed(block["steps"].as_py()).cumsum() % len(n_pieces)
+                so_far = offsets_of(n_pieces[numbers] * decompressed(block["frequencies"].as_py()))
                 n_tokens = np.diff(so_far[offsets_of(block["n_entries"].values.to_numpy())])
             columns = [block["doc_ids"].values, block["n_bytes"].values, n_tokens]
             yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_tokens"])
@@ -115,13 +122,3 @@ def _probe(rules: Rules, text: str) -> None:
     n_pieces = np.array(rules.count_pieces(pre_tokens.to_pylist()))
     if n_pieces[numbers].sum() != rules.count_whole(text):
         raise LibraryMismatchError("The tokenizer's counts don't add up over its pre-tokens")
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """The numbers' high bytes are nearly all zero, and compress best side by side."""
-    return zstandard.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return planes.reshape(8, -1).T.ravel().view(np.int64)

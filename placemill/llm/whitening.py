@@ -3,7 +3,7 @@
 The mean and the covariance cover all vectors. Tasks send on only their partial sums, so what is
 collected and broadcast depends on the vectors' length and never on their number.
 
-A vector is *usable* if it is neither null nor empty and all its entries are finite. Other columns of
+A vector is *usable* if it is neither null nor empty and has only finite entries. Other columns of
 the input are ignored, whatever their names.
 """
 

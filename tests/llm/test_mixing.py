@@ -27,13 +27,15 @@ def assert_mixed_by_the_rule(plan, docs):
     free, targets = {name: (5, 2, 1)[n % 3] for n, name in enumerate(names)}, {}
     while free:
         level = (sum(map(sum, sizes.values())) - sum(targets.values())) / sum(free.values())
-        full = {name: 3 * sum(sizes[name]) for name in free if level * free[name] > 3 * sum(sizes[name])}
+        limits = {name: 3 * sum(sizes[name]) for name in free}
+        full = {name: limit for name, limit in limits.items() if level * free[name] > limit}
         targets |= full or {name: level * weight for name, weight in free.items()}
         free = {name: weight for name, weight in free.items() if name not in targets}
     taken = Counter()
     for doc_id, _, source in docs:
         row = plan[doc_id]
-        assert (row["source_size"], row["target"]) == pytest.approx((sum(sizes[source]), targets[source]))
+        of_source = sum(sizes[source]), targets[source]
+        assert (row["source_size"], row["target"]) == pytest.approx(of_source)
         assert row["taken"] == row["size"] * len(row["positions"]) <= 3 * row["size"]
         taken[source] += row["taken"]
     assert all(abs(taken[name] - targets[name]) <= max(sizes[name]) / 2 + 1e-6 for name in names)
@@ -59,6 +61,11 @@ def test_the_order_follows_the_schedules(spark):
     assert by_tenth == pytest.approx([270, 210, 150, 90, 30, 0, 0, 0, 0, 0], abs=1)
 
 
+def test_one_very_long_text_among_short_ones(spark):
+    docs = [(0, "word " * 10**6, "a"), *((n, "two words", "abc"[n % 3]) for n in range(1, 60))]
+    assert_mixed_by_the_rule(by_id(mix_plan(sourced(spark, docs))), docs)
+
+
 def test_schedules_must_have_one_length(spark):
     sizes = mixing.measure(sourced(spark, [(0, "word", "a")]))
     with pytest.raises(ValueError, match="same length"):

@@ -19,7 +19,8 @@ from tests.support.rows import assert_same_rows, read_table
 FILES = [DEFAULT_TOKENIZER, "byte_bpe_50k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
     *"   \t\n\r\x1c\x85\xa0 　▁́\0İΣςé梦😀.,<7",
-    *["the", " the", "Cat", "'s", "'RE", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</s>"],
+    *["the", " the", "Cat", "'s", "'RE"],
+    *["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</s>"],
 ]
 
 
