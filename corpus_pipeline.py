@@ -6,12 +6,16 @@ but the last return the columns that they were given, whatever those are called.
 In every stage a null text counts as empty, and an empty table gives an empty one. From the second
 stage on, rows without an id are left out and rows that share an id are one document, until the mix
 repeats documents on purpose.
+
+The mix is stored in training order, and the last stage turns that order into the column
+``position``. Its rows are sorted by it. Once they are written, read the files by name or sort by
+that column, since Spark alone reads files in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placemill.llm import mixing, pieces, quality
-from placemill.llm.corpus import read_table, stored
+from placemill.llm.corpus import in_stored_order, read_table, stored
 from placemill.llm.exact import drop_exact_duplicates
 from placemill.llm.jaccard import drop_near_duplicates
 from placemill.llm.queries import CLEAN, EXACT_COPY_RULE, mix_plan, quality_model
@@ -38,8 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, token ``ids`` and their ``decoded`` text for every row."""
-    return pieces.encode(docs, round_trip=True)
+    """Every row's ``doc_id``, token ``ids``, their ``decoded`` text and training ``position``."""
+    numbered = in_stored_order(docs, "doc_id", "text")
+    return pieces.encode(numbered, round_trip=True, order_col="position")
 
 
 STAGES = [
@@ -54,6 +59,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
