@@ -1,11 +1,14 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from placemill.llm.corpus import read_table, stored
 from placemill.llm.pieces import Vocabulary
+from placemill.llm.queries import mix_plan
 from tests.llm.support import ODD_TEXTS, edited, table, with_clashes
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -34,6 +37,7 @@ def test_each_stage_takes_effect_and_odd_rows_pass_through(spark, sample_dir, cl
     texts = dict(enumerate(clean_texts)) | {10: junk, 11: clean_texts[0], 12: near_copy}
     rows = [(doc_id, text, None, "ab"[doc_id % 2], None) for doc_id, text in texts.items()]
     rows += [(100 + n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
+    rows += [(99, " ".join(clean_texts[5].split()[::-1] * 300), None, "long", None)]
     rows += [rows[3], (None, clean_texts[4], None, None, None)]
     ids = through_the_stages(spark, with_clashes(table(spark, rows, DOCUMENT)), sample_dir)
 
@@ -47,6 +51,25 @@ def test_each_stage_takes_effect_and_odd_rows_pass_through(spark, sample_dir, cl
     assert ids["tokenize"] == ids["mix"]
 
 
+def test_the_stored_tokens_are_in_the_order_of_the_plan(spark, sample_dir, configured, tmp_path):
+    # The first and the fourth source weigh the same and are equally large, so their positions tie.
+    rows = [(n, f"made up {n}", None, "abcd"[n % 4], None) for n in range(400)]
+    docs = with_clashes(table(spark, rows, DOCUMENT)).withColumn("_metadata", F.lit("x"))
+    planned = sorted((at, row.doc_id) for row in mix_plan(docs).collect() for at in row.positions)
+    assert len({at for at, _ in planned}) < len(planned)
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = stored(corpus_pipeline.mix_sources(spark, docs, sample_dir), "mix")
+        corpus_pipeline.tokenize(spark, mixed, sample_dir).write.parquet(str(tmp_path / "tokens"))
+    files = sorted(tmp_path.glob("tokens/part-*"))
+    written = [row for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 3 and len(mixed.inputFiles()) > 3
+    assert [row["doc_id"] for row in written] == [doc_id for _, doc_id in planned]
+    assert [row["position"] for row in written] == list(range(len(planned)))
+
+    unstored = corpus_pipeline.tokenize(spark, docs.orderBy(F.desc("doc_id")), sample_dir)
+    assert [row.doc_id for row in unstored.collect()] == list(range(400))[::-1]
+
+
 def test_an_empty_table(spark, sample_dir):
     assert not any(through_the_stages(spark, table(spark, [], DOCUMENT), sample_dir).values())
 
@@ -55,5 +78,6 @@ def test_the_sample_documents(spark, sample_dir):
     texts = dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     rows, library = corpus_pipeline.run(spark, sample_dir).collect(), Vocabulary().library
     assert len(rows) > len(texts) / 2
+    assert [row.position for row in rows] == list(range(len(rows)))
     assert len({row.doc_id for row in rows}) == len({row.decoded for row in rows})
     assert all(row.ids == library.encode(texts[row.doc_id]) for row in rows)
