@@ -20,14 +20,14 @@ class NGrams(NamedTuple):
     """The known n-grams of one order above the first.
 
     ``history`` and ``suffix`` point to the n-gram one order below that lacks the last or the first
-    token. ``claimed`` is the part of ``count`` that the n-gram's own continuations take.
+    token. ``followers`` is the number of different tokens that were seen after the n-gram.
     """
 
     history: np.ndarray
     suffix: np.ndarray
     token: np.ndarray
     count: np.ndarray
-    claimed: np.ndarray
+    followers: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -49,23 +49,32 @@ class Automaton:
 
     @classmethod
     def compile(
-        cls, unigrams: np.ndarray, count: np.ndarray, claimed: np.ndarray, higher: list[NGrams]
+        cls,
+        unigrams: np.ndarray,
+        count: np.ndarray,
+        followers: np.ndarray,
+        higher: list[NGrams],
+        discount: float,
     ) -> "Automaton":
-        """Smooth counts into weights, given each token's probability, count and claimed part.
+        """Smooth counts into weights, given each token's probability, count and followers.
 
-        Each n-gram gives up one occurrence, and a history passes what is given up to its suffix:
-        P(w | h) = (c(hw) - 1) / c(h) + (1 - claimed(h) / c(h)) * P(w | suffix of h).
+        Each n-gram gives up the discount D, and a history passes what is given up to its suffix:
+        P(w | h) = (c(hw) - D) / c(h) + D * followers(h) / c(h) * P(w | suffix of h).
         """
+
+        def given_up(count: np.ndarray, followers: np.ndarray) -> np.ndarray:
+            return np.where(followers > 0, discount * followers / np.maximum(count, 1), 1)
+
         n_tokens = len(unigrams)
         labels, chances = [np.arange(n_tokens)], [unigrams]
-        suffixes, passed_on = [np.full(n_tokens, _ROOT)], [1 - claimed / np.maximum(count, 1)]
+        suffixes, passed_on = [np.full(n_tokens, _ROOT)], [given_up(count, followers)]
         first_state = _ROOT + 1
         for grams in higher:
             labels.append((first_state + grams.history) * n_tokens + grams.token)
             backed_off = passed_on[-1][grams.history] * chances[-1][grams.suffix]
-            chances.append((grams.count - 1) / count[grams.history] + backed_off)
+            chances.append((grams.count - discount) / count[grams.history] + backed_off)
             suffixes.append(first_state + grams.suffix)
-            passed_on.append(1 - grams.claimed / grams.count)
+            passed_on.append(given_up(grams.count, grams.followers))
             first_state, count = first_state + len(count), grams.count
         return cls(
             order=len(higher) + 1,

@@ -1,51 +1,47 @@
 """An n-gram language model that is counted over a whole corpus and never has to fit one machine.
 
-The counts are stored in hash shards. To score a block of texts, the block asks the shards for its
-own n-grams, compiles them into the part of the backoff automaton that its texts can reach, and
-traverses that once. Nothing that grows with the corpus is broadcast or collected.
+Every n-gram is stored, however rare, in hash shards. To score a block of texts, the block asks the
+shards for its own n-grams, compiles them into the part of the backoff automaton that its texts can
+reach, and traverses that once. Nothing that grows with the corpus is broadcast or collected.
 
 The tokens of a text are its words, lower-cased from A to Z, and one end token. A start mark before
-them serves as a history only. Tokens and n-grams are known by their hashes.
+them serves as a history only. Tokens and n-grams are known by their hashes. Columns other than the
+id and the text are ignored, whatever their names.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.llm.arrays import Grouping, chain_hashes, distinct, offsets_of, ranges
 from placemill.llm.automaton import Automaton, NGrams
-from placemill.llm.corpus import all_texts, stored
-from placemill.llm.parcels import Shards, answers, parcel_schema, unpack_counts, unpack_hashes
-from placemill.llm.words import Words, read_blocks, split_blocks, word_blocks
-from placemill.operators.dedupe import union_all
+from placemill.llm.corpus import all_texts
+from placemill.llm.ngram_counts import Corpus, Tokens, exchange
+from placemill.llm.parcels import Shards, unpack_counts
+from placemill.llm.words import read_blocks
 
 ORDER = 3
 
-# No word holds a blank, so none can be mistaken for the start mark or the end token.
-_MARKS = np.array([xxhash.xxh3_64_intdigest(mark) for mark in (b" start", b" end")], np.uint64)
-
-# Within its shard, a longer n-gram is then mistaken for another less than once in 10^8 times.
-_NGRAM_KEY_BYTES = 6
-_BYTES_PER_WORD = 6
+# The part of one occurrence that each n-gram gives up for the continuations that were never seen.
+DISCOUNT = 0.75
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has one row per order and shard. The totals are those of the training tokens."""
+    """``counts`` has one row per order and shard. The totals are those of the training tokens.
+
+    The counts don't depend on the ``discount``, so another can be tried without counting again.
+    """
 
     counts: DataFrame
     order: int
+    discount: float
     shard_bits: int
     n_tokens: int
     n_distinct: int
@@ -53,7 +49,7 @@ class LanguageModel:
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
         facts = [F.lit(value).alias(name) for name, value in vars(self).items() if name != "counts"]
-        self.counts.write.partitionBy("n").parquet(f"{folder}/counts")
+        self.counts.write.partitionBy("n").parquet(f"{folder}/counts", compression="zstd")
         self.counts.sparkSession.range(1).select(facts).write.parquet(f"{folder}/totals")
 
     @classmethod
@@ -63,36 +59,18 @@ class LanguageModel:
 
 
 def train(
-    docs: DataFrame, order: int = ORDER, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    order: int = ORDER,
+    discount: float = DISCOUNT,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> LanguageModel:
-    """Count all n-grams of all rows up to ``order``, one stored pass per order, the highest first.
+    """Count all n-grams of all rows up to ``order``.
 
-    Smoothing takes one occurrence from every longer n-gram. One that occurs once thus gets exactly
-    what the failure arc gives it, and needs no entry. A null text is empty, and a repeated row
-    counts again. Without any row, every text has probability 1.
+    A null text is empty, and a repeated row counts again. Without any row, every text has
+    probability 1.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
-    texts = all_texts(docs, id_col, text_col)
-    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    shard_bits = Shards.holding((n_bytes or 0) // _BYTES_PER_WORD).bits
-
-    tables, schema = [], parcel_schema("keys", "counts", "claimed", "histories")
-    for n in range(order, 0, -1):
-        shards = _shards(shard_bits, n)
-        parcels = texts.mapInArrow(partial(_count_blocks, shards, n), schema)
-        if tables:
-            continuations = tables[-1].select("counts", "histories")
-            parcels = parcels.union(continuations.mapInArrow(partial(_claims, shards), schema))
-        table = parcels.groupBy("shard").applyInArrow(
-            _shard_totals(shards, n), f"{schema}, n_keys long, total long"
-        )
-        tables.append(stored(table.drop("block"), f"{n}-grams").withColumn("n", F.lit(n)))
-
-    n_keys, total = tables[-1].agg(F.sum("n_keys"), F.sum("total")).first()
-    counts = union_all(tables).select("n", "shard", "keys", "counts", "claimed")
-    # The start mark is counted once per text, but is no token.
-    return LanguageModel(counts, order, shard_bits, (total or 0) - n_texts, (n_keys or 1) - 1)
+    return _learn(all_texts(docs, id_col, text_col), None, order, discount)[0]
 
 
 def score(
@@ -103,114 +81,52 @@ def score(
     ``score`` is the log10 probability of the whole text. ``base_score`` is that under the
     automaton's root alone: a unigram model that adds a half to every count, with one more entry for
     all unknown tokens. A null text is empty, which leaves its end token. Rows with a null or
-    repeated id are scored like any other.
+    repeated id are scored like any other, and an empty table gives an empty one.
     """
-    blocks = word_blocks(all_texts(docs, id_col, text_col))
-    replies = []
-    for n in range(model.order, 0, -1):
-        shards = _shards(model.shard_bits, n)
-        questions = blocks.mapInArrow(partial(_ask, shards, n), parcel_schema("keys"))
-        known = model.counts.where(F.col("n") == n).groupBy("shard")
-        reply = questions.groupBy("shard").cogroup(known)
-        reply = reply.applyInArrow(_look_up(shards), parcel_schema("counts", "claimed"))
-        replies.append(stored(reply, f"{n}-gram-counts").withColumn("n", F.lit(n)))
-    answered = blocks.groupBy("block").cogroup(union_all(replies).groupBy("block"))
-    return answered.applyInArrow(_score_block(replace(model, counts=None)), _SCORES)
-
-
-class _Tokens:
-    """A block's texts in a row, each between a start mark and an end token."""
-
-    def __init__(self, words: Words):
-        hashes = Grouping(np.concatenate([words.hashes, _MARKS]))
-        self.hashes, self.sizes = hashes.keys, words.sizes + 2
-        self.starts = offsets_of(self.sizes)[:-1]
-        renumbered = hashes.expand(np.arange(len(hashes.keys)))
-        self.numbers = np.full(self.sizes.sum(), renumbered[-1])
-        self.numbers[self.starts] = renumbered[-2]
-        self.numbers[ranges(self.starts + 1, words.sizes)] = renumbered[words.numbers]
-
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For n from 2: each n-gram's first position, its hash and the hash of its history."""
-        hashes = tokens = self.hashes[self.numbers]
-        for length in range(1, n):
-            histories, hashes = hashes, chain_hashes(hashes[:-1], tokens[length:])
-        positions = ranges(self.starts, np.maximum(self.sizes - n + 1, 0))
-        return positions, hashes[positions], histories[positions]
-
-
-def _shards(bits: int, n: int) -> Shards:
-    return Shards(bits, _NGRAM_KEY_BYTES) if n > 1 else Shards(bits)
-
-
-def _count_blocks(shards: Shards, n: int, batches: Batches) -> Batches:
-    for _, words in split_blocks(batches):
-        tokens = _Tokens(words)
-        if n == 1:
-            keys, counts = tokens.hashes, np.bincount(tokens.numbers)
-            histories = np.zeros_like(keys)
-        else:
-            _, hashes, histories = tokens.ngrams(n)
-            equal = Grouping(hashes)
-            keys, counts, histories = equal.keys, equal.sizes, histories[equal.examples()]
-        yield shards.parcels(keys, counts=counts, claimed=0 * counts, histories=histories)
-
-
-def _claims(shards: Shards, batches: Batches) -> Batches:
-    """What the stored n-grams of each shard take from their histories, one order below."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            equal = Grouping(unpack_hashes(batch["histories"].slice(row, 1)))
-            claimed = equal.reduce(np.add, unpack_counts(batch["counts"].slice(row, 1)) - 1)
-            none = np.zeros_like(equal.keys)
-            yield shards.parcels(equal.keys, counts=0 * claimed, claimed=claimed, histories=none)
-
-
-def _shard_totals(shards: Shards, n: int):
-    def add_up(parcels: pa.Table) -> pa.Table:
-        equal = Grouping(shards.keys(parcels)[0])
-        counts = equal.reduce(np.add, unpack_counts(parcels["counts"]))
-        kept = np.flatnonzero(counts >= min(n, 2))
-        row = shards.parcels(
-            equal.keys[kept],
-            counts=counts[kept],
-            claimed=equal.reduce(np.add, unpack_counts(parcels["claimed"]))[kept],
-            histories=equal.reduce(np.maximum, unpack_hashes(parcels["histories"]))[kept],
-        )
-        for name, value in (("n_keys", len(kept)), ("total", counts.sum())):
-            row = row.append_column(name, pa.array([value] * row.num_rows, pa.int64()))
-        return pa.table(row)
-
-    return add_up
-
-
-def _ask(shards: Shards, n: int, batches: Batches) -> Batches:
-    for block, _, words in read_blocks(batches):
-        hashes = _Tokens(words).ngrams(n)[1] if n > 1 else np.concatenate([words.hashes, _MARKS])
-        yield shards.parcels(distinct(hashes), block)
-
-
-def _look_up(shards: Shards):
-    def look_up(questions: pa.Table, known: pa.Table) -> pa.Table:
-        (asked, cuts), (keys, _) = shards.keys(questions), shards.keys(known)
-        # A key that is not found gets the index -1, and with it the appended zero.
-        found = pc.index_in(pa.array(asked), pa.array(keys)).fill_null(-1).to_numpy()
-        counts, claimed = (
-            np.append(unpack_counts(known[name]), 0)[found] for name in ("counts", "claimed")
-        )
-        return answers(questions, cuts, counts=counts, claimed=claimed)
+    corpus = Corpus.of(others=all_texts(docs, id_col, text_col))
+    _, replies = exchange(corpus, model.order, model.shard_bits, model.counts)
+    return _scores(corpus, replies, model)
+
+
+def train_and_score(
+    docs: DataFrame,
+    is_learned: Column,
+    order: int = ORDER,
+    discount: float = DISCOUNT,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> tuple[LanguageModel, DataFrame]:
+    """``train`` on the rows where ``is_learned`` holds and ``score`` all, in half the shuffles."""
+    is_learned = is_learned.eqNullSafe(True)
+    parts = (all_texts(docs.where(part), id_col, text_col) for part in (is_learned, ~is_learned))
+    return _learn(*parts, order, discount)
+
+
+def _learn(
+    learned: DataFrame, others: DataFrame | None, order: int, discount: float
+) -> tuple[LanguageModel, DataFrame]:
+    if order < 1 or not 0 < discount <= 1:
+        raise ValueError("order must be at least 1, and discount above 0 and at most 1")
+    corpus = Corpus.of(learned, others)
+    shard_bits = Shards.holding(corpus.n_tokens).bits
+    counts, replies = exchange(corpus, order, shard_bits)
+    n_keys, total = counts.where("n = 1").agg(F.sum("n_keys"), F.sum("total")).first()
+    # The start mark is counted once per text, but is no token.
+    n_tokens, n_distinct = (total or 0) - corpus.n_learned_texts, (n_keys or 1) - 1
+    model = LanguageModel(counts, order, discount, shard_bits, n_tokens, n_distinct)
+    return model, _scores(corpus, replies, model)
 
-    return look_up
 
+def _scores(corpus: Corpus, replies: DataFrame, model: LanguageModel) -> DataFrame:
+    model = replace(model, counts=None)
 
-def _score_block(model: LanguageModel):
     def score_block(block: pa.Table, replies: pa.Table) -> pa.Table:
         ((_, doc_ids, words),) = read_blocks([block])
-        tokens = _Tokens(words)
-        counts, claimed = _replied(replies, 1)
+        tokens = Tokens(words)
+        counts, followers = _replied(replies, 1)
         unigrams = (counts + 0.5) / (model.n_tokens + 0.5 * (model.n_distinct + 1))
         higher = list(_known_ngrams(tokens, counts > 0, replies, model.order))
-        automaton = Automaton.compile(unigrams, counts, claimed, higher)
+        automaton = Automaton.compile(unigrams, counts, followers, higher, model.discount)
 
         def by_text(values: np.ndarray) -> np.ndarray:
             values[tokens.starts] = 0
@@ -226,30 +142,29 @@ def _score_block(model: LanguageModel):
             }
         )
 
-    return score_block
+    return corpus.beside(replies).applyInArrow(score_block, _SCORES)
 
 
 def _replied(replies: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Counts and claimed parts of a block's distinct n-grams, in the order of their hashes."""
+    """Counts and followers of a block's distinct n-grams, in the order of their hashes."""
     own = replies.filter(pc.equal(replies["n"], n)).sort_by("shard")
-    return unpack_counts(own["counts"]), unpack_counts(own["claimed"])
+    return unpack_counts(own["counts"]), unpack_counts(own["followers"])
 
 
 def _known_ngrams(
-    tokens: _Tokens, is_known: np.ndarray, replies: pa.Table, order: int
+    tokens: Tokens, is_known: np.ndarray, replies: pa.Table, order: int
 ) -> Iterator[NGrams]:
     # For each position, the number of the known n-gram one order below that starts there, or -1.
     lower = np.where(is_known[tokens.numbers], tokens.numbers, -1)
     for n in range(2, order + 1):
-        positions, hashes, _ = tokens.ngrams(n)
-        equal, (counts, claimed) = Grouping(hashes), _replied(replies, n)
+        (positions, equal), (counts, followers) = tokens.ngrams(n), _replied(replies, n)
         known = np.flatnonzero(counts)
         at = positions[equal.examples()[known]]
         # Only colliding hashes could make an n-gram known without its two parts.
         is_sound = (lower[at] >= 0) & (lower[at + 1] >= 0)
         known, at = known[is_sound], at[is_sound]
         last = tokens.numbers[at + n - 1]
-        yield NGrams(lower[at], lower[at + 1], last, counts[known], claimed[known])
+        yield NGrams(lower[at], lower[at + 1], last, counts[known], followers[known])
         if n < order:
             numbers = np.full(len(counts), -1)
             numbers[known] = np.arange(len(known))

@@ -61,8 +61,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a trigram model learned from four fifths of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
-    model = language_model.train(docs.where(~held_out))
-    return language_model.score(docs, model).select(
+    model, scores = language_model.train_and_score(docs, is_learned=~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

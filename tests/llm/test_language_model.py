@@ -2,10 +2,13 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from placemill.llm.language_model import LanguageModel, score, train
+from placemill.llm import parcels
+from placemill.llm.language_model import DISCOUNT, LanguageModel, score, train, train_and_score
 from placemill.llm.queries import language_model_scores
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support.rows import assert_same_rows, read_table
@@ -16,7 +19,8 @@ START, END = "<start mark>", "<end token>"
 class ModelByHand:
     """The smoothing formula applied recursively, with no automaton."""
 
-    def __init__(self, texts, order):
+    def __init__(self, texts, order, discount=DISCOUNT):
+        self.discount = discount
         self.order, self.counts, self.n_continuations = order, Counter(), Counter()
         for tokens in ((START, *words_of(text), END) for text in texts):
             for n in range(1, order + 1):
@@ -29,8 +33,9 @@ class ModelByHand:
         if len(gram) == 1:
             return (self.counts[gram] + 0.5) / self.total
         lower, seen = self.chance(gram[1:]), self.counts[gram[:-1]]
-        kept = max(self.counts[gram] - 1, 0)
-        return (kept + self.n_continuations[gram[:-1]] * lower) / seen if seen else lower
+        kept = max(self.counts[gram] - self.discount, 0)
+        given_up = self.discount * self.n_continuations[gram[:-1]]
+        return (kept + given_up * lower) / seen if seen else lower
 
     def score(self, text):
         tokens = (START, *words_of(text), END)
@@ -54,6 +59,26 @@ def test_the_traversal_equals_the_formula(spark, order):
         assert result[doc_id] == pytest.approx({"doc_id": doc_id, **by_hand.score(text)}, rel=1e-10)
 
 
+def test_every_ngram_is_stored_and_a_shard_may_get_its_parcels_one_by_one(spark, configured):
+    chance = random.Random(5)
+    texts = [*ODD_TEXTS, *(prose(chance, 200, 12) for _ in range(20))]
+    by_hand = ModelByHand(texts[::3], 3, discount=0.4)
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        is_learned = F.expr("nullif(doc_id % 3, 1) = 0")
+        model, scores = train_and_score(documents(spark, texts), is_learned, discount=0.4)
+    assert model.counts.agg(F.sum("n_keys")).first()[0] == len(by_hand.counts)
+    assert_same_rows(scores, [{"doc_id": n, **by_hand.score(text)} for n, text in enumerate(texts)])
+
+
+def test_a_small_model_with_another_discount_scores_a_far_larger_corpus(spark, monkeypatch):
+    texts = [prose(random.Random(n), 100, 6) for n in range(9)]
+    model = replace(train(documents(spark, texts[:1]), order=2), discount=1.0)
+    monkeypatch.setattr(parcels, "_KEYS_PER_SHARD", 20)
+    by_hand = ModelByHand(texts[:1], 2, discount=1.0)
+    expected = [{"doc_id": n, **by_hand.score(text)} for n, text in enumerate(texts)]
+    assert_same_rows(score(documents(spark, texts), model), expected)
+
+
 def test_the_formula_is_a_probability_distribution():
     by_hand = ModelByHand([prose(random.Random(0), 60, 4)] * 2 + ["w0 w1 rare"], 3)
     tokens = {gram[-1] for gram in by_hand.counts} - {START} | {"unknown"}
