@@ -6,13 +6,15 @@ stand. Consecutive windows with one anchor form a *segment*. Segments whose anch
 hold no repeat and never move. The others are shuffled by anchor, and each task scans the suffix
 array of a bounded number of them for maximal repeats.
 
-An anchor inside boilerplate may have more segments than a task should hold. Those are reduced to
-the distinct ones and matched window by window across the cluster, with the same result.
+An anchor inside boilerplate may have more segments than a task should hold. Its distinct segments
+then go through the same steps again as texts of their own, split by a longer anchor: the whole
+window. Only copies of one window can crowd that, and they collapse. So every repeat is found by the
+scan, and no result depends on ``max_segments``.
 
-A null text is empty, and matches never cross documents. Ids follow ``corpus.one_per_id``.
+A null text is empty, matches never cross documents, and an empty table gives an empty one. Ids
+follow ``corpus.one_per_id``. Other columns are ignored, whatever their names.
 """
 
-import hashlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,18 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placemill.llm.arrays import (
-    Grouping,
-    bytes_of,
-    even_cuts,
-    owners,
-    ranges,
-    run_starts,
-    slices,
-    whole_runs,
-)
+from placemill.llm.arrays import Grouping, bytes_of, owners, ranges, run_starts, slices, whole_runs
 from placemill.llm.corpus import identified_texts, stored
-from placemill.llm.suffix_array import Occurrences, maximal_repeats, window_hashes
+from placemill.llm.interval_tree import DIGEST_BYTES, left_diverse_groups
+from placemill.llm.suffix_array import DIVERSE, maximal_repeats, window_hashes
 from placemill.operators.joins import lookup
 
 MIN_LENGTH = 200
@@ -45,7 +39,6 @@ MAX_SEGMENTS = 10_000
 _HASH_STEP = 32 * 1024
 _SLICE_BYTES = 4 * 1024**2
 _SEGMENTS_PER_SCAN = 1000
-_DIGEST_BYTES = 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -59,19 +52,20 @@ def repeat_groups(
 ) -> DataFrame:
     """Every occurrence of every repeat: ``group_id``, ``doc_id``, byte ``start`` and ``length``.
 
-    The occurrences of a group have the same bytes. Groups are maximal within their segments, so a
-    passage longer than a segment comes as a chain of overlapping groups.
+    The occurrences of a group have the same bytes, and are all that the corpus has of them. Groups
+    are maximal over the corpus: no byte on either side extends all occurrences alike. A passage
+    that some of its documents continue alike gives a further, longer group of those.
     """
     texts = identified_texts(docs, id_col, text_col)
-    ordinary, crowded = _shared_segments(texts, min_length, max_segments)
-    groups = ordinary.mapInArrow(
-        partial(_list_occurrences, min_length),
-        "group_id binary, doc_id long, start long, length long",
-    )
-    if crowded is None:
-        return groups
-    windows = lookup(_places(crowded), _repeated_windows(crowded, min_length), "segment", "inner")
-    return groups.union(windows.selectExpr("group_id", "doc_id", "start + at", str(min_length)))
+    spans = stored(_repeated_spans(texts, min_length, max_segments), "repeated-spans")
+    starts = _group_starts(texts, spans, min_length)
+    # No repeat goes on beyond the run of repeated bytes in which it starts.
+    runs = _merged(spans).selectExpr("doc_id", "end AS ends")
+    size = F.array_min(F.filter("ends", lambda end: end > F.col("start"))) - F.col("start")
+    suffixes = _with_bytes(texts, starts.join(runs, "doc_id").withColumn("size", size), "before")
+    suffixes = stored(suffixes.withColumn("leaf", F.monotonically_increasing_id()), "suffixes")
+    groups = left_diverse_groups(suffixes, min_length, max_segments)
+    return groups.join(suffixes, "leaf").select("group_id", "doc_id", "start", "length")
 
 
 def remove_repeats(
@@ -87,27 +81,80 @@ def remove_repeats(
     ``start`` and ``end``, and what is ``kept``. That is binary, as a cut may split a character.
     """
     texts = identified_texts(docs, id_col, text_col)
-    ordinary, crowded = _shared_segments(texts, min_length, max_segments)
-    spans = ordinary.mapInArrow(partial(_cover, min_length), "doc_id long, start long, end long")
-    if crowded is not None:
-        covered = _repeated_windows(crowded, min_length).groupBy("segment")
-        covered = covered.agg(F.min("at").alias("low"), (F.max("at") + min_length).alias("high"))
-        covered = lookup(_places(crowded), covered, "segment", "inner")
-        spans = spans.union(covered.selectExpr("doc_id", "start + low", "start + high"))
+    spans = _repeated_spans(texts, min_length, max_segments)
     cut = texts.join(_merged(spans), "doc_id", "left").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, start array<long>, end array<long>, kept binary"
     )
     return cut.select("doc_id", "n_bytes", F.arrays_zip("start", "end").alias("removed"), "kept")
 
 
+def _repeated_spans(
+    texts: DataFrame, min_length: int, max_segments: int, level: int = 0
+) -> DataFrame:
+    """Per segment, the ``start`` and ``end`` of what its repeats cover and their ``last_start``."""
+    if min_length < 1 or max_segments < 1:
+        raise ValueError("min_length and max_segments must be at least 1")
+    anchor_length = min_length if level else min_length // 3 + 1
+    # At the third level a window has its two stand-ins left, so nothing is crowded any more.
+    limit = max_segments if level < 2 else None
+    ordinary, crowded = _shared_segments(texts, min_length, anchor_length, limit)
+    spans = ordinary.mapInArrow(
+        partial(_cover, min_length), "doc_id long, start long, end long, last_start long"
+    )
+    if crowded is None:
+        return spans
+
+    crowded = stored(crowded.withColumn("segment", _digest(F.col("bytes"))), "crowded-segments")
+    distinct = crowded.groupBy("segment", F.col("bytes").alias("text")).count()
+    distinct = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct-bytes")
+    # Two copies of a segment stand in for any number of them.
+    ids = "explode(IF(count > 1, array(id, ~id), array(id))) AS doc_id"
+    stand_ins = distinct.selectExpr(ids, "text")
+    inner = _repeated_spans(stand_ins, min_length, max_segments, level + 1)
+    inner = inner.groupBy(F.col("doc_id").alias("id")).agg(
+        F.min("start").alias("low"), F.max("end").alias("high"), F.max("last_start").alias("last")
+    )
+    placed = lookup(crowded, inner.join(distinct.select("id", "segment"), "id"), "segment", "inner")
+    return spans.union(placed.selectExpr("doc_id", "start + low", "start + high", "start + last"))
+
+
+def _group_starts(texts: DataFrame, spans: DataFrame, min_length: int) -> DataFrame:
+    """``doc_id``, ``start`` and the byte ``before`` of the windows at which maximal repeats start.
+
+    The scan cannot see the byte before a segment, so it also reports repeats that begin earlier.
+    """
+    windows = spans.select("doc_id", F.explode(F.sequence("start", "last_start")).alias("at"))
+    lead = F.least("at", F.lit(1))
+    windows = windows.withColumns({"start": F.col("at") - lead, "size": lead + min_length})
+    first_byte = F.conv(F.hex(F.substring("bytes", 1, 1)), 16, 10).cast("long")
+    windows = _with_bytes(texts, windows, "at").select(
+        "doc_id",
+        F.col("at").alias("start"),
+        F.when(F.col("at") > 0, first_byte).otherwise(DIVERSE).alias("before"),
+        _digest(F.substring("bytes", -min_length, min_length)).alias("window"),
+    )
+    windows = stored(windows, "repeated-windows")
+    is_diverse = (F.min("before") != F.max("before")) | (F.min("before") == DIVERSE)
+    judged = windows.groupBy("window").agg((is_diverse & (F.count("*") > 1)).alias("starts_group"))
+    return lookup(windows, judged.where("starts_group"), "window", "left_semi")
+
+
+def _with_bytes(texts: DataFrame, places: DataFrame, tag: str) -> DataFrame:
+    """The ``bytes`` at each ``doc_id``, ``start`` and ``size``. The number ``tag`` is passed on."""
+    wanted = F.collect_list(F.struct(tag, "start", "size")).alias("segments")
+    read = texts.join(places.groupBy("doc_id").agg(wanted), "doc_id").mapInArrow(
+        _read_segments, "tag long, doc_id long, start long, bytes binary"
+    )
+    return read.withColumnRenamed("tag", tag)
+
+
 def _shared_segments(
-    texts: DataFrame, min_length: int, max_segments: int
+    texts: DataFrame, min_length: int, anchor_length: int, max_segments: int | None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The segments whose anchor repeats: those in order for the scan, and the crowded, if any."""
-    if min_length < 1:
-        raise ValueError("min_length must be at least 1")
     located = texts.mapInArrow(
-        partial(_locate, min_length), "anchor long, doc_id long, start long, size long, votes long"
+        partial(_locate, min_length, anchor_length),
+        "anchor long, doc_id long, start long, size long, votes long",
     )
     # One row per batch carries its anchor's count. The others are known to repeat and may go to
     # any task, so that a frequent anchor crowds none.
@@ -115,22 +162,16 @@ def _shared_segments(
     total = F.sum("votes").over(Window.partitionBy("anchor", elsewhere))
     shared = stored(located.withColumn("votes", total).where("votes != 1"), "shared-segments")
 
-    def with_bytes(segments: DataFrame) -> DataFrame:
-        wanted = F.collect_list(F.struct("anchor", "start", "size")).alias("segments")
-        return texts.join(segments.groupBy("doc_id").agg(wanted), "doc_id").mapInArrow(
-            _read_segments, "anchor long, doc_id long, start long, bytes binary"
-        )
-
     crowded_anchors, crowded = shared.where(F.col("votes") > max_segments).select("anchor"), None
-    if not crowded_anchors.isEmpty():
+    if max_segments and not crowded_anchors.isEmpty():
         crowded_anchors = stored(crowded_anchors, "crowded-anchors")
-        crowded = with_bytes(shared.join(crowded_anchors, "anchor", "left_semi"))
+        crowded = _with_bytes(texts, shared.join(crowded_anchors, "anchor", "left_semi"), "anchor")
         shared = shared.join(crowded_anchors, "anchor", "left_anti")
-    return with_bytes(shared).repartition("anchor").sortWithinPartitions("anchor"), crowded
+    ordinary = _with_bytes(texts, shared, "anchor")
+    return ordinary.repartition("anchor").sortWithinPartitions("anchor"), crowded
 
 
-def _locate(min_length: int, batches: Batches) -> Batches:
-    anchor_length = min_length // 3 + 1
+def _locate(min_length: int, anchor_length: int, batches: Batches) -> Batches:
     reach = min_length - anchor_length + 1
     for batch in batches:
         data, offsets = bytes_of(batch["text"])
@@ -180,12 +221,12 @@ def _read_segments(batches: Batches) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
         data, offsets = bytes_of(batch["text"])
         rows = owners(pc.list_value_length(batch["segments"]).to_numpy())
-        anchors, starts, sizes = batch["segments"].flatten().flatten()
+        tags, starts, sizes = batch["segments"].flatten().flatten()
         text, firsts = data.tobytes(), offsets[rows] + starts.to_numpy()
         bounds = zip(firsts.tolist(), (firsts + sizes.to_numpy()).tolist())
         yield pa.record_batch(
             {
-                "anchor": anchors,
+                "tag": tags,
                 "doc_id": batch["doc_id"].take(rows),
                 "start": starts,
                 "bytes": pa.array([text[first:end] for first, end in bounds], pa.binary()),
@@ -193,75 +234,31 @@ def _read_segments(batches: Batches) -> Batches:
         )
 
 
-def _scan(
-    min_length: int, batches: Batches
-) -> Iterator[tuple[pa.Table, pa.DictionaryArray, Iterator[Occurrences]]]:
-    """Lots of whole anchors: their segments, the distinct ones among them, and their repeats."""
+def _cover(min_length: int, batches: Batches) -> Batches:
+    """Scan the distinct segments of some whole anchors at a time.
+
+    A segment is shorter than two windows, so all occurrences in it overlap in one span.
+    """
     for segments in whole_runs(batches, "anchor", _SEGMENTS_PER_SCAN):
         numbered = pc.dictionary_encode(segments["bytes"].combine_chunks())
-        has_copies = np.bincount(numbered.indices.to_numpy()) > 1
-        data, offsets = bytes_of(numbered.dictionary)
-        yield segments, numbered, maximal_repeats(data, offsets, has_copies, min_length)
-
-
-def _cover(min_length: int, batches: Batches) -> Batches:
-    """A segment is shorter than two windows, so all occurrences in it overlap in one span."""
-    for segments, numbered, repeats in _scan(min_length, batches):
+        strings, starts = numbered.indices.to_numpy(), segments["start"].to_numpy()
         low = np.full(len(numbered.dictionary), 2 * min_length)
-        high = np.zeros_like(low)
-        for found in repeats:
+        high, last, has_copies = np.zeros_like(low), np.zeros_like(low), np.bincount(strings) > 1
+        for found in maximal_repeats(*bytes_of(numbered.dictionary), has_copies, min_length):
             np.minimum.at(low, found.string, found.offset)
             np.maximum.at(high, found.string, found.offset + found.length)
-        strings, starts = numbered.indices.to_numpy(), segments["start"].to_numpy()
+            np.maximum.at(last, found.string, found.offset)
         spans = {
             "doc_id": segments["doc_id"].to_numpy(),
             "start": starts + low[strings],
             "end": starts + high[strings],
+            "last_start": starts + last[strings],
         }
         yield pa.record_batch(spans).filter(high[strings] > 0)
 
 
-def _list_occurrences(min_length: int, batches: Batches) -> Batches:
-    for segments, numbered, repeats in _scan(min_length, batches):
-        strings, copies = numbered.dictionary.to_pylist(), Grouping(numbered.indices.to_numpy())
-        doc_ids, starts = segments["doc_id"].to_numpy(), segments["start"].to_numpy()
-        for found in repeats:
-            examples = zip(*(column[run_starts(found.group)] for column in found))
-            passages = (strings[string][at : at + length] for _, string, at, length in examples)
-            group_ids = pa.array([hashlib.sha256(p).digest()[:_DIGEST_BYTES] for p in passages])
-            n_copies = copies.sizes[found.string]
-            for first, last in even_cuts(n_copies, 100 * _SEGMENTS_PER_SCAN):
-                sizes = n_copies[first:last]
-                rows = copies.order[ranges(copies.starts[found.string[first:last]], sizes)]
-                which = first + owners(sizes)
-                yield pa.record_batch(
-                    {
-                        "group_id": group_ids.take(found.group[which]),
-                        "doc_id": doc_ids[rows],
-                        "start": starts[rows] + found.offset[which],
-                        "length": found.length[which],
-                    }
-                )
-
-
 def _digest(value: Column) -> Column:
-    return F.substring(F.unhex(F.sha2(value, 256)), 1, _DIGEST_BYTES)
-
-
-def _places(segments: DataFrame) -> DataFrame:
-    return segments.select(_digest(F.col("bytes")).alias("segment"), "doc_id", "start")
-
-
-def _repeated_windows(segments: DataFrame, min_length: int) -> DataFrame:
-    """``segment``, ``at`` and ``group_id`` of the distinct segments' windows that occur twice."""
-    windows = (
-        segments.groupBy("bytes", _digest(F.col("bytes")).alias("segment"))
-        .count()
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_length)))
-        .withColumn("group_id", _digest(F.substring("bytes", F.col("at") + 1, min_length)))
-    )
-    repeated = windows.groupBy("group_id").agg(F.sum("count").alias("total")).where("total > 1")
-    return lookup(windows.select("segment", "at", "group_id"), repeated, "group_id", "left_semi")
+    return F.substring(F.unhex(F.sha2(value, 256)), 1, DIGEST_BYTES)
 
 
 def _merged(spans: DataFrame) -> DataFrame:

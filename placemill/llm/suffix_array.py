@@ -13,7 +13,7 @@ import numpy as np
 from placemill.llm.arrays import Grouping, chain_hashes, even_cuts, offsets_of, owners, ranges
 
 # Stands for the byte before a suffix where there is none, or where it isn't always the same.
-_DIVERSE = -1
+DIVERSE = -1
 
 # How many suffixes are sorted at a time.
 _SUFFIXES_PER_SORT = 20_000
@@ -60,7 +60,7 @@ def maximal_repeats(
 
         suffixes = [text[at:end] for at, end in zip(positions.tolist(), offsets[strings + 1])]
         order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-        shared = [_common_prefix(suffixes[a], suffixes[b]) for a, b in pairwise(order)]
+        shared = [common_prefix(suffixes[a], suffixes[b]) for a, b in pairwise(order)]
         order = np.array(order)
         before = _bytes_before(data, offsets, positions, strings)[order].tolist()
 
@@ -81,18 +81,18 @@ def left_diverse_intervals(
     the preceding byte. The stack holds the open intervals from the root down, each with the byte
     that has preceded all its suffixes so far.
     """
-    stack = [[0, 0, _DIVERSE]]
+    stack = [[0, 0, DIVERSE]]
     for rank, (depth, left) in enumerate(zip(shared, before)):
         first = rank
         while depth < stack[-1][0]:
             length, first, earlier_left = stack.pop()
-            left = left if left == earlier_left else _DIVERSE
-            if left == _DIVERSE:
+            left = left if left == earlier_left else DIVERSE
+            if left == DIVERSE:
                 yield length, first, rank
         if depth > stack[-1][0] and depth >= min_length:
             stack.append([depth, first, left])
         elif stack[-1][2] != left:
-            stack[-1][2] = _DIVERSE
+            stack[-1][2] = DIVERSE
 
 
 def _promising_suffixes(
@@ -110,7 +110,7 @@ def _promising_suffixes(
     subtrees = Grouping(window_hashes(data, min_length)[positions])
     lowest, highest = subtrees.reduce(np.minimum, before), subtrees.reduce(np.maximum, before)
     repeats = (subtrees.sizes > 1) | has_copies[strings[subtrees.examples()]]
-    promising = repeats & ((lowest != highest) | (lowest == _DIVERSE))
+    promising = repeats & ((lowest != highest) | (lowest == DIVERSE))
     sizes = subtrees.sizes[promising]
     chosen, bounds = subtrees.order[ranges(subtrees.starts[promising], sizes)], offsets_of(sizes)
     for first, last in even_cuts(sizes, _SUFFIXES_PER_SORT):
@@ -121,10 +121,10 @@ def _promising_suffixes(
 def _bytes_before(
     data: np.ndarray, offsets: np.ndarray, positions: np.ndarray, strings: np.ndarray
 ) -> np.ndarray:
-    return np.where(positions == offsets[strings], _DIVERSE, data[positions - 1].astype(np.int16))
+    return np.where(positions == offsets[strings], DIVERSE, data[positions - 1].astype(np.int16))
 
 
-def _common_prefix(one: bytes, other: bytes) -> int:
+def common_prefix(one: bytes, other: bytes) -> int:
     length = min(len(one), len(other))
     difference = int.from_bytes(one[:length]) ^ int.from_bytes(other[:length])
     return length - (difference.bit_length() + 7) // 8
