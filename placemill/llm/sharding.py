@@ -4,9 +4,10 @@ A record's key is hashed into one of some thousand slots for good. Only the smal
 shard a slot belongs to, so rebalancing edits a few of its entries and moves only their records.
 The records are handled by Spark expressions alone.
 
-Records with equal keys share a shard, and null is a key like any other. The exception is a slot
-that outweighs a whole shard. The map marks it as *scattered*, and its records are hashed again with
-their ids. An empty table gives a map that spreads the slots evenly.
+Records with equal keys share a shard, and null is a key like any other. The exception is a key
+that outweighs a whole shard by itself. The map lists its hash as *scattered*, and its records are
+hashed again with their ids. The other keys of its slot stay where they are. An empty table gives a
+map that spreads the slots evenly. Columns are passed as expressions, so no name can clash.
 """
 
 import json
@@ -26,7 +27,7 @@ TOLERANCE = 0.01
 
 @dataclass(frozen=True)
 class SlotMap:
-    """``shards`` has the shard of each slot."""
+    """``shards`` has the shard of each slot, and ``scattered`` the hashes of the heavy keys."""
 
     version: int
     n_shards: int
@@ -68,8 +69,11 @@ def update_map(
     scattered = earlier.scattered if earlier else frozenset()
     sizes = measure(scattered)
     share = sum(sizes) / n_shards
-    if too_heavy := {slot for slot, weight in enumerate(sizes) if weight > share} - scattered:
-        scattered |= too_heavy
+    if heavy_slots := [slot for slot, weight in enumerate(sizes) if weight > share]:
+        suspects = records.where(_slot(key, record_id, n_slots, scattered).isin(heavy_slots))
+        weights = suspects.groupBy(F.xxhash64(key)).agg(F.sum(size)).toDF("hash", "weight")
+        # Fewer keys than there are shards can each outweigh one.
+        scattered |= {row.hash for row in weights.where(F.col("weight") > share).collect()}
         sizes = measure(scattered)
 
     shards = rebalance(sizes, n_shards, earlier.shards if earlier else None)
@@ -88,7 +92,7 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Sl
     if not (version := version or max(complete, default=None)):
         return None
     slots = sorted(spark.read.parquet(maps / f"version={version}").collect())
-    scattered = frozenset(slot.slot for slot in slots if slot.scattered)
+    scattered = frozenset(key_hash for slot in slots for key_hash in slot.scattered_keys)
     return SlotMap(version, slots[0].n_shards, tuple(slot.shard for slot in slots), scattered)
 
 
@@ -141,9 +145,9 @@ def write_shards(records: DataFrame, shard: Column, folder: str, shard_col: str
 
 
 def _slot(key: Column, record_id: Column, n_slots: int, scattered: frozenset[int]) -> Column:
-    home = F.pmod(F.xxhash64(key), n_slots)
-    elsewhere = F.pmod(F.xxhash64(key, record_id), n_slots)
-    return F.when(home.isin(sorted(scattered)), elsewhere).otherwise(home).cast("int")
+    of_key, of_record = F.xxhash64(key), F.xxhash64(key, record_id)
+    hashed = F.when(of_key.isin(sorted(scattered)), of_record).otherwise(of_key)
+    return F.pmod(hashed, n_slots).cast("int")
 
 
 def _best_move(
@@ -168,11 +172,11 @@ def _versions(maps: Folder) -> list[int]:
 
 
 def _save(spark: SparkSession, slot_map: SlotMap, sizes: list[int], folder: str) -> None:
-    slot = F.col("id").cast("int")
+    slot, scattered = F.col("id").cast("int"), _constant(sorted(slot_map.scattered))
     spark.range(len(sizes), numPartitions=1).select(
         slot.alias("slot"),
         _constant(slot_map.shards)[slot].cast("int").alias("shard"),
         _constant(sizes)[slot].alias("n_bytes"),
-        slot.isin(sorted(slot_map.scattered)).alias("scattered"),
+        F.filter(scattered, lambda key: F.pmod(key, len(sizes)) == slot).alias("scattered_keys"),
         F.lit(slot_map.n_shards).alias("n_shards"),
     ).write.parquet(f"{folder}/version={slot_map.version}")

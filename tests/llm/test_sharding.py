@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import xxhash
 from pyspark.sql import functions as F
 
 from placemill.llm import sharding
@@ -27,6 +28,33 @@ def update(docs, folder, n_shards):
     return sharding.update_map(docs, *columns, str(folder), n_shards)
 
 
+def hash_by_hand(*values):
+    """Spark's hash of several values takes each result as the seed for the next."""
+    hashed = 42
+    for value in values:
+        raw = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        hashed = xxhash.xxh64_intdigest(raw, hashed)
+    return hashed
+
+
+def test_only_the_hot_text_leaves_its_slot_and_every_row_is_where_the_map_says(spark, tmp_path):
+    hot, n_slots = "the same text", sharding.N_SLOTS
+    candidates = (f"neighbour {n}" for n in range(60_000))
+    beside = [t for t in candidates if hash_by_hand(t) % n_slots == hash_by_hand(hot) % n_slots]
+    texts = [*[hot] * 3000, *beside * 2, *(f"text {n}" for n in range(6000))]
+    docs = documents(spark, texts)
+    slot_map = update(docs, tmp_path, 8)
+    assert len(beside) >= 10 and slot_map == sharding.load_map(spark, str(tmp_path))
+    placed = docs.select("doc_id", slot_map.shard(F.col("text"), F.col("doc_id")))
+    hashes = (hash_by_hand(*[text, n][: 1 + (text == hot)]) for n, text in enumerate(texts))
+    assert sorted(placed.collect()) == list(enumerate(slot_map.shards[h % n_slots] for h in hashes))
+
+
+def test_the_manifest_of_an_empty_table(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert shard_manifest(spark, str(tmp_path)).count() == 0
+
+
 def test_rebalancing_moves_little_more_than_it_must():
     chance = random.Random(0)
     sizes = [chance.randrange(1000) for _ in range(4096)]
