@@ -7,6 +7,9 @@ orthogonal to it and of random direction (Gao and Long, "RaBitQ", SIGMOD 2024).
 That paper compares a code with a full vector. In a self-join both sides should be codes, so every
 vector gets two, under independent rotations. The first code of one vector and the second of another
 have independent errors, and their inner product is unbiased as well.
+
+What is coded is the direction from a *centre* to the vector, and the distance is stored beside it.
+The bits are thus not spent on what all vectors have in common.
 """
 
 from typing import NamedTuple
@@ -15,18 +18,28 @@ import numpy as np
 
 MIN_CODE_BITS = 256
 
+# More than single precision can take from an estimate.
+_ROUNDING = 1e-5
+
 
 class Codes(NamedTuple):
-    """Per vector, both codes as one row of bytes, and both correction factors."""
+    """Per vector, both codes as one row of bytes, then both correction factors and its distance."""
 
     bits: np.ndarray
     factors: np.ndarray
 
 
+def directions_of(block: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1. A zero row stays zero."""
+    lengths = np.linalg.norm(block, axis=-1, keepdims=True)
+    return block / np.where(lengths > 0, lengths, 1)
+
+
 class Coder:
     """The two rotations for vectors of one length. Short ones are rotated into a larger space."""
 
-    def __init__(self, n_dims: int, seed: int):
+    def __init__(self, n_dims: int, seed: int, centre: np.ndarray | float = 0.0):
+        self.centre = centre
         self.n_dims, self.n_bits = n_dims, max(MIN_CODE_BITS, -(-n_dims // 8) * 8)
         noise = np.random.default_rng([seed, n_dims]).standard_normal((2, self.n_bits, n_dims))
         bases, triangles = np.linalg.qr(noise)
@@ -34,17 +47,24 @@ class Coder:
         self.rotations = (bases * signs[:, None, :]).astype(np.float32)
 
     def encode(self, units: np.ndarray) -> Codes:
-        rotated = np.stack([units @ rotation.T for rotation in self.rotations], axis=1)
+        offsets = units - self.centre
+        rotated = np.stack([directions_of(offsets) @ rotation.T for rotation in self.rotations], 1)
         factors = np.abs(rotated).sum(axis=2) / np.sqrt(self.n_bits)
+        distances = np.linalg.norm(offsets, axis=1)
+        factors = np.column_stack([np.where(factors > 0, factors, 1), distances])
         bits = np.packbits((rotated > 0).reshape(len(units), 2 * self.n_bits), axis=1)
         return Codes(bits, factors.astype(np.float32))
 
     def estimates(self, left: Codes, right: Codes) -> np.ndarray:
         """The estimated inner product of each left vector with each right one."""
-        return self._decode(left, 0) @ self._decode(right, 1).T
+        ours, theirs = left.factors[:, 2:], right.factors[:, 2:]
+        # For unit vectors at distances a and b, it is 1 - (a² + b²) / 2 plus that of their offsets.
+        rows = [ours * self._decode(left, 0), -(ours**2) / 2, np.ones_like(ours)]
+        columns = [theirs * self._decode(right, 1), np.ones_like(theirs), 1 - theirs**2 / 2]
+        return np.hstack(rows) @ np.hstack(columns).T
 
     def standard_error(self, left_factor, right_factor, cosine: float):
-        """Of the estimate for two vectors at that cosine. For closer ones it is smaller."""
+        """Of the estimate for two directions at that cosine. For closer ones it is smaller."""
         left, right = 1 / left_factor**2 - 1, 1 / right_factor**2 - 1
         along_partner = (left + right) * (1 - cosine**2) / (self.n_bits - 1)
         between_errors = left * right * self.n_dims / (self.n_bits - 1) ** 2
@@ -54,11 +74,14 @@ class Coder:
         self, left: Codes, right: Codes, cosine: float, n_errors: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows whose upper confidence bound is at least ``cosine``."""
-        estimates = self.estimates(left, right)
-        ours, theirs = left.factors[:, 0], right.factors[:, 1]
-        widest = self.standard_error(ours.min(initial=1), theirs.min(initial=1), cosine)
+        estimates, cosine = self.estimates(left, right), cosine - _ROUNDING
+        (ours, _, near), (_, theirs, far) = left.factors.T, right.factors.T
+        widest = self.standard_error(ours.min(initial=1), theirs.min(initial=1), 0)
+        widest *= near.max(initial=0) * far.max(initial=0)
         a, b = np.nonzero(estimates >= cosine - n_errors * widest)
-        errors = self.standard_error(ours[a], theirs[b], cosine)
+        scale = np.maximum(near[a] * far[b], _ROUNDING)
+        needed = np.clip((cosine - 1 + (near[a] ** 2 + far[b] ** 2) / 2) / scale, 0, 1)
+        errors = scale * self.standard_error(ours[a], theirs[b], needed)
         passes = estimates[a, b] + n_errors * errors >= cosine
         return a[passes], b[passes]
 

@@ -1,7 +1,7 @@
 """Near-duplicate vectors by cosine, screened with binary codes and confirmed exactly.
 
 1. Each vector is stored with its binary codes, and identical vectors are collapsed.
-2. Codes, not vectors, are shuffled to buckets by several *bands* of their bits.
+2. Codes, not vectors, are shuffled to buckets: one for the vector's cell in each of several bands.
 3. In tiles of a bucket, the confidence bound of each estimate decides which pairs need their full
    vectors. A pair is looked at only in the first band that it shares.
 4. Those pairs are recomputed in double precision. A tile reports link counts and a spanning forest
@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placemill.llm.arrays import bytes_of, chain_hashes, lists_of, owners, strings_of
-from placemill.llm.binary_codes import Coder, Codes
+from placemill.llm.binary_codes import Coder, Codes, directions_of
+from placemill.llm.cells import Cells
 from placemill.llm.corpus import bounded_sample, one_per_id, stored
 from placemill.llm.tiles import BOTH, LEFT, RIGHT, tiled
 from placemill.operators.components import least_linked, smallest_reachable
@@ -34,7 +35,7 @@ THRESHOLD = 0.9
 RECALL = 0.99
 BUCKET_ROWS = 1024
 
-# The centres of cliques are fitted on this many vectors. They change the work, never a link.
+# The cells and the centres of cliques are fitted on this many vectors. Every vector is indexed.
 SAMPLE_ROWS = 4096
 _MIN_SAMPLED_CLIQUE = 8
 
@@ -42,7 +43,9 @@ _MIN_SAMPLED_CLIQUE = 8
 _N_ERRORS = 4.0
 _NUMBERS_AT_ONCE = 2**20
 
-_CODED = "vec_id long, digest binary, label long, n_dims long, bits binary, factors binary"
+_CODED = (
+    "vec_id long, digest binary, label long, n_dims long, bits binary, factors binary, cells binary"
+)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -58,12 +61,13 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Per vector: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
-    Two vectors are linked only if their cosine is ``threshold`` or more. A pair right at the
-    threshold is found with probability ``recall``, and closer pairs more surely. A component is
-    named by its smallest id, and that vector is kept.
+    Two vectors are linked only if their cosine is ``threshold`` or more. Of the pairs right at the
+    threshold the share ``recall`` is found, and closer pairs more surely. A component is named
+    by its smallest id, and that vector is kept.
 
     A vector that is null, empty or zero, or has a null or infinite or NaN component, links with
-    nothing. Neither do vectors of different lengths. Ids follow ``corpus.one_per_id``.
+    nothing. Neither do vectors of different lengths. Ids follow ``corpus.one_per_id``. An empty
+    table gives an empty one, and other columns are ignored, whatever their names.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must be between 0 and 1")
@@ -71,10 +75,13 @@ def near_duplicate_vectors(
     rows = one_per_id(rows, "vec_id", "vector")
     n_rows = rows.count()
     sample = bounded_sample(rows, "vec_id", n_rows, SAMPLE_ROWS).toArrow()["vector"]
-    index = _Index.fit(sample.combine_chunks(), n_rows, threshold, recall, bucket_rows, seed)
+    lengths = rows.groupBy(F.size("vector").alias("n_dims")).count()
+    common = lengths.where((F.col("n_dims") > 0) & (F.col("count") > bucket_rows)).collect()
+    n_cells = {n_dims: -(-count // bucket_rows) for n_dims, count in common}
+    index = _Index.fit(sample.combine_chunks(), n_cells, threshold, recall, seed)
 
     coded = stored(rows.mapInArrow(index.encode, _CODED), "vector-codes")
-    facts = F.min_by(F.struct("label", "n_dims", "bits", "factors"), "vec_id").alias("facts")
+    facts = F.min_by(F.struct(*coded.drop("vec_id", "digest").columns), "vec_id").alias("facts")
     distinct = coded.where("digest IS NOT NULL").groupBy("digest")
     distinct = distinct.agg(F.min("vec_id").alias("member"), F.count("*").alias("copies"), facts)
     distinct = stored(distinct.select("digest", "member", "copies", "facts.*"), "distinct-vectors")
@@ -123,40 +130,33 @@ def _clique_links(distinct: DataFrame) -> DataFrame:
 
 @dataclass
 class _Index:
-    """What the tasks need to know. ``centres`` has the centres of cliques by vector length."""
+    """What the tasks need to know. The ``cells`` and cliques' ``centres`` go by vector length."""
 
     threshold: float
-    band_bits: int
-    n_bands: int
     seed: int
+    cells: dict[int, Cells]
     centres: dict[int, np.ndarray]
     coders: dict[int, Coder] = field(default_factory=dict)
 
     @classmethod
     def fit(
-        cls,
-        sample: pa.Array,
-        n_rows: int,
-        threshold: float,
-        recall: float,
-        bucket_rows: int,
-        seed: int,
+        cls, sample: pa.Array, n_cells: dict[int, int], threshold: float, recall: float, seed: int
     ) -> "_Index":
-        """Bands get wider with the table, and more numerous so that the recall stays the same."""
-        band_bits = max((n_rows // bucket_rows).bit_length(), 2)
-        shares_band = (1 - math.acos(threshold) / math.pi) ** band_bits
-        n_bands = math.ceil(math.log(1 - recall) / math.log(1 - shares_band))
-        centres = {
-            block.shape[1]: _dense_spots(_unit(block), threshold) for _, block in _usable(sample)
+        """``n_cells`` names the lengths that have more vectors than one bucket should hold."""
+        units = {block.shape[1]: directions_of(block) for _, block in _usable(sample)}
+        cells = {
+            n_dims: Cells.fit(units.get(n_dims, np.eye(0, n_dims)), count, threshold, recall, seed)
+            for n_dims, count in n_cells.items()
         }
-        return cls(threshold, band_bits, n_bands, seed, centres)
+        centres = {n_dims: _dense_spots(block, threshold) for n_dims, block in units.items()}
+        return cls(threshold, seed, cells, centres)
 
     def encode(self, batches: Batches) -> Batches:
         within_half_angle = math.cos(math.acos(self.threshold) / 2) + 1e-9
         for batch in batches:
             is_usable = np.zeros(batch.num_rows, bool)
             for rows, block in _usable(batch["vector"]):
-                is_usable[rows], units, n_dims = True, _unit(block), block.shape[1]
+                is_usable[rows], units, n_dims = True, directions_of(block), block.shape[1]
                 codes = self._coder(n_dims).encode(units)
                 closeness = units @ self.centres.get(n_dims, np.zeros((1, n_dims))).T
                 is_outside = closeness.max(axis=1) < within_half_angle
@@ -167,16 +167,22 @@ class _Index:
                     np.full(len(rows), n_dims),
                     _row_strings(codes.bits),
                     _row_strings(codes.factors),
+                    _row_strings(self._cells(n_dims).of(units)),
                 )
             unusable = batch["vec_id"].filter(~is_usable)
-            yield _coded_rows(unusable, *[[None] * len(unusable)] * 5)
+            yield _coded_rows(unusable, *[[None] * len(unusable)] * 6)
 
     def postings(self, batches: Batches) -> Batches:
         for batch in batches:
             for n_dims in pc.unique(batch["n_dims"]).to_pylist():
                 alike = batch.filter(pc.equal(batch["n_dims"], n_dims))
-                for band, buckets in enumerate(self._buckets(_codes(alike), n_dims, self.n_bands)):
-                    placed = alike.append_column("band", np.full(len(buckets), band, np.int32))
+                cells, at = self._cell_numbers(alike, n_dims), alike.schema.get_field_index("cells")
+                for band, numbers in enumerate(cells.T):
+                    # A tile needs only the earlier bands' cells, to skip the pairs that met there.
+                    placed = alike.set_column(at, "cells", _row_strings(cells[:, :band]))
+                    placed = placed.append_column("band", np.full(len(cells), band, np.int32))
+                    name = np.uint64(n_dims << 32 | band)
+                    buckets = chain_hashes(numbers.astype(np.uint64), name)
                     yield placed.append_column("bucket", buckets.view(np.int64))
 
     def screen(self, tile: pa.Table) -> pa.Table:
@@ -191,7 +197,7 @@ class _Index:
         cliques = tile["label"].fill_null(-1).to_numpy()
         is_new = (sides[a] != BOTH) | (members[a] < members[b])
         is_new &= (cliques[a] != cliques[b]) | (cliques[a] < 0)
-        for earlier in self._buckets(codes, n_dims, band):
+        for earlier in self._cell_numbers(tile, n_dims).T:
             is_new &= earlier[a] != earlier[b]
         a, b = a[is_new], b[is_new]
         partners = lists_of(members[b], np.bincount(a, minlength=len(members)))
@@ -219,17 +225,15 @@ class _Index:
 
     def _coder(self, n_dims: int) -> Coder:
         if n_dims not in self.coders:
-            self.coders[n_dims] = Coder(n_dims, self.seed)
+            self.coders[n_dims] = Coder(n_dims, self.seed, self._cells(n_dims).centre)
         return self.coders[n_dims]
 
-    def _buckets(self, codes: Codes, n_dims: int, n_bands: int) -> Iterator[np.ndarray]:
-        """Each code's bucket in the first bands. A band is a random choice of the codes' bits."""
-        bits, places = np.unpackbits(codes.bits, axis=1), 1 << np.arange(self.band_bits)
-        for band in range(n_bands):
-            random = np.random.default_rng([self.seed, n_dims, band])
-            chosen = random.choice(bits.shape[1], self.band_bits, replace=False)
-            name = random.integers(2**63, size=1, dtype=np.uint64)
-            yield chain_hashes((bits[:, chosen] @ places).view(np.uint64), name)
+    def _cells(self, n_dims: int) -> Cells:
+        return self.cells.get(n_dims) or Cells.undivided(n_dims, self.seed)
+
+    def _cell_numbers(self, rows: pa.Table | pa.RecordBatch, n_dims: int) -> np.ndarray:
+        numbers = bytes_of(rows["cells"])[0].view(self._cells(n_dims).number_type)
+        return numbers.reshape(rows.num_rows, -1)
 
 
 def _usable(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -248,17 +252,13 @@ def _usable(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows[is_usable], np.ldexp(block[is_usable], -exponents[:, None])
 
 
-def _unit(block: np.ndarray) -> np.ndarray:
-    return block / np.linalg.norm(block, axis=-1, keepdims=True)
-
-
 def _dense_spots(units: np.ndarray, threshold: float) -> np.ndarray:
     """The mean directions of the sample's large neighbourhoods, after a zero row."""
     is_near = units.astype(np.float32) @ units.astype(np.float32).T >= threshold
     n_near, centres = is_near.sum(axis=1), [np.zeros(units.shape[1])]
     while n_near.max() >= _MIN_SAMPLED_CLIQUE:
         members = np.flatnonzero(is_near[n_near.argmax()])
-        centres.append(_unit(units[members].sum(axis=0)))
+        centres.append(directions_of(units[members].sum(axis=0)))
         n_near -= is_near[:, members].sum(axis=1)
         is_near[:, members] = False
     return np.array(centres)
@@ -276,4 +276,4 @@ def _row_strings(matrix: np.ndarray) -> pa.BinaryArray:
 
 def _codes(rows: pa.Table | pa.RecordBatch) -> Codes:
     bits, factors = (bytes_of(rows[name])[0] for name in ("bits", "factors"))
-    return Codes(bits.reshape(rows.num_rows, -1), factors.view(np.float32).reshape(-1, 2))
+    return Codes(*(part.reshape(rows.num_rows, -1) for part in (bits, factors.view(np.float32))))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from placemill.llm.binary_codes import Coder
+from placemill.llm.cells import Cells
 from placemill.llm.embeddings import near_duplicate_vectors
 from placemill.llm.queries import embedding_clusters
 from tests.llm.support import by_id, smallest_linked, table, with_clashes
@@ -41,9 +42,30 @@ def test_estimates_are_unbiased_and_their_error_is_as_stated(cosine):
     assert np.std(errors) == pytest.approx(np.mean(stated), rel=0.1)
 
 
-def test_recall_of_pairs_just_above_the_threshold(spark):
+def around_centres(chance, n_rows, mean_cosine, n_centres=1):
+    """Unit vectors that have about that cosine with the others around their centre."""
+    centres = unit(chance.standard_normal((n_centres, 64)))[np.arange(n_rows) % n_centres]
+    return at_cosine(chance, centres, math.sqrt(mean_cosine))
+
+
+@pytest.mark.parametrize("mean_cosine, n_centres", [(0, 1), (0.5, 1), (0.7, 1), (0.7, 5)])
+def test_few_pairs_are_screened_even_if_all_vectors_share_a_direction(mean_cosine, n_centres):
+    chance = np.random.default_rng(3)
+    units = around_centres(chance, 10_000, mean_cosine, n_centres)
+    cells = Cells.fit(units[:4096], n_cells=1000, threshold=0.9, recall=0.99, seed=0)
+    ours, partners = cells.of(units[4096:]), cells.of(at_cosine(chance, units[4096:], 0.9))
+    assert (ours == partners).any(axis=1).mean() >= 0.98
+    assert (ours[:500, None] == ours[None, 500:1000]).any(axis=2).mean() <= 0.07
+
+    coder = Coder(64, 0, cells.centre)
+    unsure, _ = coder.may_reach(coder.encode(units[:500]), coder.encode(units[500:1000]), 0.9, 4)
+    assert len(unsure) <= 0.05 * 500**2
+
+
+@pytest.mark.parametrize("mean_cosine", [0, 0.7])
+def test_recall_of_pairs_just_above_the_threshold(spark, mean_cosine):
     chance = np.random.default_rng(1)
-    first = unit(chance.standard_normal((1500, 64)))
+    first = around_centres(chance, 1500, mean_cosine)
     near, far = at_cosine(chance, first[:1000], 0.9001), at_cosine(chance, first[1000:], 0.8999)
     block = np.vstack([first, near, far]) * chance.uniform(0.1, 10, (3000, 1))
     result = by_id(
@@ -84,8 +106,13 @@ def test_an_empty_table(spark):
     assert near_duplicate_vectors(vectors(spark, [])).count() == 0
 
 
-def test_the_sample_vectors(spark, sample_dir):
+def test_the_sample_vectors_with_planted_near_copies(spark, sample_dir, tmp_path):
     rows = read_table(sample_dir, "embeddings")
+    originals = unit(np.array([row["embedding"] for row in rows[:50]]))
+    copies = at_cosine(np.random.default_rng(4), originals, 0.95).tolist()
+    rows += [{"vec_id": -1 - n, "embedding": copy} for n, copy in enumerate(copies)]
+    planted = vectors(spark, [(row["vec_id"], row["embedding"]) for row in rows])
+    planted.write.parquet(str(tmp_path / "embeddings.parquet"))
     expected = links_by_hand(np.array([row["embedding"] for row in rows])).sum(axis=1)
-    result = by_id(embedding_clusters(spark, sample_dir), "vec_id")
+    result = by_id(embedding_clusters(spark, str(tmp_path)), "vec_id")
     assert [result[row["vec_id"]]["n_links"] for row in rows] == expected.tolist()
