@@ -10,6 +10,8 @@ first three name its message, and ``seq`` orders that message's events:
 
 A conversation of any length is handled in *parts* of ``PART_TURNS`` turns, so no task has to hold a
 whole one. All but unusually long conversations have a single part.
+
+An empty log gives empty tables, and other columns are ignored, whatever their names.
 """
 
 from dataclasses import dataclass

@@ -1,13 +1,17 @@
 """All conversations here are made up for the tests."""
 
+import hashlib
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from placemill.llm import chat
+from placemill.llm.chat_audit import conversation_digests
 from tests.llm.support import ODD_TEXTS, table, with_clashes
 from tests.support.plans import planned
+from tests.support.rows import read_table
 
 EVENT = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
 
@@ -16,6 +20,30 @@ def log(spark, events):
     return with_clashes(table(spark, random.Random(0).sample(events, len(events)), EVENT))
 
 
+def test_digests_of_the_rendered_text_equal_those_of_the_turns(spark, sample_dir):
+    rows = [tuple(row.values()) for row in read_table(sample_dir, "conversations")]
+    texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]", chat.Template().turn_end, "long " * 20_000]
+    rows += [(-1, 100 * n, ["user", "assistant"][n % 2], text) for n, text in enumerate(texts)]
+    events, lines, losses = [], defaultdict(list), defaultdict(str)
+    for conv_id, turn, role, text in sorted(rows, key=lambda row: row[:2]):
+        text = text or ""
+        steps = [("message", "draft"), ("edit", text[:9]), ("delta", text[9:])]
+        events += [(conv_id, turn, 0, n, kind, role, part) for n, (kind, part) in enumerate(steps)]
+        lines[conv_id].append(f"{role}\n{text}\n")
+        losses[conv_id] += text * (role == "assistant")
+
+    def sha256(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    digests = conversation_digests(log(spark, events))
+    assert not any(word in planned(digests) for word in ("Python", "Arrow", "Pandas"))
+    assert sorted(row[:5] for row in digests.collect()) == [
+        (conv_id, len(said), sha256("".join(said)), len(losses[conv_id]), sha256(losses[conv_id]))
+        for conv_id, said in lines.items()
+    ]
+    assert conversation_digests(log(spark, [])).count() == 0
+
+
 def test_events_fold_into_final_messages(spark):
     histories = {
         "Hello there": [(1, "message", "Hel"), (2, "delta", "lo"), (3, "delta", " there")],
@@ -64,7 +92,9 @@ def test_any_text_is_read_back_from_a_conversation_of_many_parts(spark):
     parts = chat.render(chat.fold_events(log(spark, events), part_turns=16), template)
     formatted = F.col("formatted")
     (row,) = chat.whole_conversations(parts).select(
-        formatted, template.read_turns(formatted), template.read_masked(formatted, F.col("loss_spans"))
+        formatted,
+        template.read_turns(formatted),
+        template.read_masked(formatted, F.col("loss_spans")),
     ).collect()
     assert row[1] == [(role or "", text or "") for role, text in zip(roles, texts)]
     assert row[2] == [text or "" for role, text in zip(roles, texts) if role == "assistant"]
