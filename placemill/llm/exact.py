@@ -32,7 +32,8 @@ def exact_duplicates(
     group's leader. Those that differ are grouped again by their whole text, so the result is exact
     for any ``hash_bits``.
 
-    A null text equals the empty one. Ids follow ``corpus.one_per_id``.
+    A null text equals the empty one. Ids follow ``corpus.one_per_id``. An empty table gives an
+    empty one, and other columns are ignored, whatever their names.
     """
     if keep not in _CHOICES:
         raise ValueError(f"keep must be one of {', '.join(_CHOICES)}")

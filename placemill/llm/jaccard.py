@@ -69,7 +69,8 @@ def near_duplicates(
 
     Words are lower-cased from A to Z, and shingles are known by 64-bit hashes. A text with fewer
     words than a shingle is one shingle. A null text or one without words has none and links with
-    nothing. Ids follow ``corpus.one_per_id``.
+    nothing. Ids follow ``corpus.one_per_id``. An empty table gives empty ones, and other columns
+    are ignored, whatever their names.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be in (0, 1], and shingle_words at least 1")

@@ -103,7 +103,8 @@ def grade(
 ) -> DataFrame:
     """Per input row, without a shuffle: ``doc_id``, the fields of ``assess``, and ``kept``.
 
-    Rows with a null or repeated id are graded like any other.
+    Rows with a null or repeated id are graded like any other. An empty table gives an empty one,
+    and other columns are ignored, whatever their names.
     """
     texts = all_texts(docs, id_col, text_col)
     verdicts = texts.select("doc_id", model.assess(texts["text"], min_grade).alias("verdict"))
