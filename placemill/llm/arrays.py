@@ -106,8 +106,7 @@ class Grouping:
     """Equal values brought together: the sorted distinct ``keys`` and their ``sizes``."""
 
     def __init__(self, values: np.ndarray):
-        self.order = np.argsort(values)
-        in_order = values[self.order]
+        self.order, in_order = self._sorted(values)
         self.starts = run_starts(in_order)
         self.keys = in_order[self.starts]
         self.sizes = np.diff(self.starts, append=len(values))
@@ -126,6 +125,31 @@ class Grouping:
         expanded[self.order] = np.repeat(values, self.sizes)
         return expanded
 
+    @staticmethod
+    def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(values)
+        return order, values[order]
+
+
+class HashGrouping(Grouping):
+    """The same for 64-bit hashes, in half the time."""
+
+    @staticmethod
+    def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A plain sort is far faster than ``argsort``, so the positions ride in the low bits."""
+        low = np.uint64(2 ** len(values).bit_length() - 1)
+        tagged = values & ~low
+        tagged |= np.arange(len(values), dtype=np.uint64)
+        tagged.sort()
+        tagged &= low
+        order = tagged.view(np.int64)
+        in_order = values.take(order)
+        if (in_order[1:] < in_order[:-1]).any():
+            # Two hashes differ in those bits alone.
+            order = order[np.argsort(in_order, kind="stable")]
+            in_order = values.take(order)
+        return order, in_order
+
 
 def chain_hashes(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of sequences, from those of their two parts."""

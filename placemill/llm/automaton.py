@@ -101,9 +101,10 @@ class Automaton:
             while len(waiting):
                 at, state = starts[waiting] + step, states[waiting]
                 arc = self.arcs.get_indexer(state * self.n_tokens + tokens[at])
-                fails = arc < 0
+                weight, target, fails = self.arc_weight[arc], self.arc_target[arc], arc < 0
+                weight[fails] = self.failure_weight[state[fails]]
+                target[fails] = self.failure_target[state[fails]]
                 if step >= 0:
-                    weights[at] += np.where(fails, self.failure_weight[state], self.arc_weight[arc])
-                states[waiting] = np.where(fails, self.failure_target[state], self.arc_target[arc])
-                waiting = waiting[fails]
+                    weights[at] += weight
+                states[waiting], waiting = target, waiting[fails]
         return weights

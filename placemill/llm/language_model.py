@@ -158,8 +158,10 @@ def _known_ngrams(
     lower = np.where(is_known[tokens.numbers], tokens.numbers, -1)
     for n in range(2, order + 1):
         (positions, equal), (counts, followers) = tokens.ngrams(n), _replied(replies, n)
+        # Numbered in the order of the text, states lie in memory as the traversal meets them.
         known = np.flatnonzero(counts)
-        at = positions[equal.examples()[known]]
+        examples, known = np.divmod(np.sort(equal.examples()[known] << 32 | known), 2**32)
+        at = positions[examples]
         # Only colliding hashes could make an n-gram known without its two parts.
         is_sound = (lower[at] >= 0) & (lower[at + 1] >= 0)
         known, at = known[is_sound], at[is_sound]

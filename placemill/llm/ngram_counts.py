@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from placemill.llm.arrays import (
-    Grouping,
+    HashGrouping,
     chain_hashes,
     compressed,
     decompressed,
@@ -101,7 +101,7 @@ class Tokens:
     """A block's texts in a row, each between a start mark and an end token."""
 
     def __init__(self, words: Words):
-        hashes = Grouping(np.concatenate([words.hashes, _MARKS]))
+        hashes = HashGrouping(np.concatenate([words.hashes, _MARKS]))
         self.hashes, self.sizes = hashes.keys, words.sizes + 2
         self.starts = offsets_of(self.sizes)[:-1]
         renumbered = hashes.expand(np.arange(len(hashes.keys)))
@@ -109,21 +109,26 @@ class Tokens:
         self.numbers[self.starts] = renumbered[-2]
         self.numbers[ranges(self.starts + 1, words.sizes)] = renumbered[words.numbers]
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, Grouping]:
+    def ngrams(self, n: int) -> tuple[np.ndarray, HashGrouping]:
         """For n from 2: each n-gram's first position, and their hashes brought together."""
         hashes = tokens = self.hashes[self.numbers]
         for length in range(1, n):
             hashes = chain_hashes(hashes[:-1], tokens[length:])
         positions = ranges(self.starts, np.maximum(self.sizes - n + 1, 0))
-        return positions, Grouping(hashes[positions])
+        return positions, HashGrouping(hashes[positions])
 
-    def counts(self, n: int, at: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes of the distinct n-grams, and how often each starts ``at`` a place."""
+    def counts(self, n: int, at: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams' sorted hashes, and their counts: in all, or ``at`` some starts."""
         if n == 1:
-            return self.hashes, np.bincount(self.numbers[at], minlength=len(self.hashes))
-        (positions, equal), is_counted = self.ngrams(n), np.zeros(len(self.numbers), np.int64)
-        is_counted[at] = 1
-        return equal.keys, equal.reduce(np.add, is_counted[positions])
+            counted = self.numbers if at is None else self.numbers[at]
+            return self.hashes, np.bincount(counted, minlength=len(self.hashes))
+        positions, equal = self.ngrams(n)
+        if at is None:
+            return equal.keys, equal.sizes
+        is_counted = np.zeros(len(self.numbers), bool)
+        is_counted[at] = True
+        so_far = offsets_of(is_counted[positions].take(equal.order))
+        return equal.keys, np.diff(so_far[equal.starts], append=so_far[-1])
 
 
 def exchange(
@@ -231,7 +236,7 @@ class _Totals:
         self.has_first = np.zeros(1, bool)
 
     def add(self, parcels: pa.RecordBatch) -> None:
-        equal = Grouping(np.concatenate([self.keys, self.shards.keys(parcels)[0]]))
+        equal = HashGrouping(np.concatenate([self.keys, self.shards.keys(parcels)[0]]))
 
         def added(totals: np.ndarray, packed: pa.Array) -> np.ndarray:
             if packed.null_count:

@@ -4,10 +4,12 @@ import zlib
 from collections import Counter
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from placemill.llm import parcels
+from placemill.llm.arrays import HashGrouping
 from placemill.llm.language_model import DISCOUNT, LanguageModel, score, train, train_and_score
 from placemill.llm.queries import language_model_scores
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
@@ -79,6 +81,13 @@ def test_a_small_model_with_another_discount_scores_a_far_larger_corpus(spark, m
     assert_same_rows(score(documents(spark, texts), model), expected)
 
 
+def test_hashes_that_differ_only_in_their_low_bits_are_grouped_apart():
+    hashes = np.array([2**63 + 2, 5, 2**63 + 1, 2**63 + 2, 4, 2**64 - 1], np.uint64)
+    equal = HashGrouping(hashes)
+    assert equal.keys.tolist() == sorted(set(hashes.tolist()))
+    assert equal.expand(equal.keys).tolist() == hashes.tolist()
+
+
 def test_the_formula_is_a_probability_distribution():
     by_hand = ModelByHand([prose(random.Random(0), 60, 4)] * 2 + ["w0 w1 rare"], 3)
     tokens = {gram[-1] for gram in by_hand.counts} - {START} | {"unknown"}
