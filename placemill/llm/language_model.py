@@ -19,16 +19,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.llm.automaton import Automaton, NGrams
-from placemill.llm.corpus import all_texts
+from placemill.llm.corpus import all_texts, stored
 from placemill.llm.ngram_counts import Corpus, Tokens, exchange
 from placemill.llm.parcels import Shards, unpack_counts
 from placemill.llm.words import read_blocks
+from placemill.operators.dedupe import union_all
 
 ORDER = 3
 
 # The part of one occurrence that each n-gram gives up for the continuations that were never seen.
 DISCOUNT = 0.75
 
+# The blocks are scored in this many stored steps, so that their shuffle is never on disk at once.
+_N_WAVES = 2
+
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -70,7 +74,7 @@ def train(
     A null text is empty, and a repeated row counts again. Without any row, every text has
     probability 1.
     """
-    return _learn(all_texts(docs, id_col, text_col), None, order, discount)[0]
+    return _learn(Corpus.of(all_texts(docs, id_col, text_col)), order, discount)[0]
 
 
 def score(
@@ -99,22 +103,21 @@ def train_and_score(
     """``train`` on the rows where ``is_learned`` holds and ``score`` all, in half the shuffles."""
     is_learned = is_learned.eqNullSafe(True)
     parts = (all_texts(docs.where(part), id_col, text_col) for part in (is_learned, ~is_learned))
-    return _learn(*parts, order, discount)
+    corpus = Corpus.of(*parts)
+    model, replies = _learn(corpus, order, discount)
+    return model, _scores(corpus, replies, model)
 
 
-def _learn(
-    learned: DataFrame, others: DataFrame | None, order: int, discount: float
-) -> tuple[LanguageModel, DataFrame]:
+def _learn(corpus: Corpus, order: int, discount: float) -> tuple[LanguageModel, DataFrame]:
+    """The model, and its replies to the blocks of the corpus."""
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("order must be at least 1, and discount above 0 and at most 1")
-    corpus = Corpus.of(learned, others)
     shard_bits = Shards.holding(corpus.n_tokens).bits
     counts, replies = exchange(corpus, order, shard_bits)
     n_keys, total = counts.where("n = 1").agg(F.sum("n_keys"), F.sum("total")).first()
     # The start mark is counted once per text, but is no token.
     n_tokens, n_distinct = (total or 0) - corpus.n_learned_texts, (n_keys or 1) - 1
-    model = LanguageModel(counts, order, discount, shard_bits, n_tokens, n_distinct)
-    return model, _scores(corpus, replies, model)
+    return LanguageModel(counts, order, discount, shard_bits, n_tokens, n_distinct), replies
 
 
 def _scores(corpus: Corpus, replies: DataFrame, model: LanguageModel) -> DataFrame:
@@ -142,7 +145,12 @@ def _scores(corpus: Corpus, replies: DataFrame, model: LanguageModel) -> DataFra
             }
         )
 
-    return corpus.beside(replies).applyInArrow(score_block, _SCORES)
+    waves = []
+    for wave in range(_N_WAVES):
+        is_due = F.pmod(F.xxhash64("block"), _N_WAVES) == wave
+        answered = corpus.beside(replies, is_due, share=1 / _N_WAVES)
+        waves.append(stored(answered.applyInArrow(score_block, _SCORES), "scores"))
+    return union_all(waves)
 
 
 def _replied(replies: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:

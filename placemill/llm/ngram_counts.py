@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -82,10 +82,11 @@ class Corpus(NamedTuple):
         )
         return cls(blocks, *(total or 0 for total in totals.first()))
 
-    def beside(self, replies: DataFrame) -> PandasCogroupedOps:
-        """Each block together with the shards' answers to it."""
+    def beside(self, replies: DataFrame, chosen: Column, share: float = 1) -> PandasCogroupedOps:
+        """Each ``chosen`` block with the shards' answers to it. They are about ``share`` of all."""
         ours, theirs = (
-            _dealt(rows, "block", self.n_blocks).groupBy("block") for rows in (self.blocks, replies)
+            _dealt(rows.where(chosen), "block", int(share * self.n_blocks)).groupBy("block")
+            for rows in (self.blocks, replies)
         )
         return ours.cogroup(theirs)
 
@@ -137,7 +138,7 @@ def exchange(
     """Count the learned blocks or take the ``known`` counts, and answer all blocks."""
     # A corpus that is larger than its model is shared among several copies of each shard.
     n_copies = 2 ** max(Shards.holding(corpus.n_tokens).bits - shard_bits, 0)
-    is_learned, tables = "block % 2 = 1", []
+    is_learned, tables = F.col("block") % 2 == 1, []
     for n in range(order, 0, -1):
         shards = Shards(shard_bits, _NGRAM_KEY_BYTES) if n > 1 else Shards(shard_bits)
         schema = parcel_schema("keys", "counts", "followers")
@@ -146,8 +147,7 @@ def exchange(
             of_order = known.where(F.col("n") == n)
             parcels.append(of_order.mapInArrow(partial(_known_parcels, shards), schema))
         elif tables:
-            firsts = tables[-1].where(is_learned).select("block", "shard", "firsts")
-            marked = corpus._replace(blocks=corpus.blocks.where(is_learned)).beside(firsts)
+            marked = corpus.beside(tables[-1].select("block", "shard", "firsts"), is_learned)
             followers = marked.applyInArrow(_count_followers(shards, n), parcel_schema("followers"))
             parcels.append(stored(followers, f"{n}-gram-followers", "zstd"))
         turns = _in_turns(union_all(parcels), 2**shard_bits, n_copies)
