@@ -63,7 +63,8 @@ def count_tokens(
     rules = docs.sparkSession.sparkContext.broadcast(load_rules(tokenizer_path))
     texts = all_texts(docs, id_col, text_col)
     blocks = texts.mapInArrow(partial(_frequencies, rules, block_bytes), _BLOCK)
-    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "pre-tokens")
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = stored(blocks, "pre-tokens", "zstd")
     entries = blocks.select("block", F.posexplode("pre_tokens").alias("number", "pre_token"))
 
     @F.arrow_udf("int")
@@ -71,7 +72,7 @@ def count_tokens(
         return pa.array(rules.value.count_pieces(pre_tokens.to_pylist()), pa.int32())
 
     distinct = entries.select("pre_token").distinct()
-    counted = stored(distinct.withColumn("n_pieces", n_pieces("pre_token")), "piece-counts")
+    counted = stored(distinct.withColumn("n_pieces", n_pieces("pre_token")), "piece-counts", "zstd")
     # Both sides of both joins grow with the corpus.
     joined = entries.join(counted.hint("shuffle_hash"), "pre_token")
     numbered = F.shiftleft(F.col("number").cast("long"), 32) + F.col("n_pieces")
