@@ -28,6 +28,7 @@ from placemill.llm.arrays import Grouping, bytes_of, owners, ranges, run_starts,
 from placemill.llm.corpus import identified_texts, stored
 from placemill.llm.interval_tree import DIGEST_BYTES, left_diverse_groups
 from placemill.llm.suffix_array import DIVERSE, maximal_repeats, window_hashes
+from placemill.operators.dedupe import union_all
 from placemill.operators.joins import lookup
 
 MIN_LENGTH = 200
@@ -57,7 +58,7 @@ def repeat_groups(
     that some of its documents continue alike gives a further, longer group of those.
     """
     texts = identified_texts(docs, id_col, text_col)
-    spans = stored(_repeated_spans(texts, min_length, max_segments), "repeated-spans")
+    spans = _repeated_spans(texts, min_length, max_segments)
     starts = _group_starts(texts, spans, min_length)
     # No repeat goes on beyond the run of repeated bytes in which it starts.
     runs = _merged(spans).selectExpr("doc_id", "end AS ends")
@@ -82,7 +83,8 @@ def remove_repeats(
     """
     texts = identified_texts(docs, id_col, text_col)
     spans = _repeated_spans(texts, min_length, max_segments)
-    cut = texts.join(_merged(spans), "doc_id", "left").mapInArrow(
+    # Both sides grow with the corpus.
+    cut = texts.join(_merged(spans).hint("merge"), "doc_id", "left").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, start array<long>, end array<long>, kept binary"
     )
     return cut.select("doc_id", "n_bytes", F.arrays_zip("start", "end").alias("removed"), "kept")
@@ -102,9 +104,13 @@ def _repeated_spans(
         partial(_cover, min_length), "doc_id long, start long, end long, last_start long"
     )
     if crowded is None:
-        return spans
+        return stored(spans, "repeated-spans")
 
-    crowded = stored(crowded.withColumn("segment", _digest(F.col("bytes"))), "crowded-segments")
+    # Stored in one step, both kinds of segment come from a single shuffle of the texts.
+    crowded = crowded.drop("anchor").withColumn("segment", _digest(F.col("bytes")))
+    both = stored(union_all([spans, crowded]), "repeated-spans")
+    spans = both.where("segment IS NULL").select(spans.columns)
+    crowded = both.where("segment IS NOT NULL").select(crowded.columns)
     distinct = crowded.groupBy("segment", F.col("bytes").alias("text")).count()
     distinct = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct-bytes")
     # Two copies of a segment stand in for any number of them.
