@@ -106,7 +106,7 @@ class StreamJob:
         trigger: dict,
     ) -> StreamingQuery:
         folder, folders = self._folder(run), (run.inputs.path, run.store.folder.path)
-        stateful, streams = Run(stateful_session(run.spark), *folders), []
+        stateful, streams = Run(stateful_session(run.spark, folder), *folders), []
         for table, narrow in self.sources.items():
             arriving = narrow(inboxes[table].stream(table, stateful.spark))
             batch_bytes = _batch_bytes(folder.size(f"copies/{table.file_name}"), deliveries)

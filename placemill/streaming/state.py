@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.operators.dedupe import union_all
+from placemill.sources.files import Folder
 
 _STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
@@ -21,16 +22,24 @@ STATE_SETTINGS = {
     # Each task merges its own rows into sessions first, so that no task gets all rows of a key.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted disk the default way to write a checkpoint starts several processes per file.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session with those ``STATE_SETTINGS`` that it leaves unset.
+def stateful_session(spark: SparkSession, folder: Folder) -> SparkSession:
+    """A copy of the session for a state in ``folder``. Its own settings take precedence.
 
     A state keeps the number of shuffle partitions that it was started with; unset, one per core.
     """
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (STATE_SETTINGS | one_per_core).items():
+    for_disk = _MOUNTED_DISK_SETTINGS if folder.absolute_path().startswith("file:") else {}
+    for name, value in (STATE_SETTINGS | one_per_core | for_disk).items():
         session.conf.set(name, spark.conf.get(name, None) or value)
     return session
 
