@@ -40,13 +40,12 @@ class Folder:
         path = self._path(name)
         if not self._files.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
+        return self._names_of(self._files.listStatus(path))
 
     def matching(self, pattern: str) -> list[str]:
         """The sorted entries whose names fit a pattern such as 'part-*'."""
         matches = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        entries = self._files.listStatus(self._path(""), matches)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return self._names_of(self._files.listStatus(self._path(""), matches))
 
     def size(self, name: str) -> int:
         """The bytes of all files in a subfolder, 0 if it is missing."""
@@ -64,6 +63,12 @@ class Folder:
         """Create an empty file; fail if it exists."""
         self._files.create(self._path(name), False).close()
 
+    def _names_of(self, entries) -> list[str]:
+        """The names leave the JVM as one text. A call for each would slow down long histories."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return sorted(path.rpartition("/")[2] for path in listed.mkString("\0").split("\0") if path)
+
     def _path(self, name: str):
         return self._path_class(self / name)
 

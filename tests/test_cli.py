@@ -59,6 +59,18 @@ def test_follow(placemill, odd_dir, tmp_path):
     assert code(1) in placemill("show", "brand_lookup", "--out", tmp_path / "out", "--rows", 99)
 
 
+def test_a_secret_goes_only_to_the_service_that_it_is_for(placemill, tmp_path, monkeypatch):
+    calls = []
+    _, *senders = cli.SERVICE_JOBS["export"]
+    recording = lambda run, *services, **options: calls.append((services, options)), *senders
+    monkeypatch.setitem(cli.SERVICE_JOBS, "export", recording)
+    folders = "--data", tmp_path, "--out", tmp_path / "out"
+    placemill("call", "export", *folders, "--secret-header", "Key=NAME", "--set", "reviews=false")
+    ((services, options),) = calls
+    assert [service.send.__self__.secret_headers for service in services] == [{}, {"Key": "NAME"}]
+    assert options == {"reviews": False} and services[0].attempts is None
+
+
 def test_an_unknown_option_is_refused(placemill, odd_dir):
     with pytest.raises(SystemExit):
         placemill("run", "review_stats", "--data", odd_dir, "--set", "limit=1")

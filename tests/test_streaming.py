@@ -168,13 +168,18 @@ def test_tries_are_counted_across_blocks_of_ids(spark, make_data, tmp_path, out_
         assert content_status(run.store).collect() == [("menu", code(1), *expected, False)]
 
 
-def test_a_later_backfill_takes_up_only_new_rows(spark, make_data, out_dir):
+def test_a_later_backfill_takes_up_only_new_rows(spark, make_data, tmp_path, out_dir):
     rows = [{"code": code(1), "orignalname": name} for name in "abcde"]
     stream_brand_upsert(spark, make_data(brands=rows[:3]), out_dir, deliveries=1)
     (brand,) = stream_brand_upsert(spark, make_data(brands=rows), out_dir, deliveries=2).collect()
     assert (brand.orignalname, brand.n_versions) == ("e", 5)
     assert len(list(Path(out_dir, "_commits").glob("0*"))) == 3
 
+    run = Run(spark, str(tmp_path), out_dir)
+    deliver(tmp_path / "in", "more", brands=[rows[0] | {"row_id": number} for number in (1, 6)])
+    BRAND_UPSERT.start(run, Inbox(spark, str(tmp_path / "in"))).awaitTermination()
+    assert run.store.read(BRAND_LOOKUP).select("orignalname", "n_versions").collect() == [("a", 6)]
+
 
 def test_a_partitioned_table_is_streamed_where_it_lies(spark, odd_dir, tmp_path, out_dir):
     captures = spark.read.parquet(f"{odd_dir}/page_captures.parquet")
