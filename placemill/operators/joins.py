@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placemill.operators.bloom import possibly_known
 from placemill.operators.columns import Names, name_list
 from placemill.operators.dedupe import keep_first
 from placemill.operators.sizing import input_bytes, size_setting
@@ -72,16 +73,17 @@ def drop_known(rows: DataFrame, known: DataFrame, on: Names) -> DataFrame:
 
 
 def prefilter(rows: DataFrame, key: str, needed: Callable[[], DataFrame]) -> DataFrame:
-    """Drop the rows of other keys at the scan, if the rows are many and the ``needed`` keys few.
+    """Drop rows of other keys than the ``needed`` ones at the scan, if the rows are many.
 
-    This spares a resumed job the shuffle of everything that is done. In any other case all rows
-    are returned, so the job's own join must still follow.
+    This spares a resumed job the shuffle of everything that is done. Keys too many to broadcast go
+    into a Bloom filter. Rows of other keys may remain, so the job's own join must still follow.
     """
-    if input_bytes(rows) > MIN_PREFILTER_BYTES:
-        keys = materialize(needed().select(key).distinct(), "needed-keys")
-        if _can_broadcast(keys):
-            return rows.join(F.broadcast(keys), key, "left_semi")
-    return rows
+    if input_bytes(rows) <= MIN_PREFILTER_BYTES:
+        return rows
+    keys = materialize(needed().select(key).distinct(), "needed-keys")
+    if _can_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return possibly_known(rows, key, keys)
 
 
 def overlay_first_match(rows: DataFrame, details: DataFrame, on: Names, order_by: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reviews brought together by brand. One brand may hold a large share of all reviews."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placemill.functions.arrays import ordered_list
@@ -8,6 +8,7 @@ from placemill.functions.dates import time_before
 from placemill.functions.measures import is_local_guide, star_rating
 from placemill.functions.text import SPACE, before, trim, word_count
 from placemill.operators.dedupe import keep_first
+from placemill.operators.joins import prefilter
 from placemill.operators.ranking import top_per_group
 from placemill.operators.sizing import spread
 from placemill.plans.brands.main_file import last_rows
@@ -41,19 +42,34 @@ def written_reviews(reviews: DataFrame) -> DataFrame:
 
 def first_reviews(reviews: DataFrame, limit: int = REVIEWS_PER_BRAND) -> DataFrame:
     """Each code's first ``limit`` written reviews, joined by blanks as ``content``."""
-    first = top_per_group(written_reviews(reviews), "code", ["row_id"], limit)
-    return first.groupBy("code").agg(
-        F.concat_ws(" ", ordered_list("review", "rank")).alias("content")
-    )
+    return _joined(written_reviews(reviews), limit)
 
 
 def first_words(reviews: DataFrame, limit: int = WORDS_PER_PROMPT) -> DataFrame:
     """The first ``limit`` words of each code's joined reviews, as ``content``.
 
-    A written review has at least one word, so no more than ``limit`` reviews can take part.
+    A written review has at least one word, so no more than ``limit`` reviews can take part. In a
+    large table their word counts first tell which ones do, and the other texts are not shuffled.
     """
-    return first_reviews(reviews, limit).withColumn(
-        "content", F.substring_index("content", " ", limit)
+    written = written_reviews(reviews)
+    quoted = prefilter(written, "row_id", lambda: quoted_reviews(written, limit))
+    joined = _joined(quoted.withColumn("review", F.substring_index("review", " ", limit)), limit)
+    return joined.withColumn("content", F.substring_index("content", " ", limit))
+
+
+def quoted_reviews(written: DataFrame, limit: int) -> DataFrame:
+    """The ``row_id`` of each review that starts within the first ``limit`` words of its code."""
+    counted = written.select("code", "row_id", word_count("review").alias("n_words"))
+    so_far = F.sum("n_words").over(Window.partitionBy("code").orderBy("rank"))
+    first = top_per_group(counted, "code", ["row_id"], limit)
+    first = first.withColumn("n_before", so_far - F.col("n_words"))
+    return first.where(F.col("n_before") < limit).select("row_id")
+
+
+def _joined(written: DataFrame, limit: int) -> DataFrame:
+    first = top_per_group(written, "code", ["row_id"], limit)
+    return first.groupBy("code").agg(
+        F.concat_ws(" ", ordered_list("review", "rank")).alias("content")
     )
 
 
