@@ -44,6 +44,12 @@ ON_PURPOSE = {
 }
 
 
+def assert_scales(job_name, plans):
+    matches = (re.search(f"{pattern}.*", "".join(plans)) for pattern in DOES_NOT_SCALE)
+    found = {pattern: match[0] for pattern, match in zip(DOES_NOT_SCALE, matches) if match}
+    assert list(found) == ON_PURPOSE.get(job_name, []), found
+
+
 @pytest.fixture(scope="module")
 def run_recorded(spark):
     """A function that runs a job and returns its rows and the plans of all that it computed."""
@@ -79,8 +85,21 @@ def runs_on_nothing(request, make_data, configured, run_recorded):
 def test_job_takes_empty_tables_and_plans_for_large_ones(runs_on_nothing, job_name):
     rows, plans = runs_on_nothing[job_name].result()
     assert len(rows) == FIXED_ROWS.get(job_name, 0)
-    found = [pattern for pattern in DOES_NOT_SCALE if re.search(pattern, "".join(plans))]
-    assert found == ON_PURPOSE.get(job_name, [])
+    assert_scales(job_name, plans)
+
+
+@pytest.fixture(scope="module")
+def runs_on_rows(request, odd_dir, configured, run_recorded):
+    with configured(NO_BROADCAST), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "MIN_PREFILTER_BYTES", 0)
+        return run_ahead(request, lambda job_name: run_recorded(job_name, odd_dir))
+
+
+@pytest.mark.parametrize("job_name", sorted(JOBS))
+def test_the_steps_that_only_rows_bring_about_scale_too(runs_on_rows, job_name):
+    rows, plans = runs_on_rows[job_name].result()
+    assert rows
+    assert_scales(job_name, plans)
 
 
 @pytest.mark.parametrize(
