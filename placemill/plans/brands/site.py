@@ -18,6 +18,7 @@ from placemill.plans.ledger.entries import (
     is_valid_code,
     ledger_categories,
 )
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.pages.profile import passes_profile_gate
 from placemill.plans.run import Run
 from placemill.sources.tables import (
@@ -25,7 +26,6 @@ from placemill.sources.tables import (
     BRAND_REVIEWS,
     BRANDS,
     FAQ_LINES,
-    JOB_LEDGER,
     LLM_RESPONSES,
     WORK_LIST,
     Table,
@@ -71,7 +71,7 @@ def brand_site_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     galleries = gallery_lists(filter_images(run.load(BRAND_IMAGES).where(is_valid_code())))
     questions = clean_records(good_records(run.load(FAQ_LINES)))
     children = [
-        ledger_categories(run.load(JOB_LEDGER)),
+        ledger_categories(read_ledger(run).entries),
         galleries,
         questions.groupBy("code").agg(F.count_distinct("question").alias("n_questions")),
         review_counts(run.load(BRAND_REVIEWS).where("review IS NOT NULL")),
@@ -100,7 +100,7 @@ def publish_readiness(
     for child in (
         passing_galleries(run.load(BRAND_IMAGES)),
         review_counts(run.load(BRAND_REVIEWS)),
-        finished_jobs(run.load(JOB_LEDGER), CONTENT_JOBS, SUCCESS),
+        finished_jobs(read_ledger(run).entries, CONTENT_JOBS, SUCCESS),
     ):
         brands = brands.join(child, "code", "left")
     checks = {

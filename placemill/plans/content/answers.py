@@ -12,8 +12,9 @@ from placemill.operators.joins import lookup
 from placemill.operators.sizing import spread
 from placemill.plans.content.taxonomy import with_options
 from placemill.plans.ledger.entries import CONTENT_JOBS, ledger_categories, route_by
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.run import Run
-from placemill.sources.tables import JOB_LEDGER, LLM_RESPONSES, TAXONOMY, Table
+from placemill.sources.tables import LLM_RESPONSES, TAXONOMY, Table
 
 # The labels and separators that the prompts ask for and the answers are split at.
 OVERVIEW_LABEL = "Overview Page Content:"
@@ -86,7 +87,7 @@ def has_options() -> Column:
 def judge_answers(run: Run, responses: DataFrame) -> DataFrame:
     """Parse the content jobs' answers and add their ``verdict``."""
     answers = spread(responses).where(F.col("job_name").isin(CONTENT_JOBS))
-    categories = ledger_categories(run.load(JOB_LEDGER))
+    categories = ledger_categories(read_ledger(run).entries)
     categorised = lookup(answers, categories, "code", salt_by="response_id")
     return judge_categorised(categorised, run.load(TAXONOMY))
 

@@ -18,6 +18,7 @@ from placemill.plans.content.answers import (
 from placemill.plans.content.prompts import PROMPT_TABLES, due_codes, store_prompts
 from placemill.plans.content.taxonomy import with_options
 from placemill.plans.ledger.entries import CONTENT_JOBS, SUCCESS, ledger_categories
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.reviews.by_brand import store_grouped
 from placemill.plans.run import Run
 from placemill.session import side_by_side
@@ -95,7 +96,7 @@ def store_content(run: Run, job_name: str) -> None:
                 run.store.read(REJECTED_ANSWERS),
                 "response_id",
             ),
-            JOB_LEDGER: run.ledger_entries(job_name, content.selectExpr(*entry)),
+            JOB_LEDGER: read_ledger(run).new_entries(job_name, content.selectExpr(*entry)),
         }
         if is_overview:
             tables[PROS_CONS] = pros_cons_rows(content)
@@ -160,7 +161,7 @@ def criteria_scores(spark: SparkSession, data_dir: str, out_dir: str | None = No
         judge_due_answers(run, "photo").select("code", "response_id", "verdict", "sub_score")
     )
     content = union_all([run.store.read(CONTENT_TABLES["photo"]), materialize(new, "scores")])
-    content = content.join(ledger_categories(run.load(JOB_LEDGER)), "code")
+    content = content.join(ledger_categories(read_ledger(run).entries), "code")
     scores = (
         with_options(content, run.load(TAXONOMY))
         .select("*", F.explode("sub_score").alias("criterion", "score"))

@@ -12,6 +12,7 @@ from placemill.plans.content import answers
 from placemill.plans.content.taxonomy import term_list, with_options
 from placemill.plans.ledger.entries import ledger_categories
 from placemill.plans.ledger.pending import without_content
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.reviews.by_brand import (
     GROUPED_REVIEWS,
     first_reviews,
@@ -23,7 +24,6 @@ from placemill.sources.tables import (
     BRAND_IMAGES,
     BRAND_REVIEWS,
     BRANDS,
-    JOB_LEDGER,
     TAXONOMY,
     Table,
 )
@@ -84,10 +84,11 @@ HELD_BACK_CODES = Table("held_back_photo_codes", "code string, category string,
 
 def photo_candidates(run: Run, codes: DataFrame) -> DataFrame:
     """Those codes that are brands without photo content, with their category and its options."""
-    ledger = run.load(JOB_LEDGER)
+    ledger = read_ledger(run)
     known = codes.join(run.load(BRANDS).select("code").distinct(), "code", "left_semi")
     lacking = without_content(known, ledger, "photo")
-    return with_options(lacking.join(ledger_categories(ledger), "code", "left"), run.load(TAXONOMY))
+    categorised = lacking.join(ledger_categories(ledger.entries), "code", "left")
+    return with_options(categorised, run.load(TAXONOMY))
 
 
 def due_codes(run: Run, job_name: str, codes: DataFrame | None = None) -> DataFrame:
@@ -98,7 +99,7 @@ def due_codes(run: Run, job_name: str, codes: DataFrame | None = None) -> DataFr
     if job_name == "menu":
         menus = run.load(BRAND_IMAGES).where("image_type = 'MENU'").select("code").distinct()
         codes = codes.join(menus, "code", "left_semi")
-    return without_content(codes, run.load(JOB_LEDGER), job_name)
+    return without_content(codes, read_ledger(run), job_name)
 
 
 def reviewed_codes(run: Run) -> DataFrame:

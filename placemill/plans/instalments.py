@@ -50,6 +50,13 @@ class _Progress(NamedTuple):
         return self._replace(done_to=min(last_id, self.high)) if self.next_id <= last_id else self
 
 
+class Folded(NamedTuple):
+    """The files that a summary holds whole, and the highest id of all files that it knows."""
+
+    paths: list[str]
+    last_id: int
+
+
 def fold_in_instalments(
     run: Run,
     source: Table,
@@ -66,13 +73,10 @@ def fold_in_instalments(
     from the files that are there, as it is with ``rebuild``.
     """
     store, order = run.store, source.columns[0]
-    manifest = Table(f"{summary.name}_files", _PROGRESS)
-    n_commits = store.labels().count(summary.name)
-    present = set(file_versions(run.spark, [*run.given_paths(source), *store.live_folders(source)]))
-    if not present:
+    manifest, n_commits = _manifest(summary), store.labels().count(summary.name)
+    if not (present := _present_files(run, source)):
         return
-    parts = (rows for rows in (run.given(source), store.read(source)) if input_file_count(rows))
-    rows = union_all([rows.withColumn("_path", F.col("_metadata.file_path")) for rows in parts])
+    rows = _with_paths(run, source)
 
     known = [] if rebuild else list(map(_Progress._make, store.read(manifest).collect()))
     gone = [file for file in known if file.version not in present]
@@ -94,6 +98,34 @@ def fold_in_instalments(
         starts_anew, n_commits = False, n_commits + 1
 
 
+def folded_files(run: Run, source: Table, summary: Table, folder: str) -> Folded | None:
+    """What the summary in one of its batch folders stands for; None if it must be made anew."""
+    manifest = _manifest(summary)
+    beside = run.store.folder / f"{manifest.name}/{folder.rpartition('/')[2]}"
+    listed = run.store.scan(manifest, [beside]).select(manifest.columns)
+    known, present = list(map(_Progress._make, listed.collect())), _present_files(run, source)
+    gone = [file for file in known if file.version not in present]
+    if gone and (new := present - {file.version for file in known}):
+        if _share_ids(gone, _with_id_ranges(_with_paths(run, source), source.columns[0], new)):
+            return None
+    whole = [file.path for file in known if file.version in present and file.next_id > file.high]
+    return Folded(whole, max((file.high for file in known), default=0))
+
+
+def _manifest(summary: Table) -> Table:
+    return Table(f"{summary.name}_files", _PROGRESS)
+
+
+def _present_files(run: Run, source: Table) -> set[FileVersion]:
+    paths = [*run.given_paths(source), *run.store.live_folders(source)]
+    return set(file_versions(run.spark, paths))
+
+
+def _with_paths(run: Run, source: Table) -> DataFrame:
+    parts = filter(input_file_count, (run.given(source), run.store.read(source)))
+    return union_all([rows.withColumn("_path", F.col("_metadata.file_path")) for rows in parts])
+
+
 def _with_id_ranges(rows: DataFrame, order: str, files: set[FileVersion]) -> list[_Progress]:
     """Those of the files that have rows."""
     versions = {file.path: file for file in files}

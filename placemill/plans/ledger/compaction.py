@@ -2,6 +2,7 @@
 
 The raw ledger grows with every run, and must be regrouped whenever it is asked what is finished.
 Its state is bucketed and sorted by key instead, so that only the asking side is ever shuffled.
+Every job with the same output folder then asks that state, through ``state.read_ledger``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,21 +11,13 @@ from pyspark.sql import functions as F
 from placemill.operators.dedupe import union_all
 from placemill.plans.instalments import INSTALMENTS, fold_in_instalments
 from placemill.plans.ledger.entries import FAILED, PAGE_JOBS, SUCCESS, is_valid_code
+from placemill.plans.ledger.state import LEDGER_STATE, state_key
 from placemill.plans.run import Run
 from placemill.sources.store import Batch
-from placemill.sources.tables import JOB_LEDGER, Table
+from placemill.sources.tables import JOB_LEDGER
 
 PENDING = "pending"
 
-# Structs compare equal even where they hold null, so a job's null keys have a row like any other.
-LEDGER_STATE = Table(
-    "ledger_state",
-    """key struct<job_name: string, record_key: string>, n_entries bigint, n_successes bigint,
-    last_entry_id bigint, last_success struct<entry_id: bigint, category: string>,
-    last_logged_at timestamp""",
-    bucket_by="key",
-)
-
 
 def key_states(entries: DataFrame) -> DataFrame:
     """The state that these entries alone amount to."""
@@ -62,7 +55,8 @@ def pending_keys(run: Run) -> DataFrame:
         .withColumn("job_name", F.explode(F.lit(job_names)))
         for source, job_names in PAGE_JOBS.items()
     ]
-    return run.store.join(union_all(wanted).select(_key().alias("key")), LEDGER_STATE, "left_anti")
+    keys = union_all(wanted).select(_key().alias("key"))
+    return keys.join(run.store.read(LEDGER_STATE).hint("merge"), "key", "left_anti")
 
 
 def ledger_compaction_job(
@@ -87,4 +81,4 @@ def ledger_compaction_job(
 
 
 def _key() -> Column:
-    return F.struct("job_name", "record_key")
+    return state_key(F.col("job_name"), "record_key")

@@ -13,11 +13,11 @@ from placemill.plans.ledger.entries import (
     PAGE_JOBS,
     SUCCESS,
     finished_jobs,
-    finished_keys,
     is_valid_code,
 )
+from placemill.plans.ledger.state import Ledger, read_ledger
 from placemill.plans.run import Run
-from placemill.sources.tables import BRAND_REVIEWS, JOB_LEDGER, SEARCHES, Table
+from placemill.sources.tables import BRAND_REVIEWS, SEARCHES, Table
 
 
 def first_rows(source: DataFrame) -> DataFrame:
@@ -25,20 +25,20 @@ def first_rows(source: DataFrame) -> DataFrame:
     return keep_first(source.where(is_valid_code()), "code", "row_id")
 
 
-def unfinished_records(source: DataFrame, ledger: DataFrame, job_name: str) -> DataFrame:
+def unfinished_records(source: DataFrame, ledger: Ledger, job_name: str) -> DataFrame:
     """The first row of each valid code that a page job has neither done nor failed."""
-    return first_rows(source).join(finished_keys(ledger, job_name), "code", "left_anti")
+    return ledger.unfinished(first_rows(source), job_name)
 
 
-def unfinished_searches(searches: DataFrame, ledger: DataFrame) -> DataFrame:
+def unfinished_searches(searches: DataFrame, ledger: Ledger) -> DataFrame:
     """The searches whose query is not in the ledger. Repeated and null queries all stay."""
-    finished = finished_keys(ledger, "search", "query_text")
+    finished = ledger.finished_among(searches, "search", "query_text")
     return lookup(searches, finished, "query_text", "left_anti", salt_by="search_id")
 
 
-def without_content(codes: DataFrame, ledger: DataFrame, job_name: str) -> DataFrame:
+def without_content(codes: DataFrame, ledger: Ledger, job_name: str) -> DataFrame:
     """The distinct codes for which a content job hasn't succeeded. Failures are tried again."""
-    return codes.join(finished_keys(ledger, job_name, outcome=SUCCESS), "code", "left_anti")
+    return ledger.unfinished(codes, job_name, retry_failed=True)
 
 
 def pending_by_job(run: Run, *columns: str) -> DataFrame:
@@ -51,9 +51,11 @@ def pending_by_job(run: Run, *columns: str) -> DataFrame:
         rows = run.load(source).select([name for name in columns if name in source.columns])
         queues.append(first_rows(rows).withColumn("jobs", F.lit(job_names)))
     page_jobs = [name for job_names in PAGE_JOBS.values() for name in job_names]
-    finished = finished_jobs(run.load(JOB_LEDGER), page_jobs)
+    ledger = read_ledger(run)
+    finished = finished_jobs(ledger.recent, page_jobs)
     job_name = F.explode(F.array_except("jobs", or_no_items("finished"))).alias("job_name")
-    return union_all(queues).join(finished, "code", "left").select(job_name, *columns)
+    unlogged = union_all(queues).join(finished, "code", "left").select(job_name, *columns)
+    return ledger.not_folded(unlogged, F.col("job_name"))
 
 
 def pending_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,7 +66,7 @@ def pending_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def pending_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the search queries that have neither succeeded nor failed."""
     run = Run(spark, data_dir, out_dir)
-    searches, ledger = run.load(SEARCHES), run.load(JOB_LEDGER)
+    searches, ledger = run.load(SEARCHES), read_ledger(run)
     return unfinished_searches(searches, ledger).select("search_id", "query_text")
 
 
@@ -72,7 +74,7 @@ def pending_content(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """List the reviewed codes that lack each kind of content. Here null is a code like any."""
     run = Run(spark, data_dir, out_dir)
     reviewed = run.load(BRAND_REVIEWS).groupBy("code").agg(F.count("*").alias("n_rows"))
-    finished = finished_jobs(run.load(JOB_LEDGER), CONTENT_JOBS, SUCCESS)
+    finished = finished_jobs(read_ledger(run).entries, CONTENT_JOBS, SUCCESS)
     lacking = F.array_except(F.lit(CONTENT_JOBS), or_no_items("finished"))
     return reviewed.join(finished, reviewed["code"].eqNullSafe(finished["code"]), "left").select(
         F.explode(lacking).alias("job_name"), reviewed["code"], "n_rows"
@@ -83,7 +85,7 @@ def batch_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Report per job how many records there are, how many keys are skipped and how many remain."""
     run = Run(spark, data_dir, out_dir)
     sources = {SEARCHES: ["search"], **PAGE_JOBS}
-    ledger = run.load(JOB_LEDGER).where(F.col("job_name").isin(JOB_NAMES))
+    ledger = read_ledger(run).entries.where(F.col("job_name").isin(JOB_NAMES))
     keys = [ledger.selectExpr("record_key AS key", "job_name AS origin").dropna()]
     origins, summaries = [], []
     for source, job_names in sources.items():

@@ -7,11 +7,12 @@ from placemill.functions.dates import utc_month
 from placemill.functions.text import or_else
 from placemill.operators.joins import lookup
 from placemill.plans.ledger.entries import finished_keys, is_valid_code
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.run import Run
 from placemill.sources.files import Folder
 from placemill.sources.scratch import scratch_folder
 from placemill.sources.store import Batch, ConcurrentRunError, Store
-from placemill.sources.tables import JOB_LEDGER, WORK_LIST, Table
+from placemill.sources.tables import WORK_LIST, Table
 
 PROFILE_QUEUE = Table("profile_queue", WORK_LIST.ddl)
 QUEUE_COMMITS = Table(
@@ -71,7 +72,7 @@ def queue_commit_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     store, commits = run.store, run.store.read(QUEUE_COMMITS)
     n_commits, queue_rows = commits.agg(F.count("*"), F.zeroifnull(F.sum("rows_written"))).first()
     # One pass over the work list and the ledger, after which each commit reads a folder of its own.
-    codes = codes_by_month(run.load(WORK_LIST), run.load(JOB_LEDGER), commits)
+    codes = codes_by_month(run.load(WORK_LIST), read_ledger(run).entries, commits)
     folder = Folder(spark, scratch_folder(spark, "queued-codes"))
     codes.write.partitionBy("month").parquet(folder.path)
     codes = spark.read.schema(codes.schema).parquet(folder.path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placemill.operators.dedupe import union_all
 from placemill.plans.ledger.entries import FAILED, SUCCESS, is_valid_code
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.pages.features import FEATURES_JOB
 from placemill.plans.pages.gallery import GALLERY_JOB
 from placemill.plans.pages.job import PageJob
@@ -31,8 +32,8 @@ def check_sources(run: Run, jobs: list[PageJob]) -> None:
 
 
 def account_for(run: Run, jobs: list[PageJob]) -> DataFrame:
-    """Per job: the codes pending by the given ledger, what is stored, and what is pending now."""
-    ledgers = {"finished_before": run.given(JOB_LEDGER), "recorded": run.store.read(JOB_LEDGER)}
+    """Per job: the codes pending before this output folder, what it holds, and what is left."""
+    ledgers = {"finished": read_ledger(run).entries, "recorded": run.store.read(JOB_LEDGER)}
     facts = [
         ledger.selectExpr("job_name", "record_key AS code", f"'{fact}' AS fact")
         for fact, ledger in ledgers.items()
@@ -61,7 +62,7 @@ def account_for(run: Run, jobs: list[PageJob]) -> DataFrame:
             )
         )
     )
-    was_pending = "listed > 0 AND finished_before = 0"
+    was_pending = "listed > 0 AND (finished = 0 OR recorded > 0)"
     return codes.groupBy("job_name").agg(
         F.expr(f"count_if({was_pending}) AS pending_before"),
         F.expr(f"count_if({SUCCESS} > 0) AS succeeded"),

@@ -8,11 +8,12 @@ from placemill.functions.text import one_line, or_empty, trim
 from placemill.operators.dedupe import union_all
 from placemill.plans.content.taxonomy import list_terms
 from placemill.plans.ledger.entries import SUCCESS
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.pages.captures import current_main_pages, read_pages
 from placemill.plans.pages.job import PageJob, explode_routed
 from placemill.plans.run import Run
 from placemill.sources.scratch import materialize
-from placemill.sources.tables import BRANDS, JOB_LEDGER, PAGE_CAPTURES, TAXONOMY, Table
+from placemill.sources.tables import BRANDS, PAGE_CAPTURES, TAXONOMY, Table
 
 # The provider's markup.
 LAYOUT = {
@@ -78,7 +79,7 @@ def feature_catalog_coverage(
 ) -> DataFrame:
     """Find features, stored or still to be stored, that the list lacks, and unused list entries."""
     run = Run(spark, data_dir, out_dir)
-    pending = FEATURES_JOB.pending(run.load(BRANDS), run.load(JOB_LEDGER))
+    pending = FEATURES_JOB.pending(run.load(BRANDS), read_ledger(run))
     rows = feature_rows(pending, run.load(PAGE_CAPTURES))
     new = materialize(rows.where(F.col("route") == SUCCESS), "features")
     features = new.unionByName(run.store.read(BRAND_FEATURES, SUCCESS))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from placemill.operators.joins import prefilter
 from placemill.plans.ledger.entries import FAILED, SUCCESS, route_by
 from placemill.plans.ledger.pending import unfinished_records
+from placemill.plans.ledger.state import Ledger, read_ledger
 from placemill.plans.pages.captures import filled_in
 from placemill.plans.run import Run
 from placemill.sources.store import Batch
@@ -33,7 +34,7 @@ class PageJob:
     companions: dict[Table, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
     target_key: Callable[[], Column] = lambda: F.col("code")
 
-    def pending(self, source: DataFrame, ledger: DataFrame) -> DataFrame:
+    def pending(self, source: DataFrame, ledger: Ledger) -> DataFrame:
         return unfinished_records(source.select("row_id", *self.needs), ledger, self.name)
 
     def process(
@@ -43,7 +44,8 @@ class PageJob:
 
         The captures ``by_place`` stand in for the pages that were not captured under a code.
         """
-        pending = self.pending(source, run.load(JOB_LEDGER))
+        ledger = read_ledger(run)
+        pending = self.pending(source, ledger)
         captures = prefilter(
             run.load(PAGE_CAPTURES),
             "target_key",
@@ -51,14 +53,14 @@ class PageJob:
         )
         if by_place is not None:
             places = source.select("row_id", "code", "place_id")
-            codes = unfinished_records(places, run.load(JOB_LEDGER), self.name)
+            codes = unfinished_records(places, ledger, self.name)
             captures = filled_in(captures, by_place, codes)
         batch.append(self.output, self.extract(pending, captures))
         batch.create_routes(self.output, (SUCCESS, FAILED))
         rows = batch.read(self.output)
         outcomes = rows.selectExpr("code AS record_key", "route AS outcome")
         derived = {table: derive(rows) for table, derive in self.companions.items()}
-        batch.append_all({JOB_LEDGER: run.ledger_entries(self.name, outcomes), **derived})
+        batch.append_all({JOB_LEDGER: ledger.new_entries(self.name, outcomes), **derived})
 
     def run(self, run: Run, by_place: DataFrame | None = None) -> None:
         with run.store.batch(self.name) as batch:

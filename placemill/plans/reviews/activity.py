@@ -13,11 +13,12 @@ from placemill.operators.dedupe import union_all
 from placemill.operators.joins import lookup
 from placemill.plans.instalments import INSTALMENTS, fold_in_instalments
 from placemill.plans.ledger.entries import ledger_categories
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.reviews.by_brand import with_rating_and_date
 from placemill.plans.run import Run
 from placemill.sources.scratch import materialize
 from placemill.sources.store import Batch
-from placemill.sources.tables import BRAND_REVIEWS, JOB_LEDGER, Table
+from placemill.sources.tables import BRAND_REVIEWS, Table
 
 # A sketch of 2^14 registers takes 16 kB at most, and has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -78,7 +79,7 @@ def review_activity_rollup(
     code had when it was added; ``rebuild`` adds all of them again.
     """
     run = Run(spark, data_dir, out_dir)
-    categories = materialize(ledger_categories(run.load(JOB_LEDGER)), "categories")
+    categories = materialize(ledger_categories(read_ledger(run).entries), "categories")
 
     def add(batch: Batch, reviews: DataFrame, starts_anew: bool) -> None:
         summaries = summarise(reviews, categories)

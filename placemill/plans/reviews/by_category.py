@@ -13,9 +13,10 @@ from placemill.operators.joins import lookup
 from placemill.operators.ranking import top_per_group
 from placemill.operators.sizing import spread
 from placemill.plans.ledger.entries import ledger_categories
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.reviews.fields import dropped_words
 from placemill.plans.run import Run
-from placemill.sources.tables import BRAND_REVIEWS, JOB_LEDGER, TAXONOMY
+from placemill.sources.tables import BRAND_REVIEWS, TAXONOMY
 
 PERCENTILES = (50, 90, 99)
 
@@ -40,7 +41,7 @@ def approx_distinct_reviewers(
     reviews = reviews.where("url IS NOT NULL").selectExpr(
         "row_id", "code", "xxhash64(url) reviewer"
     )
-    scoped = with_category(reviews, run.load(JOB_LEDGER)).selectExpr(
+    scoped = with_category(reviews, read_ledger(run).entries).selectExpr(
         "reviewer", "stack(2, 'category', category, 'all', '') AS (scope, category)"
     )
     slices = scoped.groupBy("scope", "category", F.pmod("reviewer", _SLICES).alias("slice")).agg(
@@ -64,7 +65,7 @@ def approx_review_length_quantiles(
     run = Run(spark, data_dir, out_dir)
     reviews = run.load(BRAND_REVIEWS).where("review != ''")
     lengths = reviews.select("row_id", "code", word_count("review").alias("words"))
-    lengths = with_category(lengths, run.load(JOB_LEDGER))
+    lengths = with_category(lengths, read_ledger(run).entries)
     category = Window.partitionBy("category")
     histogram = lengths.groupBy("category", "words").count().withColumns(
         {
@@ -89,7 +90,7 @@ def frequent_review_terms(
     dropped = dropped_words(run.load(TAXONOMY))
     reviews = spread(run.load(BRAND_REVIEWS)).where("review != ''")
     counts = (
-        with_category(reviews, run.load(JOB_LEDGER))
+        with_category(reviews, read_ledger(run).entries)
         .select("category", F.explode(ascii_words("review")).alias("term"))
         .groupBy("category", "term")
         .agg(F.count("*").alias("term_count"))

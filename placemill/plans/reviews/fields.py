@@ -14,8 +14,9 @@ from placemill.operators.sizing import spread
 from placemill.plans.brands.main_file import last_rows
 from placemill.plans.content.taxonomy import list_terms
 from placemill.plans.ledger.entries import ledger_categories
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.run import Run
-from placemill.sources.tables import BRAND_REVIEWS, BRANDS, JOB_LEDGER, TAXONOMY
+from placemill.sources.tables import BRAND_REVIEWS, BRANDS, TAXONOMY
 
 # Stop words that are kept, because dropping them would turn a complaint into praise.
 NEGATIONS = ("not", "no", "nor", "never", "none", "nobody", "nothing", "neither", "nowhere")
@@ -58,7 +59,7 @@ def review_brand_lookup(
     run = Run(spark, data_dir, out_dir)
     brands = last_rows(run.load(BRANDS), "orignalname", "fulladdress")
     # The two small sides meet first, so that the reviews are joined only once.
-    details = brands.join(ledger_categories(run.load(JOB_LEDGER)), "code", "full")
+    details = brands.join(ledger_categories(read_ledger(run).entries), "code", "full")
     return lookup(run.load(BRAND_REVIEWS), details, "code", salt_by="row_id").select(
         "row_id", "code", "orignalname", "fulladdress", "category"
     )

@@ -11,6 +11,7 @@ from placemill.operators.ordered import with_row_numbers
 from placemill.operators.sizing import spread
 from placemill.plans.brands.main_file import last_rows
 from placemill.plans.ledger.entries import SUCCESS, is_valid_code
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.pages.feed import brand_feeds
 from placemill.plans.pages.review_pages import PAGE_REVIEWS, REVIEWS_JOB
 from placemill.plans.run import Run
@@ -25,7 +26,6 @@ from placemill.sources.scratch import materialize
 from placemill.sources.tables import (
     BRAND_REVIEWS,
     BRANDS,
-    JOB_LEDGER,
     PAGE_CAPTURES,
     PLACE_PAGES,
     Table,
@@ -48,7 +48,7 @@ def stored_texts(run: Run) -> DataFrame:
 
 def page_texts(run: Run) -> DataFrame:
     """The page job's reviews, whether it has stored them yet or not."""
-    pending = REVIEWS_JOB.pending(run.load(BRANDS), run.load(JOB_LEDGER))
+    pending = REVIEWS_JOB.pending(run.load(BRANDS), read_ledger(run))
     unstored = REVIEWS_JOB.extract(pending, run.load(PAGE_CAPTURES))
     reviews = unstored.unionByName(run.store.read(PAGE_REVIEWS)).where(F.col("route") == SUCCESS)
     return reviews.selectExpr("code", "review AS content", "review_pos AS position")

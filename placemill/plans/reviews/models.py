@@ -12,9 +12,10 @@ from placemill.operators.joins import lookup
 from placemill.operators.sizing import spread
 from placemill.operators.word_weights import class_chances, learn_classes, learn_weights, words_of
 from placemill.plans.ledger.entries import is_valid_code, ledger_categories
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.run import Run
 from placemill.sources.scratch import materialize
-from placemill.sources.tables import BRAND_REVIEWS, JOB_LEDGER, Table
+from placemill.sources.tables import BRAND_REVIEWS, Table
 
 MIN_STARS, MAX_STARS = 1, 5
 
@@ -75,7 +76,7 @@ def brand_category_model(
     run = Run(spark, data_dir, out_dir)
     words = spread(_usable_reviews(run)).select("code", words_of("review"))
     counts = materialize(words.groupBy("code", "word").count(), "word-counts")
-    labels = ledger_categories(run.load(JOB_LEDGER)).toDF("code", "label")
+    labels = ledger_categories(read_ledger(run).entries).toDF("code", "label")
     brands = with_split(counts.select("code").distinct().join(labels, "code", "left"))
     brands = materialize(brands, "labelled-brands")
     taught = brands.where("data_split = 'train'")

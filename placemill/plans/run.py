@@ -1,15 +1,16 @@
 """What a job reads and where it writes."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placemill.operators.sizing import input_file_count
 from placemill.plans.ledger.entries import JOB_NAMES
 from placemill.sources.files import Folder
 from placemill.sources.intake import read_source
 from placemill.sources.store import Store
-from placemill.sources.tables import JOB_LEDGER, OPTIONAL_TABLES, Table
+from placemill.sources.tables import OPTIONAL_TABLES, Table
 
 # New ids are dealt out in this many independent sequences per job, so no task numbers all rows.
 _ID_LANES = 4096
@@ -56,37 +57,48 @@ class Run:
         """Leave these batch folders of the store out of what ``load`` returns."""
         self._overlooked.update(folders)
 
-    def load(self, table: Table) -> DataFrame:
+    def load(self, table: Table, skipping: Collection[str] = ()) -> DataFrame:
+        """Both parts of a table, without opening the files in ``skipping``."""
         added = [path for path in self.store.live_folders(table) if path not in self._overlooked]
+        given = _without_files(self.given(table), skipping)
         if not added:
-            return self.given(table)
-        return self.given(table).unionByName(self.store.scan(table, added).drop("batch"))
-
-    def continuing(self, table: Table, rows: DataFrame, key: list[str], job: int = 0) -> DataFrame:
+            return given
+        stored = _without_files(self.store.scan(table, added), skipping)
+        return given.unionByName(stored.drop("batch"))
+
+    def continuing(
+        self,
+        table: Table,
+        rows: DataFrame,
+        key: list[str],
+        job: int = 0,
+        last_id: DataFrame | None = None,
+    ) -> DataFrame:
         """Give new rows, unique in ``key``, unique ids after the last one of ``table``.
 
         The few rows that share the first key column are numbered in the order of the others. The
         ids depend only on the rows, so a retried task repeats them, and jobs with different
-        ``job`` numbers get different ids even if they run at the same time.
+        ``job`` numbers get different ids even if they run at the same time. The single value
+        ``last_id`` spares the pass over the table's ids.
         """
         id_column = table.columns[0]
         lanes = _ID_LANES * len(JOB_NAMES)
-        last_turn = self.load(table).selectExpr(f"greatest(max({id_column}), 0) div {lanes}")
+        if last_id is None:
+            last_id = self.load(table).select(F.max(id_column))
+        last_turn = last_id.toDF("id").selectExpr(f"greatest(id, 0) div {lanes}")
         lane = F.pmod(F.xxhash64(key[0]), _ID_LANES) + job * _ID_LANES
         turn = F.row_number().over(Window.partitionBy(lane).orderBy(key))
         return rows.withColumn(id_column, (last_turn.scalar() + turn) * lanes + lane)
 
-    def ledger_entries(self, job_name: str, outcomes: DataFrame) -> DataFrame:
-        """New ledger rows for ``record_key``, ``outcome`` and, optionally, ``category``."""
-        constants = {"job_name": F.lit(job_name), "logged_at": F.current_timestamp()}
-        if "category" not in outcomes.columns:
-            constants["category"] = F.lit(None).cast("string")
-        entries = outcomes.distinct().withColumns(constants)
-        return self.continuing(JOB_LEDGER, entries, outcomes.columns, JOB_NAMES.index(job_name))
-
     def _usual_path(self, table: Table) -> str | None:
         """None for a table that is absent from the inputs, and optional or filled by jobs."""
         if not self.inputs.exists(table.file_name):
             if table in OPTIONAL_TABLES or self.store.live_folders(table):
                 return None
         return self.inputs / table.file_name
+
+
+def _without_files(rows: DataFrame, paths: Collection[str]) -> DataFrame:
+    if not (paths and input_file_count(rows)):
+        return rows
+    return rows.where(~F.col("_metadata.file_path").isin(list(paths)))

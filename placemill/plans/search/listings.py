@@ -8,6 +8,7 @@ from placemill.operators.joins import MIN_PREFILTER_BYTES, drop_known, prefilter
 from placemill.operators.sizing import input_bytes
 from placemill.plans.ledger.entries import FAILED, SUCCESS
 from placemill.plans.ledger.pending import unfinished_searches
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.run import Run
 from placemill.plans.search.links import shown_links, with_candidate, with_places
 from placemill.plans.search.places import (
@@ -105,7 +106,7 @@ def search_outcomes(visits: DataFrame) -> DataFrame:
 
 def pending_visits(run: Run) -> DataFrame:
     """``visit_links`` for the searches that no earlier run has finished."""
-    searches = unfinished_searches(run.load(SEARCHES), run.load(JOB_LEDGER))
+    searches = unfinished_searches(run.load(SEARCHES), read_ledger(run))
     # The ledger cannot name a search without query text, but the job's own tables can.
     for table in filter(run.store.live_folders, (LISTINGS, FAILED_SEARCHES)):
         unnamed = run.store.read(table).where("query IS NULL")
@@ -124,7 +125,7 @@ def run_searches(run: Run) -> None:
                 LISTINGS: listing_rows(visits),
                 FEATURED_REVIEWS: featured_review_rows(visits),
                 FAILED_SEARCHES: outcomes.where(F.col("outcome") == FAILED),
-                JOB_LEDGER: run.ledger_entries("search", finished),
+                JOB_LEDGER: read_ledger(run).new_entries("search", finished),
             }
         )
 

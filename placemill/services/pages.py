@@ -9,6 +9,7 @@ from placemill import provider
 from placemill.functions import urls
 from placemill.operators.joins import drop_known, keep_known
 from placemill.plans.ledger.pending import unfinished_searches
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.pages.captures import PAGE, is_usable, usable_captures
 from placemill.plans.pages.feed import parse_feed_pages, token_to_follow
 from placemill.plans.pages.questions import QUESTIONS_JOB, listed_questions
@@ -20,14 +21,14 @@ from placemill.services.calls import Policy, Service
 from placemill.services.feeds import feed_address, paging_policy, walk_feeds
 from placemill.services.slices import call_in_slices
 from placemill.session import side_by_side
-from placemill.sources.tables import BRANDS, JOB_LEDGER, PAGE_CAPTURES, PLACE_PAGES, SEARCHES
+from placemill.sources.tables import BRANDS, PAGE_CAPTURES, PLACE_PAGES, SEARCHES
 
 _KINDS = ["faq", "review_feed"]
 
 
 def fetch_place_pages(run: Run, service: Service) -> None:
     """Fetch each link of the pending searches that has no readable page."""
-    searches = with_candidate(unfinished_searches(run.load(SEARCHES), run.load(JOB_LEDGER)))
+    searches = with_candidate(unfinished_searches(run.load(SEARCHES), read_ledger(run)))
     links = searches.select(F.explode(shown_links()).alias("link")).dropna().distinct()
     readable = unwrap_pages(run.load(PLACE_PAGES)).where("problem IS NULL")
     requests = drop_known(links, readable, "link").withColumn("url", F.col("link"))
@@ -41,7 +42,7 @@ def fetch_place_pages(run: Run, service: Service) -> None:
 
 def fetch_questions(run: Run, service: Service) -> None:
     """Fetch the question lists of pending brands, and then the threads that those name."""
-    pending = QUESTIONS_JOB.pending(run.load(BRANDS), run.load(JOB_LEDGER))
+    pending = QUESTIONS_JOB.pending(run.load(BRANDS), read_ledger(run))
     lists = pending.select(
         urls.question_key("map_url").alias("target_key"), F.lit("").alias("page_key")
     )
@@ -55,7 +56,7 @@ def fetch_review_feeds(
     run: Run, service: Service, sort_by: str = "most_relevant", lang: str = "en"
 ) -> None:
     """Extend the feeds of pending brands to their ends, from where each stored one stops."""
-    pending = REVIEWS_JOB.pending(run.load(BRANDS), run.load(JOB_LEDGER))
+    pending = REVIEWS_JOB.pending(run.load(BRANDS), read_ledger(run))
     features = pending.select(urls.feature_id("map_url").alias("target_key")).dropna().distinct()
     feeds = features.withColumns(
         {
