@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placemill.llm.corpus import identified_texts, one_per_id, stored, without_ids
+from placemill.operators.bloom import possibly_known
 from placemill.operators.joins import lookup
 
 # A group is compared in pieces of about this many bytes, each with a copy of the leader's text.
@@ -51,8 +52,10 @@ def exact_duplicates(
     members = lookup(hashed, groups.where("group_size > 1"), "hash", "inner")
     members = stored(members.select("doc_id", "keep_id", "group_size", "n_pieces"), "hash-groups")
 
-    # The members grow with the corpus, so they aren't broadcast. A hash join spares sorting texts.
-    with_texts = texts.join(members.hint("shuffle_hash"), "doc_id")
+    # The members grow with the corpus, so only a filter of bounded size is broadcast. It keeps most
+    # texts without a copy out of the shuffle, and a hash join spares sorting the others.
+    copied = possibly_known(texts, "doc_id", members)
+    with_texts = copied.join(members.hint("shuffle_hash"), "doc_id")
     strays = stored(_unlike_their_leaders(normal(with_texts)), "collisions")
     if not strays.isEmpty():
         alike = members.join(strays, "doc_id", "left_anti").withColumnRenamed("keep_id", "leader")
