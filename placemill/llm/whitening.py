@@ -26,6 +26,10 @@ N_COMPONENTS = 32
 # The covariance of vectors of this length takes 128 MB.
 MAX_DIMS = 4096
 
+# A task sends on half a covariance matrix, which for long vectors outweighs a split of the input.
+# So it first sums up about this many vectors per dimension.
+ROWS_PER_DIM = 32
+
 # A direction with less than this share of the largest variance is rounding error.
 _LEAST_VARIANCE = 1e-12
 
@@ -123,7 +127,8 @@ def moments(vectors: DataFrame, vector_col: str = "embedding") -> Moments:
         upper = total[np.triu_indices(len(mean))]
         yield pa.record_batch({"cell": np.arange(len(upper)), "product": upper})
 
-    cells = rows.mapInArrow(scatter, "cell long, product double").groupBy("cell")
+    shares = rows.coalesce(min(n // (ROWS_PER_DIM * len(mean)) + 1, 2**31 - 1))
+    cells = shares.mapInArrow(scatter, "cell long, product double").groupBy("cell")
     cells = cells.agg(F.sum("product").alias("product")).toArrow().sort_by("cell")
     covariance, upper = np.zeros((len(mean), len(mean))), np.triu_indices(len(mean))
     covariance[upper] = covariance.T[upper] = cells["product"].to_numpy() / n

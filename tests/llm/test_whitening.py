@@ -66,6 +66,21 @@ def test_vectors_far_from_zero_are_whitened_and_odd_rows_left_out(spark, tmp_pat
     assert planned(whitened).count("hashpartitioning") == 0
 
 
+def test_the_partial_sums_are_far_fewer_than_the_entries(spark, monkeypatch):
+    block = np.random.default_rng(3).standard_normal((2000, 24))
+    rows, n_sent = vectors(spark, enumerate(block.tolist())).repartition(40), []
+    map_in_arrow = type(rows).mapInArrow
+
+    def counting(frame, function, schema):
+        if "product" in schema:
+            n_sent.append(map_in_arrow(frame, function, schema).count())
+        return map_in_arrow(frame, function, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", counting)
+    assert whitening.moments(rows).covariance == pytest.approx(np.cov(block.T, bias=True))
+    assert n_sent == [3 * 24 * 25 // 2]
+
+
 @pytest.mark.parametrize("n_usable, n_components", [(0, 0), (1, 0), (2, 1), (3, 2), (9, 3)])
 def test_few_vectors_give_few_components(spark, tmp_path, n_usable, n_components):
     usable = np.random.default_rng(2).standard_normal((n_usable, 3)).tolist()
