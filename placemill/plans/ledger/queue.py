@@ -1,13 +1,14 @@
 """The profile job's stored queue, and the log of what each load into it did."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placemill.functions.dates import utc_month
 from placemill.functions.text import or_else
-from placemill.operators.joins import lookup
-from placemill.plans.ledger.entries import finished_keys, is_valid_code
-from placemill.plans.ledger.state import read_ledger
+from placemill.operators.id_sets import id_set, unseen_rows
+from placemill.operators.joins import prefilter
+from placemill.plans.ledger.entries import is_valid_code
+from placemill.plans.ledger.state import Ledger, read_ledger
 from placemill.plans.run import Run
 from placemill.sources.files import Folder
 from placemill.sources.scratch import scratch_folder
@@ -18,34 +19,27 @@ PROFILE_QUEUE = Table("profile_queue", WORK_LIST.ddl)
 QUEUE_COMMITS = Table(
     "queue_commits",
     """commit_no int, queued_month date, rows_read bigint, skipped_invalid bigint,
-    skipped_finished bigint, skipped_repeated bigint, rows_written bigint, queue_rows bigint,
-    last_row_id bigint""",
+    skipped_finished bigint, skipped_repeated bigint, rows_written bigint, queue_rows bigint""",
 )
+# The set of the work-list rows that the commits have read.
+QUEUE_ROW_IDS = Table("queue_row_ids", "word bigint, bits bigint")
 
 # A month is known by the number of its first day. Rows without a time come after all months.
 _UNDATED = 2**31 - 1
 
 
-def codes_by_month(work_list: DataFrame, ledger: DataFrame, commits: DataFrame) -> DataFrame:
-    """Of the rows that no commit has read: each code's first per ``month``, and their number."""
-    month = _day_number(utc_month("queued_at"))
-    loaded = commits.groupBy(_day_number(F.col("queued_month")).alias("month")).agg(
-        F.max("last_row_id").alias("loaded_to")
-    )
-    rows = lookup(work_list.withColumn("month", month), loaded, "month")
+def codes_by_month(rows: DataFrame, ledger: Ledger) -> DataFrame:
+    """Each code's first row per ``month``, the number of its rows, and if it ``is_finished``."""
     first = (F.min_by(name, "row_id").alias(name) for name in WORK_LIST.columns if name != "code")
-    codes = (
-        rows.where("loaded_to IS NULL OR row_id > loaded_to")
-        .groupBy("month", "code")
-        .agg(*first, F.count("*").alias("n_rows"), F.max("row_id").alias("last_row_id"))
-    )
-    finished = finished_keys(ledger, "profile").withColumn("is_finished", F.lit(True))
-    return codes.join(finished, "code", "left")
+    codes = rows.groupBy("month", "code").agg(*first, F.count("*").alias("n_rows"))
+    finished = ledger.finished_among(rows, "profile", "code").distinct()
+    return codes.join(finished.withColumn("is_finished", F.lit(True)), "code", "left")
 
 
 def load_codes(batch: Batch, codes: DataFrame) -> dict[str, int]:
     """Append one month's new codes to the queue, counting all its rows during the write."""
-    queued = batch.store.read(PROFILE_QUEUE).selectExpr("code", "true AS is_queued")
+    queued = prefilter(batch.store.read(PROFILE_QUEUE), "code", lambda: codes)
+    queued = queued.selectExpr("code", "true AS is_queued")
     is_valid, n_rows = or_else(is_valid_code(), False), F.col("n_rows")
     is_finished = is_valid & F.isnotnull("is_finished")
     is_open = is_valid & ~is_finished
@@ -58,7 +52,6 @@ def load_codes(batch: Batch, codes: DataFrame) -> dict[str, int]:
         "rows_written": is_new.cast("int"),
     }
     metrics = {name: F.zeroifnull(F.sum(count)) for name, count in counts.items()}
-    metrics["last_row_id"] = F.max("last_row_id")
     return batch.append_observed(PROFILE_QUEUE, codes.join(queued, "code", "left"), is_new, metrics)
 
 
@@ -66,17 +59,18 @@ def queue_commit_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Load the work list into the profile queue month by month, and list each commit's counts.
 
     A row is skipped if its code is invalid, finished, or queued by an earlier row. Rows that arrive
-    for a month after its commit get a further one.
+    for a month after its commit get a further one, whatever their ids are.
     """
     run = Run(spark, data_dir, out_dir)
     store, commits = run.store, run.store.read(QUEUE_COMMITS)
     n_commits, queue_rows = commits.agg(F.count("*"), F.zeroifnull(F.sum("rows_written"))).first()
-    # One pass over the work list and the ledger, after which each commit reads a folder of its own.
-    codes = codes_by_month(run.load(WORK_LIST), read_ledger(run).entries, commits)
-    folder = Folder(spark, scratch_folder(spark, "queued-codes"))
-    codes.write.partitionBy("month").parquet(folder.path)
-    codes = spark.read.schema(codes.schema).parquet(folder.path)
-    months = sorted(int(name.removeprefix("month=")) for name in folder.matching("month=*"))
+    rows = run.load(WORK_LIST)
+    if n_commits:
+        rows = unseen_rows(rows, "row_id", store.read(QUEUE_ROW_IDS))
+    rows = rows.withColumn("month", or_else(F.unix_date(utc_month("queued_at")), _UNDATED))
+    # The work list and the ledger are read here, after which each commit reads folders of its own.
+    codes, months = _stored_by_month(codes_by_month(rows, read_ledger(run)), "queued-codes")
+    ids, _ = _stored_by_month(id_set(rows, "row_id", by="month"), "queued-ids")
 
     for commit_no, month in enumerate(months, n_commits + 1):
         with store.batch(PROFILE_QUEUE.name) as batch:
@@ -84,12 +78,18 @@ def queue_commit_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
             counts = load_codes(batch, codes.where(F.col("month") == month))
             queue_rows += counts["rows_written"]
             entry = _log_entry(spark, commit_no, month, counts | {"queue_rows": queue_rows})
-            batch.append(QUEUE_COMMITS, entry)
-    return store.read(QUEUE_COMMITS).drop("last_row_id")
+            read = ids.where(F.col("month") == month)
+            batch.append_all({QUEUE_COMMITS: entry, QUEUE_ROW_IDS: read})
+    return store.read(QUEUE_COMMITS)
 
 
-def _day_number(month: Column) -> Column:
-    return or_else(F.unix_date(month), _UNDATED)
+def _stored_by_month(rows: DataFrame, purpose: str) -> tuple[DataFrame, list[int]]:
+    """The rows with a folder per ``month``, and those months in their order."""
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_folder(spark, purpose))
+    rows.write.partitionBy("month").parquet(folder.path)
+    months = sorted(int(name.removeprefix("month=")) for name in folder.matching("month=*"))
+    return spark.read.schema(rows.schema).parquet(folder.path), months
 
 
 def _require_turn(store: Store, commit_no: int) -> None:

@@ -2,6 +2,10 @@
 
 Distinct reviewers don't add up, so each summary holds a HyperLogLog sketch of its reviewers. The
 union of sketches gives every subtotal, and takes in new reviews without the old ones.
+
+A brand gets its category only after its reviews were collected, and may get another one later.
+Nothing can be taken out of a sketch, so the summaries are also kept per brand. When categories
+change, those are filed anew, and no review is read again.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,33 +21,33 @@ from placemill.plans.ledger.state import read_ledger
 from placemill.plans.reviews.by_brand import with_rating_and_date
 from placemill.plans.run import Run
 from placemill.sources.scratch import materialize
-from placemill.sources.store import Batch
+from placemill.sources.store import Batch, Store
 from placemill.sources.tables import BRAND_REVIEWS, Table
 
 # A sketch of 2^14 registers takes 16 kB at most, and has a standard error of 0.8%.
 SKETCH_BITS = 14
 
-ACTIVITY_SUMMARIES = Table(
-    "activity_summaries",
-    """category string, review_month date, n_reviews bigint, n_rated bigint, stars double,
-    reviewers binary""",
-)
+_SUMMARY = "review_month date, n_reviews bigint, n_rated bigint, stars double, reviewers binary"
+
+# Every instalment appends its own rows. A sketch of few reviewers takes four bytes for each.
+BRAND_ACTIVITY = Table("brand_activity", f"code string, {_SUMMARY}")
+# ``filing`` is a digest of the categories that all codes had when the row was summed up.
+ACTIVITY_SUMMARIES = Table("activity_summaries", f"category string, {_SUMMARY}, filing bigint")
 
 # By Spark's grouping id, which has a bit for each column that a subtotal doesn't group by.
 _SCOPES = ["category_month", "category", "month", "all"]
 _CELL = ["category", "review_month"]
 
 
-def summarise(reviews: DataFrame, categories: DataFrame) -> DataFrame:
-    """One summary per category and UTC month of publication. Either may be null."""
+def summarise(reviews: DataFrame) -> DataFrame:
+    """One summary per code and UTC month of publication. Either may be null."""
     measured = with_rating_and_date(reviews).select(
-        "row_id",
         "code",
         "rating",
         utc_month("published_at").alias("review_month"),
         urls.contributor_url("reviewer_url").alias("reviewer"),
     )
-    return lookup(measured, categories, "code", salt_by="row_id").groupBy(_CELL).agg(
+    return measured.groupBy("code", "review_month").agg(
         F.count("*").alias("n_reviews"),
         F.count("rating").alias("n_rated"),
         F.sum("rating").alias("stars"),
@@ -51,6 +55,20 @@ def summarise(reviews: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def by_category(of_brands: DataFrame, categories: DataFrame, filing: int) -> DataFrame:
+    """From the summaries of codes, one per category and month."""
+    cells = lookup(of_brands, categories, "code").groupBy(_CELL).agg(*_merged())
+    return cells.withColumn("filing", F.lit(filing).cast("long"))
+
+
+def refile(store: Store, categories: DataFrame, filing: int) -> None:
+    """Sum up the brands' summaries again if any code's category has changed."""
+    if not store.read(ACTIVITY_SUMMARIES).where(F.col("filing") != filing).isEmpty():
+        with store.batch(ACTIVITY_SUMMARIES.name) as batch:
+            summaries = by_category(store.read(BRAND_ACTIVITY), categories, filing)
+            batch.replace(ACTIVITY_SUMMARIES, summaries)
+
+
 def with_subtotals(summaries: DataFrame) -> DataFrame:
     """All four scopes in one pass. Only ``scope`` tells a subtotal from a null group."""
     # Spark gives no grand total for no rows, so there is always one summary of nothing.
@@ -75,20 +93,25 @@ def review_activity_rollup(
 ) -> DataFrame:
     """Report reviews, mean stars and estimated reviewers by category and month, with subtotals.
 
-    Only reviews that the stored summaries lack are read. A review stays under the category that its
-    code had when it was added; ``rebuild`` adds all of them again.
+    Only reviews that the stored summaries lack are read, or all of them with ``rebuild``. Every
+    review counts under the category that its code has now.
     """
     run = Run(spark, data_dir, out_dir)
-    categories = materialize(ledger_categories(read_ledger(run).entries), "categories")
+    categories = materialize(ledger_categories(read_ledger(run).entries).dropna(), "categories")
+    (filing,) = categories.agg(F.zeroifnull(F.bit_xor(F.xxhash64("code", "category")))).first()
 
     def add(batch: Batch, reviews: DataFrame, starts_anew: bool) -> None:
-        summaries = summarise(reviews, categories)
+        write = batch.replace if starts_anew else batch.append
+        write(BRAND_ACTIVITY, summarise(reviews))
+        summaries = by_category(batch.read(BRAND_ACTIVITY), categories, filing)
         if not starts_anew:
             both = summaries.unionByName(run.store.read(ACTIVITY_SUMMARIES))
-            summaries = both.groupBy(_CELL).agg(*_merged())
+            summaries = both.groupBy(*_CELL, "filing").agg(*_merged())
         batch.replace(ACTIVITY_SUMMARIES, summaries)
 
+    rebuild = rebuild or not run.store.live_folders(BRAND_ACTIVITY)
     fold_in_instalments(run, BRAND_REVIEWS, ACTIVITY_SUMMARIES, add, instalments, rebuild)
+    refile(run.store, categories, filing)
     return with_subtotals(run.store.read(ACTIVITY_SUMMARIES))
 
 

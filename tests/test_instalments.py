@@ -21,7 +21,7 @@ from placemill.sources.store import Store
 from placemill.sources.tables import JOB_LEDGER, Table
 from tests.support.pages import NOON, code
 from tests.support.plans import final_plan
-from tests.support.rows import assert_same_rows, rows_of, sql_rows, without_table
+from tests.support.rows import assert_same_rows, deliver, rows_of, sql_rows, without_table
 
 NUMBERS = Table("numbers", "id bigint")
 
@@ -125,6 +125,37 @@ def test_a_summary_of_many_reviewers_is_small_and_a_null_is_no_subtotal(spark, t
     assert len(summary.reviewers) < 17_000
 
 
+def test_summarised_reviews_follow_their_category_without_being_read(spark, make_data, out_dir):
+    def by_category(reviews, *categories):
+        overview = {"job_name": "overview", "outcome": "success"}
+        ledger = [overview | {"record_key": code(n), "category": name} for n, name in categories]
+        data_dir = make_data(brand_reviews=reviews, job_ledger=ledger)
+        report = review_activity_rollup(spark, data_dir, out_dir, instalments=1)
+        return {row.category: row[3:] for row in report.where("scope = 'category'").collect()}
+
+    def review(row_id, brand, stars, author):
+        url = f"https://maps.example/maps/contrib/{author}"
+        return {"row_id": row_id, "code": code(brand), "star": f"{stars}/5", "reviewer_url": url}
+
+    first = [review(1, 1, 5, 7), review(2, 1, 3, 8), review(3, 2, 1, 7)]
+    assert by_category(first) == {None: (3, 3.0, 2)}
+    # From here on those three reviews are in no input file any more.
+    assert by_category([], (1, "Cafe"), (2, "Cafe")) == {"Cafe": (3, 3.0, 2)}
+    moved = by_category([review(4, 2, 2, 7)], (1, "Cafe"), (2, "Cafe"), (1, "Bar"))
+    assert moved == {"Bar": (2, 4.0, 2), "Cafe": (2, 1.5, 1)}
+
+
+def test_a_late_file_with_lower_ids_reaches_the_queue(spark, tmp_path, out_dir):
+    for ids in ([10, 200], [-1, 9, 11, 199]):
+        rows = [{"row_id": n, "code": code(n % 10), "queued_at": NOON} for n in ids]
+        deliver(tmp_path / "in", str(ids[0]), work_list=rows)
+        log = queue_commit_log(spark, str(tmp_path / "in"), out_dir)
+    counts = [row[2:] for row in sorted(log.collect())]
+    assert counts == [(2, 0, 0, 1, 1, 1), (4, 0, 0, 2, 2, 3)]
+    queue = Store(spark, out_dir).read(PROFILE_QUEUE)
+    assert sorted(row.row_id for row in queue.collect()) == [-1, 10, 11]
+
+
 def test_the_queue_log_by_hand_with_a_late_row(spark, make_data, out_dir):
     september = NOON - timedelta(days=4, hours=12, microseconds=1)
     queued = [(1, NOON), (1, september), (1, september), (2, NOON), (2, None), (3, None)]
