@@ -18,6 +18,9 @@ _N_ITERATIONS = 4
 # keep their vectors orthogonal.
 _CLUSTER_GAP = 1e-3
 
+# So many reflections are applied to the rest of the matrix together, in one matrix product.
+_PANEL = 32
+
 
 def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` largest eigenvalues, falling, and their unit vectors as columns.
@@ -40,21 +43,27 @@ def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
 def tridiagonalize(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The diagonal, the entries beside it, and the unit normals of the reflections that were used.
 
-    Each reflection acts on as many of the last coordinates as its normal has.
+    Each reflection acts on as many of the last coordinates as its normal has. Within a panel the
+    matrix is only read, and ``left.T @ right`` is what has still to be taken from it.
     """
-    work, reflectors = matrix.astype(float), []
-    for at in range(1, len(work) - 1):
-        column, rest = work[at:, at - 1], work[at:, at:]
-        if (column[1:] ** 2).sum() < _TINY:
-            continue
-        normal, image = column.copy(), -np.copysign(np.linalg.norm(column), column[0])
-        normal[0] -= image
-        normal /= np.linalg.norm(normal)
-        across = rest @ normal
-        across -= (normal @ across) * normal
-        rest -= 2 * np.column_stack([normal, across]) @ np.vstack([across, normal])
-        column[0] = image
-        reflectors.append(normal)
+    work, reflectors, steps = matrix.astype(float), [], range(1, len(matrix) - 1)
+    for first in range(0, len(steps), _PANEL):
+        left, right = np.zeros((2, 2 * _PANEL, len(work)))
+        for number, at in enumerate(steps[first : first + _PANEL]):
+            work[at - 1 :, at - 1] -= right[:, at - 1] @ left[:, at - 1 :]
+            column = work[at:, at - 1]
+            if (column[1:] ** 2).sum() < _TINY:
+                continue
+            normal, image = column.copy(), -np.copysign(np.linalg.norm(column), column[0])
+            normal[0] -= image
+            normal /= np.linalg.norm(normal)
+            across = work[at:, at:] @ normal - right[:, at:] @ normal @ left[:, at:]
+            across = 2 * (across - (normal @ across) * normal)
+            left[number::_PANEL, at:] = normal, across
+            right[number::_PANEL, at:] = across, normal
+            column[0] = image
+            reflectors.append(normal)
+        work[at:, at:] -= left[:, at:].T @ right[:, at:]
     return work.diagonal().copy(), work.diagonal(-1).copy(), reflectors
 
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placemill.llm.arrays import lists_of
+from placemill.llm.arrays import even_cuts, lists_of
 from placemill.llm.eigen import leading_eigenpairs
 
 N_COMPONENTS = 32
@@ -30,6 +30,9 @@ MAX_DIMS = 4096
 # So it first sums up about this many vectors per dimension.
 ROWS_PER_DIM = 32
 
+# A task works on about this many entries at a time, however long the vectors of a batch are.
+BLOCK_ENTRIES = 2**21
+
 # A direction with less than this share of the largest variance is rounding error.
 _LEAST_VARIANCE = 1e-12
 
@@ -164,8 +167,7 @@ def _usable(
     batches: Batches, n_dims: int | None = None
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """For the given length or for each, the rows with a usable ``vector`` and those as a matrix."""
-    for batch in batches:
-        lengths = pc.list_value_length(batch["vector"]).fill_null(0).to_numpy()
+    for batch, lengths in _small_batches(batches):
         for length in np.unique(lengths[lengths > 0]).tolist():
             if n_dims in (None, length):
                 rows = batch.filter(lengths == length)
@@ -173,3 +175,11 @@ def _usable(
                 block = entries.fill_null(math.nan).to_numpy().reshape(-1, length)
                 if (is_finite := np.isfinite(block).all(axis=1)).any():
                     yield rows.filter(is_finite), block[is_finite]
+
+
+def _small_batches(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Parts of the batches, with the lengths of their vectors."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"]).fill_null(0).to_numpy()
+        for start, stop in even_cuts(lengths, BLOCK_ENTRIES):
+            yield batch[start:stop], lengths[start:stop]

@@ -1,9 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from placemill.llm import whitening
+from placemill.llm.arrays import lists_of
 from placemill.llm.eigen import leading_eigenpairs
 from placemill.llm.queries import whitened_embeddings
 from tests.llm.support import table, with_clashes
@@ -34,6 +37,9 @@ MATRICES = {
     "diagonal": np.diag([1.0, 3, 3, 0, 2]),
     "identity": np.eye(40),
     "twin blocks": np.kron(np.eye(8), with_spectrum(np.arange(6.0))),
+    "one panel and a step": with_spectrum(np.arange(35.0)),
+    "many panels": with_spectrum(np.repeat(np.arange(50.0), 3)),
+    "blocks across panels": np.kron(np.eye(3), with_spectrum(np.arange(33.0))),
     "rank one": np.ones((50, 50)),
     "single": np.array([[4.0]]),
     "zero": np.zeros((3, 3)),
@@ -66,6 +72,23 @@ def test_vectors_far_from_zero_are_whitened_and_odd_rows_left_out(spark, tmp_pat
     assert planned(whitened).count("hashpartitioning") == 0
 
 
+def test_long_vectors_whose_batch_is_cut_into_blocks(spark, tmp_path):
+    block = np.random.default_rng(4).standard_normal((6000, 768)) * np.linspace(1, 3, 768)
+    assert block.size > 2 * whitening.BLOCK_ENTRIES
+    block[[0, 2730, 2731, 5999], 5] = math.nan
+    listed = {"vec_id": np.arange(6000), "embedding": lists_of(block.ravel(), np.full(6000, 768))}
+    pq.write_table(pa.table(listed), tmp_path / "long.parquet")
+    rows, is_usable = spark.read.parquet(str(tmp_path)), np.isfinite(block[:, 5])
+    centred = block[is_usable] - block[is_usable].mean(axis=0)
+    variances, columns = np.linalg.eigh(centred.T @ centred / len(centred))
+    expected = (centred @ columns / np.sqrt(variances))[:, ::-1][:, :8]
+
+    result = whitening.fit(rows, 8).apply(rows).toArrow().sort_by("vec_id")
+    whitened = np.array(result["whitened"].to_pylist())
+    assert result["vec_id"].to_pylist() == np.flatnonzero(is_usable).tolist()
+    assert np.abs(whitened * np.sign((whitened * expected).sum(axis=0)) - expected).max() < 1e-8
+
+
 def test_the_partial_sums_are_far_fewer_than_the_entries(spark, monkeypatch):
     block = np.random.default_rng(3).standard_normal((2000, 24))
     rows, n_sent = vectors(spark, enumerate(block.tolist())).repartition(40), []
