@@ -86,10 +86,13 @@ def has_options() -> Column:
 
 def judge_answers(run: Run, responses: DataFrame) -> DataFrame:
     """Parse the content jobs' answers and add their ``verdict``."""
+    return judge_by(responses, ledger_categories(read_ledger(run).entries), run.load(TAXONOMY))
+
+
+def judge_by(responses: DataFrame, categories: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """As ``judge_answers``, by these lists and this ``category`` of each ``code``."""
     answers = spread(responses).where(F.col("job_name").isin(CONTENT_JOBS))
-    categories = ledger_categories(read_ledger(run).entries)
-    categorised = lookup(answers, categories, "code", salt_by="response_id")
-    return judge_categorised(categorised, run.load(TAXONOMY))
+    return judge_categorised(lookup(answers, categories, "code", salt_by="response_id"), taxonomy)
 
 
 def judge_categorised(answers: DataFrame, taxonomy: DataFrame) -> DataFrame:

@@ -5,17 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placemill.plans.content.answers import (
-    ACCEPTED,
-    RESPONSE_VERDICTS,
-    judge_answers,
-    routed_verdicts,
-)
+from placemill.plans.content.answers import ACCEPTED, RESPONSE_VERDICTS, judge_by, routed_verdicts
+from placemill.plans.ledger.entries import ledger_categories
+from placemill.plans.ledger.state import read_ledger
 from placemill.plans.run import Run
 from placemill.session import side_by_side
 from placemill.sources.store import Batch, Store
-from placemill.sources.tables import LLM_RESPONSES, Table
-from placemill.streaming.job import DELIVERIES, StreamJob
+from placemill.sources.tables import LLM_RESPONSES, TAXONOMY, Table
+from placemill.streaming.job import DELIVERIES, StreamJob, standing
 
 # A late response may be the first accepted one, so the state must know the ids of all tries. They
 # are kept in blocks of this many consecutive ids, which bounds an entry however hot its code is.
@@ -35,7 +32,9 @@ CONTENT_STATUS = Table(
 
 def status_changes(run: Run, responses: DataFrame) -> DataFrame:
     """The verdicts of the new responses, and the status of each ``block`` that they fall in."""
-    verdicts = routed_verdicts(judge_answers(run, responses))
+    categories = standing(run, ledger_categories(read_ledger(run).entries), "categories")
+    taxonomy = standing(run, run.load(TAXONOMY), TAXONOMY.name)
+    verdicts = routed_verdicts(judge_by(responses, categories, taxonomy))
     accepted_id = F.min(F.when(F.col("verdict") == ACCEPTED, F.col("response_id")))
     blocks = verdicts.groupBy(*_KEY, F.expr(f"response_id div {IDS_PER_BLOCK} AS block")).agg(
         accepted_id.alias("accepted_id"), F.collect_set("response_id").alias("ids")

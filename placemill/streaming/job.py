@@ -1,5 +1,6 @@
 """Running a job on streams, exactly once per row."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -138,5 +139,16 @@ class StreamJob:
             self.write(run, batch, changes)
 
 
+def standing(run: Run, rows: DataFrame, name: str) -> DataFrame:
+    """A copy of the rows for a stream to join, as Spark computes that side in every micro-batch.
+
+    It lies beside the streams' state, because a stream may outlive both the rows' own files and
+    those of the scratch folder.
+    """
+    path = run.store.folder / f"_streams/standing/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return run.spark.read.schema(rows.schema).parquet(path)
+
+
 def _batch_bytes(n_bytes: int, deliveries: int) -> int:
     return min(n_bytes // deliveries + 1, MAX_BATCH_BYTES)

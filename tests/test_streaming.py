@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
@@ -168,6 +169,24 @@ def test_tries_are_counted_across_blocks_of_ids(spark, make_data, tmp_path, out_
         assert content_status(run.store).collect() == [("menu", code(1), *expected, False)]
 
 
+def test_a_running_stream_opens_neither_ledger_nor_lists_again(spark, odd_dir, tmp_path, out_dir):
+    names = "job_ledger.parquet", "taxonomy.parquet"
+    standing = [Path(shutil.copy(Path(odd_dir, name), tmp_path)) for name in names]
+    run, inbox = Run(spark, str(tmp_path), out_dir), Inbox(spark, str(tmp_path / "in"))
+    query = CONTENT_TRACKER.start(run, inbox, processingTime="0 seconds")
+    try:
+        # Damage made up for the test: whoever opens these files fails.
+        for path in standing:
+            path.write_bytes(bytes(path.stat().st_size))
+        answers = Path(inbox.folder / "llm_responses.parquet/all.parquet")
+        answers.hardlink_to(Path(odd_dir, "llm_responses.parquet"))
+        while not run.store.labels():
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(content_status(run.store), sql_rows(odd_dir, "content_status"))
+
+
 def test_a_later_backfill_takes_up_only_new_rows(spark, make_data, tmp_path, out_dir):
     rows = [{"code": code(1), "orignalname": name} for name in "abcde"]
     stream_brand_upsert(spark, make_data(brands=rows[:3]), out_dir, deliveries=1)
