@@ -31,10 +31,12 @@ class Run:
         self.store = Store(spark, out_dir)
         self._given: dict[Table, DataFrame] = {}
         self._overlooked: set[str] = set()
+        self._last_ids: dict[Table, tuple[set[str], int]] = {}
 
     def use(self, table: Table, rows: DataFrame) -> None:
         """Take these rows as the input table, for inputs that are not files in ``data_dir``."""
         self._given[table] = rows
+        self._last_ids.pop(table, None)
 
     def use_source(self, table: Table, path: str | None, needed: Iterable[str]) -> None:
         """Read ``table`` from ``path`` or its usual place; refuse it if it lacks needed columns."""
@@ -90,6 +92,18 @@ class Run:
         turn = F.row_number().over(Window.partitionBy(lane).orderBy(key))
         return rows.withColumn(id_column, (last_turn.scalar() + turn) * lanes + lane)
 
+    def last_id(self, table: Table) -> DataFrame:
+        """The ``last_id`` for jobs that add many batches: no call reads what an earlier one has."""
+        folders, id_column = set(self.store.live_folders(table)), table.columns[0]
+        earlier = self._last_ids.get(table)
+        seen, last = earlier or (set(), 0)
+        ids = (table.empty(self.spark) if earlier else self.given(table)).select(id_column)
+        if unseen := sorted(folders - seen):
+            ids = ids.union(self.store.scan(table, unseen).select(id_column))
+        last = max(last, ids.agg(F.max(id_column)).first()[0] or 0)
+        self._last_ids[table] = folders, last
+        return self.spark.sql(f"SELECT {last:d}L")
+
     def _usual_path(self, table: Table) -> str | None:
         """None for a table that is absent from the inputs, and optional or filled by jobs."""
         if not self.inputs.exists(table.file_name):

@@ -64,6 +64,13 @@ class Service:
         """The share of one of several callers that run at the same time."""
         return replace(self, calls_per_second=self.calls_per_second / n_callers)
 
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        """Add the columns that ``send`` needs from other tables, such as cached answers.
+
+        Jobs do this once for all their requests, as a join per slice would take quadratic time.
+        """
+        return requests
+
     def call(self, requests: DataFrame, keep: list[str], policy: Policy = Policy()) -> DataFrame:
         """One row per try: ``keep``, ``attempt``, ``http_status``, ``body`` and ``received_at``.
 

@@ -1,7 +1,8 @@
 """Fetching review feeds, whose every page names the token of the next one.
 
 A task follows a feed's tokens by itself for some pages, which saves a Spark job per page. Where a
-feed goes on after that is worked out from the stored pages, until no feed has an open end.
+feed goes on after that is worked out from the stored pages, until no feed has an open end. The
+longer a feed has proved, the more pages it is granted at once, up to a whole slice.
 """
 
 import re
@@ -12,13 +13,19 @@ from pyspark.sql import functions as F
 
 from placemill import provider
 from placemill.functions.html import page_reader
-from placemill.operators.chains import follow_chains
+from placemill.operators.chains import MAX_WALKED_NODES, follow_chains
 from placemill.plans.pages.feed import PAGING_LAYOUT
 from placemill.services.calls import Policy
 from placemill.sources.scratch import materialize
 
-# How many pages of one feed a task fetches before they are committed.
+# How many pages a feed is granted at first. Many feeds share the pages of a few slices instead,
+# since most are short, and pages that are granted in vain leave a slice empty.
 PAGES_PER_ROUND = 100
+_SHARED_SLICES = 4
+_FEWEST_PAGES = 3
+
+# A feed that goes on is granted this many pages for each one that it has had.
+_GROWTH = 8
 
 # The provider refuses feed pages often, so by default each gets this many tries.
 FEED_ATTEMPTS = 10
@@ -34,15 +41,22 @@ def feed_address(feature_id: Column | str, lang: Column | str, sort_by: str) ->
 def paging_policy() -> Policy:
     """Try a page until it shows its count of reviews, and then go on to the page that it names."""
     read_page, full_page = page_reader(PAGING_LAYOUT), provider.REVIEWS_PER_PAGE
+    latest = {}
 
     def paging(status: int | None, body: str | None) -> tuple[int | None, str | None]:
-        page = read_page(body if status == 200 and body else "")
-        count = re.fullmatch(r"\s*([+-]?[0-9]{1,18})\s*", page["count"] or "")
-        return count and int(count[1]), page["token"]
+        text = body if status == 200 and body else ""
+        if text not in latest:
+            page = read_page(text)
+            count = re.fullmatch(r"\s*([+-]?[0-9]{1,18})\s*", page["count"] or "")
+            latest.clear()
+            latest[text] = count and int(count[1]), page["token"]
+        return latest[text]
 
     def next_page(request: dict, status: int | None, body: str | None) -> dict | None:
         count, token = paging(status, body)
-        known = [*request["known"], request["page_key"]]
+        # One set is handed on from page to page; a copy for each would take quadratic time.
+        known = request["known"] if isinstance(request["known"], set) else set(request["known"])
+        known.add(request["page_key"])
         is_last = not token or token in known or (count is not None and count < full_page)
         if is_last or request["n_left"] <= 1:
             return None
@@ -64,33 +78,57 @@ def walk_feeds(
     try. ``fetch`` makes and stores requests under ``paging_policy``, and returns their links.
     No request goes on for more pages than ``slice_rows``, which is what one commit may cover.
     """
-    while True:
-        links = materialize(links, "feed-links")
-        requests = _open_ends(feeds, links, min(PAGES_PER_ROUND, slice_rows))
-        requests = materialize(requests, "open-ends")
-        if requests.isEmpty():
+    columns = feeds.columns
+    feeds = materialize(feeds.withColumn("known", F.array().cast("array<string>")), "feeds")
+    steps, n_feeds = _as_steps(links), feeds.count()
+    while n_feeds:
+        ends = _open_ends(feeds, materialize(steps, "feed-links"), slice_rows)
+        ends = materialize(ends, "open-ends")
+        if not (n_feeds := ends.count()):
             return
-        feeds = requests.select(feeds.columns)
-        links = links.union(fetch(requests)).join(feeds, "feed", "left_semi")
+        requests = ends.select(*columns, "page_key", "known", _granted(n_feeds, slice_rows))
+        fetched = fetch(requests.withColumn("url", F.concat("feed", "page_key")))
+        # The pages so far become one step, so that no round follows them again.
+        behind = ends.select("feed", F.lit(""), "page_key", "n_done").where("n_done > 0")
+        steps = _as_steps(fetched).union(behind).union(ends.select("feed", F.inline("ahead")))
+        feeds = ends.select(*columns, "known")
+
+
+def _as_steps(links: DataFrame) -> DataFrame:
+    """The ``weight`` of a step is the number of pages that it stands for."""
+    return links.toDF("chain", "node", "next").withColumn("weight", F.lit(1).cast("long"))
+
 
+def _granted(n_feeds: int, slice_rows: int) -> Column:
+    """``n_left``, the most pages that an open end may lead to before they are committed."""
+    share = min(max(_SHARED_SLICES * slice_rows // n_feeds, _FEWEST_PAGES), PAGES_PER_ROUND)
+    pages = f"greatest({share}, {_GROWTH} * n_done)"
+    return F.expr(f"least(n_pages - n_done, {pages}, {slice_rows}) AS n_left")
 
-def _open_ends(feeds: DataFrame, links: DataFrame, max_pages: int) -> DataFrame:
-    """The next page to ask for of each unfinished feed, with the tokens that are ``known``."""
-    steps = links.toDF("chain", "node", "next").withColumn("weight", F.lit(0))
+
+def _open_ends(feeds: DataFrame, steps: DataFrame, slice_rows: int) -> DataFrame:
+    """The next page to ask for of each unfinished feed, after its first ``n_done``.
+
+    ``known`` has the tokens of its stored pages, and ``ahead`` the steps that it has yet to reach.
+    """
+    reached = follow_chains(steps, "", max_walked=MAX_WALKED_NODES + slice_rows)
+    unreached = F.when(F.isnull("position"), F.struct("node", "next", "weight"))
     ends = (
-        steps.join(follow_chains(steps, ""), ["chain", "node"], "left")
+        steps.join(reached, ["chain", "node"], "left")
         .groupBy(F.col("chain").alias("feed"))
         .agg(
-            F.max("position").alias("n_done"),
+            F.max(F.col("offset") + F.col("weight")).alias("n_reached"),
             F.max_by("next", "position").alias("next"),
-            F.collect_list("node").alias("known"),
+            F.collect_list("node").alias("nodes"),
+            F.collect_list(unreached).alias("ahead"),
         )
     )
     wanted = feeds.join(ends, "feed", "left").selectExpr(
-        *feeds.columns,
-        "nvl2(n_done, next, '') AS page_key",
-        "coalesce(known, array()) AS known",
-        f"least(n_pages - zeroifnull(n_done), {max_pages}) AS n_left",
+        *feeds.drop("known").columns,
+        "zeroifnull(n_reached) AS n_done",
+        "nvl2(n_reached, next, '') AS page_key",
+        "array_union(known, coalesce(nodes, array())) AS known",
+        "ahead",
     )
-    is_open = "n_left > 0 AND page_key IS NOT NULL AND NOT array_contains(known, page_key)"
-    return wanted.where(is_open).withColumn("url", F.concat("feed", "page_key"))
+    is_open = "page_key IS NOT NULL AND NOT array_contains(known, page_key)"
+    return wanted.where(is_open).where("n_pages IS NULL OR n_done < n_pages")

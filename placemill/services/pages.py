@@ -35,7 +35,8 @@ def fetch_place_pages(run: Run, service: Service) -> None:
 
     def as_pages(replies: DataFrame) -> dict:
         pages = replies.withColumnsRenamed({"body": "html", "received_at": "fetched_at"})
-        return {PLACE_PAGES: run.continuing(PLACE_PAGES, pages, ["link", "attempt"])}
+        key, last_id = ["link", "attempt"], run.last_id(PLACE_PAGES)
+        return {PLACE_PAGES: run.continuing(PLACE_PAGES, pages, key, last_id=last_id)}
 
     call_in_slices(run.store, "fetch_place", service, requests, ["link"], as_pages)
 
@@ -88,7 +89,8 @@ def capture(
     names = {"body": "html", "received_at": "captured_at"}
 
     def as_captures(replies: DataFrame) -> dict:
-        tries = run.continuing(PAGE_CAPTURES, replies, [*PAGE, "attempt"], _KINDS.index(kind))
+        lane, last_id = _KINDS.index(kind), run.last_id(PAGE_CAPTURES)
+        tries = run.continuing(PAGE_CAPTURES, replies, [*PAGE, "attempt"], lane, last_id)
         return {PAGE_CAPTURES: tries.withColumnsRenamed(names)}
 
     requests, keep = requests.withColumn("kind", F.lit(kind)), ["kind", *PAGE]

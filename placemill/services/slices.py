@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placemill.services.calls import Policy, Service
@@ -39,13 +39,20 @@ def call_in_slices(
     folder = Folder(spark, scratch_folder(spark, label))
     if policy.chain_length:
         sliced = _with_slice(requests, keep, policy.chain_length, service.slice_rows)
-        writer = sliced.write.partitionBy("slice")
+        prepared = service.prepare(sliced).hint("rebalance", "slice")
+        writer, schema = prepared.write.partitionBy("slice"), prepared.drop("slice").schema
     else:
-        writer = requests.hint("rebalance").write.option("maxRecordsPerFile", service.slice_rows)
-    writer.parquet(folder / "requests")
-    slices = [name for name in folder.names("requests") if name.startswith(("part-", "slice="))]
-    for number, name in enumerate(slices):
-        part = spark.read.schema(requests.schema).parquet(folder / f"requests/{name}")
+        prepared = service.prepare(requests)
+        writer = prepared.write.option("maxRecordsPerFile", service.slice_rows)
+        schema = prepared.schema
+    writer.parquet(folder / "requests", compression="zstd")
+    if policy.chain_length:
+        names = [name for name in folder.names("requests") if name.startswith("slice=")]
+        slices = [[folder / f"requests/{name}"] for name in names]
+    else:
+        slices = _files_by_slice(spark, folder / "requests", service.slice_rows)
+    for number, paths in enumerate(slices):
+        part = spark.read.schema(schema).parquet(*paths)
         replies, path = service.call(part, keep, policy), folder / f"replies/slice={number}"
         replies.write.parquet(path)
         with store.batch(label) as batch:
@@ -58,11 +65,30 @@ def refusals(replies: DataFrame, service_name: str, request: str) -> DataFrame:
     return refused.withColumns({"service": F.lit(service_name), "request": F.col(request)})
 
 
+def _files_by_slice(spark: SparkSession, path: str, limit: int) -> list[list[str]]:
+    """Many tasks make files of few rows, so a slice takes as many files as it has room for."""
+    counts = spark.read.parquet(path).groupBy("_metadata.file_name").count()
+    slices, room = [], 0
+    for name, n_rows in sorted(counts.collect(), key=lambda file: (-file[1], file[0])):
+        if n_rows > room:
+            slices.append([])
+            room = limit
+        slices[-1].append(f"{path}/{name}")
+        room -= n_rows
+    return slices or [[path]]
+
+
 def _with_slice(requests: DataFrame, key: list[str], length: str, limit: int) -> DataFrame:
-    """Cut by the running sum of the chains' lengths, leaving room for a slice's last chain."""
+    """Cut by the running sum of the chains' lengths, leaving room for a slice's last chain.
+
+    A chain of more than half a slice gets one of its own, or that room would be nearly all.
+    """
     requests = materialize(requests, "chains")
-    total, longest = requests.agg(F.sum(length), F.max(length)).first()
+    short = F.when(F.col(length) * 2 <= limit, F.col(length))
+    total, longest = requests.agg(F.sum(length), F.max(short)).first()
     lane = F.pmod(F.xxhash64(*key), total // (_SLICES_PER_LANE * limit) + 1)
-    earlier = Window.partitionBy(lane).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    number = F.floor(F.zeroifnull(F.sum(length).over(earlier)) / max(limit - longest + 1, 1))
-    return requests.withColumn("slice", F.concat_ws("_", lane, number))
+    in_lane = Window.partitionBy(lane).orderBy(key)
+    before = F.sum(short).over(in_lane.rowsBetween(Window.unboundedPreceding, -1))
+    shared = F.floor(F.zeroifnull(before) / (limit - (longest or 1) + 1))
+    number = F.when(short.isNull(), -F.row_number().over(in_lane)).otherwise(shared)
+    return requests.withColumn("slice", F.concat_ws("_", lane, number * int(total > limit)))
