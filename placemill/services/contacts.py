@@ -34,7 +34,8 @@ def ask_about(run: Run, service: Service, websites: DataFrame) -> None:
         return next(fitting, None) == RATE_LIMITED
 
     def as_responses(replies: DataFrame) -> dict:
-        responses = run.continuing(CONTACT_RESPONSES, replies, ["website", "attempt"])
+        key, last_id = ["website", "attempt"], run.last_id(CONTACT_RESPONSES)
+        responses = run.continuing(CONTACT_RESPONSES, replies, key, last_id=last_id)
         return {CONTACT_RESPONSES: responses.withColumnRenamed("body", "body_text")}
 
     store, policy = run.store, Policy(should_retry=is_rate_limited)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placemill.operators.joins import drop_known, lookup
+from placemill.operators.joins import drop_known, fan_out, lookup
 from placemill.plans.contacts.places import count_outcomes
 from placemill.plans.contacts.websites import OK, classify_responses
 from placemill.plans.run import Run
@@ -21,7 +21,7 @@ from placemill.plans.search.links import feed_links
 from placemill.plans.search.places import featured_list, place_fields, unwrap_pages
 from placemill.services.calls import Policy, Service
 from placemill.services.contacts import ask_about
-from placemill.services.reviews import FAILED_REVIEW_REQUESTS, fetch_reviews, found_places
+from placemill.services.reviews import DEMAND, FAILED_REVIEW_REQUESTS, fetch_reviews, found_places
 from placemill.services.slices import call_in_slices
 from placemill.session import side_by_side
 from placemill.sources.scratch import materialize
@@ -35,6 +35,7 @@ LINKS_WITHOUT_PLACE = Table(
 )
 SEARCH_EXPORT = Table("search_export", PLACE_EXPORT.ddl)
 CONTACT_STATUSES = Table("contact_statuses", "link string, contact_status string")
+_DEMANDED_REVIEWS = Table("demanded_reviews", f"feed string, wanted bigint, {PLACE_REVIEWS.ddl}")
 
 _RETURNED = """
     search_id link_pos query link place_id name reviews rating categories address contact_status
@@ -74,26 +75,26 @@ def search_to_export(
     def fetch() -> tuple[DataFrame, DataFrame]:
         if reviews:
             return fetch_reviews(run, map_site, found)
-        return PLACE_REVIEWS.empty(run.spark), FAILED_REVIEW_REQUESTS.empty(run.spark)
+        return _DEMANDED_REVIEWS.empty(run.spark), FAILED_REVIEW_REQUESTS.empty(run.spark)
 
     # The two services have a rate limit each.
     answers, (fetched, failed) = side_by_side(run.spark, [look_up, fetch])
     complete = lookup(found, answers.drop("website"), "link", salt_by=FOUND_PLACE)
-    complete = complete.join(nested_reviews(fetched, FOUND_PLACE), FOUND_PLACE, "left")
+    complete, lists = materialize(complete, "contacted"), nested_reviews(fetched, DEMAND)
+    # The lists come last, as no shuffle should carry a copy for each search that found a place.
+    records = export_records(fan_out(complete, lists, DEMAND, "detailed_reviews", FOUND_PLACE))
     unread = pages.where("reason IS NOT NULL").select("link", "reason")
     with store.batch("search_export") as batch:
         batch.replace_all(
             {
-                SEARCH_EXPORT: export_records(complete),
+                SEARCH_EXPORT: records,
                 CONTACT_STATUSES: answers,
                 EXPORT_CONTACT_OUTCOMES: count_outcomes(answers),
                 LINKS_WITHOUT_PLACE: lookup(links, unread, "link", "inner", FOUND_PLACE),
                 FAILED_REVIEW_REQUESTS: failed,
             }
         )
-    exported = in_brief(store.read(SEARCH_EXPORT))
-    statuses = store.read(CONTACT_STATUSES)
-    return lookup(exported, statuses, "link", salt_by=FOUND_PLACE).select(_RETURNED)
+    return in_brief(records).select(_RETURNED)
 
 
 def _fetch_places(run: Run, map_site: Service, links: DataFrame) -> DataFrame:

@@ -36,6 +36,9 @@ from placemill.sources.tables import PLACE_PAGES, SEARCHES, Table
 
 _REQUEST = "search_id bigint, link_pos int"
 
+# Found places that are equal in these columns get the same reviews.
+DEMAND = ["feed", "lang", "wanted"]
+
 FEED_REPLIES = Table(
     "feed_replies",
     """feed string, page_key string, attempt int, http_status int, body string,
@@ -66,6 +69,8 @@ def fetch_place_reviews(run: Run, service: Service, sort_by: str = "newest") ->
     places = read_places(run.load(PLACE_PAGES), place_fields() | featured_list())
     found = found_places(run.load(SEARCHES), places, sort_by)
     reviews, failed = fetch_reviews(run, service, found)
+    requests = found.select(*FOUND_PLACE, "place_id", *DEMAND)
+    reviews = lookup(requests, reviews, DEMAND, "inner", salt_by=FOUND_PLACE)
     with run.store.batch("place_reviews") as batch:
         batch.replace_all({PLACE_REVIEWS: reviews, FAILED_REVIEW_REQUESTS: failed})
         batch.replace(REVIEWED_PLACES, _nested(found, batch.read(PLACE_REVIEWS)))
@@ -76,20 +81,25 @@ def found_places(searches: DataFrame, places: DataFrame, sort_by: str) -> DataFr
     """Store each search's places with their review plan, and the address of their ``feed``."""
     feed = feed_address("feature_id", "lang", sort_by)
     planned = plan_reviews(searches, places, "query_text")
-    return materialize(planned.withColumn("feed", feed), "found")
+    wanted = F.when(F.col("reviews") >= 1, F.col("max_reviews"))
+    return materialize(planned.withColumns({"feed": feed, "wanted": wanted}), "found")
 
 
 def fetch_reviews(run: Run, service: Service, found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fetch what ``found_places`` has planned. Return the reviews, and the requests that failed."""
+    """Fetch what ``found_places`` has planned. Return the reviews, and the requests that failed.
+
+    The reviews come once per ``DEMAND``, however many searches found the place.
+    """
     requests = found.where("reviews >= 1").select(
-        *FOUND_PLACE, "place_id", "link", "lang", "feed", "max_reviews", "n_pages"
+        *FOUND_PLACE, "place_id", "link", "lang", "feed", "wanted", "n_pages"
     )
     _fetch_feeds(run, service, requests)
     pages = _last_tries(run.store.read(FEED_REPLIES), with_reviews=True)
     pages = materialize(in_feed_order(materialize(pages, "feed-pages")), "ordered-pages")
     requests = _with_reason(requests, pages)
     failed = requests.where("reason IS NOT NULL")
-    return _review_rows(requests.where("reason IS NULL"), pages), failed
+    demands = requests.where("reason IS NULL").select(*DEMAND, "n_pages").distinct()
+    return _review_rows(demands, pages), failed
 
 
 def _fetch_feeds(run: Run, service: Service, requests: DataFrame) -> None:
@@ -140,18 +150,18 @@ def _with_reason(requests: DataFrame, pages: DataFrame) -> DataFrame:
     return lookup(requests, bad_pages, "feed").withColumn("reason", reason)
 
 
-def _review_rows(requests: DataFrame, pages: DataFrame) -> DataFrame:
+def _review_rows(demands: DataFrame, pages: DataFrame) -> DataFrame:
     profile_url = urls.contributor_url("raw.profile_link")
     reviews = export_reviews(
         pages,
         user_url=F.when(F.isnull("raw.profile"), "").otherwise(profile_url),
         trip_type_travel_group=or_empty(squeeze("raw.trip")),
     ).withColumnRenamed("feature_id", "feed")
-    rows = lookup(requests, reviews, "feed", "inner", salt_by=FOUND_PLACE)
+    rows = lookup(reviews, demands, "feed", "inner")
     # Ages can only be read in English.
     is_english = F.col("lang").contains("en")
     dates = ("published_at_date", "response_from_owner_date")
-    return rows.where("page_no <= n_pages AND review_pos <= max_reviews").withColumns(
+    return rows.where("page_no <= n_pages AND review_pos <= wanted").withColumns(
         {name: F.when(is_english, F.col(name)) for name in dates}
     )
 
