@@ -8,7 +8,7 @@ from placemill.functions.arrays import or_no_items, ordered_list
 from placemill.functions.html import first
 from placemill.functions.text import or_empty, squeeze
 from placemill.operators.dedupe import keep_last
-from placemill.operators.joins import lookup
+from placemill.operators.joins import fan_out, lookup
 from placemill.plans.pages.captures import read_pages
 from placemill.plans.pages.feed import (
     LAYOUT,
@@ -69,11 +69,15 @@ def fetch_place_reviews(run: Run, service: Service, sort_by: str = "newest") ->
     places = read_places(run.load(PLACE_PAGES), place_fields() | featured_list())
     found = found_places(run.load(SEARCHES), places, sort_by)
     reviews, failed = fetch_reviews(run, service, found)
-    requests = found.select(*FOUND_PLACE, "place_id", *DEMAND)
-    reviews = lookup(requests, reviews, DEMAND, "inner", salt_by=FOUND_PLACE)
+    reviewed = _nested(found, reviews)
     with run.store.batch("place_reviews") as batch:
-        batch.replace_all({PLACE_REVIEWS: reviews, FAILED_REVIEW_REQUESTS: failed})
-        batch.replace(REVIEWED_PLACES, _nested(found, batch.read(PLACE_REVIEWS)))
+        batch.replace_all(
+            {
+                PLACE_REVIEWS: _flattened(reviewed),
+                REVIEWED_PLACES: reviewed,
+                FAILED_REVIEW_REQUESTS: failed,
+            }
+        )
     return run.store.read(PLACE_REVIEWS)
 
 
@@ -168,7 +172,14 @@ def _review_rows(demands: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _nested(found: DataFrame, reviews: DataFrame) -> DataFrame:
     review = F.struct(*REVIEWED_PLACES.schema["detailed_reviews"].dataType.elementType.names)
-    lists = reviews.groupBy(FOUND_PLACE).agg(ordered_list(review, "review_pos").alias("listed"))
-    return found.join(lists, FOUND_PLACE, "left").withColumns(
+    lists = reviews.groupBy(DEMAND).agg(ordered_list(review, "review_pos").alias("listed"))
+    return fan_out(found, lists, DEMAND, "listed", salt_by=FOUND_PLACE).withColumns(
         {"featured_reviews": featured_reviews(), "detailed_reviews": or_no_items("listed")}
     )
+
+
+def _flattened(places: DataFrame) -> DataFrame:
+    """A list holds the first reviews of its feed, so their places in both are the same."""
+    request = [*FOUND_PLACE, "place_id", "lang"]
+    rows = places.select(*request, F.posexplode("detailed_reviews").alias("index", "review"))
+    return rows.selectExpr(*request, "index + 1 AS review_pos", "review.*")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from placemill.operators import joins
 from placemill.plans.run import Run
 from placemill.services.export import SEARCH_EXPORT, search_to_export
-from tests.support.pages import map_url, place_page
+from placemill.services.reviews import REVIEWED_PLACES, fetch_place_reviews
+from tests.support.pages import NOON, map_url, place_page
 from tests.support.plans import NO_BROADCAST, planned
 from tests.test_services import fast, long_feed
 
@@ -54,3 +55,14 @@ def test_the_export_shuffles_no_copies_of_reviews(spark, make_data, plans):
         assert [len(row.detailed_reviews) for row in sorted(rows.collect())] == N_KEPT
     assert not re.search(SHUFFLE_BY_SEARCH, "".join(plans))
     assert "hashpartitioning(link" not in planned(returned)
+
+
+def test_the_review_fetch_shuffles_no_copies_of_reviews(spark, make_data, plans):
+    pages = [{"link": map_url(1), "fetched_at": NOON, "html": PAGE}]
+    run = Run(spark, make_data(searches=SEARCHES, place_pages=pages))
+    reviews = fetch_place_reviews(run, fast(long_feed(4))).select("search_id", "review_pos")
+    expected = [(search, at + 1) for search, kept in enumerate(N_KEPT, 1) for at in range(kept)]
+    assert sorted(reviews.collect()) == expected
+    places = sorted(run.store.read(REVIEWED_PLACES).collect())
+    assert [len(place.detailed_reviews) for place in places] == N_KEPT
+    assert not re.search(SHUFFLE_BY_SEARCH, "".join(plans))
