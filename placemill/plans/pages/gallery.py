@@ -9,7 +9,7 @@ from placemill.functions.arrays import or_no_items
 from placemill.functions.html import every, first, html_fields
 from placemill.functions.text import first_match, or_empty
 from placemill.operators.columns import with_pinned
-from placemill.plans.pages.captures import NEWEST, usable_captures
+from placemill.plans.pages.captures import NEWEST, limit_page_batches, usable_captures
 from placemill.plans.pages.job import PageJob, explode_routed
 from placemill.sources.tables import BRANDS, Table
 
@@ -33,6 +33,7 @@ def gallery_rows(
     max_per_type: int = 30,
 ) -> DataFrame:
     """The images of each pending code; a failed row shows how many general images there were."""
+    limit_page_batches(captures.sparkSession)
     newest, tab = F.struct(*NEWEST), F.col("page_key")
     galleries = (
         usable_captures(captures, "gallery")
