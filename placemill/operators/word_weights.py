@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.text import matches
 from placemill.operators.joins import lookup
+from placemill.sources.scratch import materialize
 
 # Weights are log odds in units of one millionth.
 WEIGHT_UNIT = 1e6
@@ -24,6 +25,9 @@ SMOOTHING = 0.3
 # A word that was seen this often counts half, so that a rare word says next to nothing.
 HALF_TRUST = 50
 
+# At most this many weights, those of the commonest words, are sent to every task.
+MAX_BROADCAST_WEIGHTS = 250_000
+
 
 def words_of(text: Column | str) -> Column:
     """One row per word of the text, and one null for a text without any."""
@@ -68,14 +72,14 @@ def class_chances(
     """From ``key``, ``word`` and ``count``: the ``chance`` of each ``label`` for each key.
 
     A key with a known word has a row for every class, also for those that had none of its words.
+    The more the rows of a key lie together, the less is shuffled.
     """
-    evidence = lookup(counts, weights.drop("count"), "word", "inner", salt_by=key)
-    gain = F.sum(F.col("count").cast("long") * F.col("weight")) / WEIGHT_UNIT
-    gains = evidence.groupBy(key, "label").agg(gain.alias("gain"))
+    parts = _partial_gains(counts, key, weights, classes.count()).repartition(key)
+    gains = parts.groupBy(key, "label").agg((F.sum("gain") / WEIGHT_UNIT).alias("gain"))
     # Each key has one row without a label. That one brings in all classes, with no gain so far.
     label, labels = F.col("label"), classes.agg(F.collect_list("label")).scalar()
     named = F.when(label.isNull(), F.array_append(labels, label)).otherwise(F.array(label))
-    entries = gains.repartition(key).withColumn("named", F.explode(named))
+    entries = gains.withColumn("named", F.explode(named))
     own_gain = F.sum(F.when(label.eqNullSafe(F.col("named")), F.col("gain")).otherwise(0))
     gains = entries.groupBy(key, F.col("named").alias("label")).agg(own_gain.alias("gain"))
     # The fixed order makes sums of floating-point numbers repeatable.
@@ -89,3 +93,19 @@ def class_chances(
         .select(key, "label", (F.col("odds") / F.sum("odds").over(rivals)).alias("chance"))
         .where("label IS NOT NULL")
     )
+
+
+def _partial_gains(counts: DataFrame, key: str, weights: DataFrame, n_classes: int) -> DataFrame:
+    """Rows of ``key``, ``label`` and ``gain`` that add up to each key's evidence for each label.
+
+    A join on the word would scatter a key's words, and each would come back once per class. So the
+    common words, which are most of any text, are weighed where they are, and only the rest travel.
+    """
+    words = weights.where("label IS NULL").orderBy(F.desc("count"), "word").select("word")
+    words = words.limit(MAX_BROADCAST_WEIGHTS // (n_classes + 1))
+    common, weights = F.broadcast(materialize(words, "common-words")), weights.drop("count")
+    gain = F.col("count").cast("long") * F.col("weight")
+    near = counts.join(F.broadcast(weights.join(common, "word", "left_semi")), "word")
+    rare = (side.join(common, "word", "left_anti") for side in (counts, weights))
+    far = lookup(*rare, "word", "inner").select(key, "label", gain.alias("gain"))
+    return near.groupBy(key, "label").agg(F.sum(gain).alias("gain")).union(far)

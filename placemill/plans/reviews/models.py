@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from placemill.functions.measures import star_rating
 from placemill.operators.columns import with_pinned
-from placemill.operators.joins import lookup
-from placemill.operators.sizing import spread
+from placemill.operators.joins import lookup, with_piece
+from placemill.operators.sizing import spread, task_count
 from placemill.operators.word_weights import class_chances, learn_classes, learn_weights, words_of
 from placemill.plans.ledger.entries import is_valid_code, ledger_categories
 from placemill.plans.ledger.state import read_ledger
@@ -74,15 +74,15 @@ def brand_category_model(
     A brand without any known word gets the commonest category.
     """
     run = Run(spark, data_dir, out_dir)
-    words = spread(_usable_reviews(run)).select("code", words_of("review"))
-    counts = materialize(words.groupBy("code", "word").count(), "word-counts")
     labels = ledger_categories(read_ledger(run).entries).toDF("code", "label")
-    brands = with_split(counts.select("code").distinct().join(labels, "code", "left"))
+    counts = _word_counts(_usable_reviews(run), materialize(labels, "labels"))
+    counts = with_split(materialize(counts, "word-counts"))
+    brands = counts.select("code", "label", "data_split").distinct()
     brands = materialize(brands, "labelled-brands")
     taught = brands.where("data_split = 'train'")
 
     with run.store.batch("category_model") as batch:
-        examples = lookup(counts, taught, "code", "inner", salt_by="word")
+        examples = counts.where("data_split = 'train'")
         batch.replace(CATEGORY_WEIGHTS, learn_weights(examples))
         batch.replace(CATEGORY_CLASSES, learn_classes(taught, batch.read(CATEGORY_WEIGHTS)))
         weights, classes = batch.read(CATEGORY_WEIGHTS), batch.read(CATEGORY_CLASSES)
@@ -90,7 +90,8 @@ def brand_category_model(
             "max_by(label, (n_examples, label))", "max(n_examples) / sum(n_examples)"
         ).first()
         commonest = F.lit(commonest).cast("string")
-        predictions = brands.join(predict_categories(counts, weights, classes), "code", "left")
+        predicted = predict_categories(counts.select("code", "word", "count"), weights, classes)
+        predictions = brands.join(predicted, "code", "left")
         fallbacks = {
             "predicted": F.coalesce("predicted", commonest),
             "confidence": F.coalesce("confidence", F.lit(its_share)),
@@ -149,6 +150,18 @@ def _usable_reviews(run: Run) -> DataFrame:
     return run.load(BRAND_REVIEWS).where(is_valid_code() & (F.col("review") != ""))
 
 
+def _word_counts(reviews: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``count`` of each ``word`` by ``code`` and ``label``; that of a hot code comes in parts.
+
+    The texts are brought together rather than their words, which are many more rows.
+    """
+    texts = with_piece(reviews.select("row_id", "code", "review"), "code", salt_by="row_id")
+    texts = lookup(texts, labels, "code", salt_by="row_id")
+    dealt = texts.repartition(task_count(reviews), "piece").sortWithinPartitions("piece")
+    words = dealt.select("piece", "code", "label", words_of("review"))
+    return words.groupBy(words.columns).count().drop("piece")
+
+
 def _accuracy(predicted: Column) -> Column:
     return F.avg(predicted.eqNullSafe(F.col("label")).cast("int"))
 
