@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from placemill.functions.text import matches
 from placemill.operators.joins import lookup
+from placemill.operators.sizing import task_count
 from placemill.sources.scratch import materialize
 
 # Weights are log odds in units of one millionth.
@@ -74,7 +75,8 @@ def class_chances(
     A key with a known word has a row for every class, also for those that had none of its words.
     The more the rows of a key lie together, the less is shuffled.
     """
-    parts = _partial_gains(counts, key, weights, classes.count()).repartition(key)
+    parts = _partial_gains(counts, key, weights, classes.count())
+    parts = parts.repartition(task_count(counts), key)
     gains = parts.groupBy(key, "label").agg((F.sum("gain") / WEIGHT_UNIT).alias("gain"))
     # Each key has one row without a label. That one brings in all classes, with no gain so far.
     label, labels = F.col("label"), classes.agg(F.collect_list("label")).scalar()

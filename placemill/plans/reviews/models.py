@@ -59,7 +59,9 @@ def predict_categories(counts: DataFrame, weights: DataFrame, classes: DataFrame
 
 def predict_stars(reviews: DataFrame, weights: DataFrame, classes: DataFrame) -> DataFrame:
     """The expected number of stars of each ``row_id`` whose review has a known word."""
-    counts = reviews.select("row_id", words_of("review"), F.lit(1).alias("count"))
+    # A task keeps a sum for each of its reviews and each class, so its share must be bounded.
+    texts = reviews.select("row_id", "review").repartition(task_count(reviews), "row_id")
+    counts = texts.select("row_id", words_of("review"), F.lit(1).alias("count"))
     # Decimals add up to the same sum in any order.
     share = (F.col("chance") * F.col("label")).cast("decimal(12, 10)")
     by_review = class_chances(counts, "row_id", weights, classes).groupBy("row_id")

@@ -1,9 +1,12 @@
 """How the word models share their work among tasks."""
 
+import re
+
 import pytest
 
-from placemill.operators import word_weights
+from placemill.operators import sizing, word_weights
 from placemill.operators.joins import with_piece
+from placemill.plans.reviews.models import predict_stars
 from placemill.sources.scratch import materialize
 from tests.support.plans import NO_BROADCAST, planned
 
@@ -35,3 +38,14 @@ def test_only_a_hot_key_has_several_pieces(spark):
     rows = spark.range(5000).selectExpr("id", "IF(id < 10, 'rare', 'hot') AS code")
     pieces = with_piece(rows, "code", salt_by="id").select("code", "piece").distinct()
     assert dict(pieces.groupBy("code").count().collect()) == {"rare": 1, "hot": 5}
+
+
+def test_more_reviews_get_more_tasks_rather_than_larger_ones(spark, model, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 1000)
+    n_tasks = []
+    for n_reviews in (50_000, 200_000):
+        reviews = spark.range(n_reviews).selectExpr("id AS row_id", "'a aa' AS review")
+        plan = planned(predict_stars(materialize(reviews, "reviews"), *model))
+        counts = re.findall(r"hashpartitioning\(row_id#\w+, (\d+)\)", plan)
+        n_tasks.append(min(map(int, counts)))
+    assert n_tasks[1] >= 3 * n_tasks[0]
