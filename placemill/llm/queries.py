@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placemill.llm import language_model, mixing, pieces, quality, sharding, whitening
-from placemill.llm.corpus import read_table, stored
+from placemill.llm.corpus import in_stored_order, read_table, stored
 from placemill.llm.embeddings import near_duplicate_vectors
 from placemill.llm.exact import exact_duplicates
 from placemill.llm.importance import importance_draw
@@ -115,9 +115,25 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document, and when in training."""
-    plan = mix_plan(read_table(spark, data_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "positions")
+    """How many words the mix takes from each document, and when in training.
+
+    Both are read off the sorted mix: ``ranks`` has the places of a document's copies in it, from 0.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    plan = stored(mix_plan(docs), "mix-plan")
+    mix = stored(mixing.in_training_order(docs, plan).select("doc_id"), "training-order")
+    by_document = in_stored_order(mix, "doc_id").groupBy("doc_id")
+    copies = by_document.agg(F.sort_array(F.collect_list("position")).alias("ranks"))
+    ranks = F.coalesce("ranks", F.array())
+    return plan.join(copies, "doc_id", "left").select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.size(ranks)).alias("taken"),
+        "positions",
+        ranks.alias("ranks"),
+    )
 
 
 def shingle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,15 @@ def test_the_sample_documents_whatever_the_partitions(spark, sample_dir, configu
     assert_mixed_by_the_rule(plan, docs)
     with configured({"spark.sql.shuffle.partitions": "3"}):
         assert_same_rows(curriculum_mix(spark, sample_dir), list(plan.values()))
+
+
+def test_the_ranks_are_the_places_of_the_copies_in_the_sorted_mix(spark, sample_dir, configured):
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = curriculum_mix(spark, sample_dir).collect()
+    copies = sorted(
+        (position, row.doc_id, rank)
+        for row in rows
+        for position, rank in zip(row.positions, row.ranks, strict=True)
+    )
+    assert copies and [rank for _, _, rank in copies] == list(range(len(copies)))
+    assert all(row.taken == row.size * len(row.ranks) for row in rows)
